@@ -50,3 +50,9 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
             for name, data_type in zip(expected.columns, types)
         ]
         assert_same_rows(result, expected.fetchall())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that Spark ended up with."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

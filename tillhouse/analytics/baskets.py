@@ -17,7 +17,7 @@ from tillhouse.runtime.scratch import materialize
 def basket_members(sales: DataFrame) -> DataFrame:
     """The distinct products (``item``) bought on each receipt (``group``), returns left out."""
     bought = sales.where(F.col("quantity") > 0)
-    members = bought.select(F.col("check_nm").alias("group"), integer_value("material").alias("item"))
+    members = bought.select("check_nm", integer_value("material")).toDF("group", "item")
     return members.dropna().distinct()
 
 

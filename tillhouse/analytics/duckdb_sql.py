@@ -18,7 +18,8 @@ baskets AS (
 
 BASKET_PAIRS = f"""
 WITH {_BASKETS_AND_PAIRS}
-SELECT *, together * (SELECT count(DISTINCT check_nm) FROM baskets) / (baskets_a * baskets_b) AS lift
+SELECT *,
+       together * (SELECT count(DISTINCT check_nm) FROM baskets) / (baskets_a * baskets_b) AS lift
 FROM pairs WHERE together >= 5
 """
 

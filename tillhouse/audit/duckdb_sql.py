@@ -28,3 +28,11 @@ SELECT start_id, log_location, log_user, job, started_at, ended_at,
        split_part(counted, ' ', 1)::BIGINT AS rows_inserted, error_count
 FROM runs
 """
+
+AUDIT_JOB_SUMMARY = f"""
+SELECT strftime(started_at, '%Y%m') AS period, job, count(*) AS runs,
+       count(ended_at) AS finished_runs, count(*) FILTER (error_count > 0) AS runs_with_errors,
+       max(duration_us) AS longest_us, min(rows_inserted) AS fewest_rows,
+       max(rows_inserted) AS most_rows
+FROM ({AUDIT_RUN_DURATIONS}) GROUP BY ALL
+"""

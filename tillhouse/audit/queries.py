@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audit.log import LOG_TABLE, AuditLog
-from tillhouse.audit.runs import job_runs
+from tillhouse.audit.runs import job_runs, job_summary
 from tillhouse.sources.extracts import read_extract, warehouse_of_extracts
 
 
@@ -15,9 +15,15 @@ def audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     log = AuditLog(warehouse_of_extracts(spark, data_dir, LOG_TABLE))
     last_id_before = log.ids.last_id()
     log.append_calls(read_extract(spark, data_dir, "log_calls"))
-    return log.table.read().where(F.col("log_id") > last_id_before).drop("log_timestamp", "log_user")
+    added = log.table.read().where(F.col("log_id") > last_id_before)
+    return added.drop("log_timestamp", "log_user")
 
 
 def audit_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job run in the stored log with its duration, rows written and errors."""
     return job_runs(read_extract(spark, data_dir, "load_logs"))
+
+
+def audit_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's record per month, to see which loads fail, slow down or come up short."""
+    return job_summary(audit_run_durations(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.audit.log import END, ERROR, ROWS_INSERTED, START
+from tillhouse.functions.periods import period_of
 from tillhouse.operators.ordering import with_running_max
 
 
@@ -54,6 +55,18 @@ def job_runs(log: DataFrame) -> DataFrame:
     )
 
 
+def job_summary(runs: DataFrame) -> DataFrame:
+    """Per job and month, how many of its runs finished or logged errors, and how long they took."""
+    return runs.groupBy(period_of(F.to_date("started_at")).alias("period"), "job").agg(
+        F.count("*").alias("runs"),
+        F.count("ended_at").alias("finished_runs"),
+        F.count_if(F.col("error_count") > 0).alias("runs_with_errors"),
+        F.max("duration_us").alias("longest_us"),
+        F.min("rows_inserted").alias("fewest_rows"),
+        F.max("rows_inserted").alias("most_rows"),
+    )
+
+
 def _microseconds(column: str) -> Column:
     """A zoneless timestamp as microseconds since 1970, whatever the session's time zone."""
     seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(24,6))"

@@ -42,7 +42,8 @@ def percent_sql(part: str, whole: str) -> str:
     dividend = f"({part_size} * 2000 + {whole_size})"
     divisor = f"IF({whole} = 0, NULL, {whole_size} * 2)"
     sign = f"IF(({part} < 0) = ({whole} < 0), 1, -1)"
-    return f"CAST({sign} * ({dividend} - {dividend} % {divisor}) / ({divisor} * 10) AS decimal(25,1))"
+    rounded = f"{sign} * ({dividend} - {dividend} % {divisor}) / ({divisor} * 10)"
+    return f"CAST({rounded} AS decimal(25,1))"
 
 
 def exact(number: Column | str) -> Column:

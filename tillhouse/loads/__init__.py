@@ -1 +1 @@
-"""Loads into warehouse tables. Each is safe to repeat, and a failed one changes nothing."""
+"""Loads into warehouse tables. A load that fails leaves its table as it was."""

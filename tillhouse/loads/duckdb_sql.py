@@ -28,6 +28,14 @@ FROM ({FACT_PARTITIONS}) AS p LEFT JOIN ({_after_reloading(_MAY_TO_JULY)}) USING
 GROUP BY p.part_id
 """
 
+LOAD_DIFFERING_MONTHS = f"""
+WITH old AS ({LOAD_FULL_JDBC}), new AS ({_after_reloading("'202105', '202106'")}),
+differing AS ((FROM old EXCEPT ALL FROM new) UNION ALL (FROM new EXCEPT ALL FROM old))
+SELECT part_id, part_id IN (SELECT part_id FROM differing) AS replaced,
+       count(check_nm) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS total_qty
+FROM ({FACT_PARTITIONS}) LEFT JOIN new USING (part_id) GROUP BY part_id
+"""
+
 NEWEST_CHANGES = """
 SELECT * EXCLUDE (change_id, arrived_at), change_id AS last_change_id
 FROM receipt_changes WHERE check_nm IS NOT NULL AND check_pos IS NOT NULL

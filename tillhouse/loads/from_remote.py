@@ -6,7 +6,9 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from tillhouse.functions.periods import Month, distinct_months, month_range
+from tillhouse.functions.periods import Month, distinct_months, in_months, month_range
+from tillhouse.quality.differences import compare_rows
+from tillhouse.runtime.scratch import materialized
 from tillhouse.sources.remote import RemoteTable
 from tillhouse.warehouse import Range, RangePartitioning, Table, TableSpec
 
@@ -40,12 +42,7 @@ def replace_months(table: Table, source: RemoteTable, months: Iterable[Month | s
     Only those rows are read, all the months are swapped in together, and a month without rows
     becomes empty. The files of other partitions are not touched.
     """
-    spec, months = table.spec, distinct_months(months)
-    if not months:
-        raise ValueError("there is no month to load")
-    declared = _date_ranges(spec)
-    if undeclared := [str(month) for month in months if Range.of_month(month) not in declared]:
-        raise ValueError(f"{table.name} has no partition for {', '.join(undeclared)}")
+    spec, months = table.spec, _declared_months(table, months)
     rows = source.read_months(table.spark, spec, spec.partitioning.column, months)
     return table.overwrite(rows, [str(month) for month in months])
 
@@ -62,6 +59,34 @@ def replace_month_range(
     return MonthLoad(months, staged_rows, table.count())
 
 
+def replace_differing_months(
+    receipts: Table, source: RemoteTable, months: Iterable[Month | str]
+) -> list[Month]:
+    """Compare months of the stored sales with the source, and replace only those that differ.
+
+    Returns the replaced months. The others keep their files, so their marts stay current.
+    """
+    spec, months = receipts.spec, _declared_months(receipts, months)
+    stored = receipts.read([str(month) for month in months])
+    extract = source.read_months(receipts.spark, spec, "sale_date", months)
+    with materialized(extract, "extract") as fresh:
+        days = compare_rows(stored, fresh, ["sale_date"]).where("NOT in_sync").select("sale_date")
+        differing = distinct_months(row.sale_date for row in days.collect())
+        if differing:
+            periods = [str(month) for month in differing]
+            receipts.overwrite(fresh.where(in_months("sale_date", differing)), periods)
+    return differing
+
+
+def _declared_months(table: Table, months: Iterable[Month | str]) -> list[Month]:
+    months, declared = distinct_months(months), _date_ranges(table.spec)
+    if not months:
+        raise ValueError("there is no month to load")
+    if undeclared := [str(month) for month in months if Range.of_month(month) not in declared]:
+        raise ValueError(f"{table.name} has no partition for {', '.join(undeclared)}")
+    return months
+
+
 def _date_ranges(spec: TableSpec) -> list[Range]:
     if not isinstance(spec.partitioning, RangePartitioning):
         return []

@@ -11,7 +11,7 @@ from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.numbers import integer_value
 from tillhouse.operators.joins import with_match_flag
-from tillhouse.warehouse import Field, Table, TableSpec
+from tillhouse.warehouse import BatchId, Field, Table, TableSpec
 
 QUARANTINE = TableSpec((*retail.RECEIPTS.fields, Field("reasons", "string", required=True)))
 
@@ -47,16 +47,20 @@ def append_through_gate(
     regions: DataFrame,
     channels: DataFrame,
     products: DataFrame,
+    batch: BatchId,
 ) -> GateCounts:
-    """Append each line to exactly one of the two tables, and log both counts."""
+    """Append each line to exactly one of the two tables, and log both counts.
+
+    If only one of the appends succeeds, offering the same ``batch`` again completes the other.
+    """
     judged = with_reasons(lines, regions, channels, products)
     sound = F.col("reasons") == ""
     admit = Step("append sound lines", f"{receipts.name} gate")
     hold = Step("quarantine other lines", f"{quarantine.name} gate")
     counts = AuditLog(receipts.warehouse).run_steps(
         {
-            admit: lambda: receipts.append(judged.where(sound).drop("reasons")),
-            hold: lambda: quarantine.append(judged.where(~sound)),
+            admit: lambda: receipts.append_once(judged.where(sound).drop("reasons"), batch),
+            hold: lambda: quarantine.append_once(judged.where(~sound), batch),
         }
     )
     return GateCounts(counts[admit], counts[hold])

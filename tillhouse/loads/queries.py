@@ -13,13 +13,23 @@ from pyspark.sql import functions as F
 
 from tillhouse import retail
 from tillhouse.loads.from_files import append_conforming
-from tillhouse.loads.from_remote import replace_from_remote, replace_month_range
+from tillhouse.loads.from_remote import (
+    replace_differing_months,
+    replace_from_remote,
+    replace_month_range,
+)
 from tillhouse.loads.gate import QUARANTINE, append_through_gate
 from tillhouse.loads.history import apply_deliveries, history_spec
 from tillhouse.loads.upsert import merge_changes
-from tillhouse.sources.extracts import read_extract, read_extracts, remote_extract, stored_extract
+from tillhouse.sources.extracts import (
+    RELOADED_MONTHS,
+    read_extract,
+    read_extracts,
+    remote_extract,
+    stored_extract,
+)
 from tillhouse.sources.remote import RemoteTable
-from tillhouse.warehouse import PART_ID, Warehouse
+from tillhouse.warehouse import PART_ID, BatchId, Warehouse
 from tillhouse.warehouse.maintenance import list_partitions
 
 
@@ -59,6 +69,18 @@ def load_delta_month_range(
     )
 
 
+def load_differing_months(
+    spark: SparkSession, data_dir: str, source: RemoteTable | None = None
+) -> DataFrame:
+    """Reload those of May and June that differ from the remote table, and list the partitions."""
+    receipts = stored_extract(spark, data_dir, "receipt_lines")
+    source = source or remote_extract(data_dir, "receipt_reload")
+    replaced = [str(month) for month in replace_differing_months(receipts, source, RELOADED_MONTHS)]
+    return list_partitions(receipts, total_qty="quantity").select(
+        PART_ID, F.col(PART_ID).isin(replaced).alias("replaced"), "row_count", "total_qty"
+    )
+
+
 def load_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest change of each receipt position into the stored sales."""
     receipts = stored_extract(spark, data_dir, "receipt_lines")
@@ -78,7 +100,8 @@ def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = warehouse.create_table("receipt_lines", retail.RECEIPTS)
     quarantine = warehouse.create_table("receipt_quarantine", QUARANTINE)
     tables = ("receipt_lines", "sales_regions", "channels", "products")
-    append_through_gate(receipts, quarantine, *read_extracts(spark, data_dir, *tables))
+    inputs = read_extracts(spark, data_dir, *tables)
+    append_through_gate(receipts, quarantine, *inputs, batch=BatchId("extract", 1))
     return quarantine.read()
 
 

@@ -1,17 +1,22 @@
-"""Merging changed rows into a table: delete by key, then insert."""
+"""Merging changed rows into a table: delete by key, then insert.
+
+Only partitions that lose or gain a row are rewritten. They are published together, so a row that
+moves between two is never seen in both. Staged rows are read several times and should come from
+a written table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any, NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialized
 from tillhouse.warehouse import PART_ID, Table, TableSpec
-from tillhouse.warehouse.constraints import any_null_sql, require_new_keys
+from tillhouse.warehouse.constraints import any_null_sql, require_unique_keys
 
 
 class Merge(NamedTuple):
@@ -37,50 +42,59 @@ def merge_changes(
     table: Table, changes: DataFrame, key: Sequence[str], version: str = "change_id"
 ) -> Merge:
     """Upsert the newest change of each key. Changes with a null in the key are only counted."""
-    staged = materialize(newest_per_key(changes, key, version).select(*table.spec.names), "staged")
-    partitions = upsert(table, staged, key)
-    return Merge(staged.count(), changes.where(any_null_sql(key)).count(), partitions)
+    newest = newest_per_key(changes, key, version).select(*table.spec.names)
+    with materialized(newest, "staged") as staged:
+        set_aside = changes.where(any_null_sql(key))
+        return Merge(staged.count(), set_aside.count(), upsert(table, staged, key))
 
 
 def upsert(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:
-    """Like :func:`replace_by_key`, after refusing staged keys that are null or repeated."""
-    require_new_keys(staged, staged.limit(0), key)
+    """:func:`replace_by_key`, after refusing staged keys that are null or repeated."""
+    require_unique_keys(staged, key)
     return replace_by_key(table, staged, key)
 
 
-def replace_by_key(
-    table: Table,
-    staged: DataFrame,
-    key: Sequence[str],
-    *,
-    marks: Mapping[str, Any] | None = None,
-    based_on: int | None = None,
-) -> list[str] | None:
+def replace_by_key(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:
     """Delete every stored row that has a staged key, wherever it lies, and insert the staged rows.
 
-    Only partitions that lose or gain a row are rewritten. They are published together, so a row
-    that moves between two is never seen in both, and their names are returned. ``staged`` is read
-    several times and should be a written table.
+    Returns the rewritten partitions.
     """
     release = table.release()
-    partitions = _affected_partitions(table, release.spec, staged, key)
-    kept = table.read(partitions).join(staged, list(key), "left_anti")
-    table.overwrite(
-        kept.unionByName(staged).select(*release.spec.names),
-        partitions,
-        marks=marks,
-        based_on=release.number if based_on is None else based_on,
-    )
-    return partitions
+    outgoing = table.read_placed().join(staged, list(key), "left_semi")
+    partitions = _affected(release.spec, key, staged, outgoing)
+    return _rewrite(table, release.number, staged, key, partitions)
+
+
+def replace_older(
+    table: Table, staged: DataFrame, key: Sequence[str], version: str
+) -> list[str] | None:
+    """:func:`replace_by_key` for the staged rows whose ``version`` is above any stored one."""
+    release = table.release()
+    stored = table.read_placed().select(*key, version, *release.spec.placement_columns)
+    with materialized(stored.join(staged, list(key), "left_semi").distinct(), "held") as held:
+        same_key = [staged[column] == held[column] for column in key]
+        newer = staged.join(held, [*same_key, held[version] >= staged[version]], "left_anti")
+        outgoing = held.join(newer, list(key), "left_semi")
+        partitions = _affected(release.spec, key, newer, outgoing)
+        return _rewrite(table, release.number, newer, key, partitions)
 
 
-def _affected_partitions(
-    table: Table, spec: TableSpec, staged: DataFrame, key: Sequence[str]
+def _affected(
+    spec: TableSpec, key: Sequence[str], incoming: DataFrame, outgoing: DataFrame
 ) -> list[str] | None:
     if not spec.partitioning:
         return None
-    places = [staged.selectExpr(f"{spec.partitioning.route_sql()} AS {PART_ID}")]
+    places = [incoming.selectExpr(f"{spec.partitioning.route_sql()} AS {PART_ID}")]
     if spec.partitioning.column not in key:
-        # The old row may lie anywhere. Finding it reads the key columns only.
-        places.append(table.read_placed().join(staged, list(key), "left_semi").select(PART_ID))
+        # An old row may then lie anywhere. Finding it reads the key columns only.
+        places.append(outgoing.select(PART_ID))
     return sorted(row[PART_ID] for row in union_all(places).dropna().distinct().collect())
+
+
+def _rewrite(
+    table: Table, seen: int, incoming: DataFrame, key: Sequence[str], partitions: list[str] | None
+) -> list[str] | None:
+    stored = table.read(partitions)
+    kept = stored.join(incoming, list(key), "left_anti").select(*stored.columns)
+    table.overwrite(kept.unionByName(incoming), partitions, based_on=seen)
+    return partitions

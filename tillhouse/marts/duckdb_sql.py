@@ -14,7 +14,9 @@ def known_sales(sales: str = "receipt_lines") -> str:
 
 def _mart_parts(sales: str, period_format: str) -> str:
     return f"""
-    sold AS (SELECT *, strftime(sale_date, '{period_format}') AS period FROM ({known_sales(sales)})),
+    sold AS (
+        SELECT *, strftime(sale_date, '{period_format}') AS period FROM ({known_sales(sales)})
+    ),
     actual AS (
         SELECT period, region, direction, distr_chan, sum(quantity) AS qty FROM sold GROUP BY ALL
     ),

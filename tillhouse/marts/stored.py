@@ -84,6 +84,6 @@ def read_marts(warehouse: Warehouse, months: Iterable[Month | str]) -> DataFrame
 def _input_folders(warehouse: Warehouse, months: list[Month]) -> dict[Month, list[str]]:
     releases = [warehouse.table(name).release() for name in INPUT_TABLES]
     return {
-        month: [f for release in releases for f in release.folders_covering([Range.of_month(month)])]
+        month: [f for table in releases for f in table.folders_covering([Range.of_month(month)])]
         for month in months
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.numbers import integer_value_sql, percent_sql
 from tillhouse.functions.periods import PERIOD_FORMAT, PERIOD_PATTERN
-from tillhouse.warehouse.names import require_plain_names
+from tillhouse.warehouse.names import require_sql_name
 
 FUNCTION_NAME = "plan_fact_for"
 
@@ -20,7 +20,7 @@ def register_mart_function(
     error. Spark inlines the body into the calling query, where the month folds into a date range
     that reaches the scans.
     """
-    require_plain_names([name])
+    require_sql_name(name)
     for role, rows in {"sales": sales, "plan": plan, "products": products}.items():
         rows.createOrReplaceTempView(f"{name}_{role}")
     first_day = f"""
@@ -34,10 +34,12 @@ def register_mart_function(
             FROM {name}_sales
             WHERE sale_date >= {first_day} AND sale_date < add_months({first_day}, 1)
             GROUP BY region, distr_chan, material
+        ), listed AS (
+            SELECT material AS product, matdirec AS direction, count(*) AS listings
+            FROM {name}_products GROUP BY material, matdirec
         ), sold AS (
-            SELECT totals.*, listed.matdirec AS direction
-            FROM totals JOIN {name}_products AS listed
-              ON listed.material = {integer_value_sql("totals.material")}
+            SELECT region, distr_chan, material, direction, quantity * listings AS quantity
+            FROM totals JOIN listed ON product = {integer_value_sql("material")}
         ), actual AS (
             SELECT region, direction, distr_chan, sum(quantity) AS quantity FROM sold GROUP BY ALL
         ), best AS (
@@ -67,5 +69,5 @@ def register_mart_function(
 
 def call_mart_function(spark: SparkSession, month: str, name: str = FUNCTION_NAME) -> DataFrame:
     """Call the registered function with the month as a bound parameter."""
-    require_plain_names([name])
+    require_sql_name(name)
     return spark.sql(f"SELECT * FROM {name}(:month)", args={"month": month})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.periods import month_start
+from tillhouse.functions.periods import in_months, month_start
 from tillhouse.runtime.scratch import materialize
 
 # A day is compared with this many days on either side of it.
@@ -16,7 +16,7 @@ NEIGHBOURING_DAYS = 14
 MIN_TRADING_DAYS = 5
 
 # Lines per distinct position from which a day looks loaded twice.
-DOUBLED_RATIO = 1.5
+DOUBLED_RATIO = 1.8
 
 # How many times its usual units per line a day must show to look mis-keyed.
 MIS_KEYED_RATIO = 20
@@ -96,20 +96,22 @@ def _daily_sales(sales: DataFrame) -> DataFrame:
 
 
 def _with_empty_days(daily: DataFrame) -> DataFrame:
-    """Add the days without sales in each region's time of ``trading``, and mark that time."""
-    month = month_start("sale_date").alias("month")
+    """Mark the days of ``trading`` since each region's first, adding those without sales."""
+    month = month_start("sale_date")
     # The month after a trading one counts too, since it may have only just begun.
     trading_months = (
-        daily.groupBy(month)
+        daily.groupBy(month.alias("month"))
         .agg(F.count_distinct("sale_date").alias("days"))
         .where(F.col("days") >= MIN_TRADING_DAYS)
         .select(F.explode(F.array("month", F.add_months("month", 1))).alias("month"))
     )
+    is_trading = in_months("sale_date", (row.month for row in trading_months.collect()))
+    last_day = daily.where(is_trading).agg(F.max("sale_date")).first()[0]
     trading_days = (
-        daily.select("region", "sale_date", month)
-        .join(trading_months, "month", "left_semi")
+        daily.where(is_trading)
         .groupBy("region")
-        .agg(F.sequence(F.min("sale_date"), F.max("sale_date")).alias("days"))
+        .agg(F.sequence(F.min("sale_date"), F.lit(last_day).cast("date")).alias("days"))
         .select("region", F.explode("days").alias("sale_date"), F.lit(True).alias("trading"))
+        .where(is_trading)
     )
     return trading_days.join(daily, ["region", "sale_date"], "full").fillna(0).fillna(False)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_summary
 from tillhouse.runtime.scratch import materialize
 
-HASHED_FEATURES = 2**16
+# Each token is judged as if it had also been seen on this many typical products, so that a rare
+# word or brand cannot outvote a well-known one.
+PRIOR_PRODUCTS = 20
 
 _ATTRIBUTES = ("brand", "matcateg", "asgrp")
 
@@ -21,35 +21,48 @@ def suggest_directions(products: DataFrame, held_out: Column | None = None) -> D
     Products whose ``material`` meets ``held_out`` are predicted too and never learned from, so
     that their ``known_direction`` can measure the model. A product with several rows is described
     by its greatest one. With nothing to learn from, the prediction is null.
+
+    The model is a table of weights per token and direction that is learned by grouping and applied
+    by a join, so the vocabulary may be of any size.
     """
     described = materialize(
         products.dropna(subset="material")
         .groupBy("material")
         .agg(
-            F.min("matdirec").alias("known_direction"),
+            F.min("matdirec").alias("direction"),
             F.max(F.struct("txt", *_ATTRIBUTES)).alias("row"),
         )
-        .select("material", "known_direction", _tokens(F.col("row")).alias("tokens")),
+        .select("material", "direction", _tokens(F.col("row")).alias("tokens")),
         "products",
     )
-    wanted = F.col("known_direction").isNull()
+    wanted = F.col("direction").isNull()
     if held_out is not None:
         wanted = wanted | held_out
-    training = described.where(~wanted)
-    asked = described.where(wanted).withColumnRenamed("known_direction", "hidden")
-
-    if training.isEmpty():
-        predicted = asked.withColumn("direction", F.lit(None))
-    else:
-        classes = StringIndexer(inputCol="known_direction", outputCol="label").fit(training)
-        hashing = HashingTF(numFeatures=HASHED_FEATURES, inputCol="tokens", outputCol="features")
-        model = Pipeline(stages=[hashing, NaiveBayes(smoothing=0.05)])
-        naming = IndexToString(inputCol="prediction", outputCol="direction", labels=classes.labels)
-        predicted = naming.transform(model.fit(classes.transform(training)).transform(asked))
-    return predicted.select(
+    training, asked = described.where(~wanted), described.where(wanted)
+
+    sizes = training.groupBy("direction").agg(F.count("*").alias("size"))
+    trained_on, commonest = sizes.agg(F.sum("size"), _best_direction(F.col("size"))).first()
+    token = F.explode("tokens").alias("token")
+    expected = F.col("size") / F.lit(trained_on) * PRIOR_PRODUCTS
+    weights = (
+        training.select("direction", token)
+        .groupBy("direction", "token")
+        .agg(F.count("*").alias("seen"))
+        .transform(join_summary, sizes, ["direction"])
+        .withColumn("weight", _fixed(F.log1p(F.col("seen") / expected)))
+    )
+    predictions = (
+        asked.select("material", token)
+        .join(weights, "token")
+        .groupBy("material", "direction", "size")
+        .agg(F.sum("weight").alias("evidence"))
+        .groupBy("material")
+        .agg(_best_direction(F.col("evidence") + _fixed(F.log("size"))).alias("predicted"))
+    )
+    return asked.join(predictions, "material", "left").select(
         "material",
-        F.col("hidden").alias("known_direction"),
-        F.col("direction").cast("int").alias("predicted_direction"),
+        F.col("direction").alias("known_direction"),
+        F.coalesce("predicted", F.lit(commonest).cast("int")).alias("predicted_direction"),
     )
 
 
@@ -58,3 +71,12 @@ def _tokens(product: Column) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(product["txt"], F.lit(""))), F.lit(r"(\p{L}+)"))
     attributes = (F.concat(F.lit(f"{name}="), product[name].cast("string")) for name in _ATTRIBUTES)
     return F.array_compact(F.array_union(words, F.array(*attributes)))
+
+
+def _best_direction(score: Column) -> Column:
+    return F.min_by("direction", F.struct(-score, "direction"))
+
+
+def _fixed(logarithm: Column) -> Column:
+    """In fixed point, so that a sum does not depend on the order in which tasks finish."""
+    return (logarithm * 1e9).cast("bigint")

@@ -40,7 +40,8 @@ def forecast_month(sales: DataFrame, products: DataFrame, month: Month | str) ->
     def at(column: str, newest: int, oldest: int | None = None) -> Column:
         return sum_or_zero(F.when(F.col("age").between(newest, oldest or newest), F.col(column)))
 
-    season = (at("lines", 12) + PRIOR_LINES * _ratio(lines, 12, 13)) / (at("lines", 13) + PRIOR_LINES)
+    prior = PRIOR_LINES * _ratio(lines, 12, 13)
+    season = (at("lines", 12) + prior) / (at("lines", 13) + PRIOR_LINES)
     step = F.when(at("lines", 13) > 0, season).otherwise(_ratio(lines, 12, 13)) * _drift(lines)
     directions = past.groupBy("direction").agg(
         F.try_divide(at("lines", 1) * step, at("lines", 1, 11)).alias("month_per_recent")
@@ -77,7 +78,8 @@ def _monthly_history(sales: DataFrame, products: DataFrame, month: Month) -> Dat
         )
     )
     sums = (F.sum(name).alias(name) for name in ("lines", "quantity", "credible_qty"))
-    return with_main_direction(per_product, products).groupBy("age", "region", "direction").agg(*sums)
+    directed = with_main_direction(per_product, products)
+    return directed.groupBy("age", "region", "direction").agg(*sums)
 
 
 def _ratio(lines: Counter[int], age: int, base_age: int) -> float:

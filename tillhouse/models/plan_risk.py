@@ -77,7 +77,8 @@ def _cases(
         F.col("quantity").alias("plan_qty"),
     )
     month_number = F.year("month") * 12 + F.month("month")
-    months_before = Window.partitionBy(*_CELL).orderBy(month_number).rangeBetween(-HISTORY_MONTHS, -1)
+    in_time = Window.partitionBy(*_CELL).orderBy(month_number)
+    months_before = in_time.rangeBetween(-HISTORY_MONTHS, -1)
     return (
         union_all([with_main_direction(per_product, products), planned])
         .dropna(subset=_CELL)

@@ -30,7 +30,8 @@ def cluster_by_season(
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
 
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are two different points.
+    if not profiles.agg(F.min("shares") != F.max("shares")).first()[0]:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
         models = side_by_side(sales.sparkSession, fit, SEEDS).values()

@@ -41,7 +41,8 @@ def frequent_pairs(
     group, item, pair = [*scope, "group"], [*scope, "item"], [*scope, "item_a", "item_b"]
     sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
     sized = materialize(join_summary(members, sizes, group), "members")
-    small, large = sized.where(F.col("size") <= large_group), sized.where(F.col("size") > large_group)
+    is_large = F.col("size") > large_group
+    small, large = sized.where(~is_large), sized.where(is_large)
 
     met = _pairs_in_small_groups(small, group)
     if large.isEmpty():

@@ -34,7 +34,7 @@ def backfill(
             return replace_months(table, sources.facts[table.name], months)
         return sources.reload_dimension(table)
 
-    counts = load_tables(log, run, {**retail.FACTS, **retail.DIMENSIONS}, reload)
+    counts = load_tables(log, run, retail.TABLES, reload)
     counts |= rebuild_marts(log, months, run)
     for month in months:
         publish_view(warehouse, month, f"{VIEW_NAME}_{month}")

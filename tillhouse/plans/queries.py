@@ -14,7 +14,8 @@ from tillhouse.sources.extracts import read_extract, warehouse_of_extracts
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the year's marts, upsert the change feed, and show which marts had to be rebuilt."""
-    warehouse, months = warehouse_of_extracts(spark, data_dir, *INPUT_TABLES), months_of(retail.YEAR)
+    warehouse = warehouse_of_extracts(spark, data_dir, *INPUT_TABLES)
+    months = months_of(retail.YEAR)
     rebuild_stale_marts(warehouse, months)
     rebuilt = merge_and_rebuild(warehouse, read_extract(spark, data_dir, "receipt_changes"), months)
     was_rebuilt = F.col("period").isin([str(month) for month in rebuilt])

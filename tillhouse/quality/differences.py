@@ -59,26 +59,40 @@ def changed_lines(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def changed_prices(old: DataFrame, new: DataFrame) -> DataFrame:
     """The listings that a new price list adds, removes or reprices, each at its largest price."""
-    listing = ["material", "region", "distr_chan"]
-    is_new, price = F.col("is_new"), F.col("price")
-    sides = (
+    changed = _changed_values(old, new, ["material", "region", "distr_chan"], ["price"])
+    return changed.withColumn("price_delta", F.col("new_price").cast("bigint") - F.col("old_price"))
+
+
+def restated_cells(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows whose sales or bestseller differ between two builds of plan-versus-actual marts."""
+    cell = ["period", "region", "matdirec", "distr_chan"]
+    return _changed_values(old, new, cell, ["fact_qty", "pct", "bestseller"])
+
+
+def _changed_values(
+    old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """The keys that are on one side only or whose largest values differ, with both sides' values.
+
+    One grouping takes the place of a full outer join, so null keys meet and repeats are harmless.
+    """
+    is_new = F.col("is_new")
+    sides = {"old": ~is_new, "new": is_new}
+    largest = {
+        f"{side}_{value}": F.max(F.when(is_side, F.col(value)))
+        for value in values
+        for side, is_side in sides.items()
+    }
+    unchanged = " AND ".join(["in_old", "in_new", *(f"old_{v} <=> new_{v}" for v in values)])
+    return (
         _stacked(old, new)
-        .groupBy(*listing)
+        .groupBy(*key)
         .agg(
-            F.bool_or(~is_new).alias("in_old"),
-            F.bool_or(is_new).alias("in_new"),
-            F.max(F.when(~is_new, price)).alias("old_price"),
-            F.max(F.when(is_new, price)).alias("new_price"),
+            *(F.bool_or(is_side).alias(f"in_{side}") for side, is_side in sides.items()),
+            *(value.alias(name) for name, value in largest.items()),
         )
-    )
-    in_old, in_new = F.col("in_old"), F.col("in_new")
-    old_price, new_price = F.col("old_price"), F.col("new_price")
-    return sides.where(~(in_old & in_new & old_price.eqNullSafe(new_price))).select(
-        *listing,
-        _change_kind(in_old, in_new),
-        old_price,
-        new_price,
-        (new_price.cast("bigint") - old_price).alias("price_delta"),
+        .where(f"NOT ({unchanged})")
+        .select(*key, _change_kind(F.col("in_old"), F.col("in_new")), *largest)
     )
 
 

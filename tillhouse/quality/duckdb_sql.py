@@ -1,6 +1,8 @@
 """The data quality reports, stated independently in DuckDB SQL for the tests."""
 
+from tillhouse import retail
 from tillhouse.functions.duckdb_sql import integer_of, period_of
+from tillhouse.marts.duckdb_sql import monthly_marts
 from tillhouse.sources.duckdb_sql import PRICE_RECORDS
 
 FILTER_PREDICATES = """
@@ -18,7 +20,8 @@ def _orphans(table: str, column: str) -> str:
     return f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, {code} AS code, count(*) AS row_count
     FROM {table} AS t
-    ANTI JOIN {dimension} AS d ON d.{column} = {integer_of(code) if dimension == "products" else code}
+    ANTI JOIN {dimension} AS d
+      ON d.{column} = {integer_of(code) if dimension == "products" else code}
     GROUP BY code
     """
 
@@ -117,3 +120,31 @@ SELECT material, region, distr_chan,
 FROM stored AS o FULL JOIN delivered AS n USING (material, region, distr_chan)
 WHERE change_kind IS NOT NULL
 """
+
+MART_RESTATEMENT = f"""
+WITH o AS (SELECT *, [period, region, matdirec, distr_chan] AS cell FROM ({monthly_marts()})),
+n AS (
+    SELECT *, [period, region, matdirec, distr_chan] AS cell
+    FROM ({monthly_marts("receipt_reload")})
+)
+SELECT cell[1] AS period, cell[2] AS region, cell[3] AS matdirec, cell[4] AS distr_chan,
+       CASE WHEN o.period IS NULL THEN 'added' WHEN n.period IS NULL THEN 'removed'
+            WHEN o.fact_qty != n.fact_qty OR o.bestseller != n.bestseller THEN 'changed' END
+           AS change_kind,
+       o.fact_qty AS old_fact_qty, n.fact_qty AS new_fact_qty, o.pct AS old_pct, n.pct AS new_pct,
+       o.bestseller AS old_bestseller, n.bestseller AS new_bestseller
+FROM o FULL JOIN n USING (cell)
+WHERE change_kind IS NOT NULL AND cell[1] IN ('202105', '202106')
+"""
+
+COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+           count(*) - count({column}) AS null_count, min({column})::VARCHAR AS min_value,
+           max({column})::VARCHAR AS max_value,
+           max(length({column}::VARCHAR))::INTEGER AS max_length
+    FROM {table}
+    """
+    for table, spec in retail.TABLES.items()
+    for column in spec.names
+)

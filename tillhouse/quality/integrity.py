@@ -84,7 +84,9 @@ def coverage(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int)
         .groupBy(*group)
         .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
-    directions = products.selectExpr("material AS product", "matdirec AS direction", "true AS known")
+    directions = products.selectExpr(
+        "material AS product", "matdirec AS direction", "true AS known"
+    )
     planned_cells = plan.where(in_year("plan_date", year)).select(
         month_start("plan_date").alias("month"),
         "region",

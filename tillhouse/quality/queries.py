@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse import retail
 from tillhouse.functions.periods import in_months
+from tillhouse.marts.plan_fact import plan_fact
+from tillhouse.operators.joins import union_all
 from tillhouse.quality import differences, duplicates, integrity, skew
+from tillhouse.quality.profile import profile_columns
 from tillhouse.sources.csv_records import parse_lines, sound_records
-from tillhouse.sources.extracts import read_extract, read_extracts, sales_plan_products
-
-# The months that the later extract of the receipts covers.
-RELOADED_MONTHS = ("202105", "202106")
+from tillhouse.sources.extracts import (
+    RELOADED_MONTHS,
+    read_extract,
+    read_extracts,
+    sales_plan_products,
+)
 
 
 def filter_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +66,25 @@ def price_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return differences.changed_prices(prices, delivered)
 
 
+def mart_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of May's and June's marts that loading the later extract would restate."""
+    stored, plan, products = sales_plan_products(spark, data_dir)
+    reloaded = read_extract(spark, data_dir, "receipt_reload")
+    return differences.restated_cells(
+        *(plan_fact(sales, plan, products, RELOADED_MONTHS) for sales in (stored, reloaded))
+    )
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, extremes and the longest value of every column of the six warehouse tables."""
+    return union_all(
+        profile_columns(read_extract(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
+        )
+        for name in retail.TABLES
+    )
+
+
 def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each candidate key would spread the sales over eight segments."""
     candidates = ["check_nm", "material", "region", "distr_chan", "sale_date"]

@@ -50,7 +50,8 @@ WITH months AS (
 SELECT *,
        sum(day_qty) OVER (PARTITION BY region, month(sale_date) ORDER BY sale_date)::BIGINT
            AS mtd_qty,
-       mtd_qty::HUGEINT * day(last_day(sale_date)) >= month_plan::HUGEINT * day(sale_date) AS on_pace
+       mtd_qty::HUGEINT * day(last_day(sale_date)) >= month_plan::HUGEINT * day(sale_date)
+           AS on_pace
 FROM days
 """
 

@@ -84,7 +84,8 @@ def top_receipts(sales: DataFrame, count: int) -> DataFrame:
 def daily_calendar(sales: DataFrame, regions: DataFrame, year: int) -> DataFrame:
     """Each listed region's lines and units on every day of a year, so that empty days show."""
     every_day = F.sequence(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31)))
-    days = regions.select("region").dropna().distinct().withColumn("sale_date", F.explode(every_day))
+    listed = regions.select("region").dropna().distinct()
+    days = listed.withColumn("sale_date", F.explode(every_day))
     sold = (
         sales.where(in_year("sale_date", year))
         .groupBy("region", "sale_date")

@@ -68,6 +68,8 @@ DIMENSIONS = {
     "products": PRODUCTS,
 }
 
+TABLES = FACTS | DIMENSIONS
+
 # Stored text may have any length. Files from suppliers must also keep their codes to these widths.
 DELIVERED_PRODUCTS = PRODUCTS.with_widths(matcateg=4)
 DELIVERED_PRICES = PRICES.with_widths(region=4, distr_chan=1)

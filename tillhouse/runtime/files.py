@@ -9,6 +9,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark cuts a scan by bytes, and rows that repeat a hot key compress to almost none. Writing a
+# bounded number of rows per file and row group lets many tasks read them all the same.
+SPLITTABLE_PARQUET = {"maxRecordsPerFile": 4_000_000, "parquet.block.row.count.limit": 250_000}
+
 # HDFS refuses to rename onto an existing file. Other file systems do not, so the threads of one
 # application also take turns.
 _RENAME_TURN = threading.Lock()
@@ -68,7 +72,7 @@ class Folder:
 
     @contextmanager
     def new_subfolder(self, prefix: str, keep: bool = True) -> Iterator[str]:
-        """Yield a fresh name to write under. It is removed if the block fails or ``keep`` is off."""
+        """Yield a fresh name to write under, and remove it on failure or unless ``keep``."""
         name, kept = unique_name(prefix), False
         try:
             yield name

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.runtime.files import Folder, unique_name
+from tillhouse.runtime.files import SPLITTABLE_PARQUET, Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    """An unused path in the shared folder, for data that lasts as long as the application."""
     return f"{_application_folder(spark)}/{unique_name(label)}"
 
 
@@ -46,7 +46,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, so that an endless job leaves nothing behind."""
+    """:func:`materialize` for the length of a block, so that an endless job leaves no litter."""
     spark = rows.sparkSession
     scratch = Folder(spark, _application_folder(spark))
     with scratch.new_subfolder(label, keep=False) as name:
@@ -54,7 +54,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE_PARQUET).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

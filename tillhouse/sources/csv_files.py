@@ -21,7 +21,7 @@ from tillhouse.sources.csv_records import (
 from tillhouse.warehouse import TableSpec
 
 # A file with quoted line breaks is read by one task, so exported files are kept small.
-MAX_RECORDS_PER_FILE = 2_000_000
+MAX_RECORDS_PER_FILE = 500_000
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class CsvFiles:
 
     By default each line is a record: a bad line never affects its neighbours, and a large file is
     read by many tasks. With ``multiline`` a quoted field may hold line breaks. Each file is then
-    read by one task, and a bad record has no line number.
+    read by one task, a bad record has no line number, and a stray quote can fail the whole read.
     """
 
     path: str
@@ -55,6 +55,8 @@ class CsvFiles:
             sep=SEPARATOR,
             quote=QUOTE,
             escape=QUOTE,
+            # Left at its default, this would swallow NUL characters in quoted text.
+            charToEscapeQuoteEscaping=QUOTE,
             header=self.header,
             multiLine=True,
             # A header shows which line ending a file uses; a first record might quote another.
@@ -65,7 +67,7 @@ class CsvFiles:
             unescapedQuoteHandling="RAISE_ERROR",
         ).withColumn("file_name", _file_name(F.col("_metadata.file_name")))
         misshapen = F.when(F.col("raw_line").isNotNull(), "field_count")
-        return conform_fields(records, [F.col(name) for name in names], misshapen, spec).drop(*names)
+        return conform_fields(records, list(map(F.col, names)), misshapen, spec).drop(*names)
 
     def _unclosed_quotes(self, spark: SparkSession) -> DataFrame:
         """A bad record for each file that ends inside a quote, which Spark's reader lets pass."""

@@ -53,7 +53,9 @@ UNION ALL SELECT 'products', {_record_text(retail.PRODUCTS)} FROM products
 JDBC_PARTITIONED_SCAN = f"""
 SELECT slice_name, count(check_nm) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS total_qty,
        min(sale_date) AS min_date, max(sale_date) AS max_date
-FROM (SELECT unnest(range(202101, 202113)::VARCHAR[] || ['below', 'above', 'undated']) AS slice_name)
+FROM (
+    SELECT unnest(range(202101, 202113)::VARCHAR[] || ['below', 'above', 'undated']) AS slice_name
+)
 LEFT JOIN receipt_lines ON slice_name = CASE
     WHEN sale_date IS NULL THEN 'undated' WHEN year(sale_date) < 2021 THEN 'below'
     WHEN year(sale_date) > 2021 THEN 'above' ELSE {period_of("sale_date")} END

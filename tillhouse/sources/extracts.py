@@ -20,6 +20,9 @@ SPECS = {
     "log_calls": retail.LOG_CALLS,
 }
 
+# The months that ``receipt_reload``, a later extract of the receipt lines, covers.
+RELOADED_MONTHS = ("202105", "202106")
+
 
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One extract under its declared schema."""

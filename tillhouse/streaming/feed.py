@@ -10,31 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.loads.upsert import replace_by_key
 from tillhouse.runtime.scratch import materialized
-from tillhouse.warehouse import Table, TableSpec, Warehouse
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch of a named stream.
-
-    After a crash Spark offers the last batch again. A write that is not safe to repeat publishes
-    :attr:`marks` with its rows, and is skipped if the table already has them.
-    """
-
-    rows: DataFrame
-    stream: str
-    number: int
-
-    @property
-    def marks(self) -> dict[str, int]:
-        return {self.stream: self.number}
-
-    def is_in(self, table: Table) -> bool:
-        return table.release().marks.get(self.stream, -1) >= self.number
-
-    def append_to(self, table: Table, rows: DataFrame) -> None:
-        if not self.is_in(table):
-            table.append(rows, marks=self.marks)
+from tillhouse.warehouse import BatchId, Table, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
@@ -55,14 +31,21 @@ class Feed:
         return reader.parquet(self.path)
 
     def start(
-        self, stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None]
+        self,
+        stream: DataFrame,
+        warehouse: Warehouse,
+        name: str,
+        apply: Callable[[DataFrame, BatchId], object],
     ) -> StreamingQuery:
-        """Hand each batch of a stream to ``apply``, saving progress in the warehouse."""
+        """Hand each batch of a stream to ``apply``, saving progress in the warehouse.
+
+        After a crash Spark offers the last batch again, under the same id.
+        """
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            # The id belongs to the saved progress, so a stream that starts over is a new stream.
+            # The id belongs to the saved progress, so a stream that starts over is a new source.
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply(Batch(rows, f"{name} {stream_id}", number))
+            apply(rows, BatchId(f"{name} {stream_id}", number))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -76,8 +59,8 @@ class Feed:
     def keep_current(self, updates: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
         """Upsert the changed rows of a streaming aggregation, which is safe to repeat."""
 
-        def apply(batch: Batch) -> None:
-            with materialized(batch.rows.select(*table.spec.names), "updates") as changed:
+        def apply(rows: DataFrame, batch: BatchId) -> None:
+            with materialized(rows.select(*table.spec.names), "updates") as changed:
                 replace_by_key(table, changed, key)
 
         return self.start(updates, table.warehouse, table.name, apply)

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import retail
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.periods import Month, distinct_months, in_months, month_start, period_of
-from tillhouse.loads.upsert import newest_per_key, replace_by_key
+from tillhouse.loads.upsert import newest_per_key, replace_older
 from tillhouse.marts.plan_fact import PLAN_FACT, plan_fact
 from tillhouse.marts.stored import mart_name
 from tillhouse.runtime.scratch import materialized
-from tillhouse.streaming.feed import Batch, Feed
-from tillhouse.warehouse import CalendarPartitioning, Field, Table, TableSpec, Warehouse
+from tillhouse.streaming.feed import Feed
+from tillhouse.warehouse import BatchId, CalendarPartitioning, Field, Table, TableSpec, Warehouse
 from tillhouse.warehouse.constraints import any_null_sql
 
 # Receipt lines that remember the change they came from, so that an older one cannot undo it.
@@ -37,12 +37,12 @@ LATE_CHANGES = TableSpec.of(
 
 
 def ingest_receipts(feed: Feed, receipts: Table) -> StreamingQuery:
-    """Append every arriving line exactly once. A batch that breaks a constraint stops the stream."""
+    """Append each arriving line exactly once. A batch that breaks a rule stops the stream."""
     return feed.start(
         feed.read(receipts.spark, receipts.spec),
         receipts.warehouse,
         f"{receipts.name}_ingest",
-        lambda batch: batch.append_to(receipts, batch.rows),
+        receipts.append_once,
     )
 
 
@@ -54,19 +54,12 @@ def merge_receipt_changes(feed: Feed, receipts: Table, set_aside: Table) -> Stre
     """
     key = list(retail.RECEIPT_KEY)
 
-    def apply(batch: Batch) -> None:
-        batch.append_to(set_aside, batch.rows.where(any_null_sql(key)))
-        version = receipts.version
-        applied = receipts.read().dropna(subset="last_change_id").select(*key, "last_change_id")
-        is_news = F.col("last_change_id").isNull() | (F.col("change_id") > F.col("last_change_id"))
-        news = (
-            newest_per_key(batch.rows, key, "change_id")
-            .join(applied, key, "left")
-            .where(is_news)
-            .select(*retail.RECEIPTS.names, F.col("change_id").alias("last_change_id"))
-        )
-        with materialized(news, "changes") as staged:
-            replace_by_key(receipts, staged, key, based_on=version)
+    def apply(changes: DataFrame, batch: BatchId) -> None:
+        set_aside.append_once(changes.where(any_null_sql(key)), batch)
+        newest = newest_per_key(changes, key, "change_id")
+        versioned = newest.selectExpr(*retail.RECEIPTS.names, "change_id AS last_change_id")
+        with materialized(versioned, "changes") as staged:
+            replace_older(receipts, staged, key, "last_change_id")
 
     changes = feed.read(receipts.spark, retail.RECEIPT_CHANGES)
     return feed.start(changes, receipts.warehouse, f"{receipts.name}_merge", apply)
@@ -90,13 +83,13 @@ def maintain_marts(
     for month in months:
         warehouse.create_table(mart_name(month), PLAN_FACT)
 
-    def apply(batch: Batch) -> None:
-        days = batch.rows.select("sale_date").distinct().collect()
+    def apply(rows: DataFrame, batch: BatchId) -> None:
+        days = rows.select("sale_date").distinct().collect()
         touched = [str(Month.of(row.sale_date)) for row in days]
-        if not batch.is_in(totals):
+        if not totals.has_batch(batch):
             version = totals.version
             summed = (
-                batch.rows.unionByName(totals.read(touched))
+                rows.unionByName(totals.read(touched))
                 .groupBy("sale_date", "region", "material", "distr_chan")
                 .agg(F.sum("quantity"))
             )

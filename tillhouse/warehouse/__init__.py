@@ -11,13 +11,14 @@ from tillhouse.warehouse.partitioning import (
     ValueList,
 )
 from tillhouse.warehouse.spec import Distribution, Field, TableSpec
-from tillhouse.warehouse.table import Table
+from tillhouse.warehouse.table import BatchId, Table
 from tillhouse.warehouse.warehouse import Warehouse
 
 __all__ = [
     "DEFAULT_PARTITION",
     "PART_ID",
     "SEGMENT",
+    "BatchId",
     "CalendarPartitioning",
     "ConcurrentChange",
     "Distribution",

@@ -46,7 +46,7 @@ class Catalog:
                 if release.spec:
                     self._show(table, release)
                 else:
-                    self._hide(table)
+                    self.drop_view(table)
                 shown = release
         return self.qualified(table)
 
@@ -74,8 +74,10 @@ class Catalog:
             )
 
     def _show(self, table: str, release: Release) -> None:
-        spec, loads = release.spec, self.qualified(f"{table}__loads")
-        if not self.has(f"{table}__loads"):
+        spec = release.spec
+        loads_name = f"{table}__loads_{short_digest(spec.stored_ddl)}"
+        loads = self.qualified(loads_name)
+        if not self.has(loads_name):
             self._create_database()
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {loads} ({spec.stored_ddl}, _folder string) "
@@ -90,10 +92,6 @@ class Catalog:
             published = f"_folder IN ({ids})"
         self.replace_view(table, f"SELECT * EXCEPT (_folder) FROM {loads} WHERE {published}")
 
-    def _hide(self, table: str) -> None:
-        self.drop_view(table)
-        self._spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'{table}__loads')}")
-
     def _partition_clause(self, release: Release, folder: str) -> str:
         levels = dict(level.split("=") for level in folder.split("/") if "=" in level)
         values = {column: levels[column] for column in release.spec.placement_columns}

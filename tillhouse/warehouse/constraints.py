@@ -79,3 +79,8 @@ def require_new_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     """Raise :class:`LoadRefused`, counting the offending keys by reason, if there are any."""
     if problems := dict(key_violations(batch, stored, key).groupBy("reason").count().collect()):
         raise LoadRefused(problems)
+
+
+def require_unique_keys(batch: DataFrame, key: Sequence[str]) -> None:
+    """Like :func:`require_new_keys`, for a batch that replaces whatever is stored."""
+    require_new_keys(batch, batch.where("false"), key)

@@ -42,6 +42,8 @@ SELECT *, CASE region WHEN 'R001' THEN 'm' WHEN 'R002' THEN 'sp' WHEN 'R003' THE
 FROM prices
 """
 
+PARTITION_SCAN = f"SELECT * FROM plan_lines WHERE {period_of('plan_date')} = '202105'"
+
 DEFAULT_PARTITION_SCAN = "SELECT * FROM receipt_lines WHERE year(sale_date) IS DISTINCT FROM 2021"
 
 _SPLIT_PART_ID = f"if({period_of('sale_date')} = '202201', '202201', {part_id_of('sale_date')})"
@@ -76,6 +78,16 @@ PARTITION_INVENTORY = " UNION ALL ".join(
     ]
 )
 
+COMPACT_PARTITIONS = f"""
+SELECT part_id, count(change_id) > 0 AND count(change_id) < count(check_nm) AS compacted,
+       count(check_nm) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS total_qty
+FROM ({FACT_PARTITIONS}) LEFT JOIN (
+    FROM receipt_lines
+    UNION ALL BY NAME FROM receipt_changes WHERE check_nm IS NOT NULL AND check_pos IS NOT NULL
+) ON part_id = {part_id_of("sale_date")}
+GROUP BY part_id
+"""
+
 CHECK_NOT_NULL = """
 SELECT change_id, 'check_nm' AS column_name, check_nm, check_pos
 FROM receipt_changes WHERE check_nm IS NULL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
 
@@ -94,6 +95,13 @@ def exchange(table: Table, partition: str, stage: Table) -> None:
     stage.publish(lambda current: replace(current, folders=leaving), staged.number)
 
 
+def fragmented_partitions(table: Table, min_loads: int = 2) -> list[str]:
+    """The partitions whose rows are spread over the folders of at least ``min_loads`` loads."""
+    places = {(partition_of(f), f.split(f"/{PART_ID}=")[0]) for f in table.release().folders}
+    loads = Counter(partition for partition, _ in places if partition)
+    return sorted(partition for partition, count in loads.items() if count >= min_loads)
+
+
 def compact(table: Table, partitions: Collection[str] | None = None) -> int:
     """Rewrite the many small files that appends leave behind as few files of a good size.
 

@@ -10,8 +10,14 @@ PART_ID = "part_id"
 SEGMENT = "segment"
 
 
-def require_plain_names(names: Sequence[str]) -> None:
-    """Refuse table or partition names that repeat, or that a path could not hold unescaped."""
+def require_sql_name(name: str) -> None:
+    """Refuse a name that a folder and the catalog would not both keep as it is."""
+    if not re.fullmatch("[a-z][a-z0-9_]*", name):
+        raise ValueError(f"{name!r} is not a name of lower-case ASCII letters, digits and '_'")
+
+
+def require_partition_names(names: Sequence[str]) -> None:
+    """Refuse partition names that repeat, or that a path could not hold unescaped."""
     for name in names:
         if not re.fullmatch("[A-Za-z0-9-][A-Za-z0-9_-]*", name):
             raise ValueError(f"{name!r} is not a name of ASCII letters, digits, '_' and '-'")

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from tillhouse.functions.periods import PERIOD_FORMAT, Month
 from tillhouse.runtime.literals import sql_name, sql_value
-from tillhouse.warehouse.names import require_plain_names
+from tillhouse.warehouse.names import require_partition_names
 
 DEFAULT_PARTITION = "default"
 
@@ -60,7 +60,7 @@ class DeclaredPartitioning:
     def __post_init__(self):
         if not self.partitions:
             raise ValueError("declare at least one partition")
-        require_plain_names(self.names)
+        require_partition_names(self.names)
 
     @property
     def names(self) -> list[str]:

@@ -27,7 +27,12 @@ from tillhouse.warehouse import (
     Warehouse,
     constraints,
 )
-from tillhouse.warehouse.maintenance import list_partitions, split_default
+from tillhouse.warehouse.maintenance import (
+    compact,
+    fragmented_partitions,
+    list_partitions,
+    split_default,
+)
 from tillhouse.warehouse.sequences import IdSequence
 
 SEGMENTS = 8
@@ -38,28 +43,32 @@ RECEIPT_IDS = TableSpec.of(receipt_id="bigint", check_nm="string", batch="int")
 def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, fill, twin, copy and empty each table, drop its twin, and count after every stage."""
     warehouse = Warehouse.temporary(spark)
-    specs = {**retail.FACTS, **retail.DIMENSIONS}
 
-    def observe_life(name: str) -> list[tuple]:
+    def observe_life(name: str) -> DataFrame:
         table, twin = warehouse.table(name), warehouse.table(f"{name}_twin")
         stages = (
-            lambda: warehouse.create_table(name, specs[name]),
+            lambda: warehouse.create_table(name, retail.TABLES[name]),
             lambda: table.append(read_extract(spark, data_dir, name)),
             lambda: warehouse.create_table_like(twin.name, table),
             lambda: twin.append(table.read()),
             table.truncate,
             lambda: warehouse.drop_table(twin.name),
         )
-        observed = []
+        seen = []
         for number, stage in enumerate(stages, 1):
             stage()
-            twin_rows = twin.count() if twin.exists() else None
-            observed.append((name, number, table.count(), twin_rows, ",".join(table.spec.names)))
-        return observed
-
-    lives = side_by_side(spark, observe_life, specs)
-    schema = "table_name string, stage int, table_rows bigint, twin_rows bigint, column_names string"
-    return literal_rows(spark, (row for life in lives.values() for row in life), schema)
+            seen.append(_sizes_now(table, twin).withColumn("stage", F.lit(number)))
+        return union_all(seen)
+
+    return (
+        union_all(side_by_side(spark, observe_life, retail.TABLES).values())
+        .groupBy("table_name", "stage")
+        .agg(
+            F.sum("table_rows").alias("table_rows"),
+            F.sum("twin_rows").alias("twin_rows"),
+            F.max("column_names").alias("column_names"),
+        )
+    )
 
 
 def partition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +101,11 @@ def partition_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_extract(spark, data_dir, "prices").read_placed()
 
 
+def partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored plan of May, read from that partition alone."""
+    return stored_extract(spark, data_dir, "plan_lines").read(["202105"])
+
+
 def default_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales that fell outside the declared months, read from that partition alone."""
     return stored_extract(spark, data_dir, "receipt_lines").read([DEFAULT_PARTITION])
@@ -107,8 +121,7 @@ def split_default_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     before = counted("rows_before")
     split_default(receipts, Range.of_month(f"{retail.YEAR + 1}01"))
     after_split = counted("rows_after_split")
-    changes = read_extract(spark, data_dir, "receipt_changes")
-    receipts.append(changes.dropna(subset=list(retail.RECEIPT_KEY)).select(*retail.RECEIPTS.names))
+    receipts.append(_keyed_changes(spark, data_dir))
     after_append = counted("rows_after_append")
     return before.join(after_split, PART_ID, "right").join(after_append, PART_ID).fillna(0)
 
@@ -124,9 +137,22 @@ def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.withColumnsRenamed({"min_value": "min_date", "max_value": "max_date"})
 
 
+def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the change feed to the stored sales, compact what it touched, and list the result."""
+    receipts = stored_extract(spark, data_dir, "receipt_lines")
+    receipts.append(_keyed_changes(spark, data_dir))
+    fragmented = fragmented_partitions(receipts)
+    compact(receipts, fragmented)
+    return list_partitions(receipts, total_qty="quantity").select(
+        PART_ID, F.col(PART_ID).isin(fragmented).alias("compacted"), "row_count", "total_qty"
+    )
+
+
 def distribute_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales so that a receipt's lines lie together, and report where each was found."""
-    by_receipt = TableSpec(retail.RECEIPTS.fields, distribution=Distribution(SEGMENTS, ("check_nm",)))
+    by_receipt = TableSpec(
+        retail.RECEIPTS.fields, distribution=Distribution(SEGMENTS, ("check_nm",))
+    )
     stored = stored_extract(spark, data_dir, "receipt_lines", by_receipt).read_placed()
     places = stored.groupBy("check_nm", F.col(SEGMENT).alias("bucket"))
     return places.agg(F.count("*").alias("line_count"))
@@ -170,11 +196,28 @@ def sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the receipts from 1, then go on with the new ones of the change feed."""
     ids = IdSequence(Warehouse.temporary(spark).create_table("receipt_ids", RECEIPT_IDS))
     for batch, name in enumerate(("receipt_lines", "receipt_changes"), 1):
-        offered = read_extract(spark, data_dir, name).select("check_nm", F.lit(batch).alias("batch"))
+        offered = read_extract(spark, data_dir, name).selectExpr("check_nm", f"{batch} AS batch")
         ids.assign(offered, key=["check_nm"])
     return ids.table.read().select("check_nm", "receipt_id", "batch")
 
 
+def _sizes_now(table: Table, twin: Table) -> DataFrame:
+    """Rows that add up to the present sizes of a table and of its twin, if it has one."""
+    declared = [(table.name, ",".join(table.spec.names), 0, 0 if twin.exists() else None)]
+    schema = "table_name string, column_names string, table_rows int, twin_rows int"
+    ones = (
+        counted.read().selectExpr(f"'{table.name}' AS table_name", f"1 AS {column}")
+        for column, counted in [("table_rows", table), ("twin_rows", twin)]
+        if counted.exists()
+    )
+    return union_all([literal_rows(table.spark, declared, schema), *ones])
+
+
+def _keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = read_extract(spark, data_dir, "receipt_changes")
+    return changes.dropna(subset=list(retail.RECEIPT_KEY)).select(*retail.RECEIPTS.names)
+
+
 def _offer(table: Table, batch: DataFrame) -> None:
     """Append a batch if the table takes it. A refused one leaves the table as it was."""
     with suppress(LoadRefused):

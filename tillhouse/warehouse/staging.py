@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import sort_across_tasks
+from tillhouse.runtime.files import SPLITTABLE_PARQUET
 from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.warehouse.constraints import row_rules
 from tillhouse.warehouse.errors import LoadRefused
@@ -17,9 +18,6 @@ from tillhouse.warehouse.spec import TableSpec
 WRONG_TYPE = "value does not fit its type"
 OUT_OF_BOUNDS = "row is outside the partitions being written"
 
-# A JDBC slice can be far larger than a good file.
-MAX_ROWS_PER_FILE = 20_000_000
-
 
 def name_by_position(
     rows: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None
@@ -65,7 +63,7 @@ def write_checked(
         .observe(tally, F.count("*").alias("written"), *counts)
         .drop("_misfit")
         .write.partitionBy(*spec.placement_columns)
-        .option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        .options(**SPLITTABLE_PARQUET)
         .parquet(path, compression=spec.compression)
     )
     counted = tally.get

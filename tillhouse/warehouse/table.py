@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
-from typing import TYPE_CHECKING, Any
+from typing import TYPE_CHECKING, Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.runtime.literals import literal_rows, sql_name
 from tillhouse.warehouse.constraints import require_new_keys
-from tillhouse.warehouse.errors import ConcurrentChange, LoadRefused
+from tillhouse.warehouse.errors import ConcurrentChange
 from tillhouse.warehouse.names import partition_of
 from tillhouse.warehouse.partitioning import Range
 from tillhouse.warehouse.releases import Release, add_release, latest_release
@@ -24,6 +24,18 @@ if TYPE_CHECKING:
 logger = logging.getLogger(__name__)
 
 
+class BatchId(NamedTuple):
+    """One of the rising numbers under which a source delivers its batches."""
+
+    source: str
+    number: int
+
+    @property
+    def marks(self) -> dict[str, int]:
+        """What a write saves with its rows, so that :meth:`Table.has_batch` knows the batch."""
+        return {self.source: self.number}
+
+
 class Table:
     """Parquet folders under one name and declaration.
 
@@ -90,7 +102,20 @@ class Table:
         named = name_by_position(rows, release.spec, columns)
         return self._load(named, release, release.spec, lambda folder: True, None, marks, based_on)
 
-    def append_values(self, values: Iterable[Sequence], columns: Sequence[str] | None = None) -> int:
+    def has_batch(self, batch: BatchId) -> bool:
+        last = self.release().marks.get(batch.source)
+        return last is not None and batch.number <= last
+
+    def append_once(self, rows: DataFrame, batch: BatchId) -> int:
+        """Append a batch unless the table already has it, which makes a retry harmless."""
+        version = self.version
+        if self.has_batch(batch):
+            return 0
+        return self.append(rows, marks=batch.marks, based_on=version)
+
+    def append_values(
+        self, values: Iterable[Sequence], columns: Sequence[str] | None = None
+    ) -> int:
         """Add a few literal rows."""
         fields = {field.name: field for field in self.spec.fields}
         given = TableSpec(tuple(fields[name] for name in columns or fields))

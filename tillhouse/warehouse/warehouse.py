@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import scratch_path
 from tillhouse.warehouse.catalog import Catalog, short_digest
-from tillhouse.warehouse.names import PART_ID, require_plain_names
+from tillhouse.warehouse.names import PART_ID, require_sql_name
 from tillhouse.warehouse.partitioning import ListPartitioning, ValueList
 from tillhouse.warehouse.releases import Release
 from tillhouse.warehouse.spec import Field, TableSpec
@@ -38,7 +38,7 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        require_plain_names([name])
+        require_sql_name(name)
         return Table(self, name)
 
     def table_names(self) -> list[str]:
@@ -87,7 +87,8 @@ class Warehouse:
             counts = dict(written.groupBy(PART_ID).count().collect())
         for name in names.values():
             folders = (f"{load}/{PART_ID}={name}",) if name in counts else ()
-            self._adopt(name, Release(spec=spec, folders=folders, marks=(marks or {}).get(name, {})))
+            own_marks = marks[name] if marks else {}
+            self._adopt(name, Release(spec=spec, folders=folders, marks=own_marks))
         return {name: counts.get(name, 0) for name in names.values()}
 
     def drop_table(self, name: str) -> None:
