@@ -16,7 +16,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.csv_files import CsvFiles, read_lines
 from tillhouse.sources.csv_records import bad_records, parse_lines, sound_records
-from tillhouse.warehouse import LoadRefused, Table
+from tillhouse.warehouse import LoadRefused, Table, TableSpec
 
 # The number of bad lines at which a file is refused.
 REJECT_LIMIT = 10
