@@ -75,7 +75,8 @@ def test_line_numbers_run_on_across_blocks_and_parts(spark, tmp_path, configure)
     file_of(tmp_path / "parted.csv" / "01", *lines[100:])
     numbered = list(enumerate(lines, 1))
     expected = [(name, *line) for name in ("whole.csv", "parted.csv") for line in numbered]
-    assert_same_rows(read_lines(spark, str(tmp_path)), expected)
+    found = read_lines(spark, str(tmp_path), TableSpec.of(text="string"))
+    assert_same_rows(found.select("file_name", "line_no", "text"), expected)
 
 
 def test_an_export_quotes_only_where_it_must(spark, tmp_path):

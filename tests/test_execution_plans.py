@@ -73,7 +73,7 @@ def test_small_dimensions_are_joined_without_moving_the_sales(spark, medium_data
 
 
 def test_a_sql_filter_on_the_partition_reaches_the_catalog(warehouse):
-    stock(warehouse, "receipt_lines").register_tables()
+    stock(warehouse, "receipt_lines").register_all()
     plan = executed_plan(warehouse.read_view("receipt_lines").where("part_id = '202102'"))
     assert "(1 paths)" in plan and "part_id=202102" in plan
 

@@ -61,15 +61,15 @@ def test_a_stopped_refresh_is_finished_from_storage_alone(spark, warehouse, sour
     assert error.log_msg == "load prices failed: PATH_NOT_FOUND"
 
 
-def test_readers_see_whole_tables_and_a_working_view_while_runs_overlap(warehouse, sources):
+def test_readers_see_whole_tables_and_a_working_view_while_runs_overlap(spark, warehouse, sources):
     refresh(warehouse, "202105", sources)
-    warehouse.register_tables()
+    warehouse.register_all()
     seen = set()
     with ThreadPoolExecutor(1) as pool:
         runs = pool.submit(refresh_overlapping, warehouse, ["202104", "202105", "202106"], sources)
         while not runs.done():
-            names = ("receipt_lines", "prices", "v_plan_fact")
-            seen.add(tuple(warehouse.read_view(name).count() for name in names))
+            names = map(warehouse.catalog.qualified, ["receipt_lines", "prices", "v_plan_fact"])
+            seen.add(tuple(spark.table(name).count() for name in names))
     assert len(runs.result()) == 3
     assert seen and seen <= {(11, 4, 5), (11, 4, 0)}
     assert_same_rows(warehouse.table("load_logs").read().select("log_id"), zip(range(1, 85)))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
@@ -42,10 +43,10 @@ def test_emptying_keeps_the_declaration_and_leaves_the_twin_alone(warehouse):
 
 
 def test_dropping_is_harmless_to_repeat_and_frees_the_name(warehouse):
-    warehouse.drop_table("notes")
+    warehouse.drop("notes")
     warehouse.create_table("notes", NOTES).append_values([(1, "a")])
-    warehouse.drop_table("notes")
-    warehouse.drop_table("notes")
+    warehouse.drop("notes")
+    warehouse.drop("notes")
     assert warehouse.table_names() == []
     with pytest.raises(LookupError):
         warehouse.table("notes").read()
@@ -145,7 +146,7 @@ def test_a_numbered_batch_is_appended_once(spark, warehouse):
 
 def test_sql_users_see_each_change_of_a_registered_table(spark, warehouse):
     table = stock(warehouse, "receipt_lines").table("receipt_lines")
-    warehouse.register_tables()
+    warehouse.register_all()
     query = f"SELECT * FROM {warehouse.catalog.database}.receipt_lines"
     changes = (
         lambda: table.append_values([line("2021-05-02")]),
@@ -156,10 +157,38 @@ def test_sql_users_see_each_change_of_a_registered_table(spark, warehouse):
     for change in changes:
         change()
         assert_same_rows(spark.sql(query), table.read_placed())
-    warehouse.drop_table(table.name)
+    warehouse.drop(table.name)
     assert not warehouse.catalog.has(table.name)
 
 
+def test_a_view_is_kept_in_storage_and_shows_what_others_load(spark, warehouse):
+    notes = warehouse.create_table("notes", NOTES)
+    warehouse.replace_view("long_notes", "SELECT n FROM {notes} WHERE note RLIKE '.{3}'")
+    successor = Warehouse(spark.newSession(), warehouse.location, "without_the_view")
+    assert (successor.table_names(), successor.view_names()) == (["notes"], ["long_notes"])
+    assert successor.read_view("long_notes").collect() == []
+    notes.append_values([(1, "a"), (2, "abc")])
+    assert_same_rows(successor.sql("SELECT * FROM {long_notes}"), [(2,)])
+    warehouse.drop("long_notes")
+    assert successor.view_names() == [] and not warehouse.catalog.has("long_notes")
+
+
+@pytest.mark.parametrize(
+    ("name", "query", "error"),
+    [
+        ("numbers", "SELECT missing FROM {notes}", AnalysisException),
+        ("numbers", "SELECT n FROM {numbers}", LookupError),
+        ("notes", "SELECT 1", ValueError),
+    ],
+)
+def test_a_faulty_view_replaces_nothing(warehouse, name, query, error):
+    warehouse.create_table("notes", NOTES).append_values([(1, "a")])
+    warehouse.replace_view("numbers", "SELECT n FROM {notes}")
+    with pytest.raises(error):
+        warehouse.replace_view(name, query)
+    assert_same_rows(warehouse.read_view("numbers"), [(1,)])
+
+
 def test_replaced_data_is_listed_for_retention_but_not_deleted(spark, warehouse):
     table = stock(warehouse, "receipt_lines").table("receipt_lines")
     [may] = table.release().folders_of(["202105"])

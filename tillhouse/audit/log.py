@@ -75,7 +75,7 @@ class AuditLog:
         """Store one message."""
         if str(log_type).upper() not in (INFO, ERROR) or location is None:
             raise ValueError(f"a log call needs a location and the type {INFO} or {ERROR}")
-        self._write([(log_type, message, location)])
+        self._write([(log_type.upper(), NO_MESSAGE if message is None else message, location)])
 
     def started(self, steps: Sequence[Step]) -> None:
         self._write([(INFO, START + step.job, step.location) for step in steps])
@@ -115,14 +115,16 @@ class AuditLog:
         self.finished({step: rows})
         return rows
 
-    def _write(self, calls: Sequence[tuple[str, str | None, str]]) -> None:
+    def _write(self, entries: Sequence[tuple[str, str, str]]) -> None:
         def numbered_from(next_id: int) -> DataFrame:
-            numbered = [(log_id, *call) for log_id, call in enumerate(calls, next_id)]
-            schema = "log_id bigint, log_type string, log_msg string, log_location string"
-            rows = literal_rows(self.table.spark, numbered, schema)
-            return legal_calls(rows).coalesce(1)
+            rows = [
+                (log_id, log_type, message, location.lower(), log_type == ERROR)
+                for log_id, (log_type, message, location) in enumerate(entries, next_id)
+            ]
+            schema = retail.AUDIT_LOG.columns("log_id", *_CONTENT).ddl
+            return literal_rows(self.table.spark, rows, schema).coalesce(1)
 
-        if calls:
+        if entries:
             self.ids.append(numbered_from)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import union_all
 from tillhouse.runtime.scratch import materialize
 from tillhouse.sources.csv_files import CsvFiles, read_lines
 from tillhouse.sources.csv_records import bad_records, parse_lines, sound_records
@@ -76,15 +75,12 @@ def append_within_reject_limit(
     ``loaded_price_sum="price"``.
     """
     spec = table.spec
-    lines = read_lines(table.spark, path)
-    parsed = parse_lines(lines, spec, header).withColumn("_good", F.col("reason").isNull())
-    good = F.col("_good")
-    # A first line that is neither good nor bad keeps a file of only a header in the report.
-    first_lines = lines.where(F.col("line_no") == 1).select("file_name")
+    # A header is neither good nor bad, but it keeps a file without records in the report.
+    is_record = F.col("line_no") > (1 if header else 0)
+    parsed, good = read_lines(table.spark, path, spec), F.when(is_record, F.col("reason").isNull())
     accepted = F.col("rejected_rows") < limit
     report = materialize(
-        union_all([parsed, first_lines])
-        .groupBy("file_name")
+        parsed.groupBy("file_name")
         .agg(
             F.count_if(good).alias("good_rows"),
             F.count_if(~good).alias("rejected_rows"),
@@ -100,6 +96,6 @@ def append_within_reject_limit(
         ),
         "file_report",
     )
-    loaded = sound_records(parsed).join(report.where("accepted"), "file_name", "left_semi")
+    loaded = parsed.where(good).join(report.where("accepted"), "file_name", "left_semi")
     table.append(loaded.select(*spec.names))
     return report

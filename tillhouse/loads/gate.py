@@ -11,6 +11,7 @@ from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.numbers import integer_value
 from tillhouse.operators.joins import with_match_flag
+from tillhouse.runtime.scratch import materialize
 from tillhouse.warehouse import BatchId, Field, Table, TableSpec
 
 QUARANTINE = TableSpec((*retail.RECEIPTS.fields, Field("reasons", "string", required=True)))
@@ -24,17 +25,23 @@ class GateCounts(NamedTuple):
 def with_reasons(
     lines: DataFrame, regions: DataFrame, channels: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Add ``reasons``: the rules that a line breaks, joined by commas, or empty text if none."""
-    checked = lines.withColumn("product", integer_value("material"))
-    checked = with_match_flag(checked, regions.select("region"), "has_region")
+    """Add ``reasons``: the rules that a line breaks, joined by commas, or empty text if none.
+
+    The product list may be large, but the codes missing from it are few. Those are found first,
+    so that as a rule they can be broadcast and no line has to be shuffled.
+    """
+    codes = lines.select("material").distinct().withColumn("product", integer_value("material"))
+    listed = products.selectExpr("material AS product").distinct()
+    unknown = materialize(codes.join(listed, "product", "left_anti").drop("product"), "unknown")
+    checked = with_match_flag(lines, regions.select("region"), "has_region")
     checked = with_match_flag(checked, channels.select("distr_chan"), "has_channel")
-    checked = with_match_flag(checked, products.selectExpr("material AS product"), "has_product")
+    checked = with_match_flag(checked, unknown, "is_unlisted")
     rules = {
         "no_date": F.col("sale_date").isNull(),
         "no_quantity": F.col("quantity").isNull(),
         "unknown_region": ~F.col("has_region"),
         "unknown_channel": ~F.col("has_channel"),
-        "unknown_product": ~F.col("has_product"),
+        "unknown_product": F.col("material").isNull() | F.col("is_unlisted"),
     }
     reasons = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return checked.select(*lines.columns, reasons.alias("reasons"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.runtime.scratch import materialized
+from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse import PART_ID, Table, TableSpec
 from tillhouse.warehouse.constraints import any_null_sql, require_unique_keys
 
@@ -43,9 +44,10 @@ def merge_changes(
 ) -> Merge:
     """Upsert the newest change of each key. Changes with a null in the key are only counted."""
     newest = newest_per_key(changes, key, version).select(*table.spec.names)
-    with materialized(newest, "staged") as staged:
-        set_aside = changes.where(any_null_sql(key))
-        return Merge(staged.count(), set_aside.count(), upsert(table, staged, key))
+    set_aside = changes.where(any_null_sql(key)).count()
+    tally = Tally({"staged": "true"})
+    with materialized(tally.watch(newest), "staged") as staged:
+        return Merge(tally.counts()["staged"], set_aside, upsert(table, staged, key))
 
 
 def upsert(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:

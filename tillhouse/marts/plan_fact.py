@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import integer_value, or_zero, percent
 from tillhouse.functions.periods import Month, distinct_months, in_months, month_start, period_of
-from tillhouse.marts.products import listed_sales
+from tillhouse.marts.products import listed_sales, product_totals, standing
 from tillhouse.warehouse import TableSpec
 
 PLAN_FACT = TableSpec.of(
@@ -67,11 +67,8 @@ def plan_fact_over_years(
 
 def bestsellers(sold: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``bestseller`` of each group of sales totals, and its ``total_qty``."""
-    totals = sold.groupBy(*keys, "material").agg(F.sum("quantity").alias("total_qty"))
-    total = F.col("total_qty")
-    standing = F.struct(total.isNotNull(), -total, "material", total)
-    best = totals.groupBy(*keys).agg(F.min(standing).alias("best"))
-    return best.select(*keys, F.col("best.material").alias("bestseller"), "best.total_qty")
+    best = product_totals(sold, keys).groupBy(*keys).agg(F.min(standing()).alias("best"))
+    return best.selectExpr(*keys, "best.material AS bestseller", "-best.negated_qty AS total_qty")
 
 
 def _compare(

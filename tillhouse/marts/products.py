@@ -4,33 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import integer_value
-from tillhouse.operators.joins import join_summary
 
 
-def with_listings(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Each row once per ``direction`` under which its product is listed; unknown ones drop out.
+def listings(products: DataFrame) -> DataFrame:
+    """Each ``product`` once per ``direction`` under which it is listed.
 
-    ``listings`` counts the product rows behind the match. Weighting by it gives the totals of a
-    plain join, without a much repeated product multiplying the rows.
+    ``listings`` counts the product rows behind it. Weighting by that gives the totals of a plain
+    join, without a much repeated product multiplying the rows.
     """
-    listed = products.groupBy(
+    return products.groupBy(
         F.col("material").alias("product"), F.col("matdirec").alias("direction")
     ).agg(F.count("*").alias("listings"))
-    return join_summary(rows.withColumn("product", integer_value("material")), listed, ["product"])
 
 
-def with_main_direction(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the smallest ``direction`` of each row's ``product``; rows without one drop out."""
+def with_main_direction(totals: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the smallest ``direction`` to totals per ``product``; those without one drop out."""
     main = (
         products.dropna(subset="matdirec")
         .groupBy(F.col("material").alias("product"))
         .agg(F.min("matdirec").alias("direction"))
     )
-    return join_summary(rows, main, ["product"])
+    return totals.join(main, "product")
 
 
 def listed_sales(sales: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,6 +37,22 @@ def listed_sales(sales: DataFrame, products: DataFrame, keys: Sequence[str]) ->
     The lines are summed before the lookup, so only totals are shuffled or matched, and the
     bestselling product weighs no more in the join than any other.
     """
-    totals = sales.groupBy(*keys, "material").agg(F.sum("quantity").alias("quantity"))
-    weighted = (F.col("quantity") * F.col("listings")).alias("quantity")
-    return with_listings(totals, products).select(*keys, "material", "direction", weighted)
+    return (
+        sales.groupBy(*keys, "material")
+        .agg(F.sum("quantity").alias("quantity"))
+        .withColumn("product", integer_value("material"))
+        .join(listings(products), "product")
+        .selectExpr(*keys, "material", "product", "direction", "quantity * listings AS quantity")
+    )
+
+
+def product_totals(sold: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``total_qty`` of :func:`listed_sales` per ``keys`` and ``material``."""
+    # Grouping by the product as well lets Spark keep the partitioning of the lookup.
+    totals = sold.groupBy(*keys, "material", "product").agg(F.sum("quantity").alias("total_qty"))
+    return totals.drop("product")
+
+
+def standing() -> Column:
+    """Ranks a ``material`` by ``total_qty``: null first, then larger, then the smaller code."""
+    return F.expr("struct(total_qty IS NOT NULL AS counted, -total_qty AS negated_qty, material)")

@@ -37,13 +37,37 @@ def trailing_sales(
     Codes count as they are written, so unknown products stay.
     """
     window = trailing_window(month, include_first_day)
-    return _summarise(sales.where(in_range("sale_date", window.start, window.end)), _GRAIN)
+    # Spark counts distinct values in two stages, the first of them spread by receipt.
+    return (
+        sales.where(in_range("sale_date", window.start, window.end))
+        .groupBy(*_GRAIN)
+        .agg(F.sum("quantity").alias("qnt"), F.count_distinct("check_nm").alias("chk_cnt"))
+    )
 
 
 def trailing_sales_by_month(sales: DataFrame, months: Iterable[Month | str]) -> DataFrame:
-    """:func:`trailing_sales` for many months in one scan, with a leading ``period``."""
-    summary = _summarise(in_trailing_windows(sales, months), ["month", *_GRAIN])
-    return summary.select(period_of("month").alias("period"), *TRAILING.names)
+    """:func:`trailing_sales` for many months in one scan, with a leading ``period``.
+
+    A line lies in up to four windows. Each window is a pair of columns until the end, so that the
+    line is shuffled once rather than once per window.
+    """
+    windows = [trailing_window(month) for month in distinct_months(months)]
+    per_receipt, per_product, per_window = [], [], []
+    for window in windows:
+        holds, qnt, seen = window.holds_sql("sale_date"), f"qnt_{window.name}", f"in_{window.name}"
+        per_receipt += [f"sum(IF({holds}, quantity, NULL)) AS {qnt}", f"bool_or({holds}) AS {seen}"]
+        per_product += [f"sum({qnt}) AS {qnt}", f"count_if({seen}) AS {seen}"]
+        per_window += [f"struct('{window.name}' AS period, {qnt} AS qnt, {seen} AS chk_cnt)"]
+    return (
+        sales.where(in_range("sale_date", windows[0].start, windows[-1].end))
+        .groupBy(*_GRAIN, "check_nm")
+        .agg(*map(F.expr, per_receipt))
+        .groupBy(*_GRAIN)
+        .agg(*map(F.expr, per_product))
+        .selectExpr(*_GRAIN, f"inline(array({', '.join(per_window)}))")
+        .where("chk_cnt > 0")
+        .select("period", *TRAILING.names)
+    )
 
 
 def in_trailing_windows(rows: DataFrame, months: Iterable[Month | str]) -> DataFrame:
@@ -74,10 +98,3 @@ def store_trailing_sales(
     table = warehouse.create_table(TRAILING_TABLE, TRAILING)
     step = Step(f"build {TRAILING_TABLE} for {window.name}", "trailing mart build")
     return AuditLog(warehouse).run_step(step, lambda: table.overwrite(trailing_sales(sales, month)))
-
-
-def _summarise(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Spark counts distinct values in two stages, the first of them spread by receipt.
-    return lines.groupBy(*keys).agg(
-        F.sum("quantity").alias("qnt"), F.count_distinct("check_nm").alias("chk_cnt")
-    )

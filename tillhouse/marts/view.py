@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from tillhouse import retail
 from tillhouse.functions.numbers import integer_value_sql
 from tillhouse.functions.periods import Month
 from tillhouse.marts.stored import mart_name
@@ -11,19 +10,20 @@ from tillhouse.warehouse import Warehouse
 VIEW_NAME = "v_plan_fact"
 
 
-def report_sql(price_by_channel: bool = False) -> str:
-    """The view's query, with ``{mart}`` and a placeholder named after each dimension.
+def report_sql(month: Month | str, price_by_channel: bool = False) -> str:
+    """The view's query, with the names of the warehouse's tables in braces.
 
     Every lookup is an inner join, so a mart row vanishes if one finds nothing. It appears once
     for each channel in which its bestseller has a price, or with ``price_by_channel`` only at the
     price of its own channel.
     """
+    mart = f"SELECT *, {integer_value_sql('bestseller')} AS material FROM {{{mart_name(month)}}}"
     own_channel = "AND price.distr_chan = mart.distr_chan" if price_by_channel else ""
     return f"""
         SELECT mart.region, area.txt AS region_name, mart.matdirec, mart.distr_chan,
                channel.txtsh AS channel_name, mart.pct, mart.bestseller, product.brand,
                product.txt AS bestseller_name, price.price
-        FROM (SELECT *, {integer_value_sql("bestseller")} AS material FROM {{mart}}) AS mart
+        FROM ({mart}) AS mart
         JOIN {{sales_regions}} AS area ON area.region = mart.region
         JOIN {{channels}} AS channel ON channel.distr_chan = mart.distr_chan
         JOIN {{products}} AS product ON product.material = mart.material
@@ -35,11 +35,8 @@ def report_sql(price_by_channel: bool = False) -> str:
 def publish_view(
     warehouse: Warehouse, month: Month | str, name: str = VIEW_NAME, price_by_channel: bool = False
 ) -> None:
-    """Create a catalog view over a month's stored mart, or repoint it there.
+    """Create a view over a month's stored mart, or repoint it there.
 
     The view follows later reloads of the mart and of the dimensions by itself.
     """
-    catalog = warehouse.catalog
-    tables = {dimension: catalog.register(dimension) for dimension in retail.DIMENSIONS}
-    tables["mart"] = catalog.register(mart_name(month))
-    catalog.replace_view(name, report_sql(price_by_channel).format(**tables))
+    warehouse.replace_view(name, report_sql(month, price_by_channel))

@@ -35,20 +35,19 @@ def frequent_pairs(
 ) -> FrequentPairs:
     """Find the pairs of items that share at least ``min_groups`` groups.
 
-    ``members`` has distinct ``group``, ``item`` rows without nulls. Each value of the ``scope``
-    columns is a search of its own.
+    ``members`` has distinct ``group``, ``item`` rows without nulls, and is read more than once.
+    Each value of the ``scope`` columns is a search of its own.
     """
     group, item, pair = [*scope, "group"], [*scope, "item"], [*scope, "item_a", "item_b"]
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size")).where("size > 1")
-    sized = materialize(join_summary(members, sizes, group), "members")
-    is_large = F.col("size") > large_group
-    small, large = sized.where(~is_large), sized.where(is_large)
-
-    met = _pairs_in_small_groups(small, group)
-    if large.isEmpty():
+    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
+    large_groups = materialize(sizes.where(F.col("size") > large_group), "large_groups")
+    if large_groups.isEmpty():
+        met = _pairs_in_small_groups(members, group)
         counts = materialize(_counted(met, pair).where(F.col("together") >= min_groups), "pairs")
         return FrequentPairs(counts, met.join(counts, pair, "left_semi"))
 
+    met = _pairs_in_small_groups(members.join(large_groups, group, "left_anti"), group)
+    large = materialize(members.join(large_groups, group), "large_members")
     skipped = materialize(
         top_per_group(large, item, [F.desc("size"), "group"], min_groups - 1), "skipped"
     )

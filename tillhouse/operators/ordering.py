@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import join_summary
 from tillhouse.runtime.literals import literal_rows
 from tillhouse.runtime.scratch import materialize, scratch_path
 
@@ -26,8 +25,7 @@ def sort_across_tasks(rows: DataFrame, order: Order) -> DataFrame:
     Ties are cut by the task that a row came from, which is the same when that task is run again.
     """
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
+        _in_ranges(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"])
         .sortWithinPartitions(*order)
         .drop("_origin")
     )
@@ -96,9 +94,14 @@ def with_running_max(
     return _accumulate(rows, group, order, F.max, F.greatest, running, {})
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number all rows of each group from 1, in an order that is free of ties."""
-    return with_running_sums(rows, group, order, {name: F.lit(1)})
+def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
+    """Give each task a range of the order with about as many rows as any other.
+
+    The number of ranges is fixed. Left to itself Spark would merge them by compressed size, and
+    so put a long run of equal rows, which compresses to nothing, back into one task.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(ranges, *order)
 
 
 def _accumulate(
@@ -110,32 +113,36 @@ def _accumulate(
     running: Mapping[str, Column],
     overall: Mapping[str, Column],
 ) -> DataFrame:
+    """Work out each piece of a group by itself, then add what the group's other pieces hold."""
     # Range bounds come from a sample, so they are fixed by writing before being read twice.
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()),
-        "ranged",
-    )
-    piece = ["_range", *group]
-    all_pieces = Window.partitionBy(*group)
-    earlier_pieces = all_pieces.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranged").withColumn("_group", F.struct(*group))
+    piece, values = ["_range", "_group"], {**running, **overall}
+
+    pieces = Window.partitionBy("_group")
+    earlier_pieces = pieces.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy(*piece)
-        .agg(*(aggregate(value).alias(name) for name, value in {**running, **overall}.items()))
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
         .select(
             *piece,
-            *(aggregate(name).over(earlier_pieces).alias(f"_before_{name}") for name in running),
-            *(aggregate(name).over(all_pieces).alias(name) for name in overall),
+            F.count("*").over(pieces).alias("_pieces"),
+            *(aggregate(name).over(earlier_pieces).alias(f"_carried_{name}") for name in running),
+            *(aggregate(name).over(pieces).alias(f"_carried_{name}") for name in overall),
         )
-    )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = ranged.withColumns(
-        {name: aggregate(value).over(so_far) for name, value in running.items()}
+        .where("_pieces > 1")
     )
 
-    def with_carry(name: str) -> Column:
-        before, within = F.col(f"_before_{name}"), F.col(name)
-        return F.coalesce(combine(before, within), before, within).alias(name)
+    whole_piece = Window.partitionBy(*piece)
+    so_far = whole_piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    return join_summary(local, carried, piece, nulls_match=True).select(
-        *rows.columns, *map(with_carry, running), *overall
-    )
+    def completed(name: str) -> Column:
+        carry = F.col(f"_carried_{name}")
+        if name in overall:
+            return F.coalesce(carry, aggregate(values[name]).over(whole_piece)).alias(name)
+        within = aggregate(values[name]).over(so_far)
+        return F.coalesce(combine(carry, within), carry, within).alias(name)
+
+    # Only the first and the last group of a range can reach into another: two rows per range.
+    joined = ranged.join(F.broadcast(carried), piece, "left")
+    return joined.select(*rows.columns, *map(completed, values))

@@ -59,6 +59,9 @@ def fingerprint_receipts(sales: DataFrame) -> DataFrame:
         "baskets",
     )
     alike = receipts.groupBy("basket").agg(F.count("*").alias("same_basket"))
-    return join_summary(receipts, alike, ["basket"]).select(
-        "check_nm", "basket", F.md5("basket").alias("fingerprint"), "line_count", "same_basket"
+    return (
+        join_summary(receipts, alike.where("same_basket > 1"), ["basket"], "left")
+        .fillna(1, ["same_basket"])
+        .withColumn("fingerprint", F.md5("basket"))
+        .select("check_nm", "basket", "fingerprint", "line_count", "same_basket")
     )

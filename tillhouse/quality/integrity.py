@@ -93,7 +93,7 @@ def coverage(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int)
         "distr_chan",
         integer_value("matdirec").alias("direction"),
     )
-    matched = join_summary(totals, directions.distinct(), ["product"], "left")
+    matched = totals.join(directions.distinct(), "product", "left")
     keyed = F.expr("region IS NOT NULL AND distr_chan IS NOT NULL AND direction IS NOT NULL")
     reached = F.when(F.col("planned"), 3).when(keyed, 2).when(F.col("known"), 1).otherwise(0)
     return (

@@ -9,42 +9,39 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import exact, integer_value
 from tillhouse.functions.periods import Month, in_year, month_start, period_of
-from tillhouse.marts.products import listed_sales
+from tillhouse.marts.products import listed_sales, product_totals, standing
 from tillhouse.marts.trailing import trailing_window
 from tillhouse.operators.joins import join_summary, union_all
-from tillhouse.operators.ordering import with_rank, with_running_sums
+from tillhouse.operators.ordering import top_per_group, with_running_sums
+from tillhouse.runtime.scratch import materialize
 
 # A product is in a class while those before it hold less than this percentage of the units.
 A_SHARE = 80
 B_SHARE = 95
 
+_AREA = ["month", "region"]
+
 
 def monthly_top_products(sales: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Each region's ``count`` bestselling known products per month, with last month's rank.
 
     A total of only nulls ranks first and ties take the smaller code, as in the mart. Last month's
-    rank may be any number, so all products are ranked, in ranges that are sorted side by side.
+    rank may be any number. It is found by counting the products that stood ahead, so a region's
+    products are never sorted together.
     """
-    area = ["month", "region"]
     lines = sales.dropna(subset="sale_date").withColumn("month", month_start("sale_date"))
-    totals = (
-        listed_sales(lines, products, area)
-        .groupBy(*area, "material")
-        .agg(F.sum("quantity").alias("total_qty"))
-    )
-    ranked = with_rank(totals, area, [F.desc_nulls_first("total_qty"), "material"], "sales_rank")
-    rank = F.col("sales_rank").cast("int")
-    month_before = ranked.select(
-        F.add_months("month", 1).alias("month"), "region", "material", rank.alias("previous_rank")
-    )
-    top = ranked.where(rank <= count)
-    return join_summary(top, month_before, [*area, "material"], "left", nulls_match=True).select(
+    totals = materialize(product_totals(listed_sales(lines, products, _AREA), _AREA), "totals")
+    best_first = [F.desc_nulls_first("total_qty"), "material"]
+    top = materialize(top_per_group(totals, _AREA, best_first, count, "sales_rank"), "top")
+    month_before = top.select(F.add_months("month", -1).alias("month"), "region", "material")
+    previous = _ranks(month_before, totals).withColumn("month", F.add_months("month", 1))
+    return join_summary(top, previous, [*_AREA, "material"], "left", nulls_match=True).select(
         period_of("month").alias("period"),
         "region",
-        rank.alias("sales_rank"),
+        "sales_rank",
         "material",
         "total_qty",
-        "previous_rank",
+        F.col("rank").cast("int").alias("previous_rank"),
     )
 
 
@@ -125,3 +122,19 @@ def price_ranges(
             F.max("max_price").alias("max_price"),
         )
     )
+
+
+def _ranks(asked: DataFrame, totals: DataFrame) -> DataFrame:
+    """The ``rank`` among all totals of a few products per month and region."""
+    found = join_summary(totals, asked, asked.columns, "left_semi", nulls_match=True)
+    marks = found.groupBy(*_AREA).agg(
+        F.collect_list(standing()).alias("marks"), F.max(standing()).alias("last_mark")
+    )
+    return (
+        join_summary(totals, materialize(marks, "marks"), _AREA, nulls_match=True)
+        .where(standing() <= F.col("last_mark"))
+        .withColumn("mark", F.explode("marks"))
+        .where(standing() <= F.col("mark"))
+        .groupBy(*_AREA, "mark.material")
+        .agg(F.count("*").alias("rank"))
+    )

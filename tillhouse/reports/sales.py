@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import exact, integer_value, sum_or_zero
 from tillhouse.functions.periods import in_year, month_start, period_of
-from tillhouse.marts.products import with_listings
+from tillhouse.marts.products import listings
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import read_numbered, write_sorted
 
@@ -43,9 +43,10 @@ def with_dimensions(
 
 def direction_stats(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units, the largest line, lines and receipts per month, region, direction and channel."""
-    lines = with_listings(sales.dropna(subset="sale_date"), products)
+    lines = sales.dropna(subset="sale_date").withColumn("product", integer_value("material"))
     return (
-        lines.groupBy(
+        join_summary(lines, listings(products), ["product"])
+        .groupBy(
             month_start("sale_date").alias("period"),
             "region",
             F.col("direction").alias("matdirec"),
@@ -103,7 +104,7 @@ def revenue(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Sales at list prices per month, region and channel, and how much had no price.
 
     A product with several prices in one region and channel is valued at the largest. Lines are
-    summed per product before they are priced.
+    summed per month and product before they are priced, so no listing is hot in the join.
     """
     listing = ["product", "region", "distr_chan"]
     list_prices = (
@@ -118,7 +119,7 @@ def revenue(sales: DataFrame, prices: DataFrame) -> DataFrame:
     )
     unpriced = F.col("price").isNull()
     return (
-        join_summary(totals, list_prices, listing, "left")
+        totals.join(list_prices, listing, "left")
         .groupBy("period", "region", "distr_chan")
         .agg(
             F.sum("lines").alias("line_count"),

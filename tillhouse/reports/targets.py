@@ -9,7 +9,6 @@ from tillhouse.functions.numbers import exact, integer_value
 from tillhouse.functions.periods import Month, in_range
 from tillhouse.marts.products import with_main_direction
 from tillhouse.marts.trailing import trailing_window
-from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import with_running_sums
 from tillhouse.runtime.scratch import materialize
 
@@ -17,6 +16,9 @@ BALANCING_PASSES = 20
 
 _PASSES_PER_PLAN = 5
 
+# A grid of at most this many regions times directions is scaled without shuffling it.
+_SMALL_GRID_CELLS = 10_000
+
 
 def allocate_plan(
     sales: DataFrame, plan: DataFrame, products: DataFrame, month: Month | str
@@ -32,13 +34,14 @@ def allocate_plan(
         "base",
     )
     planned = _month_plan(plan, month).groupBy(*cell).agg(F.sum("quantity").alias("plan_qty"))
-    cells = (
+    cells = materialize(
         base.groupBy(*cell)
         .agg(F.sum("base_qty").alias("cell_base"))
-        .join(planned.where("plan_qty > 0"), cell)
+        .join(planned.where("plan_qty > 0"), cell),
+        "cells",
     )
     shares = (
-        join_summary(base, cells, cell)
+        base.join(cells, cell)
         .withColumn("claim", exact("plan_qty") * exact("base_qty"))
         .selectExpr("*", "claim div cell_base AS whole_units", "claim % cell_base AS remainder")
     )
@@ -82,20 +85,26 @@ def balance_plan(
     for side in ("region", "direction"):
         totals = planned.groupBy(side).agg(F.sum("quantity").alias(f"{side}_plan"))
         grid = grid.join(totals, side, "left")
-    grid = grid.withColumn("factor", F.lit(1.0))
-
-    for done in range(passes):
-        if done % _PASSES_PER_PLAN == 0:
-            grid = materialize(grid, "grid")
-        grid = _scaled(_scaled(grid, "region"), "direction")
 
-    factors = grid.select("region", "direction", "factor")
+    factors = _fitted(grid, passes).select("region", "direction", "factor")
     balanced = (F.col("base_qty") * F.col("factor")).alias("balanced_qty")
-    return join_summary(base, factors, ["region", "direction"]).select(
+    return base.join(factors, ["region", "direction"]).select(
         "region", "material", "direction", "base_qty", balanced
     )
 
 
+def _fitted(grid: DataFrame, passes: int) -> DataFrame:
+    """Add the ``factor`` by which the passes scale each cell."""
+    grid = materialize(grid.withColumn("factor", F.lit(1.0)), "grid")
+    is_small = grid.count() <= _SMALL_GRID_CELLS
+    for done in range(0, passes, _PASSES_PER_PLAN):
+        scaled = grid.coalesce(1) if is_small else grid
+        for _ in range(min(_PASSES_PER_PLAN, passes - done)):
+            scaled = _scaled(_scaled(scaled, "region"), "direction")
+        grid = materialize(scaled, "grid")
+    return grid
+
+
 def _scaled(grid: DataFrame, side: str) -> DataFrame:
     factor = F.col("factor")
     current = F.sum(F.col("cell_base") * factor).over(Window.partitionBy(side))

@@ -41,7 +41,8 @@ class CsvFiles:
         """Every record with its ``file_name``, the declared columns and a ``reason`` if bad."""
         if self.multiline:
             return union_all([self._parse_records(spark, spec), self._unclosed_quotes(spark)])
-        return parse_lines(read_lines(spark, self.path), spec, self.header)
+        lines = read_lines(spark, self.path, spec)
+        return lines.where(F.col("line_no") != 1) if self.header else lines
 
     def scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The ``file_name`` and typed fields of each sound record. Bad ones are skipped."""
@@ -81,38 +82,30 @@ class CsvFiles:
         )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under a path as ``file_name``, ``line_no`` and ``raw_line``, blank ones included.
+def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Every line under a path, judged as a record, with its ``file_name`` and ``line_no``.
 
-    A very large file may be delivered as a subfolder of parts, which count as one file in the
-    order of their names.
+    Blank lines and headers are included. Only a bad line keeps its ``raw_line``. A very large file
+    may be delivered as a subfolder of parts, which count as one file in the order of their names.
 
     Tasks read blocks of a file, and a line's number is its place in its block plus the lines of
-    the blocks before. Spark may cut the blocks differently each time it reads, so the lines are
-    written down once before they are counted.
+    the blocks before. Spark may cut the blocks differently each time it reads, so the parsed lines
+    are written down before they are counted. No later check or load has to parse them again.
     """
-    landed = materialize(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("_metadata.file_path").alias("_part"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_seen"),
-            F.regexp_replace("value", r"\r\z", "").alias("raw_line"),
-        ),
-        "lines",
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS _part",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _seen",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
     )
-    depth = len([level for level in Folder(spark, path).path.split("/") if level])
-    levels = F.split("_part", "/+")
-    entry = F.coalesce(F.get(levels, depth), F.element_at(levels, -1))
-    in_file = Window.partitionBy("file_name").orderBy("_part", "_block")
-    lines_before = F.sum("_lines").over(in_file) - F.col("_lines")
-    blocks = (
-        landed.groupBy("_part", "_block")
-        .agg(F.count("*").alias("_lines"), F.min("_seen").alias("_first"))
-        .withColumn("file_name", _file_name(entry))
-        .withColumn("_shift", lines_before - F.col("_first") + 1)
-    )
-    return landed.join(blocks, ["_part", "_block"]).select(
-        "file_name", (F.col("_seen") + F.col("_shift")).alias("line_no"), "raw_line"
+    only_if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
+    parsed = parse_lines(lines, spec, header=False).withColumn("raw_line", only_if_bad)
+    landed = materialize(parsed, "lines")
+    blocks = materialize(_block_offsets(landed, Folder(spark, path)), "blocks")
+    return (
+        landed.join(blocks, ["_part", "_block"])
+        .withColumn("line_no", F.col("_seen") + F.col("_shift"))
+        .drop("_part", "_block", "_seen", "_shift")
     )
 
 
@@ -123,6 +116,21 @@ def export_csv(rows: DataFrame, path: str) -> CsvFiles:
     return CsvFiles(path, header=False, multiline=True)
 
 
+def _block_offsets(lines: DataFrame, delivery: Folder) -> DataFrame:
+    """Each block's ``file_name``, and the ``_shift`` from its row ids to their line numbers."""
+    depth = len([level for level in delivery.path.split("/") if level])
+    levels = F.split("_part", "/+")
+    entry = F.coalesce(F.get(levels, depth), F.element_at(levels, -1))
+    in_file = Window.partitionBy("file_name").orderBy("_part", "_block")
+    shift = F.sum("_lines").over(in_file) - F.col("_lines") - F.col("_first") + 1
+    return (
+        lines.groupBy("_part", "_block")
+        .agg(F.count("*").alias("_lines"), F.min("_seen").alias("_first"))
+        .withColumn("file_name", _file_name(entry))
+        .select("_part", "_block", "file_name", shift.alias("_shift"))
+    )
+
+
 def _file_name(escaped: Column) -> Column:
     """A name as it was written, from its form in a URI, where ``+`` stands for itself."""
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))

@@ -7,9 +7,9 @@ import threading
 
 from pyspark.sql import SparkSession
 
-from tillhouse.runtime.files import Folder
 from tillhouse.runtime.literals import sql_name, sql_value
-from tillhouse.warehouse.releases import Release, latest_release
+from tillhouse.warehouse.names import NAME_IN_BRACES
+from tillhouse.warehouse.releases import Release, Releases
 
 _CATALOG_TURN = threading.RLock()
 
@@ -26,9 +26,11 @@ class Catalog:
     never meets a missing table or a mixture of two loads.
     """
 
-    def __init__(self, spark: SparkSession, warehouse: Folder, database: str):
+    def __init__(self, spark: SparkSession, releases: Releases, database: str):
         self._spark = spark
-        self._warehouse = warehouse
+        self._releases = releases
+        self._warehouse = releases.folder
+        self._shown: dict[str, Release] = {}
         self.database = database
 
     def qualified(self, name: str) -> str:
@@ -37,34 +39,36 @@ class Catalog:
     def has(self, name: str) -> bool:
         return self._spark.catalog.tableExists(self.qualified(name))
 
-    def register(self, table: str) -> str:
-        """Make a table visible to SQL from now on, and return the name to query it by."""
+    def register(self, name: str) -> str:
+        """Make a table or a view visible to SQL from now on; return the name to query it by."""
         with _CATALOG_TURN:
-            shown = None
             # Another application may publish meanwhile; the newest release must be shown last.
-            while (release := latest_release(self._warehouse, table)) != shown:
-                if release.spec:
-                    self._show(table, release)
-                else:
-                    self.drop_view(table)
-                shown = release
-        return self.qualified(table)
-
-    def follow(self, table: str) -> None:
-        """Repoint a table after a change, if it is registered."""
+            while (release := self._releases.latest(name)) != self._shown.get(name):
+                self._show(name, release)
+                self._shown[name] = release
+            if release.query:
+                self.resolve(release.query)
+        return self.qualified(name)
+
+    def resolve(self, query: str) -> str:
+        """Register each ``{name}`` in a query and put its name in the catalog in its place."""
+        return NAME_IN_BRACES.sub(lambda name: self.register(name[1]), query)
+
+    def follow(self, name: str) -> None:
+        """Repoint a table or a view after a change, if it is registered."""
         with _CATALOG_TURN:
-            if self.has(table):
-                self.register(table)
-
-    def replace_view(self, name: str, query: str) -> None:
-        """Create or repoint a view. ``CREATE OR REPLACE`` would leave a moment without one."""
-        with _CATALOG_TURN:
-            self._create_database()
-            verb = "ALTER" if self.has(name) else "CREATE"
-            self._spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
-
-    def drop_view(self, name: str) -> None:
-        self._spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            if self.has(name):
+                self.register(name)
+
+    def _show(self, name: str, release: Release) -> None:
+        if not release.spec and not release.query:
+            self._spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            return
+        self._create_database()
+        query = self.resolve(release.query) if release.query else self._published_sql(name, release)
+        # CREATE OR REPLACE would leave a moment without a view.
+        verb = "ALTER" if self.has(name) else "CREATE"
+        self._spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
 
     def _create_database(self) -> None:
         if not self._spark.catalog.databaseExists(sql_name(self.database)):
@@ -73,12 +77,12 @@ class Catalog:
                 f"LOCATION {sql_value(self._warehouse / '_catalog')}"
             )
 
-    def _show(self, table: str, release: Release) -> None:
+    def _published_sql(self, table: str, release: Release) -> str:
+        """Add a release's folders to the table of all loads; return the query that picks them."""
         spec = release.spec
         loads_name = f"{table}__loads_{short_digest(spec.stored_ddl)}"
         loads = self.qualified(loads_name)
         if not self.has(loads_name):
-            self._create_database()
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {loads} ({spec.stored_ddl}, _folder string) "
                 f"USING parquet PARTITIONED BY ({', '.join([*spec.placement_columns, '_folder'])}) "
@@ -90,7 +94,7 @@ class Catalog:
             self._spark.sql(f"ALTER TABLE {loads} ADD IF NOT EXISTS {added}")
             ids = ", ".join(sql_value(short_digest(folder)) for folder in release.folders)
             published = f"_folder IN ({ids})"
-        self.replace_view(table, f"SELECT * EXCEPT (_folder) FROM {loads} WHERE {published}")
+        return f"SELECT * EXCEPT (_folder) FROM {loads} WHERE {published}"
 
     def _partition_clause(self, release: Release, folder: str) -> str:
         levels = dict(level.split("=") for level in folder.split("/") if "=" in level)

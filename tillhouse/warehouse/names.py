@@ -9,10 +9,15 @@ from collections.abc import Sequence
 PART_ID = "part_id"
 SEGMENT = "segment"
 
+_SQL_NAME = "[a-z][a-z0-9_]*"
+
+# How a query names a table or a view of the warehouse, whatever the catalog calls it.
+NAME_IN_BRACES = re.compile(rf"\{{({_SQL_NAME})\}}")
+
 
 def require_sql_name(name: str) -> None:
     """Refuse a name that a folder and the catalog would not both keep as it is."""
-    if not re.fullmatch("[a-z][a-z0-9_]*", name):
+    if not re.fullmatch(_SQL_NAME, name):
         raise ValueError(f"{name!r} is not a name of lower-case ASCII letters, digits and '_'")
 
 

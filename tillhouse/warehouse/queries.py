@@ -52,7 +52,7 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: warehouse.create_table_like(twin.name, table),
             lambda: twin.append(table.read()),
             table.truncate,
-            lambda: warehouse.drop_table(twin.name),
+            lambda: warehouse.drop(twin.name),
         )
         seen = []
         for number, stage in enumerate(stages, 1):

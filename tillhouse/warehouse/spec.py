@@ -88,6 +88,11 @@ class TableSpec:
         """A copy with some parts declared differently."""
         return replace(self, **changes)
 
+    def columns(self, *names: str) -> TableSpec:
+        """A plain table of some of the columns, in the order given."""
+        fields = {field.name: field for field in self.fields}
+        return TableSpec(tuple(fields[name] for name in names))
+
     def with_fields(self, *added: Field) -> TableSpec:
         return replace(self, fields=(*self.fields, *added))
 

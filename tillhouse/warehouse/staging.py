@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import sort_across_tasks
 from tillhouse.runtime.files import SPLITTABLE_PARQUET
 from tillhouse.runtime.literals import sql_name, sql_value
+from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse.constraints import row_rules
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.names import PART_ID, SEGMENT
-from tillhouse.warehouse.spec import TableSpec
+from tillhouse.warehouse.spec import Field, TableSpec
 
 WRONG_TYPE = "value does not fit its type"
 OUT_OF_BOUNDS = "row is outside the partitions being written"
@@ -31,13 +32,16 @@ def name_by_position(
         raise ValueError(f"undeclared columns: {', '.join(sorted(unknown))}")
     if len(rows.columns) != len(given):
         raise ValueError(f"expected {len(given)} columns but the batch has {len(rows.columns)}")
-    omitted = {
-        field.name: F.expr(field.default or "NULL").cast(field.data_type)
-        for field in spec.fields
-        if field.name not in given
-    }
-    named = rows.toDF(*given)
-    return named.withColumns(omitted).select(*map(sql_name, spec.names)) if omitted else named
+    named = rows if rows.columns == given else rows.toDF(*given)
+    if given == spec.names:
+        return named
+
+    def value(field: Field) -> str:
+        default = f"CAST({field.default or 'NULL'} AS {field.data_type})"
+        name = sql_name(field.name)
+        return name if field.name in given else f"{default} AS {name}"
+
+    return named.selectExpr(*map(value, spec.fields))
 
 
 def write_checked(
@@ -56,19 +60,16 @@ def write_checked(
         allowed = ", ".join(map(sql_value, partitions))
         rules[OUT_OF_BOUNDS] += f" OR NOT array_contains(array({allowed}), {PART_ID})"
 
-    tally = Observation()
-    counts = (F.expr(f"count_if({rule}) AS rule_{n}") for n, rule in enumerate(rules.values()))
+    tally = Tally({"written": "true", **rules})
     (
-        _laid_out(_typed(rows, spec), spec)
-        .observe(tally, F.count("*").alias("written"), *counts)
+        tally.watch(_laid_out(_typed(rows, spec), spec))
         .drop("_misfit")
         .write.partitionBy(*spec.placement_columns)
         .options(**SPLITTABLE_PARQUET)
         .parquet(path, compression=spec.compression)
     )
-    counted = tally.get
-    problems = {name: counted[f"rule_{n}"] for n, name in enumerate(rules) if counted[f"rule_{n}"]}
-    if problems:
+    counted = tally.counts()
+    if problems := {rule: counted[rule] for rule in rules if counted[rule]}:
         raise LoadRefused(problems)
     return counted["written"]
 

@@ -14,7 +14,7 @@ from tillhouse.warehouse.constraints import require_new_keys
 from tillhouse.warehouse.errors import ConcurrentChange
 from tillhouse.warehouse.names import partition_of
 from tillhouse.warehouse.partitioning import Range
-from tillhouse.warehouse.releases import Release, add_release, latest_release
+from tillhouse.warehouse.releases import Release
 from tillhouse.warehouse.spec import TableSpec
 from tillhouse.warehouse.staging import name_by_position, write_checked
 
@@ -52,11 +52,11 @@ class Table:
         self.name = name
 
     def exists(self) -> bool:
-        return latest_release(self.warehouse.folder, self.name).spec is not None
+        return self.warehouse.releases.latest(self.name).spec is not None
 
     def release(self) -> Release:
         """What is published now."""
-        release = latest_release(self.warehouse.folder, self.name)
+        release = self.warehouse.releases.latest(self.name)
         if release.spec is None:
             raise LookupError(f"there is no table {self.name}")
         return release
@@ -117,8 +117,7 @@ class Table:
         self, values: Iterable[Sequence], columns: Sequence[str] | None = None
     ) -> int:
         """Add a few literal rows."""
-        fields = {field.name: field for field in self.spec.fields}
-        given = TableSpec(tuple(fields[name] for name in columns or fields))
+        given = self.spec.columns(*columns) if columns else self.spec
         return self.append(literal_rows(self.spark, values, given.ddl).coalesce(1), columns)
 
     def overwrite(
@@ -158,18 +157,8 @@ class Table:
         self.publish(lambda current: replace(current, spec=keyed), release.number)
 
     def publish(self, change: Callable[[Release], Release], based_on: int | None = None) -> None:
-        """Apply a change to what is published, trying again if another writer comes between."""
-        while True:
-            current = latest_release(self.warehouse.folder, self.name)
-            if based_on not in (None, current.number):
-                raise ConcurrentChange(f"{self.name} has changed since version {based_on}")
-            changed = replace(change(current), number=current.number)
-            if changed == current:
-                return
-            following = replace(changed, number=current.number + 1)
-            if add_release(self.warehouse.folder, self.name, following):
-                self.warehouse.catalog.follow(self.name)
-                return
+        """Change what the table shows without writing any rows."""
+        self.warehouse.publish(self.name, change, based_on)
 
     def _load(
         self,

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import scratch_path
+from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse.catalog import Catalog, short_digest
-from tillhouse.warehouse.names import PART_ID, require_sql_name
+from tillhouse.warehouse.names import NAME_IN_BRACES, PART_ID, require_sql_name
 from tillhouse.warehouse.partitioning import ListPartitioning, ValueList
-from tillhouse.warehouse.releases import Release
+from tillhouse.warehouse.releases import Release, Releases
 from tillhouse.warehouse.spec import Field, TableSpec
 from tillhouse.warehouse.staging import write_checked
 from tillhouse.warehouse.table import Table
@@ -30,7 +31,8 @@ class Warehouse:
         self.folder = Folder(spark, location)
         self.location = self.folder.path
         database = database or f"tillhouse_{short_digest(self.location)}"
-        self.catalog = Catalog(spark, self.folder, database)
+        self.releases = Releases(self.folder)
+        self.catalog = Catalog(spark, self.releases, database)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -42,14 +44,17 @@ class Warehouse:
         return Table(self, name)
 
     def table_names(self) -> list[str]:
-        names = (notes.split("/")[0] for notes in self.folder.glob("*/releases"))
-        return [name for name in names if self.table(name).exists()]
+        return [name for name in self.releases.names() if self.releases.latest(name).spec]
+
+    def view_names(self) -> list[str]:
+        return [name for name in self.releases.names() if self.releases.latest(name).query]
 
     def create_table(self, name: str, spec: TableSpec) -> Table:
         """Declare an empty table. One that already exists is left as it is."""
-        table = self.table(name)
-        table.publish(lambda current: current if current.spec else Release(spec=spec))
-        return table
+        if self.releases.latest(name).query:
+            raise ValueError(f"{name} is a view")
+        self.publish(name, lambda current: current if current.spec else Release(spec=spec))
+        return self.table(name)
 
     def create_table_like(self, name: str, original: Table) -> Table:
         """Declare an empty twin with the original's columns, constraints and layout."""
@@ -74,34 +79,59 @@ class Warehouse:
         ``names`` gives the table for each value of the text column ``by``. The rows are written
         once, in a folder per table, and each table then publishes its own folder and ``marks``.
         """
-        if spec.placement_columns or spec.primary_key:
-            raise ValueError("only tables without partitions, segments or a key can share a write")
+        if spec.placement_columns or spec.sort_key or spec.primary_key:
+            raise ValueError("only tables without a layout or a key can share a write")
         if not names:
             return {}
         routes = tuple(ValueList(name, (value,)) for value, name in names.items())
         shared = spec.with_fields(Field(by, "string"))
         shared = shared.having(partitioning=ListPartitioning(by, routes, default=None))
+        tally = Tally({route.name: route.holds_sql(by) for route in routes})
         with self.folder.new_subfolder(f"{routes[0].name}/load") as load:
-            write_checked(rows.select(*shared.names), shared, self.folder / load)
-            written = self.spark.read.schema(shared.stored_ddl).parquet(self.folder / load)
-            counts = dict(written.groupBy(PART_ID).count().collect())
-        for name in names.values():
-            folders = (f"{load}/{PART_ID}={name}",) if name in counts else ()
+            write_checked(tally.watch(rows.select(*shared.names)), shared, self.folder / load)
+        counts = tally.counts()
+        for name, count in counts.items():
+            folders = (f"{load}/{PART_ID}={name}",) if count else ()
             own_marks = marks[name] if marks else {}
-            self._adopt(name, Release(spec=spec, folders=folders, marks=own_marks))
-        return {name: counts.get(name, 0) for name in names.values()}
+            self._replace(name, Release(spec=spec, folders=folders, marks=own_marks))
+        return counts
 
-    def drop_table(self, name: str) -> None:
-        """Withdraw a table. Dropping one that does not exist is harmless."""
-        self.table(name).publish(lambda current: Release())
+    def replace_view(self, name: str, query: str) -> None:
+        """Create or repoint a view, whose SQL names the warehouse's tables as ``{table}``.
 
-    def register_tables(self) -> None:
-        """Make every table visible to SQL, in the database ``catalog.database``."""
-        for name in self.table_names():
+        The view shows later loads of those tables by itself. A query that Spark cannot resolve
+        is refused before anything changes.
+        """
+        if self.releases.latest(name).spec:
+            raise ValueError(f"{name} is a table")
+        if missing := [n for n in NAME_IN_BRACES.findall(query) if not self.table(n).exists()]:
+            raise LookupError(f"there is no table {', '.join(missing)}")
+        self.sql(query)
+        self._replace(name, Release(query=query))
+        self.catalog.register(name)
+
+    def drop(self, name: str) -> None:
+        """Withdraw a table or a view. Dropping one that does not exist is harmless."""
+        self._replace(name, Release())
+
+    def register_all(self) -> None:
+        """Make every table and view visible to SQL, in the database ``catalog.database``."""
+        for name in [*self.table_names(), *self.view_names()]:
             self.catalog.register(name)
 
+    def sql(self, query: str) -> DataFrame:
+        """The result of a query that names tables and views in braces, as in ``FROM {prices}``."""
+        return self.spark.sql(self.catalog.resolve(query))
+
     def read_view(self, name: str) -> DataFrame:
-        return self.spark.table(self.catalog.qualified(name))
+        return self.spark.table(self.catalog.register(name))
+
+    def publish(
+        self, name: str, change: Callable[[Release], Release], based_on: int | None = None
+    ) -> None:
+        """Change what a name shows, in storage and then for SQL users."""
+        if self.releases.update(name, change, based_on):
+            self.catalog.follow(name)
 
     def unpublished_folders(self) -> list[str]:
         """The paths of data that no table shows: replaced, dropped, or still being written.
@@ -119,5 +149,5 @@ class Warehouse:
                 unused.append(self.folder / folder)
         return sorted(unused)
 
-    def _adopt(self, name: str, release: Release) -> None:
-        self.table(name).publish(lambda current: release)
+    def _replace(self, name: str, release: Release) -> None:
+        self.publish(name, lambda current: release)
