@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from tillhouse import retail
 from tillhouse.runtime.literals import literal_rows
@@ -64,6 +64,10 @@ TABLES = {
     "channels": [("1", "Retail"), ("2", "Online")],
 }
 
+ROW_COUNTS = {name: len(rows) for name, rows in TABLES.items()}
+
+MOVED_TO_MARCH = (1, datetime(2021, 6, 1), *line("2021-03-03", "c1"))
+
 
 def mart_inputs(spark, sales=SALES, plan=PLAN, products=PRODUCTS):
     return (

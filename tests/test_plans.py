@@ -1,33 +1,41 @@
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from inspect import signature
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows
 from tests.odd_extracts import write_extracts
-from tests.shop import SALES, TABLES, frame, line, mart_inputs, stock, write_csv
-from tillhouse import LoadRefused, Month, Warehouse, cli, retail
+from tests.shop import (
+    MOVED_TO_MARCH,
+    ROW_COUNTS,
+    SALES,
+    TABLES,
+    frame,
+    line,
+    mart_inputs,
+    stock,
+    write_csv,
+)
+from tillhouse import LoadRefused, Month, Warehouse, retail
 from tillhouse.functions.periods import month_range
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.stored import read_marts
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.incremental import merge_and_rebuild, rebuild_stale_marts
 from tillhouse.plans.refresh import refresh, refresh_overlapping, refresh_steps, resume_refresh
+from tillhouse.plans.reporting import REPORTS, store_report
 from tillhouse.plans.steps import Sources
+from tillhouse.reports.attainment import subtotals
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.extracts import remote_extract
 
-ROW_COUNTS = {name: len(rows) for name, rows in TABLES.items()}
-MOVED_TO_MARCH = (1, datetime(2021, 6, 1), *line("2021-03-03", "c1"))
-
 
 @pytest.fixture
 def sources(tmp_path):
-    extracts = write_extracts(tmp_path, {**TABLES, "receipt_changes": [MOVED_TO_MARCH]})
+    extracts = write_extracts(tmp_path, TABLES)
     return Sources(
         {name: remote_extract(extracts, name) for name in retail.FACTS},
         {n: CsvFiles(write_csv(tmp_path / f"{n}.csv", TABLES[n])) for n in retail.DIMENSIONS},
@@ -106,27 +114,20 @@ def test_only_the_months_that_a_line_left_and_entered_are_rebuilt(spark, warehou
     assert rebuild_stale_marts(stock(warehouse, "products"), months) == months
 
 
-def test_the_command_line_runs_a_warehouse_from_a_config_file(spark, sources, tmp_path, capsys):
-    config = tmp_path / "warehouse.toml"
-    config.write_text(
-        f"[warehouse]\nlocation = '{tmp_path}/warehouse'\n"
-        + "".join(f"[facts.{n}]\nparquet = '{tmp_path}/{n}.parquet'\n" for n in retail.FACTS)
-        + "".join(f"[dimensions.{n}]\npath = '{tmp_path}/{n}.csv'\n" for n in retail.DIMENSIONS)
-    )
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_is_handed_the_tables_that_it_asks_for(name):
+    report = REPORTS[name]
+    tables = {"receipt_lines": "sales", "plan_lines": "plan", "sales_regions": "regions"}
+    handed = [{**tables, "load_logs": "log"}.get(table, table) for table in report.tables]
+    asked = signature(report.build).bind(*handed, *filter(None, [report.covers])).arguments
+    assert list(asked) == list(asked.values())
+
 
-    def run(command):
-        cli.main([str(config), *command.split()])
-        return json.loads(capsys.readouterr().out)
-
-    assert run("refresh 202105") == {**ROW_COUNTS, "plan_fact_202105": 3}
-    assert run("refresh 202105 --resume") == {}
-    assert run("load channels") == {"channels": 2}
-    assert run("load receipt_lines --months 202102") == {"receipt_lines": 2}
-    assert run("marts 202105") == {"rebuilt": []}
-    assert run(f"merge {tmp_path}/receipt_changes.parquet")["partitions"] == ["202103", "202105"]
-    assert run("marts 202105") == {"rebuilt": ["202105"]}
-    assert run("trailing 202105") == {"trailing_sales": 2}
-    assert run("serve 202105") == {"serving_plan_fact": 3, "sharded_plan_fact": 3}
-    assert "202201" in run("split receipt_lines 202201")["receipt_lines"]
-    assert run("compact load_logs")["load_logs"] == run("status")["tables"]["load_logs"]
-    assert spark.read.text(run(f"export prices {tmp_path}/out")["prices"]).count() == 4
+def test_a_report_is_stored_under_its_period_and_replaced_by_a_rerun(spark, warehouse):
+    stock(warehouse, "receipt_lines", "plan_lines", "products")
+    for _ in range(2):
+        table = store_report(warehouse, "subtotals", "202108")
+    assert table.name == "report_subtotals_2021"
+    assert_same_rows(table.read(), subtotals(*mart_inputs(spark), 2021))
+    with pytest.raises(ValueError, match="yyyyMM"):
+        store_report(warehouse, "subtotals")

@@ -36,3 +36,14 @@ SELECT strftime(started_at, '%Y%m') AS period, job, count(*) AS runs,
        max(rows_inserted) AS most_rows
 FROM ({AUDIT_RUN_DURATIONS}) GROUP BY ALL
 """
+
+AUDIT_RUN_OVERLAP = f"""
+WITH runs AS (FROM ({AUDIT_RUN_DURATIONS}) WHERE ended_at >= started_at), starts AS (
+    SELECT run.start_id, run.started_at, count(*) AS under_way
+    FROM runs AS run
+    JOIN runs AS other ON run.started_at BETWEEN other.started_at AND other.ended_at
+    GROUP BY ALL
+)
+SELECT started_at::DATE AS run_date, count(*) AS started_runs, max(under_way) AS most_at_once
+FROM starts GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audit.log import LOG_TABLE, AuditLog
-from tillhouse.audit.runs import job_runs, job_summary
+from tillhouse.audit.runs import daily_overlap, job_runs, job_summary
 from tillhouse.sources.extracts import read_extract, warehouse_of_extracts
 
 
@@ -27,3 +27,8 @@ def audit_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's record per month, to see which loads fail, slow down or come up short."""
     return job_summary(audit_run_durations(spark, data_dir))
+
+
+def audit_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs were under way at once on each day, to size the cluster and its run limit."""
+    return daily_overlap(audit_run_durations(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.audit.log import END, ERROR, ROWS_INSERTED, START
 from tillhouse.functions.periods import period_of
-from tillhouse.operators.ordering import with_running_max
+from tillhouse.operators.ordering import with_running_max, with_running_sums
 
 
 def job_runs(log: DataFrame) -> DataFrame:
@@ -67,6 +67,27 @@ def job_summary(runs: DataFrame) -> DataFrame:
     )
 
 
+def daily_overlap(runs: DataFrame) -> DataFrame:
+    """Per day, the finished runs that started and the most that were under way at such a start.
+
+    A run is under way from its start through its end. Starts and ends are added up in time order,
+    so runs are never compared with each other.
+    """
+    moments = "stack(2, started_at, false, 1, ended_at, true, -1) AS (moment, is_end, step)"
+    steps = (
+        runs.where("ended_at >= started_at")
+        .selectExpr(moments)
+        .groupBy("moment", "is_end")
+        .agg(F.sum("step").alias("step"))
+    )
+    return (
+        with_running_sums(steps, [], ["moment", "is_end"], {"under_way": F.col("step")})
+        .where(~F.col("is_end"))
+        .groupBy(F.col("moment").cast("date").alias("run_date"))
+        .agg(F.sum("step").alias("started_runs"), F.max("under_way").alias("most_at_once"))
+    )
+
+
 def _microseconds(column: str) -> Column:
     """A zoneless timestamp as microseconds since 1970, whatever the session's time zone."""
     seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(24,6))"

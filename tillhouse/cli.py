@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.config import Config
-from tillhouse.functions.periods import Month
+from tillhouse.functions.periods import Month, months_of
 from tillhouse.loads.from_files import replace_from_csv
 from tillhouse.loads.from_remote import replace_from_remote, replace_months
 from tillhouse.loads.upsert import merge_changes
@@ -20,8 +20,11 @@ from tillhouse.marts.view import publish_view
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.incremental import rebuild_stale_marts
 from tillhouse.plans.refresh import refresh, resume_refresh
+from tillhouse.plans.reporting import REPORTS, store_report
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.csv_files import export_csv
+from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.jobs import STREAMS
 from tillhouse.warehouse import Range, Warehouse, maintenance
 
 Args = argparse.Namespace
@@ -33,6 +36,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     print(json.dumps(outcome, default=str))
 
 
+def _init(warehouse: Warehouse, args: Args) -> dict:
+    """Declare the missing tables with a year's monthly partitions, and show all to SQL users."""
+    for name, spec in retail.tables_for(months_of(args.year)).items():
+        warehouse.create_table(name, spec)
+    warehouse.register_all()
+    return {warehouse.catalog.database: warehouse.table_names()}
+
+
 def _refresh(warehouse: Warehouse, args: Args) -> dict:
     """Reload every table, then build a month's mart and point the view at it."""
     run = resume_refresh if args.resume else refresh
@@ -77,6 +88,19 @@ def _trailing(warehouse: Warehouse, args: Args) -> dict:
     return {TRAILING_TABLE: store_trailing_sales(warehouse, args.month)}
 
 
+def _report(warehouse: Warehouse, args: Args) -> dict:
+    """Store a report as a table. One that covers a month or a year needs a month to say which."""
+    table = store_report(warehouse, args.report, args.month)
+    return {table.name: table.count()}
+
+
+def _stream(warehouse: Warehouse, args: Args) -> dict:
+    """Apply the Parquet files that have arrived in a folder, or keep doing so at an interval."""
+    query = STREAMS[args.stream](Feed(args.path, args.files_per_batch, args.interval), warehouse)
+    query.awaitTermination()
+    return {args.stream: "drained"}
+
+
 def _serve(warehouse: Warehouse, args: Args) -> dict:
     """Copy a month's mart to the sorted and the sharded table for dashboards."""
     mart = warehouse.table(mart_name(args.month))
@@ -89,12 +113,17 @@ def _export(warehouse: Warehouse, args: Args) -> dict:
 
 
 def _split(warehouse: Warehouse, args: Args) -> dict:
-    """Give a month a partition of its own, out of a table's default one."""
+    """Give months partitions of their own, out of a table's default one."""
     table = warehouse.table(args.table)
-    maintenance.split_default(table, Range.of_month(args.month))
+    maintenance.split_default(table, *map(Range.of_month, args.months))
     return {args.table: table.spec.partitioning.names}
 
 
+def _roll(warehouse: Warehouse, args: Args) -> dict:
+    """Split off every month that has piled up in a table's default partition."""
+    return {args.table: maintenance.split_busy_months(warehouse.table(args.table), args.min_days)}
+
+
 def _compact(warehouse: Warehouse, args: Args) -> dict:
     """Merge the small files that appends have left in a table."""
     table = warehouse.table(args.table)
@@ -111,10 +140,17 @@ def _status(warehouse: Warehouse, args: Args) -> dict:
 _ARGUMENTS = {
     "month": {"type": Month.of, "help": "a month as yyyyMM"},
     "months": {"type": Month.of, "nargs": "+", "help": "months as yyyyMM"},
+    "year": {"type": int, "help": "a year such as 2021"},
+    "report": {"choices": REPORTS},
+    "stream": {"choices": STREAMS},
     "table": {"help": "a table's name"},
     "path": {"help": "a folder on shared storage"},
+    "--month": {"type": Month.of, "help": "the month, or any month of the year, to report on"},
     "--months": {"type": Month.of, "nargs": "+", "help": "replace only these months"},
     "--resume": {"action": "store_true", "help": "finish the month's latest run"},
+    "--min-days": {"type": int, "default": 2, "help": "the days with rows that a month needs"},
+    "--interval": {"help": "keep running and look for new files this often, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "the most files to apply at once"},
 }
 
 
@@ -129,15 +165,19 @@ def _parser() -> argparse.ArgumentParser:
         for name in arguments:
             command.add_argument(name, **_ARGUMENTS[name])
 
+    add(_init, "year")
     add(_refresh, "month", "--resume")
     add(_backfill, "months")
     add(_load, "table", "--months")
     add(_merge, "path")
     add(_marts, "months")
     add(_trailing, "month")
+    add(_report, "report", "--month")
+    add(_stream, "stream", "path", "--interval", "--files-per-batch")
     add(_serve, "month")
     add(_export, "table", "path")
-    add(_split, "table", "month")
+    add(_split, "table", "months")
+    add(_roll, "table", "--min-days")
     add(_compact, "table")
     add(_status)
     return parser

@@ -72,6 +72,15 @@ SELECT * FROM (
 ) WHERE reasons != ''
 """
 
+PLACEHOLDER_PRODUCTS = f"""
+FROM products
+UNION ALL BY NAME
+SELECT DISTINCT material, '(not listed yet)' AS txt
+FROM (SELECT {integer_of("material")} AS material FROM receipt_lines)
+ANTI JOIN products USING (material)
+WHERE material IS NOT NULL
+"""
+
 PRODUCT_HISTORY = f"""
 WITH deliveries AS (
     SELECT delivered_on, row_number() OVER (ORDER BY delivered_on) AS number,

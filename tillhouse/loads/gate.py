@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
-from tillhouse.functions.numbers import integer_value
+from tillhouse.marts.products import unlisted_codes
 from tillhouse.operators.joins import with_match_flag
 from tillhouse.runtime.scratch import materialize
 from tillhouse.warehouse import BatchId, Field, Table, TableSpec
 
 QUARANTINE = TableSpec((*retail.RECEIPTS.fields, Field("reasons", "string", required=True)))
 
+PLACEHOLDER_NAME = "(not listed yet)"
+
 
 class GateCounts(NamedTuple):
     appended: int
@@ -30,12 +32,10 @@ def with_reasons(
     The product list may be large, but the codes missing from it are few. Those are found first,
     so that as a rule they can be broadcast and no line has to be shuffled.
     """
-    codes = lines.select("material").distinct().withColumn("product", integer_value("material"))
-    listed = products.selectExpr("material AS product").distinct()
-    unknown = materialize(codes.join(listed, "product", "left_anti").drop("product"), "unknown")
+    unlisted = materialize(unlisted_codes(lines, products).select("material"), "unlisted")
     checked = with_match_flag(lines, regions.select("region"), "has_region")
     checked = with_match_flag(checked, channels.select("distr_chan"), "has_channel")
-    checked = with_match_flag(checked, unknown, "is_unlisted")
+    checked = with_match_flag(checked, unlisted, "is_unlisted")
     rules = {
         "no_date": F.col("sale_date").isNull(),
         "no_quantity": F.col("quantity").isNull(),
@@ -71,3 +71,15 @@ def append_through_gate(
         }
     )
     return GateCounts(counts[admit], counts[hold])
+
+
+def append_placeholders(products: Table, lines: DataFrame) -> int:
+    """List each product that sells before its list entry has arrived; return how many there were.
+
+    Their lines then pass the gate and survive joins. The next full load of the products replaces
+    the placeholders, and running this again adds nothing.
+    """
+    version = products.version
+    missing = unlisted_codes(lines, products.read()).select("product").dropna().distinct()
+    named = missing.withColumn("txt", F.lit(PLACEHOLDER_NAME))
+    return products.append(named, ["material", "txt"], based_on=version)

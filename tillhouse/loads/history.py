@@ -66,6 +66,19 @@ def apply_deliveries(history: Table, lines: DataFrame, key: Sequence[str]) -> li
     return new
 
 
+def with_version_on(rows: DataFrame, history: DataFrame, key: Sequence[str], day: str) -> DataFrame:
+    """Add the values that each row's key had on its ``day``; they are null if it had none.
+
+    Only the few versions of a row's own key are compared with it, and at most one of them fits.
+    """
+    versions = history.withColumnsRenamed({column: f"_version_{column}" for column in key})
+    same_key = [F.col(column) == F.col(f"_version_{column}") for column in key]
+    is_open = F.col("valid_to").isNull()
+    was_valid = [F.col(day) >= F.col("valid_from"), is_open | (F.col(day) < F.col("valid_to"))]
+    added = (column for column in history.columns if column not in key)
+    return rows.join(versions, [*same_key, *was_valid], "left").select(*rows.columns, *added)
+
+
 def _versions(delivered: DataFrame, days: list[date], key: Sequence[str]) -> DataFrame:
     """Join up unchanged sightings. A key has at most one per delivery, so no window is large."""
     calendar = literal_rows(

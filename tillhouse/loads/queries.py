@@ -18,7 +18,7 @@ from tillhouse.loads.from_remote import (
     replace_from_remote,
     replace_month_range,
 )
-from tillhouse.loads.gate import QUARANTINE, append_through_gate
+from tillhouse.loads.gate import QUARANTINE, append_placeholders, append_through_gate
 from tillhouse.loads.history import apply_deliveries, history_spec
 from tillhouse.loads.upsert import merge_changes
 from tillhouse.sources.extracts import (
@@ -105,6 +105,13 @@ def validated_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def placeholder_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product table with a placeholder for each product that sells but is not listed."""
+    products = stored_extract(spark, data_dir, "products")
+    append_placeholders(products, read_extract(spark, data_dir, "receipt_lines"))
+    return products.read()
+
+
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of every product, with validity dates, from the delivered product lists."""
     spec = history_spec(retail.DELIVERED_PRODUCTS)

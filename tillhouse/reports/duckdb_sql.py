@@ -1,7 +1,9 @@
 """The reports, stated independently in DuckDB SQL for the tests."""
 
 from tillhouse.functions.duckdb_sql import integer_of, percent_of, period_of
+from tillhouse.loads.duckdb_sql import PRODUCT_HISTORY
 from tillhouse.marts.duckdb_sql import known_sales
+from tillhouse.quality.duckdb_sql import PRICE_LIST_CHANGES
 
 _PRODUCT = integer_of("s.material")
 
@@ -182,3 +184,26 @@ SELECT region, direction::INTEGER AS direction, distr_chan, material, base_qty::
                  <= plan_qty - sum(units) OVER cell)::INTEGER)::BIGINT AS allocated_qty
 FROM shares WINDOW cell AS (PARTITION BY region, direction, distr_chan)
 """
+
+PRICE_CHANGE_EFFECT = f"""
+SELECT c.region, c.distr_chan, change_kind, count(DISTINCT c.material) AS listings,
+       coalesce(sum(quantity), 0)::BIGINT AS total_qty,
+       coalesce(sum(quantity::HUGEINT * old_price), 0)::DECIMAL(38,0) AS old_revenue,
+       coalesce(sum(quantity::HUGEINT * new_price), 0)::DECIMAL(38,0) AS new_revenue
+FROM ({PRICE_LIST_CHANGES}) AS c
+LEFT JOIN (FROM receipt_lines WHERE sale_date BETWEEN '2021-03-01' AND '2021-05-31') AS s
+  ON c.material = {_PRODUCT} AND c.region = s.region AND c.distr_chan = s.distr_chan
+GROUP BY ALL
+"""
+
+RECLASSIFIED_SALES = f"""
+WITH history AS ({PRODUCT_HISTORY})
+SELECT {period_of("sale_date")} AS period, past.matdirec AS direction_then,
+       present.matdirec AS direction_now, count(*) AS line_count,
+       coalesce(sum(quantity), 0)::BIGINT AS total_qty
+FROM receipt_lines AS s
+JOIN history AS past ON past.material = {_PRODUCT} AND sale_date >= past.valid_from
+ AND sale_date < coalesce(past.valid_to, 'infinity')
+LEFT JOIN (FROM history WHERE valid_to IS NULL) AS present ON present.material = past.material
+GROUP BY ALL
+"""

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.loads.queries import product_history
+from tillhouse.quality.queries import price_list_changes
 from tillhouse.reports import assortment, attainment, sales, targets
 from tillhouse.retail import YEAR
 from tillhouse.runtime.scratch import scratch_path
 from tillhouse.sources.extracts import read_extract, read_extracts, sales_plan_products
 
 PLANNING_MONTH = "202108"
+REPRICING_MONTH = "202106"
 
 
 def plan_fact_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +58,18 @@ def revenue_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.revenue(*read_extracts(spark, data_dir, "receipt_lines", "prices"))
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the newly delivered prices would have made of the spring's sales."""
+    lines = read_extract(spark, data_dir, "receipt_lines")
+    return sales.repricing_effect(lines, price_list_changes(spark, data_dir), REPRICING_MONTH)
+
+
+def reclassified_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales by each product's direction on the day of sale and in the latest delivery."""
+    lines = read_extract(spark, data_dir, "receipt_lines")
+    return sales.reclassified(lines, product_history(spark, data_dir))
+
+
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sales as one totally ordered extract and read it back with row numbers."""
     lines = read_extract(spark, data_dir, "receipt_lines")

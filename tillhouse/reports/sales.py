@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import exact, integer_value, sum_or_zero
-from tillhouse.functions.periods import in_year, month_start, period_of
+from tillhouse.functions.periods import Month, in_range, in_year, month_start, period_of
+from tillhouse.loads.history import with_version_on
 from tillhouse.marts.products import listings
+from tillhouse.marts.trailing import trailing_window
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.ordering import read_numbered, write_sorted
 
@@ -131,6 +133,57 @@ def revenue(sales: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def repricing_effect(sales: DataFrame, changes: DataFrame, month: Month | str) -> DataFrame:
+    """What changed prices would have made of the three months before a month, at equal units.
+
+    ``changes`` comes from :func:`tillhouse.quality.differences.changed_prices`. There is a row per
+    region, channel and kind of change. A missing price earns nothing.
+    """
+    window = trailing_window(month, include_first_day=False)
+    sold = (
+        sales.where(in_range("sale_date", window.start, window.end))
+        .groupBy(integer_value("material").alias("material"), "region", "distr_chan")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+
+    def value(price: str) -> Column:
+        return sum_or_zero(exact("quantity") * F.col(price)).cast("decimal(38,0)")
+
+    return (
+        changes.join(sold, ["material", "region", "distr_chan"], "left")
+        .groupBy("region", "distr_chan", "change_kind")
+        .agg(
+            F.count("*").alias("listings"),
+            sum_or_zero("quantity").alias("total_qty"),
+            value("old_price").alias("old_revenue"),
+            value("new_price").alias("new_revenue"),
+        )
+    )
+
+
+def reclassified(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly sales by the direction that a product had on the day, and the one that it has now.
+
+    The marts count all sales under the present direction, so rows in which the two differ are what
+    a rebuild of past marts would move. Sales of products that were not listed on the day are out.
+    """
+    daily = sales.groupBy("sale_date", integer_value("material").alias("material")).agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity")
+    )
+    present = history.where("valid_to IS NULL").selectExpr("material", "matdirec AS direction_now")
+    versions = history.join(present, "material", "left")
+    return (
+        with_version_on(daily, versions, ["material"], "sale_date")
+        .dropna(subset="valid_from")
+        .groupBy(
+            period_of("sale_date").alias("period"),
+            F.col("matdirec").alias("direction_then"),
+            "direction_now",
+        )
+        .agg(F.sum("lines").alias("line_count"), sum_or_zero("quantity").alias("total_qty"))
+    )
+
+
 def write_ordered_extract(sales: DataFrame, path: str) -> DataFrame:
     """Write the sales in one total order, nulls last, and return them with their ``row_no``."""
     write_sorted(sales, [F.asc_nulls_last(column) for column in EXTRACT_ORDER], path)

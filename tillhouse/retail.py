@@ -6,10 +6,12 @@ a sales channel and a "check" a receipt. Column order matters, because loads go
 
 from __future__ import annotations
 
-from tillhouse.functions.periods import months_of
+from collections.abc import Iterable
+
+from tillhouse.functions.periods import Month, months_of
 from tillhouse.warehouse import Field, ListPartitioning, RangePartitioning, TableSpec, ValueList
 
-# The year whose months the facts are partitioned into. Later months are split off as they come.
+# The year whose months the facts are partitioned into, unless a warehouse declares others.
 YEAR = 2021
 
 RECEIPT_KEY = ("check_nm", "check_pos")
@@ -107,3 +109,12 @@ LOG_CALLS = TableSpec.of(
     log_location="string",
     caller="string",
 )
+
+
+def tables_for(months: Iterable[Month]) -> dict[str, TableSpec]:
+    """The warehouse's tables, with the facts partitioned into the given months and a default."""
+    months = list(months)
+    return DIMENSIONS | {
+        name: spec.having(partitioning=RangePartitioning.monthly(spec.partitioning.column, months))
+        for name, spec in FACTS.items()
+    }

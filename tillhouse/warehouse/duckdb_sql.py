@@ -62,6 +62,19 @@ FROM ({FACT_PARTITIONS} UNION ALL SELECT '202201') LEFT JOIN placed USING (part_
 GROUP BY part_id
 """
 
+ROLL_PARTITIONS = f"""
+WITH busy AS (
+    SELECT {period_of("sale_date")} AS part_id FROM receipt_lines WHERE year(sale_date) != 2021
+    GROUP BY 1 HAVING count(DISTINCT sale_date) >= 2
+), placed AS (
+    SELECT coalesce(busy.part_id, {part_id_of("sale_date")}) AS part_id, quantity, 1 AS one
+    FROM receipt_lines LEFT JOIN busy ON busy.part_id = {period_of("sale_date")}
+)
+SELECT part_id, part_id IN (FROM busy) AS added, count(one) AS row_count,
+       coalesce(sum(quantity), 0)::BIGINT AS total_qty
+FROM ({FACT_PARTITIONS} UNION ALL FROM busy) LEFT JOIN placed USING (part_id) GROUP BY part_id
+"""
+
 PARTITION_INVENTORY = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS table_name, part_id, try_strptime(part_id, '%Y%m')::DATE AS range_start,

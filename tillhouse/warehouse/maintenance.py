@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.functions.periods import Month, distinct_months, month_start
 from tillhouse.runtime.literals import literal_rows
 from tillhouse.warehouse.constraints import require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
@@ -49,24 +50,35 @@ def list_partitions(table: Table, **sums: str) -> DataFrame:
     return declared.join(contents, PART_ID, "left").fillna(0, ["row_count", *sums])
 
 
-def split_default(table: Table, added: Range) -> None:
-    """Declare one more range and move its rows out of the default partition.
+def split_default(table: Table, *added: Range) -> None:
+    """Declare more ranges and move their rows out of the default partition.
 
     Only the default partition is rewritten. The new bounds and the moved rows are published
     together, and a range that overlaps a declared one is refused.
     """
-    release = table.release()
-    layout = release.spec.partitioning
-    if not isinstance(layout, RangePartitioning) or not layout.default:
-        raise ValueError(f"{table.name} has no default partition beside ranges")
+    release, layout = table.release(), _ranges_with_default(table)
     table.overwrite(
         table.read([layout.default]),
-        [layout.default, added.name],
-        spec=release.spec.having(partitioning=layout.with_range(added)),
+        [layout.default, *(partition.name for partition in added)],
+        spec=release.spec.having(partitioning=layout.with_ranges(added)),
         based_on=release.number,
     )
 
 
+def split_busy_months(table: Table, min_days: int) -> list[Month]:
+    """Give a partition to each month that has piled up in the default one; return those months.
+
+    A month qualifies once it has rows on ``min_days`` days, so a mistyped date gets none.
+    """
+    layout = _ranges_with_default(table)
+    days = table.read([layout.default]).select(layout.column).dropna().distinct()
+    months = days.groupBy(month_start(layout.column).alias("month")).count()
+    busy = distinct_months(row.month for row in months.where(F.col("count") >= min_days).collect())
+    if busy:
+        split_default(table, *map(Range.of_month, busy))
+    return busy
+
+
 def exchange(table: Table, partition: str, stage: Table) -> None:
     """Swap the contents of a partition and of a staging twin, without copying a row.
 
@@ -111,3 +123,10 @@ def compact(table: Table, partitions: Collection[str] | None = None) -> int:
     placement = list(release.spec.placement_columns)
     rows = table.read_placed(partitions).hint("rebalance", *placement).drop(*placement)
     return table.overwrite(rows, partitions, based_on=release.number)
+
+
+def _ranges_with_default(table: Table) -> RangePartitioning:
+    layout = table.spec.partitioning
+    if not isinstance(layout, RangePartitioning) or not layout.default:
+        raise ValueError(f"{table.name} has no default partition beside ranges")
+    return layout

@@ -111,8 +111,8 @@ class RangePartitioning(DeclaredPartitioning):
         ranges = tuple(Range(str(low), low, min(low + step, end)) for low in lows)
         return cls(column, ranges, default)
 
-    def with_range(self, added: Range) -> RangePartitioning:
-        return replace(self, partitions=(*self.partitions, added))
+    def with_ranges(self, added: Iterable[Range]) -> RangePartitioning:
+        return replace(self, partitions=(*self.partitions, *added))
 
     def names_covering(self, start: Bound, end: Bound) -> list[str]:
         """The partitions that can hold a value from ``start`` up to ``end``."""

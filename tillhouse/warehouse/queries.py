@@ -31,6 +31,7 @@ from tillhouse.warehouse.maintenance import (
     compact,
     fragmented_partitions,
     list_partitions,
+    split_busy_months,
     split_default,
 )
 from tillhouse.warehouse.sequences import IdSequence
@@ -126,6 +127,15 @@ def split_default_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after_split, PART_ID, "right").join(after_append, PART_ID).fillna(0)
 
 
+def roll_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every month with sales on several days off the default, and list the partitions."""
+    receipts = stored_extract(spark, data_dir, "receipt_lines")
+    added = [str(month) for month in split_busy_months(receipts, min_days=2)]
+    return list_partitions(receipts, total_qty="quantity").select(
+        PART_ID, F.col(PART_ID).isin(added).alias("added"), "row_count", "total_qty"
+    )
+
+
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions of the stored facts with their bounds and contents, empty ones included."""
     names = ("receipt_lines", "receipt_reload", "plan_lines")
