@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "tillhouse-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",  # A failed task gets a second attempt, as on a cluster.
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -7,10 +7,11 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, executed_plan
+from tests.comparing import assert_same_rows, bag, executed_plan
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.copies import with_stable_id
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import (
     number_rows,
     sort_across_tasks,
@@ -34,11 +35,22 @@ def test_numbering_runs_on_across_ranges(spark, many_ranges):
 
 
 def test_equal_rows_are_sorted_by_several_tasks(spark, many_ranges):
-    copies = spark.range(8000, numPartitions=8).select(F.least("id", F.lit(0)).alias("v"))
+    copies = spark.range(8000, numPartitions=1).select(F.least("id", F.lit(0)).alias("v"))
     sizes = sort_across_tasks(copies, ["v"]).groupBy(F.spark_partition_id()).count().collect()
     assert max(size for _, size in sizes) <= 2000
 
 
+def test_rows_get_the_same_ids_in_whatever_order_a_task_meets_them(spark):
+    rows = [("a", None), (None, "a"), ("a", "a"), ("b", "")] * 5
+
+    def identified(seed):
+        shuffled = literal_rows(spark, random.Random(seed).sample(rows, 20), "x string, y string")
+        return with_stable_id(shuffled.coalesce(1), "id")
+
+    assert_same_rows(identified(1), identified(2))
+    assert_same_rows(identified(1).select("id"), zip(range(20)))
+
+
 def test_running_totals_carry_over_the_ranges_of_a_hot_group(spark, many_ranges):
     chance = random.Random(1)
     values = {"a": chance.choices(range(-5, 9), k=9), None: chance.choices(range(-5, 9), k=400)}
@@ -59,20 +71,27 @@ def test_a_running_maximum_crosses_ranges_that_have_no_value(spark, many_ranges)
 
 
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_a_hot_key_is_split_when_the_summary_is_too_large_to_broadcast(
-    spark, configure, nulls_match
-):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
-    rows = spark.range(200_000, numPartitions=8).withColumn("k", F.expr("if(id < 900, id, 0)"))
-    summary = spark.range(5000).groupBy(F.expr("id div 5").alias("k")).count()
-    joined = join_summary(rows, summary, ["k"], "left", nulls_match=nulls_match)
-    assert "skew=true" in executed_plan(joined)
+def test_copies_of_one_row_are_joined_by_many_tasks(spark, configure, many_ranges, nulls_match):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(200_000, numPartitions=1).selectExpr("if(id % 3 = 0, id, 7) AS k")
+    lookup = spark.range(5000).groupBy(F.expr("id div 5").alias("k")).count()
+    joined = join_lookup(rows, lookup, ["k"], "left", nulls_match=nulls_match)
+    sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("count")).collect()
+    assert sum(size for _, size, _ in sizes) == 200_000
+    assert max(size for _, size, _ in sizes) < 60_000
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result(spark, configure, how, nulls_match):
+    keys = [None] * 2000 + [7] * 2000 + [8] * 1000 + list(range(50))
+    rows = literal_rows(spark, enumerate(keys), "n int, k int")
+    lookup = literal_rows(spark, [(7, "a"), (7, "b"), (None, "c"), (3, "d")], "k bigint, v string")
+    broadcast = bag(join_lookup(rows, lookup, ["k"], how, nulls_match=nulls_match))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    salted = join_lookup(rows, lookup, ["k"], how, nulls_match=nulls_match)
+    assert bag(salted) == broadcast
+    assert "Broadcast" not in executed_plan(salted)
 
 
 @pytest.mark.parametrize(("min_groups", "large_group"), [(1, 4), (2, 1), (3, 4), (6, 4), (3, 99)])

@@ -156,3 +156,11 @@ def test_equal_rows_are_spread_evenly_without_a_key(spark, warehouse, rows, task
 def test_spreading_evenly_keeps_every_row(spark, odd_data):
     stored = distribute_randomly(spark, odd_data).drop("segment")
     assert_same_rows(stored, read_extract(spark, odd_data, "plan_lines"))
+
+
+def test_compacting_cuts_a_partition_of_copies_into_several_files(spark, sales):
+    sales.append(frame(spark, [line("2021-05-01")] * 800).coalesce(1))
+    before = sales.read()
+    assert compact(sales, rows_per_file=100) == 811
+    assert_same_rows(sales.read(), before)
+    assert len(files_of(sales, ["202105"])) >= 4 and len(files_of(sales, ["202102"])) == 1

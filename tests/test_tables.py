@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -90,6 +91,18 @@ def test_a_job_that_dies_while_writing_keeps_the_old_table(spark, warehouse):
     assert_same_rows(table.read(), [(1, "a")])
 
 
+def test_tasks_that_die_once_are_stored_and_counted_once(spark, warehouse):
+    def die_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    table = warehouse.create_table("notes", NOTES.having(distribution=Distribution(3)))
+    rows = spark.range(100, numPartitions=2).selectExpr("CAST(id AS int)", "'a'")
+    assert table.append(rows.mapInArrow(die_after_the_first_attempt, rows.schema)) == 100
+    assert_same_rows(table.read(), rows)
+
+
 def test_columns_go_by_position_and_only_omitted_ones_get_their_default(spark, warehouse):
     spec = TableSpec((Field("note", "string", default="'hello'"), Field("n", "int")))
     table = warehouse.create_table("notes", spec)

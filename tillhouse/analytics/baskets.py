@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import integer_value
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import FrequentPairs, frequent_pairs
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.runtime.scratch import materialize
 
 
@@ -87,5 +87,6 @@ class Baskets:
         return groups.withColumnRenamed("node", "material")
 
     def _frequent_pairs(self, min_baskets: int) -> FrequentPairs:
-        frequent = self.popularity.where(F.col("baskets") >= min_baskets)
-        return frequent_pairs(self.members.join(frequent, "item", "left_semi"), min_baskets)
+        frequent = self.popularity.where(F.col("baskets") >= min_baskets).select("item")
+        members = join_lookup(self.members, frequent, ["item"], "left_semi")
+        return frequent_pairs(materialize(members, "frequent_members"), min_baskets)

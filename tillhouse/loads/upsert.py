@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse import PART_ID, Table, TableSpec
@@ -62,8 +62,7 @@ def replace_by_key(table: Table, staged: DataFrame, key: Sequence[str]) -> list[
     Returns the rewritten partitions.
     """
     release = table.release()
-    outgoing = table.read_placed().join(staged, list(key), "left_semi")
-    partitions = _affected(release.spec, key, staged, outgoing)
+    partitions = _affected(release.spec, key, staged, table.read_placed())
     return _rewrite(table, release.number, staged, key, partitions)
 
 
@@ -73,23 +72,24 @@ def replace_older(
     """:func:`replace_by_key` for the staged rows whose ``version`` is above any stored one."""
     release = table.release()
     stored = table.read_placed().select(*key, version, *release.spec.placement_columns)
-    with materialized(stored.join(staged, list(key), "left_semi").distinct(), "held") as held:
+    matching = join_lookup(stored, staged.select(*key), key, "left_semi")
+    with materialized(matching.distinct(), "held") as held:
         same_key = [staged[column] == held[column] for column in key]
         newer = staged.join(held, [*same_key, held[version] >= staged[version]], "left_anti")
-        outgoing = held.join(newer, list(key), "left_semi")
-        partitions = _affected(release.spec, key, newer, outgoing)
+        partitions = _affected(release.spec, key, newer, held)
         return _rewrite(table, release.number, newer, key, partitions)
 
 
 def _affected(
-    spec: TableSpec, key: Sequence[str], incoming: DataFrame, outgoing: DataFrame
+    spec: TableSpec, key: Sequence[str], incoming: DataFrame, stored: DataFrame
 ) -> list[str] | None:
     if not spec.partitioning:
         return None
     places = [incoming.selectExpr(f"{spec.partitioning.route_sql()} AS {PART_ID}")]
     if spec.partitioning.column not in key:
         # An old row may then lie anywhere. Finding it reads the key columns only.
-        places.append(outgoing.select(PART_ID))
+        stored_keys, incoming_keys = stored.select(*key, PART_ID), incoming.select(*key)
+        places.append(join_lookup(stored_keys, incoming_keys, key, "left_semi").select(PART_ID))
     return sorted(row[PART_ID] for row in union_all(places).dropna().distinct().collect())
 
 
@@ -97,6 +97,6 @@ def _rewrite(
     table: Table, seen: int, incoming: DataFrame, key: Sequence[str], partitions: list[str] | None
 ) -> list[str] | None:
     stored = table.read(partitions)
-    kept = stored.join(incoming, list(key), "left_anti").select(*stored.columns)
+    kept = join_lookup(stored, incoming.select(*key), key, "left_anti").select(*stored.columns)
     table.overwrite(kept.unionByName(incoming), partitions, based_on=seen)
     return partitions

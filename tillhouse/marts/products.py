@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import integer_value
-from tillhouse.operators.joins import join_summary
 
 
 def listings(products: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def unlisted_codes(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each ``material`` in the lines that is no listed product, with its value as ``product``."""
     codes = lines.select("material").distinct().withColumn("product", integer_value("material"))
     listed = products.selectExpr("material AS product").distinct()
-    return join_summary(codes, listed, ["product"], "left_anti")
+    return codes.join(listed, "product", "left_anti")
 
 
 def listed_sales(sales: DataFrame, products: DataFrame, keys: Sequence[str]) -> DataFrame:

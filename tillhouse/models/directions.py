@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.scratch import materialize
 
 # Each token is judged as if it had also been seen on this many typical products, so that a rare
@@ -40,20 +40,20 @@ def suggest_directions(products: DataFrame, held_out: Column | None = None) -> D
         wanted = wanted | held_out
     training, asked = described.where(~wanted), described.where(wanted)
 
-    sizes = training.groupBy("direction").agg(F.count("*").alias("size"))
+    sizes = materialize(training.groupBy("direction").agg(F.count("*").alias("size")), "sizes")
     trained_on, commonest = sizes.agg(F.sum("size"), _best_direction(F.col("size"))).first()
     token = F.explode("tokens").alias("token")
     expected = F.col("size") / F.lit(trained_on) * PRIOR_PRODUCTS
-    weights = (
+    weights = materialize(
         training.select("direction", token)
         .groupBy("direction", "token")
         .agg(F.count("*").alias("seen"))
-        .transform(join_summary, sizes, ["direction"])
-        .withColumn("weight", _fixed(F.log1p(F.col("seen") / expected)))
+        .transform(join_lookup, sizes, ["direction"])
+        .withColumn("weight", _fixed(F.log1p(F.col("seen") / expected))),
+        "weights",
     )
     predictions = (
-        asked.select("material", token)
-        .join(weights, "token")
+        join_lookup(asked.select("material", token), weights, ["token"])
         .groupBy("material", "direction", "size")
         .agg(F.sum("weight").alias("evidence"))
         .groupBy("material")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets, basket_members
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.runtime.scratch import materialize
 
@@ -52,8 +52,7 @@ def with_hits(suggestions: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``test_hits``: how many baskets of other sales hold both a product and its suggestion."""
     members = materialize(basket_members(sales), "baskets")
     hits = (
-        members.toDF("group", "material")
-        .join(suggestions, "material")
+        join_lookup(members.toDF("group", "material"), suggestions, ["material"])
         .join(members.toDF("group", "suggested"), ["group", "suggested"], "left_semi")
         .groupBy("material", "place")
         .agg(F.count("*").alias("test_hits"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.scratch import materialize
 
 
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     groups = roots.groupBy("target").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    return join_summary(roots, groups, ["target"]).drop("target")
+    return join_lookup(roots, groups, ["target"]).drop("target")
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:

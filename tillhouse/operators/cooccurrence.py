@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.runtime.scratch import materialize
 
@@ -46,8 +46,8 @@ def frequent_pairs(
         counts = materialize(_counted(met, pair).where(F.col("together") >= min_groups), "pairs")
         return FrequentPairs(counts, met.join(counts, pair, "left_semi"))
 
-    met = _pairs_in_small_groups(members.join(large_groups, group, "left_anti"), group)
-    large = materialize(members.join(large_groups, group), "large_members")
+    met = _pairs_in_small_groups(join_lookup(members, large_groups, group, "left_anti"), group)
+    large = materialize(join_lookup(members, large_groups, group), "large_members")
     skipped = materialize(
         top_per_group(large, item, [F.desc("size"), "group"], min_groups - 1), "skipped"
     )
@@ -105,7 +105,7 @@ def _within_reach(
     lists = skipped.groupBy(*scope, "item").agg(F.collect_list("group").alias("skipped"))
     for side in ("a", "b"):
         renamed = lists.withColumnsRenamed({"item": f"item_{side}", "skipped": f"skipped_{side}"})
-        counts = join_summary(counts, renamed, [*scope, f"item_{side}"], "left")
+        counts = counts.join(renamed, [*scope, f"item_{side}"], "left")
     gain = F.least(*(F.coalesce(F.array_size(f"skipped_{side}"), F.lit(0)) for side in "ab"))
     return materialize(
         counts.where(F.col("together") + gain >= min_groups)

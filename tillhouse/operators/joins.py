@@ -3,37 +3,49 @@
 from __future__ import annotations
 
 import functools
-import operator
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.copies import with_stable_id
+from tillhouse.runtime.literals import sql_name
+from tillhouse.runtime.sizing import fits_broadcast, shuffle_tasks
 
-def join_summary(
+# Hot keys are looked for in this share of the rows. It only decides where rows are joined.
+PROBED_SHARE = 0.01
+
+# The hottest keys are salted. Any further one holds under 1% and is left to adaptive execution.
+SALTED_KEYS = 100
+
+
+def join_lookup(
     rows: DataFrame,
-    summary: DataFrame,
+    lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join rows, whose keys may be skewed, to a summary that was grouped by those keys.
+    """An inner, left, semi or anti join of rows whose keys may be hot.
 
-    Spark broadcasts the summary if it is small enough. Otherwise adaptive execution can split a
-    hot key over many tasks, but only if both sides come straight from a shuffle, and a grouped
-    side would be joined in place. Rebalancing the summary gives it that shuffle.
+    A lookup that is small enough is broadcast. Otherwise a first pass over the keys of ``rows``,
+    which should therefore be cheap to read, finds the hot ones. The rows of each are spread over
+    as many tasks as its share calls for, and its lookup rows are copied to all of those. Adaptive
+    execution alone would not do: it goes by bytes, and copies of one row compress to almost none.
 
     With ``nulls_match`` a null key is a value like any other. The result has the keys of ``rows``.
     """
-    summary = summary.hint("rebalance")
+    if not fits_broadcast(lookup) and (pieces := _hot_key_pieces(rows, keys)):
+        rows, lookup = _salted(rows, lookup, keys, pieces)
+        keys = [*keys, "_salt"]
     if not nulls_match:
-        return rows.join(summary, list(keys), how)
-    twins = {key: f"_summary_{key}" for key in keys}
-    same_keys = functools.reduce(
-        operator.and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
-    )
-    return rows.join(summary.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
+        return rows.join(lookup, list(keys), how).drop("_salt")
+    twins = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    joined = rows.join(lookup.withColumnsRenamed(twins), same_keys, how)
+    return joined.drop("_salt", *twins.values())
 
 
 def with_match_flag(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
@@ -42,7 +54,7 @@ def with_match_flag(rows: DataFrame, known: DataFrame, flag: str) -> DataFrame:
     Null keys never match, and repeats in ``known`` multiply nothing.
     """
     marked = known.distinct().withColumn(flag, F.lit(True))
-    return join_summary(rows, marked, known.columns, "left").fillna(False, [flag])
+    return join_lookup(rows, marked, known.columns, "left").fillna(False, [flag])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -50,3 +62,33 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(
         lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames
     )
+
+
+def _key_hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash of the keys in the types that they have in ``rows``, so that both sides agree."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({sql_name(key)} AS {types[key]})' for key in keys)})"
+
+
+def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that fills over a quarter of a task, and how many quarters it fills."""
+    probed = rows.selectExpr(f"{_key_hash_sql(rows, keys)} AS key").sample(PROBED_SHARE, seed=0)
+    counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).take(SALTED_KEYS + 1))
+    piece = max(counts.pop(None, 0) / shuffle_tasks(rows.sparkSession) / 4, 1)
+    return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pieces: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Put each row in one piece of its key, and each lookup row in all of them."""
+    key = _key_hash_sql(rows, keys)
+    hot = ", ".join(f"{value}L" for value in pieces)
+    entries = ", ".join(f"{value}L, {count}" for value, count in pieces.items())
+    count = f"IF({key} IN ({hot}), map({entries})[{key}], 1)"
+    spread = with_stable_id(rows.selectExpr("*", f"{count} AS _pieces"), "_id", "_pieces > 1")
+    salt = F.expr("CAST(pmod(xxhash64(_id), _pieces) AS int)")
+    return (
+        spread.withColumn("_salt", salt).drop("_id", "_pieces"),
+        lookup.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS _salt"),
+    )

@@ -13,21 +13,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.copies import with_stable_id
 from tillhouse.runtime.literals import literal_rows
 from tillhouse.runtime.scratch import materialize, scratch_path
+from tillhouse.runtime.sizing import shuffle_tasks
 
 Order = Sequence[Column | str]
 
 
 def sort_across_tasks(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows totally, letting a long run of equal rows span several tasks.
+    """Sort rows totally in tasks of equal size, letting a long run of equal rows span several.
 
-    Ties are cut by the task that a row came from, which is the same when that task is run again.
+    The number of tasks is fixed. Left to itself Spark would merge them by compressed size, and so
+    put such a run, which compresses to nothing, back into one.
     """
     return (
-        _in_ranges(rows.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"])
+        with_stable_id(rows, "_tie")
+        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_tie")
         .sortWithinPartitions(*order)
-        .drop("_origin")
+        .drop("_tie")
     )
 
 
@@ -94,16 +98,6 @@ def with_running_max(
     return _accumulate(rows, group, order, F.max, F.greatest, running, {})
 
 
-def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    """Give each task a range of the order with about as many rows as any other.
-
-    The number of ranges is fixed. Left to itself Spark would merge them by compressed size, and
-    so put a long run of equal rows, which compresses to nothing, back into one task.
-    """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(ranges, *order)
-
-
 def _accumulate(
     rows: DataFrame,
     group: Sequence[str],

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.scratch import materialize
 
 ENTRY_SEPARATOR = ", "
@@ -60,7 +60,7 @@ def fingerprint_receipts(sales: DataFrame) -> DataFrame:
     )
     alike = receipts.groupBy("basket").agg(F.count("*").alias("same_basket"))
     return (
-        join_summary(receipts, alike.where("same_basket > 1"), ["basket"], "left")
+        join_lookup(receipts, alike.where("same_basket > 1"), ["basket"], "left")
         .fillna(1, ["same_basket"])
         .withColumn("fingerprint", F.md5("basket"))
         .select("check_nm", "basket", "fingerprint", "line_count", "same_basket")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import integer_value, sum_or_zero
 from tillhouse.functions.periods import in_year, month_start, period_of
-from tillhouse.operators.joins import join_summary, union_all, with_match_flag
+from tillhouse.operators.joins import union_all, with_match_flag
 from tillhouse.quality.skew import as_key_values
+from tillhouse.runtime.scratch import materialize
 
 SELLING_CHANNELS = ("1", "2", "3", "4")
 WHOLESALE_CHANNEL = "4"
@@ -57,8 +58,8 @@ def orphan_codes(
             as_key_values(products, ["material", "matdirec"]),
         ]
     ).toDF("column_name", "looked_up")
-    is_integer = F.col("column_name").isin(*_INTEGER_CODES)
-    looked_up = F.when(is_integer, integer_value("code").cast("string")).otherwise(F.col("code"))
+    number = F.when(F.col("column_name").isin(*_INTEGER_CODES), integer_value("code"))
+    looked_up = F.coalesce(number.cast("string"), "code")
     used = (
         union_all(rows.withColumn("table_name", F.lit(name)) for name, rows in references.items())
         .withColumnsRenamed({"key_column": "column_name", "key_value": "code"})
@@ -66,7 +67,7 @@ def orphan_codes(
         .agg(F.count("*").alias("row_count"))
         .withColumn("looked_up", looked_up)
     )
-    orphans = join_summary(used, known.distinct(), known.columns, "left_anti")
+    orphans = used.join(known.distinct(), known.columns, "left_anti")
     return orphans.select("table_name", "column_name", "code", "row_count")
 
 
@@ -97,7 +98,7 @@ def coverage(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int)
     keyed = F.expr("region IS NOT NULL AND distr_chan IS NOT NULL AND direction IS NOT NULL")
     reached = F.when(F.col("planned"), 3).when(keyed, 2).when(F.col("known"), 1).otherwise(0)
     return (
-        with_match_flag(matched, planned_cells, "planned")
+        with_match_flag(matched, materialize(planned_cells.distinct(), "cells"), "planned")
         .groupBy(*group, "lines", "quantity")
         .agg(F.max(reached).alias("reached"))
         .groupBy("month", "reached")

@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import exact, integer_value
 from tillhouse.functions.periods import Month, in_year, month_start, period_of
 from tillhouse.marts.products import listed_sales, product_totals, standing
 from tillhouse.marts.trailing import trailing_window
-from tillhouse.operators.joins import join_summary, union_all
+from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.operators.ordering import top_per_group, with_running_sums
 from tillhouse.runtime.scratch import materialize
 
@@ -35,7 +35,7 @@ def monthly_top_products(sales: DataFrame, products: DataFrame, count: int) -> D
     top = materialize(top_per_group(totals, _AREA, best_first, count, "sales_rank"), "top")
     month_before = top.select(F.add_months("month", -1).alias("month"), "region", "material")
     previous = _ranks(month_before, totals).withColumn("month", F.add_months("month", 1))
-    return join_summary(top, previous, [*_AREA, "material"], "left", nulls_match=True).select(
+    return join_lookup(top, previous, [*_AREA, "material"], "left", nulls_match=True).select(
         period_of("month").alias("period"),
         "region",
         "sales_rank",
@@ -103,7 +103,7 @@ def price_ranges(
     """
     directions = products.groupBy("material", "matdirec").agg(F.count("*").alias("listings"))
     per_direction = (
-        join_summary(prices, directions, ["material"])
+        join_lookup(prices, directions, ["material"])
         .groupBy("region", "distr_chan", "matdirec")
         .agg(
             F.sum("listings").alias("price_rows"),
@@ -126,12 +126,12 @@ def price_ranges(
 
 def _ranks(asked: DataFrame, totals: DataFrame) -> DataFrame:
     """The ``rank`` among all totals of a few products per month and region."""
-    found = join_summary(totals, asked, asked.columns, "left_semi", nulls_match=True)
+    found = join_lookup(totals, asked, asked.columns, "left_semi", nulls_match=True)
     marks = found.groupBy(*_AREA).agg(
         F.collect_list(standing()).alias("marks"), F.max(standing()).alias("last_mark")
     )
     return (
-        join_summary(totals, materialize(marks, "marks"), _AREA, nulls_match=True)
+        join_lookup(totals, materialize(marks, "marks"), _AREA, nulls_match=True)
         .where(standing() <= F.col("last_mark"))
         .withColumn("mark", F.explode("marks"))
         .where(standing() <= F.col("mark"))

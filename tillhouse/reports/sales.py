@@ -12,7 +12,7 @@ from tillhouse.functions.periods import Month, in_range, in_year, month_start, p
 from tillhouse.loads.history import with_version_on
 from tillhouse.marts.products import listings
 from tillhouse.marts.trailing import trailing_window
-from tillhouse.operators.joins import join_summary
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import read_numbered, write_sorted
 
 EXTRACT_ORDER = (
@@ -29,16 +29,15 @@ EXTRACT_ORDER = (
 def with_dimensions(
     sales: DataFrame, regions: DataFrame, channels: DataFrame, products: DataFrame
 ) -> DataFrame:
-    """Each line once per matching region, channel and product row, with their attributes.
-
-    Spark broadcasts each dimension that is small enough, and otherwise splits a hot key.
-    """
+    """Each line once per matching region, channel and product row, with their attributes."""
     attributes = products.select(F.col("material").alias("product"), "brand", "matdirec")
+    region_names = regions.select("region", F.col("txt").alias("region_name"))
+    channel_names = channels.select("distr_chan", F.col("txtsh").alias("channel_name"))
     return (
         sales.withColumn("product", integer_value("material"))
-        .join(attributes, "product")
-        .join(regions.select("region", F.col("txt").alias("region_name")), "region")
-        .join(channels.select("distr_chan", F.col("txtsh").alias("channel_name")), "distr_chan")
+        .transform(join_lookup, region_names, ["region"])
+        .transform(join_lookup, channel_names, ["distr_chan"])
+        .transform(join_lookup, attributes, ["product"])
         .select(*sales.columns, "region_name", "channel_name", "brand", "matdirec")
     )
 
@@ -47,7 +46,7 @@ def direction_stats(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Units, the largest line, lines and receipts per month, region, direction and channel."""
     lines = sales.dropna(subset="sale_date").withColumn("product", integer_value("material"))
     return (
-        join_summary(lines, listings(products), ["product"])
+        join_lookup(lines.drop("material", "check_pos"), listings(products), ["product"])
         .groupBy(
             month_start("sale_date").alias("period"),
             "region",

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 # Spark cuts a scan by bytes, and rows that repeat a hot key compress to almost none. Writing a
 # bounded number of rows per file and row group lets many tasks read them all the same.
-SPLITTABLE_PARQUET = {"maxRecordsPerFile": 4_000_000, "parquet.block.row.count.limit": 250_000}
+ROWS_PER_FILE = 4_000_000
+SPLITTABLE_PARQUET = {"maxRecordsPerFile": ROWS_PER_FILE, "parquet.block.row.count.limit": 250_000}
 
 # HDFS refuses to rename onto an existing file. Other file systems do not, so the threads of one
 # application also take turns.

@@ -54,7 +54,7 @@ def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.options(**SPLITTABLE_PARQUET).parquet(path)
+    rows.write.options(**SPLITTABLE_PARQUET).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
 from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.spec import TableSpec
@@ -56,11 +55,11 @@ def key_violations(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     ``batch_rows`` and ``stored_rows`` count the rows with that key on each side.
     """
     offered = batch.groupBy(*key).agg(F.count("*").alias("batch_rows"))
-    # The stored side is cut down to the batch's keys first, so the bulk of it is never grouped.
+    # If the batch's keys can be broadcast, Spark cuts the stored rows down to them before grouping.
     clashing = (
-        join_summary(stored, offered.select(*key), key, "left_semi")
-        .groupBy(*key)
+        stored.groupBy(*key)
         .agg(F.count("*").alias("stored_rows"))
+        .join(offered.select(*key), list(key), "left_semi")
     )
     reason = (
         F.when(F.expr(any_null_sql(key)), "null_key")

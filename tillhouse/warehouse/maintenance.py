@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.periods import Month, distinct_months, month_start
+from tillhouse.operators.copies import with_stable_id
+from tillhouse.runtime.files import ROWS_PER_FILE
 from tillhouse.runtime.literals import literal_rows
 from tillhouse.warehouse.constraints import require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
@@ -114,15 +117,26 @@ def fragmented_partitions(table: Table, min_loads: int = 2) -> list[str]:
     return sorted(partition for partition, count in loads.items() if count >= min_loads)
 
 
-def compact(table: Table, partitions: Collection[str] | None = None) -> int:
+def compact(
+    table: Table, partitions: Collection[str] | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> int:
     """Rewrite the many small files that appends leave behind as few files of a good size.
 
-    Spark merges small partitions and splits large ones over tasks. Returns the rows rewritten.
+    A small partition becomes one file, and a large one is cut into files of equally many rows that
+    are written side by side. Returns the rows rewritten.
     """
-    release = table.release()
+    release, rows = table.release(), table.read_placed(partitions)
     placement = list(release.spec.placement_columns)
-    rows = table.read_placed(partitions).hint("rebalance", *placement).drop(*placement)
-    return table.overwrite(rows, partitions, based_on=release.number)
+    place = F.concat_ws("/", *placement)
+    files = dict(rows.groupBy(place).agg(F.ceil(F.count("*") / rows_per_file)).collect())
+    if not files:
+        return 0
+    piece = F.lit(0)
+    if max(files.values()) > 1:
+        rows = with_stable_id(rows, "_id")
+        piece = F.pmod("_id", F.create_map(*map(F.lit, chain(*files.items())))[place])
+    regrouped = rows.repartition(sum(files.values()), place, piece).drop("_id", *placement)
+    return table.overwrite(regrouped, partitions, based_on=release.number)
 
 
 def _ranges_with_default(table: Table) -> RangePartitioning:
