@@ -1,7 +1,11 @@
 from __future__ import annotations
 
 import json
+import os
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,8 +16,8 @@ from tillhouse import cli, retail
 
 
 @pytest.fixture
-def run(warehouse, tmp_path, capsys):
-    """Run a command on the test's warehouse, whose sources are the small shop's files."""
+def config(warehouse, tmp_path):
+    """The file that describes the test's warehouse, with the small shop's files as sources."""
     write_extracts(tmp_path, {**TABLES, "receipt_changes": [MOVED_TO_MARCH]})
     files = {name: write_csv(tmp_path / f"{name}.csv", TABLES[name]) for name in retail.DIMENSIONS}
     config = tmp_path / "warehouse.toml"
@@ -22,7 +26,11 @@ def run(warehouse, tmp_path, capsys):
         + "".join(f"[facts.{n}]\nparquet = '{tmp_path}/{n}.parquet'\n" for n in retail.FACTS)
         + "".join(f"[dimensions.{name}]\npath = '{path}'\n" for name, path in files.items())
     )
+    return config
 
+
+@pytest.fixture
+def run(config, capsys):
     def command(line):
         cli.main([str(config), *line.split()])
         return json.loads(capsys.readouterr().out)
@@ -47,7 +55,7 @@ def test_the_command_line_runs_a_warehouse_from_a_config_file(spark, run, tmp_pa
 
 
 def test_a_warehouse_of_another_year_gains_partitions_as_months_pile_up(warehouse, run):
-    assert run("init 2020") == {warehouse.catalog.database: sorted(TABLES)}
+    assert run("init 2020") == {"tables": sorted(TABLES)}
     run("load receipt_lines")
     assert run("roll receipt_lines") == {"receipt_lines": ["202105"]}
     assert run("roll receipt_lines") == {"receipt_lines": []}
@@ -81,3 +89,25 @@ def test_each_stream_drains_its_folder_once(spark, warehouse, run, tmp_path, str
     for _ in range(2):
         assert run(f"stream {stream} {tmp_path}/inbox") == {stream: "drained"}
     assert warehouse.table(table).count() == rows
+
+
+def test_another_application_finds_a_loaded_table_in_a_hive_metastore(config, tmp_path):
+    config.write_text(config.read_text().replace("[warehouse]", "[warehouse]\ndatabase = 'shop'"))
+    settings = "--conf spark.ui.enabled=false --conf spark.sql.catalogImplementation=hive"
+    environment = {
+        **os.environ,
+        "PYTHONPATH": str(Path(cli.__file__).parents[1]),
+        "PYSPARK_SUBMIT_ARGS": f"{settings} pyspark-shell",
+    }
+
+    def application(*arguments):
+        command = [sys.executable, *arguments]
+        return subprocess.check_output(command, cwd=tmp_path, env=environment, timeout=300)
+
+    application("-m", "tillhouse", config, "load", "prices")
+    reader = (
+        "from pyspark.sql import SparkSession\n"
+        "prices = SparkSession.builder.getOrCreate().table('shop.prices')\n"
+        "print(prices.where(prices.part_id == 'm').count())"
+    )
+    assert application("-c", reader).split()[-1] == b"3"

@@ -10,12 +10,13 @@ from tests.comparing import assert_same_rows, executed_plan
 from tests.shop import SALES, day, line
 from tillhouse import LoadRefused, Month, TableSpec, retail
 from tillhouse.audit.log import AuditLog, Step
+from tillhouse.functions.periods import months_of
 from tillhouse.loads.from_remote import replace_from_remote, replace_month_range
 from tillhouse.runtime.files import unique_name
 from tillhouse.runtime.literals import sql_value
 from tillhouse.sources.federation import Federation
 from tillhouse.sources.queries import jdbc_partitioned_scan
-from tillhouse.sources.remote import RemoteTable
+from tillhouse.sources.remote import RemoteTable, slices_of_everything
 
 # These credentials are made up for the tests.
 USER, PASSWORD = "loader", "not-a-real-secret"
@@ -63,13 +64,27 @@ def receipts(warehouse):
 def test_slices_are_read_in_parallel_and_hold_every_row_once(
     spark, database, slice_days, connections
 ):
-    source = database.source(slice_days=slice_days)
-    year = day("2021-01-01"), day("2022-01-01")
-    rows = source.read_whole(spark, retail.RECEIPTS, "sale_date", *year)
+    slices = slices_of_everything("sale_date", months_of(2021), slice_days)
+    rows = database.source().read_slices(spark, retail.RECEIPTS, slices).drop("slice_name")
     assert rows.rdd.getNumPartitions() == connections
     assert_same_rows(rows, REMOTE_SALES)
 
 
+def test_a_whole_read_gives_each_month_of_any_year_its_own_connection(spark, database):
+    database.run("UPDATE sold SET \"date\" = '1970-01-01' WHERE receipt = 'c3'")
+    database.run("UPDATE sold SET \"date\" = '9999-12-31' WHERE receipt = 'c2'")
+    source = database.source()
+    rows = source.read_whole(spark, retail.RECEIPTS, "sale_date")
+    assert_same_rows(rows, source.read(spark, retail.RECEIPTS))
+    tasks = rows.selectExpr("spark_partition_id()", "trunc(sale_date, 'month')").distinct()
+    assert len(dict(tasks.collect())) == tasks.count() == 8
+
+
+def test_a_full_load_from_an_empty_source_empties_the_table(database, receipts):
+    database.run("DELETE FROM sold")
+    assert (replace_from_remote(receipts, database.source()), receipts.count()) == (0, 0)
+
+
 def test_the_slice_summary_runs_on_a_database(spark, database, empty_data):
     slices = jdbc_partitioned_scan(spark, empty_data, database.source()).where("row_count > 0")
     assert_same_rows(

@@ -151,6 +151,24 @@ def test_a_rewrite_does_not_undo_a_write_that_came_between(warehouse):
     assert table.count() == 1
 
 
+def test_rearranging_keeps_an_append_but_yields_to_a_replacement(spark, warehouse):
+    table = warehouse.create_table("notes", NOTES)
+    table.append_values([(1, "a")])
+
+    def while_another_writer(write):
+        def regroup(rows):
+            write(frame(spark, [(2, "b")], NOTES))
+            return rows
+
+        return table.rearrange(regroup)
+
+    assert while_another_writer(table.append) == 1
+    assert_same_rows(table.read(), [(1, "a"), (2, "b")])
+    with pytest.raises(ConcurrentChange):
+        while_another_writer(table.overwrite)
+    assert_same_rows(table.read(), [(2, "b")])
+
+
 def test_a_numbered_batch_is_appended_once(spark, warehouse):
     table, rows = warehouse.create_table("notes", NOTES), frame(spark, [(1, "a")], NOTES)
     offers = [BatchId("a", 0), BatchId("a", 0), BatchId("b", 0), BatchId("a", 1), BatchId("a", 0)]

@@ -32,16 +32,18 @@ Args = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    outcome = args.job(args.config.warehouse(build_session()), args)
+    warehouse = args.config.warehouse(build_session())
+    outcome = args.job(warehouse, args)
+    if args.config.has_database:
+        warehouse.register_all()
     print(json.dumps(outcome, default=str))
 
 
 def _init(warehouse: Warehouse, args: Args) -> dict:
-    """Declare the missing tables with a year's monthly partitions, and show all to SQL users."""
+    """Declare the tables that are missing, the facts with a partition for each month of a year."""
     for name, spec in retail.tables_for(months_of(args.year)).items():
         warehouse.create_table(name, spec)
-    warehouse.register_all()
-    return {warehouse.catalog.database: warehouse.table_names()}
+    return {"tables": warehouse.table_names()}
 
 
 def _refresh(warehouse: Warehouse, args: Args) -> dict:

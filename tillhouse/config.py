@@ -26,6 +26,11 @@ class Config:
     def __init__(self, path: str):
         self._settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
 
+    @property
+    def has_database(self) -> bool:
+        """Whether the warehouse is to be shown to SQL users, under a name of its own."""
+        return "database" in self._settings["warehouse"]
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         return Warehouse(spark, **self._settings["warehouse"])
 

@@ -24,16 +24,13 @@ class MonthLoad(NamedTuple):
 def replace_from_remote(table: Table, source: RemoteTable) -> int:
     """Replace a table with a remote one, columns by position, and return the row count.
 
-    A database is read in parallel along the table's own date ranges. Partitions for which the
-    source has no rows end empty.
+    If the table is partitioned by date, a database is read in parallel along that column.
+    Partitions for which the source has no rows end empty.
     """
     spec = table.spec
-    if ranges := _date_ranges(spec):
-        start, end = min(r.start for r in ranges), max(r.end for r in ranges)
-        rows = source.read_whole(table.spark, spec, spec.partitioning.column, start, end)
-    else:
-        rows = source.read(table.spark, spec)
-    return table.overwrite(rows)
+    if _date_ranges(spec):
+        return table.overwrite(source.read_whole(table.spark, spec, spec.partitioning.column))
+    return table.overwrite(source.read(table.spark, spec))
 
 
 def replace_months(table: Table, source: RemoteTable, months: Iterable[Month | str]) -> int:

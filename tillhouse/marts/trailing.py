@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.audit.log import AuditLog, Step
-from tillhouse.functions.periods import Month, distinct_months, in_range, period_of
+from tillhouse.functions.periods import Month, distinct_months, in_range
 from tillhouse.runtime.literals import sql_value
 from tillhouse.warehouse import Range, TableSpec, Warehouse
 

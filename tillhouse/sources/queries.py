@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import retail
 from tillhouse.functions.numbers import sum_or_zero
+from tillhouse.functions.periods import months_of
 from tillhouse.operators.joins import union_all
 from tillhouse.reports.assortment import price_ranges
 from tillhouse.runtime.literals import literal_rows
@@ -47,7 +46,7 @@ def jdbc_partitioned_scan(
     Without a ``source``, such as ``RemoteTable.jdbc(...)``, the extract stands in for the database.
     """
     source = source or remote_extract(data_dir, "receipt_lines")
-    slices = slices_of_everything("sale_date", date(retail.YEAR, 1, 1), date(retail.YEAR + 1, 1, 1))
+    slices = slices_of_everything("sale_date", months_of(retail.YEAR))
     contents = (
         source.read_slices(spark, retail.RECEIPTS, slices)
         .groupBy("slice_name")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import Month, in_months, in_range, month_range
+from tillhouse.functions.periods import Month, distinct_months, in_months, in_range, month_start
 from tillhouse.operators.joins import union_all
 from tillhouse.warehouse import TableSpec
 from tillhouse.warehouse.staging import name_by_position
@@ -20,8 +21,8 @@ class RemoteTable:
     """A table that a Spark data source can read.
 
     ``options`` hold the address and credentials, and are left out of the table's printed form.
-    ``slice_days`` is for sources that Spark reads in a single task, as it does a database: a read
-    is then cut into date slices of at most that many days, each with a connection of its own.
+    ``slice_days`` is for a database, which Spark would read in a single task: a read is then cut
+    into date slices of at most that many days, each with a connection of its own.
     """
 
     data_source: str
@@ -49,8 +50,7 @@ class RemoteTable:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The table under the declared column names, by position. Filters reach the source."""
-        remote = spark.read.format(self.data_source).options(**self.options).load()
-        return name_by_position(remote, spec)
+        return name_by_position(self._load(spark), spec)
 
     def read_slices(
         self, spark: SparkSession, spec: TableSpec, slices: Mapping[str, Column]
@@ -71,38 +71,60 @@ class RemoteTable:
         slices = slices_of_months(column, months, self.slice_days)
         return self.read_slices(spark, spec, slices).drop("slice_name")
 
-    def read_whole(
-        self, spark: SparkSession, spec: TableSpec, column: str, start: date, end: date
-    ) -> DataFrame:
-        """All rows. The dates from ``start`` to ``end`` only say where to cut the work."""
-        if not self.slice_days:
+    def read_whole(self, spark: SparkSession, spec: TableSpec, column: str) -> DataFrame:
+        """All rows, cut along a date column into the months that the source really holds.
+
+        Fixed bounds would leave everything outside them to a single connection.
+        """
+        months = self._months(spark, spec.names.index(column)) if self.slice_days else []
+        if not months:
             return self.read(spark, spec)
-        slices = slices_of_everything(column, start, end, self.slice_days)
+        slices = slices_of_everything(column, months, self.slice_days)
         return self.read_slices(spark, spec, slices).drop("slice_name")
 
+    def _months(self, spark: SparkSession, position: int) -> list[Month]:
+        """The months in a column. The database finds the distinct days, so no row leaves it."""
+        dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        remote_name = self._load(spark).columns[position]
+        name = dialects.get(self.options["url"]).quoteIdentifier(remote_name)
+        query = f"(SELECT DISTINCT {name} FROM {self.options['dbtable']}) distinct_days"
+        # The year 9999 stands for "never", and Python cannot write the day after it.
+        days = self._load(spark, dbtable=query).toDF("day").where("year(day) BETWEEN 1 AND 9998")
+        months = days.select(month_start("day").alias("month")).distinct()
+        return distinct_months(row.month for row in months.collect())
+
+    def _load(self, spark: SparkSession, **overrides: str) -> DataFrame:
+        return spark.read.format(self.data_source).options(**{**self.options, **overrides}).load()
+
 
 def slices_of_months(column: str, months: Sequence[Month], days: int = 31) -> dict[str, Column]:
     """Conditions that cut the months into runs of at most ``days`` days.
 
     A whole month is named by its period and a part of one by its first day.
     """
-    slices = {}
-    for month in months:
-        for offset in range(0, (month.end - month.start).days, days):
-            start = month.start + timedelta(offset)
-            end = min(start + timedelta(days), month.end)
-            whole = (start, end) == (month.start, month.end)
-            slices[str(month) if whole else f"{start:%Y%m%d}"] = in_range(column, start, end)
-    return slices
+    return {name: in_range(column, start, end) for name, start, end in _runs(months, days)}
 
 
-def slices_of_everything(column: str, start: date, end: date, days: int = 31) -> dict[str, Column]:
-    """Conditions that hold every row exactly once: the months of a range and all that is left."""
-    months = month_range(start, end) or [Month.of(start)]
+def slices_of_everything(column: str, months: Sequence[Month], days: int = 31) -> dict[str, Column]:
+    """Conditions that hold every row exactly once, cut like :func:`slices_of_months`.
+
+    A gap between two months goes to the slice before it, and three more slices take the rest.
+    """
+    names, starts, ends = zip(*_runs(distinct_months(months), days))
+    bounds = pairwise([*starts, ends[-1]])
     day = F.col(column)
     return {
-        **slices_of_months(column, months, days),
-        "below": day < months[0].start,
-        "above": day >= months[-1].end,
+        **{name: in_range(column, start, end) for name, (start, end) in zip(names, bounds)},
+        "below": day < starts[0],
+        "above": day >= ends[-1],
         "undated": day.isNull(),
     }
+
+
+def _runs(months: Sequence[Month], days: int) -> Iterator[tuple[str, date, date]]:
+    for month in months:
+        for offset in range(0, (month.end - month.start).days, days):
+            start = month.start + timedelta(offset)
+            end = min(start + timedelta(days), month.end)
+            whole = (start, end) == (month.start, month.end)
+            yield str(month) if whole else f"{start:%Y%m%d}", start, end

@@ -11,6 +11,9 @@ from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.warehouse.names import NAME_IN_BRACES
 from tillhouse.warehouse.releases import Release, Releases
 
+# The partition column that tells loads apart. A Hive metastore cannot filter on a leading "_".
+FOLDER_ID = "load_folder_id"
+
 _CATALOG_TURN = threading.RLock()
 
 
@@ -84,8 +87,8 @@ class Catalog:
         loads = self.qualified(loads_name)
         if not self.has(loads_name):
             self._spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {loads} ({spec.stored_ddl}, _folder string) "
-                f"USING parquet PARTITIONED BY ({', '.join([*spec.placement_columns, '_folder'])}) "
+                f"CREATE TABLE IF NOT EXISTS {loads} ({spec.stored_ddl}, {FOLDER_ID} string) "
+                f"USING parquet PARTITIONED BY ({', '.join([*spec.placement_columns, FOLDER_ID])}) "
                 f"LOCATION {sql_value(self._warehouse / table)}"
             )
         published = "false"
@@ -93,12 +96,12 @@ class Catalog:
             added = " ".join(self._partition_clause(release, folder) for folder in release.folders)
             self._spark.sql(f"ALTER TABLE {loads} ADD IF NOT EXISTS {added}")
             ids = ", ".join(sql_value(short_digest(folder)) for folder in release.folders)
-            published = f"_folder IN ({ids})"
-        return f"SELECT * EXCEPT (_folder) FROM {loads} WHERE {published}"
+            published = f"{FOLDER_ID} IN ({ids})"
+        return f"SELECT * EXCEPT ({FOLDER_ID}) FROM {loads} WHERE {published}"
 
     def _partition_clause(self, release: Release, folder: str) -> str:
         levels = dict(level.split("=") for level in folder.split("/") if "=" in level)
         values = {column: levels[column] for column in release.spec.placement_columns}
-        values["_folder"] = short_digest(folder)
+        values[FOLDER_ID] = short_digest(folder)
         assigned = ", ".join(f"{column} = {sql_value(value)}" for column, value in values.items())
         return f"PARTITION ({assigned}) LOCATION {sql_value(self._warehouse / folder)}"

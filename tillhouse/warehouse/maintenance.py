@@ -125,18 +125,16 @@ def compact(
     A small partition becomes one file, and a large one is cut into files of equally many rows that
     are written side by side. Returns the rows rewritten.
     """
-    release, rows = table.release(), table.read_placed(partitions)
-    placement = list(release.spec.placement_columns)
-    place = F.concat_ws("/", *placement)
-    files = dict(rows.groupBy(place).agg(F.ceil(F.count("*") / rows_per_file)).collect())
-    if not files:
-        return 0
-    piece = F.lit(0)
-    if max(files.values()) > 1:
-        rows = with_stable_id(rows, "_id")
+    place = F.concat_ws("/", *table.spec.placement_columns)
+
+    def a_task_per_file(rows: DataFrame) -> DataFrame:
+        files = dict(rows.groupBy(place).agg(F.ceil(F.count("*") / rows_per_file)).collect())
+        if max(files.values()) == 1:
+            return rows.repartition(len(files), place)
         piece = F.pmod("_id", F.create_map(*map(F.lit, chain(*files.items())))[place])
-    regrouped = rows.repartition(sum(files.values()), place, piece).drop("_id", *placement)
-    return table.overwrite(regrouped, partitions, based_on=release.number)
+        return with_stable_id(rows, "_id").repartition(sum(files.values()), place, piece)
+
+    return table.rearrange(a_task_per_file, partitions)
 
 
 def _ranges_with_default(table: Table) -> RangePartitioning:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
+from itertools import filterfalse
 from typing import TYPE_CHECKING, Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,9 @@ class BatchId(NamedTuple):
         """What a write saves with its rows, so that :meth:`Table.has_batch` knows the batch."""
         return {self.source: self.number}
 
+    def is_in(self, release: Release) -> bool:
+        return self.source in release.marks and self.number <= release.marks[self.source]
+
 
 class Table:
     """Parquet folders under one name and declaration.
@@ -100,18 +104,18 @@ class Table:
         """Add rows by position, to all columns or to those listed, and return their number."""
         release = self.release()
         named = name_by_position(rows, release.spec, columns)
-        return self._load(named, release, release.spec, lambda folder: True, None, marks, based_on)
+        return self._load(named, release, marks=marks, based_on=based_on)
 
     def has_batch(self, batch: BatchId) -> bool:
-        last = self.release().marks.get(batch.source)
-        return last is not None and batch.number <= last
+        return batch.is_in(self.release())
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> int:
         """Append a batch unless the table already has it, which makes a retry harmless."""
-        version = self.version
-        if self.has_batch(batch):
+        release = self.release()
+        if batch.is_in(release):
             return 0
-        return self.append(rows, marks=batch.marks, based_on=version)
+        named = name_by_position(rows, release.spec)
+        return self._load(named, release, marks=batch.marks, clashes=batch.is_in)
 
     def append_values(
         self, values: Iterable[Sequence], columns: Sequence[str] | None = None
@@ -138,12 +142,35 @@ class Table:
         spec = spec or release.spec
         if partitions is not None and not spec.partitioning:
             raise ValueError(f"{self.name} has no partitions")
+        return self._load(
+            name_by_position(rows, spec),
+            release,
+            spec=spec,
+            partitions=partitions,
+            replaces=lambda folder: partitions is None or partition_of(folder) in partitions,
+            marks=marks,
+            based_on=based_on,
+        )
+
+    def rearrange(
+        self, regroup: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
+    ) -> int:
+        """Store the same rows again, as ``regroup`` deals them to tasks; return their number.
 
-        def keeps(folder: str) -> bool:
-            return partitions is not None and partition_of(folder) not in partitions
-
-        named = name_by_position(rows, spec)
-        return self._load(named, release, spec, keeps, partitions, marks, based_on)
+        Rows that others append meanwhile are kept, so this can run beside a stream.
+        """
+        release = self.release()
+        folders = set(release.folders_of(partitions))
+        if not folders:
+            return 0
+        rows = regroup(self._scan(release.spec, sorted(folders)))
+        return self._load(
+            rows.selectExpr(*map(sql_name, release.spec.names)),
+            release,
+            partitions=partitions,
+            replaces=lambda folder: folder in folders,
+            clashes=lambda current: not folders.issubset(current.folders),
+        )
 
     def truncate(self) -> None:
         """Empty the table and forget its saved progress. The declaration stays."""
@@ -164,27 +191,33 @@ class Table:
         self,
         rows: DataFrame,
         seen: Release,
-        spec: TableSpec,
-        keeps: Callable[[str], bool],
-        partitions: Collection[str] | None,
-        marks: Mapping[str, Any] | None,
-        based_on: int | None,
+        *,
+        spec: TableSpec | None = None,
+        partitions: Collection[str] | None = None,
+        replaces: Callable[[str], bool] = lambda folder: False,
+        marks: Mapping[str, Any] | None = None,
+        based_on: int | None = None,
+        clashes: Callable[[Release], bool] = lambda current: False,
     ) -> int:
-        """Stage rows, then publish them beside the folders that ``keeps`` accepts."""
-        root = self.warehouse.folder
+        """Stage rows and publish them in place of the folders that ``replaces`` picks.
+
+        Nothing is published if the table has by then reached a state with which the load
+        ``clashes``, or has another declaration than the one ``seen``.
+        """
+        spec, root = spec or seen.spec, self.warehouse.folder
         with root.new_subfolder(f"{self.name}/load") as load:
             written = write_checked(rows, spec, root / load, partitions)
             leaves = "".join(f"/{column}=*" for column in spec.placement_columns)
             staged = root.glob(load + leaves) if written else []
             if spec.primary_key:
-                kept = self._scan(spec, list(filter(keeps, seen.folders)))
+                kept = self._scan(spec, list(filterfalse(replaces, seen.folders)))
                 require_new_keys(self._scan(spec, staged), kept, spec.primary_key)
                 based_on = seen.number if based_on is None else based_on
 
         def with_staged(current: Release) -> Release:
-            if current.spec != seen.spec:
-                raise ConcurrentChange(f"the declaration of {self.name} changed during the load")
-            folders = (*filter(keeps, current.folders), *staged)
+            if current.spec != seen.spec or clashes(current):
+                raise ConcurrentChange(f"{self.name} changed during the load")
+            folders = (*filterfalse(replaces, current.folders), *staged)
             return Release(spec=spec, folders=folders, marks={**current.marks, **(marks or {})})
 
         self.publish(with_staged, based_on)
