@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, bag, executed_plan
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.operators.cooccurrence import ItemGroups
 from tillhouse.operators.copies import with_stable_id
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import (
@@ -106,8 +106,8 @@ def test_frequent_pairs_equal_brute_force(spark, min_groups, large_group):
     together = Counter((scope, a, b) for scope, _, a, b in met)
     members = [(*group, item) for group, items in groups.items() for item in items]
 
-    table = literal_rows(spark, members, "s int, group string, item bigint")
-    found = frequent_pairs(table, min_groups, ["s"], large_group)
+    table = literal_rows(spark, members + members[::7], "s int, group string, item bigint")
+    found = ItemGroups(table, ["s"], large_group).frequent_pairs(min_groups)
     assert_same_rows(found.counts, [(*p, n) for p, n in together.items() if n >= min_groups])
     assert_same_rows(
         found.occurrences.select("s", "group", "item_a", "item_b"),
@@ -119,7 +119,7 @@ def test_huge_groups_are_counted_without_being_paired_up(spark):
     # Pairing up these two groups would take ten billion rows.
     huge = spark.range(100_000).selectExpr("explode(array('x', 'y')) AS group", "id AS item")
     small = literal_rows(spark, [("a", 5), ("a", 77), ("a", -1)], "group string, item bigint")
-    assert_same_rows(frequent_pairs(huge.union(small), 3).counts, [(5, 77, 3)])
+    assert_same_rows(ItemGroups(huge.union(small)).frequent_pairs(3).counts, [(5, 77, 3)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):

@@ -9,31 +9,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import integer_value
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.cooccurrence import FrequentPairs, frequent_pairs
-from tillhouse.operators.joins import join_lookup, union_all
+from tillhouse.operators.cooccurrence import ItemGroups
+from tillhouse.operators.joins import union_all
 from tillhouse.runtime.scratch import materialize
 
 
 def basket_members(sales: DataFrame) -> DataFrame:
-    """The distinct products (``item``) bought on each receipt (``group``), returns left out."""
+    """The receipt (``group``) and product (``item``) of each line, returns left out."""
     bought = sales.where(F.col("quantity") > 0)
     members = bought.select("check_nm", integer_value("material")).toDF("group", "item")
-    return members.dropna().distinct()
+    return members.dropna()
 
 
 class Baskets:
     """The baskets of a set of receipt lines, written down once for the searches that follow."""
 
     def __init__(self, sales: DataFrame):
-        self.members = materialize(basket_members(sales), "baskets")
+        self.groups = ItemGroups(basket_members(sales))
         self.popularity = materialize(
-            self.members.groupBy("item").agg(F.count("*").alias("baskets")), "popularity"
+            self.groups.members().groupBy("item").agg(F.count("*").alias("baskets")), "popularity"
         )
 
     def pairs(self, min_baskets: int) -> DataFrame:
         """Pairs that share at least ``min_baskets`` baskets, with each product's own count."""
         return (
-            self._frequent_pairs(min_baskets)
+            self.groups.frequent_pairs(min_baskets)
             .counts.join(self.popularity.toDF("item_a", "baskets_a"), "item_a")
             .join(self.popularity.toDF("item_b", "baskets_b"), "item_b")
             .selectExpr(
@@ -43,9 +43,8 @@ class Baskets:
 
     def pairs_with_lift(self, min_baskets: int) -> DataFrame:
         """:meth:`pairs`, with how many times more often they meet than they would by chance."""
-        basket_count = self.members.select("group").distinct().count()
         by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-        lift = F.col("together").cast("double") * basket_count / by_chance
+        lift = F.col("together").cast("double") * self.groups.count() / by_chance
         return self.pairs(min_baskets).withColumn("lift", lift)
 
     def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
@@ -54,13 +53,13 @@ class Baskets:
         A larger set is a frequent pair among the baskets that hold its other, smaller products. So
         each size is the same pair search, run on only the occurrences of the size before.
         """
-        pairs, prefix, found = self._frequent_pairs(min_baskets), [], []
+        pairs, prefix, found = self.groups.frequent_pairs(min_baskets), [], []
         for size in range(2, max_size + 1):
             if size > 2:
                 prefix = [*prefix, f"item_{size - 2}"]
                 renamed = {"item_a": prefix[-1], "item_b": "item"}
                 members = materialize(pairs.occurrences.withColumnsRenamed(renamed), "occurrences")
-                pairs = frequent_pairs(members, min_baskets, scope=prefix)
+                pairs = ItemGroups(members, scope=prefix).frequent_pairs(min_baskets)
             products = F.array(*prefix, "item_a", "item_b").cast("array<string>")
             found.append(
                 pairs.counts.select(
@@ -85,8 +84,3 @@ class Baskets:
         products = self.popularity.select("item")
         groups = connected_components(products, links.select("material_a", "material_b"))
         return groups.withColumnRenamed("node", "material")
-
-    def _frequent_pairs(self, min_baskets: int) -> FrequentPairs:
-        frequent = self.popularity.where(F.col("baskets") >= min_baskets).select("item")
-        members = join_lookup(self.members, frequent, ["item"], "left_semi")
-        return frequent_pairs(materialize(members, "frequent_members"), min_baskets)

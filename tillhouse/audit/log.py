@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -28,6 +29,8 @@ ROWS_INSERTED = " rows inserted"
 
 _CONTENT = ["log_type", "log_msg", "log_location", "is_error"]
 
+logger = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """One job as the log names it. Steps that run at the same time need different locations."""
@@ -69,7 +72,9 @@ class AuditLog:
         """Store the legal ones of any number of calls, with ids in the order of ``call_id``."""
         legal = legal_calls(calls).select("call_id", *_CONTENT)
         stored = self.ids.append_in_order(legal, ["call_id"], _CONTENT)
-        return CallCounts(stored, refused=calls.count() - stored)
+        counts = CallCounts(stored, refused=calls.count() - stored)
+        logger.info("stored %d log calls and refused %d", *counts)
+        return counts
 
     def write(self, log_type: str, message: str | None, location: str) -> None:
         """Store one message."""

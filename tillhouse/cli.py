@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from tillhouse import retail
@@ -32,6 +33,8 @@ Args = argparse.Namespace
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     warehouse = args.config.warehouse(build_session())
     outcome = args.job(warehouse, args)
     if args.config.has_database:

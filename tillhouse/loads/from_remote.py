@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from tillhouse.runtime.scratch import materialized
 from tillhouse.sources.remote import RemoteTable
 from tillhouse.warehouse import Range, RangePartitioning, Table, TableSpec
 
+logger = logging.getLogger(__name__)
+
 
 class MonthLoad(NamedTuple):
     """The months that a load replaced, the rows it put in them and the table's rows after it."""
@@ -52,8 +55,9 @@ def replace_month_range(
     Without an ``end`` the month of ``start`` alone is replaced.
     """
     months = month_range(start, end or Month.of(start).end)
-    staged_rows = replace_months(table, source, months)
-    return MonthLoad(months, staged_rows, table.count())
+    load = MonthLoad(months, replace_months(table, source, months), table.count())
+    logger.info("swapped in %d rows; %s now has %d", load.staged_rows, table.name, load.table_rows)
+    return load
 
 
 def replace_differing_months(

@@ -7,6 +7,7 @@ a written table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse import PART_ID, Table, TableSpec
 from tillhouse.warehouse.constraints import any_null_sql, require_unique_keys
 
+logger = logging.getLogger(__name__)
+
 
 class Merge(NamedTuple):
     """What a merge did. ``partitions`` are the rewritten ones, or None for a table without any."""
@@ -45,6 +48,7 @@ def merge_changes(
     """Upsert the newest change of each key. Changes with a null in the key are only counted."""
     newest = newest_per_key(changes, key, version).select(*table.spec.names)
     set_aside = changes.where(any_null_sql(key)).count()
+    logger.info("set aside %d changes to %s for a null in their key", set_aside, table.name)
     tally = Tally({"staged": "true"})
     with materialized(tally.watch(newest), "staged") as staged:
         return Merge(tally.counts()["staged"], set_aside, upsert(table, staged, key))

@@ -14,7 +14,8 @@ from tillhouse.marts.stored import mart_name, store_marts
 from tillhouse.marts.table_function import call_mart_function, register_mart_function
 from tillhouse.marts.view import VIEW_NAME, publish_view
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.extracts import read_extract, sales_plan_products, warehouse_of_extracts
+from tillhouse.runtime.parallel import side_by_side
+from tillhouse.sources.extracts import read_extract, sales_plan_products
 from tillhouse.warehouse import Table, Warehouse
 
 REPORTING_MONTH = "202105"
@@ -92,7 +93,13 @@ def _stored_mart(warehouse: Warehouse, data_dir: str, month: str) -> Table:
 
 
 def _published_view(spark: SparkSession, data_dir: str, price_by_channel: bool) -> DataFrame:
-    warehouse = warehouse_of_extracts(spark, data_dir, *retail.DIMENSIONS)
-    _stored_mart(warehouse, data_dir, REPORTING_MONTH)
+    warehouse = Warehouse.temporary(spark)
+
+    def store(name: str) -> Table:
+        if name not in retail.DIMENSIONS:
+            return _stored_mart(warehouse, data_dir, REPORTING_MONTH)
+        return warehouse.store(name, retail.DIMENSIONS[name], read_extract(spark, data_dir, name))
+
+    side_by_side(spark, store, [mart_name(REPORTING_MONTH), *retail.DIMENSIONS])
     publish_view(warehouse, REPORTING_MONTH, price_by_channel=price_by_channel)
     return warehouse.read_view(VIEW_NAME)

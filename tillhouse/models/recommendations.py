@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import Baskets, basket_members
-from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.runtime.scratch import materialize
@@ -25,10 +24,11 @@ def suggest_products(sales: DataFrame, count: int = 5, skip_popular: int = 10) -
     baskets = Baskets(sales)
     by_popularity = baskets.popularity.orderBy(F.desc("baskets"), "item")
     leaders = [row.item for row in by_popularity.take(skip_popular + count + 1)]
-    is_eligible = ~F.col("item").isin(leaders[:skip_popular])
-    eligible = baskets.popularity.where(is_eligible)
+    popular = leaders[:skip_popular]
+    eligible = baskets.popularity.where(~F.col("item").isin(popular))
 
-    pairs = frequent_pairs(baskets.members.where(is_eligible), MIN_SHARED_BASKETS).counts
+    pairs = baskets.groups.frequent_pairs(MIN_SHARED_BASKETS).counts
+    pairs = pairs.where(~F.col("item_a").isin(popular) & ~F.col("item_b").isin(popular))
     fallback = F.explode(F.lit(leaders[skip_popular:]).cast("array<bigint>"))
     candidates = (
         union_all(
@@ -50,7 +50,7 @@ def suggest_products(sales: DataFrame, count: int = 5, skip_popular: int = 10) -
 
 def with_hits(suggestions: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``test_hits``: how many baskets of other sales hold both a product and its suggestion."""
-    members = materialize(basket_members(sales), "baskets")
+    members = materialize(basket_members(sales).distinct(), "baskets")
     hits = (
         join_lookup(members.toDF("group", "material"), suggestions, ["material"])
         .join(members.toDF("group", "suggested"), ["group", "suggested"], "left_semi")

@@ -19,7 +19,8 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.runtime.scratch import materialize
 
-# A group with more items is large: items may skip it, and its pairing is spread over tasks.
+# A group with more rows is large: it is never gathered, items may skip it, and its pairing is
+# spread over tasks.
 LARGE_GROUP = 256
 
 
@@ -30,86 +31,100 @@ class FrequentPairs(NamedTuple):
     occurrences: DataFrame
 
 
-def frequent_pairs(
-    members: DataFrame, min_groups: int, scope: Sequence[str] = (), large_group: int = LARGE_GROUP
-) -> FrequentPairs:
-    """Find the pairs of items that share at least ``min_groups`` groups.
+class ItemGroups:
+    """Sets of items, written down once: a small one as a single row, a large one item by item.
 
-    ``members`` has distinct ``group``, ``item`` rows without nulls, and is read more than once.
-    Each value of the ``scope`` columns is a search of its own.
+    ``members`` has ``group`` and ``item`` rows, which may repeat but hold no null, and is read
+    several times. Each value of the ``scope`` columns is a collection of its own.
     """
-    group, item, pair = [*scope, "group"], [*scope, "item"], [*scope, "item_a", "item_b"]
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    large_groups = materialize(sizes.where(F.col("size") > large_group), "large_groups")
-    if large_groups.isEmpty():
-        met = _pairs_in_small_groups(members, group)
-        counts = materialize(_counted(met, pair).where(F.col("together") >= min_groups), "pairs")
-        return FrequentPairs(counts, met.join(counts, pair, "left_semi"))
-
-    met = _pairs_in_small_groups(join_lookup(members, large_groups, group, "left_anti"), group)
-    large = materialize(join_lookup(members, large_groups, group), "large_members")
-    skipped = materialize(
-        top_per_group(large, item, [F.desc("size"), "group"], min_groups - 1), "skipped"
-    )
-    paired = large.join(skipped, [*group, "item"], "left_anti")
-    met = met.unionByName(_pairs_in_large_groups(paired, group, large_group))
-    candidates = _within_reach(_counted(met, pair), skipped, scope, min_groups)
-
-    found = candidates.select(*pair, F.explode("skipped").alias("group"))
-    for side in ("item_a", "item_b"):
-        found = found.join(large.withColumnRenamed("item", side), [*group, side], "left_semi")
-    counts = materialize(
-        candidates.select(*pair, "together")
-        .unionByName(_counted(found, pair))
-        .groupBy(*pair)
-        .agg(F.sum("together").alias("together"))
-        .where(F.col("together") >= min_groups),
-        "pairs",
-    )
-    return FrequentPairs(counts, met.unionByName(found).join(counts, pair, "left_semi"))
-
-
-def _counted(occurrences: DataFrame, pair: list[str]) -> DataFrame:
-    return occurrences.groupBy(*pair).agg(F.count("*").alias("together"))
-
-
-def _pairs_in_small_groups(members: DataFrame, group: list[str]) -> DataFrame:
-    """Pair items inside a row. The size limit bounds both the row and its number of pairs."""
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    return (
-        members.groupBy(*group)
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("*", F.posexplode("items").alias("index", "item_a"))
-        .select(*group, "item_a", F.explode(later_items).alias("item_b"))
-    )
-
-
-def _pairs_in_large_groups(members: DataFrame, group: list[str], lane_size: int) -> DataFrame:
-    """Pair the items that did not skip a large group, cutting it into lanes for separate tasks."""
-    lanes = F.ceil(F.col("size") / lane_size)
-    to_every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
-    to_own_lane = F.pmod(F.xxhash64("item"), lanes).alias("lane")
-    firsts = members.select(*group, F.col("item").alias("item_a"), to_every_lane)
-    seconds = members.select(*group, F.col("item").alias("item_b"), to_own_lane)
-    return firsts.join(seconds, [*group, "lane"]).where("item_a < item_b").drop("lane")
-
-
-def _within_reach(
-    counts: DataFrame, skipped: DataFrame, scope: Sequence[str], min_groups: int
-) -> DataFrame:
-    """The pairs that the skipped groups could lift to ``min_groups``, with those groups.
-
-    Skipped groups are large and each item's list is of its largest, so a pair can gain no more
-    than the shorter of its two lists.
-    """
-    lists = skipped.groupBy(*scope, "item").agg(F.collect_list("group").alias("skipped"))
-    for side in ("a", "b"):
-        renamed = lists.withColumnsRenamed({"item": f"item_{side}", "skipped": f"skipped_{side}"})
-        counts = counts.join(renamed, [*scope, f"item_{side}"], "left")
-    gain = F.least(*(F.coalesce(F.array_size(f"skipped_{side}"), F.lit(0)) for side in "ab"))
-    return materialize(
-        counts.where(F.col("together") + gain >= min_groups)
-        .withColumn("skipped", F.array_union("skipped_a", "skipped_b"))
-        .drop("skipped_a", "skipped_b"),
-        "candidates",
-    )
+
+    def __init__(
+        self, members: DataFrame, scope: Sequence[str] = (), large_group: int = LARGE_GROUP
+    ):
+        self._scope, self._lane_size = list(scope), large_group
+        self._group, self._pair = [*scope, "group"], [*scope, "item_a", "item_b"]
+        sizes = members.groupBy(*self._group).count()
+        large = materialize(sizes.where(F.col("count") > large_group).drop("count"), "large_groups")
+        self._large_count, self._large = large.count(), None
+        if self._large_count:
+            in_large = join_lookup(members, large, self._group, "left_semi")
+            self._large = materialize(in_large.distinct(), "large_members")
+            members = join_lookup(members, large, self._group, "left_anti")
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        self._small = materialize(members.groupBy(*self._group).agg(items), "small_groups")
+
+    def count(self) -> int:
+        return self._small.count() + self._large_count
+
+    def members(self) -> DataFrame:
+        """Each ``group`` and ``item`` once."""
+        listed = self._small.select(*self._group, F.explode("items").alias("item"))
+        return listed if self._large is None else listed.unionByName(self._large)
+
+    def frequent_pairs(self, min_groups: int) -> FrequentPairs:
+        """Find the pairs of items that share at least ``min_groups`` groups."""
+        met = self._pairs_in_small_groups()
+        if self._large is None:
+            return self._reaching(min_groups, self._counted(met), met)
+
+        item, large = [*self._scope, "item"], self._large
+        sizes = materialize(large.groupBy(*self._group).agg(F.count("*").alias("size")), "sizes")
+        sized = join_lookup(large, sizes, self._group)
+        skipped = materialize(
+            top_per_group(sized, item, [F.desc("size"), "group"], min_groups - 1), "skipped"
+        )
+        paired = sized.join(skipped, [*self._group, "item"], "left_anti")
+        met = met.unionByName(self._pairs_in_large_groups(paired))
+        candidates = self._within_reach(self._counted(met), skipped, min_groups)
+
+        found = candidates.select(*self._pair, F.explode("skipped").alias("group"))
+        for side in ("item_a", "item_b"):
+            holders = large.withColumnRenamed("item", side)
+            found = found.join(holders, [*self._group, side], "left_semi")
+        counts = (
+            candidates.select(*self._pair, "together")
+            .unionByName(self._counted(found))
+            .groupBy(*self._pair)
+            .agg(F.sum("together").alias("together"))
+        )
+        return self._reaching(min_groups, counts, met.unionByName(found))
+
+    def _counted(self, occurrences: DataFrame) -> DataFrame:
+        return occurrences.groupBy(*self._pair).agg(F.count("*").alias("together"))
+
+    def _reaching(self, min_groups: int, counts: DataFrame, met: DataFrame) -> FrequentPairs:
+        counts = materialize(counts.where(F.col("together") >= min_groups), "pairs")
+        return FrequentPairs(counts, met.join(counts, self._pair, "left_semi"))
+
+    def _pairs_in_small_groups(self) -> DataFrame:
+        """Pair items inside a row. The size limit bounds both the row and its number of pairs."""
+        later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+        firsts = self._small.select("*", F.posexplode("items").alias("index", "item_a"))
+        return firsts.select(*self._group, "item_a", F.explode(later_items).alias("item_b"))
+
+    def _pairs_in_large_groups(self, members: DataFrame) -> DataFrame:
+        """Pair the items that did not skip a large group, in lanes that go to separate tasks."""
+        lanes = F.ceil(F.col("size") / self._lane_size)
+        to_every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+        to_own_lane = F.pmod(F.xxhash64("item"), lanes).alias("lane")
+        firsts = members.select(*self._group, F.col("item").alias("item_a"), to_every_lane)
+        seconds = members.select(*self._group, F.col("item").alias("item_b"), to_own_lane)
+        return firsts.join(seconds, [*self._group, "lane"]).where("item_a < item_b").drop("lane")
+
+    def _within_reach(self, counts: DataFrame, skipped: DataFrame, min_groups: int) -> DataFrame:
+        """The pairs that the skipped groups could lift to ``min_groups``, with those groups.
+
+        Skipped groups are large and each item's list is of its largest, so a pair can gain no more
+        than the shorter of its two lists.
+        """
+        lists = skipped.groupBy(*self._scope, "item").agg(F.collect_list("group").alias("skipped"))
+        for side in ("a", "b"):
+            own = lists.withColumnsRenamed({"item": f"item_{side}", "skipped": f"skipped_{side}"})
+            counts = counts.join(own, [*self._scope, f"item_{side}"], "left")
+        gain = F.least(*(F.coalesce(F.array_size(f"skipped_{side}"), F.lit(0)) for side in "ab"))
+        return materialize(
+            counts.where(F.col("together") + gain >= min_groups)
+            .withColumn("skipped", F.array_union("skipped_a", "skipped_b"))
+            .drop("skipped_a", "skipped_b"),
+            "candidates",
+        )

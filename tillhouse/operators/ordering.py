@@ -16,28 +16,24 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.copies import with_stable_id
 from tillhouse.runtime.literals import literal_rows
 from tillhouse.runtime.scratch import materialize, scratch_path
-from tillhouse.runtime.sizing import shuffle_tasks
 
 Order = Sequence[Column | str]
 
 
-def sort_across_tasks(rows: DataFrame, order: Order) -> DataFrame:
-    """Sort rows totally in tasks of equal size, letting a long run of equal rows span several.
+def sort_across_tasks(rows: DataFrame, order: Order, tasks: int | None = None) -> DataFrame:
+    """Sort rows totally, letting a long run of equal rows span several tasks.
 
-    The number of tasks is fixed. Left to itself Spark would merge them by compressed size, and so
-    put such a run, which compresses to nothing, back into one.
+    A given number of ``tasks`` get equally many rows. Otherwise Spark sizes them by compressed
+    bytes, which keeps a small result in one piece but gives runs of equal rows larger ones.
     """
-    return (
-        with_stable_id(rows, "_tie")
-        .repartitionByRange(shuffle_tasks(rows.sparkSession), *order, "_tie")
-        .sortWithinPartitions(*order)
-        .drop("_tie")
-    )
+    ranges = [*order, "_tie"] if tasks is None else [tasks, *order, "_tie"]
+    ranged = with_stable_id(rows, "_tie").repartitionByRange(*ranges)
+    return ranged.sortWithinPartitions(*order).drop("_tie")
 
 
-def write_sorted(rows: DataFrame, order: Order, path: str) -> None:
+def write_sorted(rows: DataFrame, order: Order, path: str, tasks: int | None = None) -> None:
     """Write a new folder of Parquet files that, read in name order, give the rows in order."""
-    sort_across_tasks(rows, order).write.parquet(path, compression="zstd")
+    sort_across_tasks(rows, order, tasks).write.parquet(path, compression="zstd")
 
 
 def read_numbered(

@@ -17,7 +17,7 @@ def year_to_date(sales: DataFrame, plan: DataFrame, products: DataFrame, year: i
     """Twelve rows for each region, direction and channel: the month's quantities and the year's
     so far. A month without plan or sales still has its row.
     """
-    entries = _plan_and_sales(sales, plan, products, year)
+    entries = _plan_and_sales(sales, plan, products, year, "month")
     monthly = entries.groupBy(*CELL, "month").agg(
         F.struct(F.sum("plan_qty").alias("plan"), F.sum("fact_qty").alias("fact")).alias("sums")
     )
@@ -85,8 +85,13 @@ def daily_pace(sales: DataFrame, plan: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _plan_and_sales(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int) -> DataFrame:
-    """Planned and sold quantities of complete cells, stacked so that one sum aligns them."""
+def _plan_and_sales(
+    sales: DataFrame, plan: DataFrame, products: DataFrame, year: int, *finer: str
+) -> DataFrame:
+    """Planned and sold quantities of complete cells, stacked so that one sum aligns them.
+
+    The sales are summed over the whole year, unless ``finer`` names the ``month``.
+    """
     planned = plan.where(in_year("plan_date", year)).select(
         F.month("plan_date").alias("month"),
         "region",
@@ -95,7 +100,7 @@ def _plan_and_sales(sales: DataFrame, plan: DataFrame, products: DataFrame, year
         F.col("quantity").alias("plan_qty"),
     )
     lines = sales.where(in_year("sale_date", year)).withColumn("month", F.month("sale_date"))
-    sold = listed_sales(lines, products, ["month", "region", "distr_chan"]).select(
-        "month", *CELL, F.col("quantity").alias("fact_qty")
+    sold = listed_sales(lines, products, [*finer, "region", "distr_chan"]).select(
+        *finer, *CELL, F.col("quantity").alias("fact_qty")
     )
     return union_all([planned, sold]).dropna(subset=CELL)

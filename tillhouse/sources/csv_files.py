@@ -67,8 +67,8 @@ class CsvFiles:
             columnNameOfCorruptRecord="raw_line",
             unescapedQuoteHandling="RAISE_ERROR",
         ).withColumn("file_name", _file_name(F.col("_metadata.file_name")))
-        misshapen = F.when(F.col("raw_line").isNotNull(), "field_count")
-        return conform_fields(records, list(map(F.col, names)), misshapen, spec).drop(*names)
+        misshapen = "IF(raw_line IS NULL, NULL, 'field_count')"
+        return conform_fields(records, names, misshapen, spec).drop(*names)
 
     def _unclosed_quotes(self, spark: SparkSession) -> DataFrame:
         """A bad record for each file that ends inside a quote, which Spark's reader lets pass."""

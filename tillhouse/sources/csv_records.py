@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import INTEGER_TYPES, integer_value
-from tillhouse.runtime.literals import sql_name
+from tillhouse.functions.numbers import INTEGER_TYPES, integer_value_sql
+from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.warehouse import Field, TableSpec
 
 SEPARATOR = ";"
@@ -33,42 +33,49 @@ def parse_lines(lines: DataFrame, spec: TableSpec, header: bool = True) -> DataF
 
     Adds the columns of :func:`conform_fields`.
     """
-    line = F.col("raw_line")
-    written = F.when(~line.contains(QUOTE), F.split(line, SEPARATOR)).when(
-        line.rlike(_RECORD),
-        F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(f"({_FIELD});")),
-    )
-    records = lines.where(F.col("line_no") != 1) if header else lines
-    split = _computed_once(records, [written.alias("_written")])
-    shape_problem = F.when(F.col("_written").isNull(), "quoting").when(
-        F.size("_written") != len(spec.fields), "field_count"
-    )
-    texts = [_unquoted(F.get("_written", position)) for position in range(len(spec.fields))]
-    return conform_fields(split, texts, shape_problem, spec).drop("_written")
+    written = f"""
+        CASE WHEN NOT contains(raw_line, '"') THEN split(raw_line, ';')
+             WHEN raw_line RLIKE r'{_RECORD}'
+             THEN regexp_extract_all(raw_line || ';', r'({_FIELD});')
+        END AS _written
+    """
+    shape_problem = f"""
+        CASE WHEN _written IS NULL THEN 'quoting'
+             WHEN size(_written) != {len(spec.fields)} THEN 'field_count' END
+    """
+    records = _computed_once(lines.where("line_no != 1") if header else lines, [written])
+    texts = [_unquoted_sql(f"get(_written, {position})") for position in range(len(spec.fields))]
+    return conform_fields(records, texts, shape_problem, spec).drop("_written")
 
 
 def conform_fields(
-    records: DataFrame, texts: Sequence[Column], shape_problem: Column, spec: TableSpec
+    records: DataFrame, texts: Sequence[str], shape_problem: str, spec: TableSpec
 ) -> DataFrame:
     """Add the declared columns, typed by position from texts, and a verdict on each record.
 
-    ``reason`` is null for a record that fits. Otherwise it is the ``shape_problem``, or what is
-    wrong with the leftmost failing field, which ``column_name`` names: ``missing``, ``too_long``,
-    ``not_integer``, or ``not_`` and another type. Nothing is cut or nulled to make a record fit.
+    ``texts`` and ``shape_problem`` are SQL expressions. ``reason`` is null for a record that fits.
+    Otherwise it is the shape problem, or what is wrong with the leftmost failing field, which
+    ``column_name`` names: ``missing``, ``too_long``, ``not_integer``, or ``not_`` and another type.
+    Nothing is cut or nulled to make a record fit.
     """
     names = [f"_text_{position}" for position in range(len(texts))]
-    values, faults = [], []
-    for field, name in zip(spec.fields, names, strict=True):
-        value = _typed(name, field)
-        values.append(value.alias(field.name))
-        faults.append(_fault(F.col(name), value, field))
-    with_texts = records.withColumns(dict(zip(names, texts)))
-    judged = _computed_once(with_texts, [*values, F.coalesce(*faults).alias("_fault")])
-    verdict = {
-        "reason": F.coalesce(shape_problem, "_fault.reason"),
-        "column_name": F.when(shape_problem.isNull(), F.col("_fault.column_name")),
-    }
-    return judged.withColumns(verdict).drop("_fault", *names)
+    fields = list(zip(names, spec.fields, strict=True))
+    reasons = columns = ""
+    for text, field in fields:
+        for reason, condition in _faults_sql(text, field).items():
+            reasons += f" WHEN {condition} THEN '{reason}'"
+            columns += f" WHEN {condition} THEN {sql_value(field.name)}"
+    misshapen = f"WHEN {shape_problem} IS NOT NULL"
+    return (
+        records.selectExpr("*", *(f"{text} AS {name}" for text, name in zip(texts, names)))
+        .transform(_computed_once, [_typed_sql(text, field) for text, field in fields])
+        .selectExpr(
+            "*",
+            f"CASE {misshapen} THEN {shape_problem} {reasons} END AS reason",
+            f"CASE {misshapen} THEN CAST(NULL AS string) {columns} END AS column_name",
+        )
+        .drop(*names)
+    )
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
@@ -94,35 +101,33 @@ def record_text(rows: DataFrame) -> Column:
     return F.concat_ws(SEPARATOR, *fields)
 
 
-def _computed_once(rows: DataFrame, columns: Sequence[Column]) -> DataFrame:
+def _computed_once(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
     """Add columns through a generator, which stops Spark copying them into every later filter."""
-    return rows.select("*", F.inline(F.array(F.struct(*columns))))
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(expressions)})))")
 
 
-def _unquoted(written: Column) -> Column:
-    inside = written.substr(F.lit(2), F.length(written) - 2)
-    undoubled = F.replace(inside, F.lit(QUOTE * 2), F.lit(QUOTE))
-    return F.when(written.startswith(QUOTE), undoubled).when(written != "", written)
+def _unquoted_sql(written: str) -> str:
+    return f"""
+        CASE WHEN startswith({written}, '"')
+             THEN replace(substr({written}, 2, length({written}) - 2), '""', '"')
+             WHEN {written} != '' THEN {written} END
+    """
 
 
-def _typed(column: str, field: Field) -> Column:
+def _typed_sql(text: str, field: Field) -> str:
     if field.data_type in INTEGER_TYPES:
-        return integer_value(column, field.data_type)
-    return F.col(column).try_cast(field.data_type)
+        return f"{integer_value_sql(text, field.data_type)} AS {sql_name(field.name)}"
+    return f"try_cast({text} AS {field.data_type}) AS {sql_name(field.name)}"
 
 
-def _fault(text: Column, value: Column, field: Field) -> Column:
-    """What is wrong with one field, as a struct of ``reason`` and ``column_name``, or null."""
-    tests = {}
+def _faults_sql(text: str, field: Field) -> dict[str, str]:
+    """Each thing that can be wrong with a field, with the condition under which it is."""
+    faults = {}
     if field.required:
-        tests["missing"] = text.isNull()
+        faults["missing"] = f"{text} IS NULL"
     if field.data_type != "string":
         kind = "integer" if field.data_type in INTEGER_TYPES else field.data_type.split("(")[0]
-        tests[f"not_{kind}"] = text.isNotNull() & value.isNull()
+        faults[f"not_{kind}"] = f"{text} IS NOT NULL AND {sql_name(field.name)} IS NULL"
     if field.width is not None:
-        tests["too_long"] = F.length(text) > field.width
-    fault = F.lit(None).cast("struct<reason: string, column_name: string>")
-    for reason, failed in tests.items():
-        found = F.struct(F.lit(reason).alias("reason"), F.lit(field.name).alias("column_name"))
-        fault = F.when(failed, found).otherwise(fault)
-    return fault
+        faults["too_long"] = f"length({text}) > {field.width}"
+    return faults

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,8 @@ SEGMENTS = 8
 
 RECEIPT_IDS = TableSpec.of(receipt_id="bigint", check_nm="string", batch="int")
 
+logger = logging.getLogger(__name__)
+
 
 def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create, fill, twin, copy and empty each table, drop its twin, and count after every stage."""
@@ -230,5 +232,7 @@ def _keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _offer(table: Table, batch: DataFrame) -> None:
     """Append a batch if the table takes it. A refused one leaves the table as it was."""
-    with suppress(LoadRefused):
+    try:
         table.append(batch.select(*table.spec.names))
+    except LoadRefused as refusal:
+        logger.info("%s refused the batch: %s", table.name, refusal)
