@@ -9,13 +9,15 @@ import pytest
 
 from tests.comparing import executed_plan
 from tests.shop import stock
+from tillhouse.loads.gate import with_reasons
 from tillhouse.marts import queries as marts
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.table_function import call_mart_function, register_mart_function
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.reports.sales import write_ordered_extract
-from tillhouse.sources.extracts import read_extract, sales_plan_products
+from tillhouse.runtime.sizing import fits_broadcast
+from tillhouse.sources.extracts import read_extract, read_extracts, sales_plan_products
 
 
 @pytest.fixture(autouse=True)
@@ -72,6 +74,25 @@ def test_small_dimensions_are_joined_without_moving_the_sales(spark, medium_data
     assert plan.count("BroadcastHashJoin") == 3 and "ShuffleQueryStage" not in plan
 
 
+def test_the_view_keeps_only_the_bestsellers_of_lists_too_large_to_broadcast(
+    spark, configure, medium_data
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "8k"})
+    view = marts.plan_fact_view(spark, medium_data)
+    assert executed_plan(view).count("LeftSemi, BuildRight") == 2
+
+
+def test_the_gate_moves_no_line_when_the_products_are_too_many_to_broadcast(
+    spark, configure, medium_data
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    names = ("receipt_lines", "sales_regions", "channels", "products")
+    lines, *dimensions, products = read_extracts(spark, medium_data, *names)
+    assert not fits_broadcast(products.select("material"))
+    plan = executed_plan(with_reasons(lines, *dimensions, products))
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
 def test_a_sql_filter_on_the_partition_reaches_the_catalog(warehouse):
     stock(warehouse, "receipt_lines").register_all()
     plan = executed_plan(warehouse.read_view("receipt_lines").where("part_id = '202102'"))

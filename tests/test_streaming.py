@@ -63,6 +63,13 @@ def test_ingest_loses_and_doubles_nothing_in_a_crash(warehouse, feed, deliver, c
     assert_same_rows(table.read(), SALES + SALES[:3])
 
 
+def test_saved_progress_is_not_listed_for_retention(warehouse, feed, deliver):
+    table = warehouse.create_table("load_history", retail.RECEIPTS)
+    deliver(SALES)
+    receipts.ingest_receipts(feed, table).awaitTermination()
+    assert warehouse.unpublished_folders() == []
+
+
 def test_ingest_stops_at_a_batch_that_breaks_a_constraint(warehouse, feed, deliver):
     table = warehouse.create_table("receipt_lines", retail.RECEIPTS)
     deliver([line("2021-05-01"), line("2021-05-01", None)])

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PERIOD_FORMAT = "yyyyMM"
@@ -74,6 +74,16 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def months_with_rows(rows: DataFrame, column: str, min_days: int = 1) -> list[Month]:
+    """The months in which rows are dated on at least ``min_days`` days, in order.
+
+    Dates in the year 9999 stand for "never" and make no month.
+    """
+    days = rows.select(column).where(F.year(column).between(1, 9998)).distinct()
+    months = days.groupBy(month_start(column).alias("month")).count()
+    return distinct_months(row.month for row in months.where(F.col("count") >= min_days).collect())
+
+
 def in_range(column: str, start: date, end: date) -> Column:
     """Whether a date lies from ``start`` up to, but not including, ``end``."""
     day = F.col(column)

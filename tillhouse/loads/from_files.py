@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.numbers import or_zero
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.tally import Tally
 from tillhouse.sources.csv_files import CsvFiles, read_lines
-from tillhouse.sources.csv_records import bad_records, parse_lines, sound_records
+from tillhouse.sources.csv_records import bad_records, parse_lines, possible_reasons, sound_records
 from tillhouse.warehouse import LoadRefused, Table, TableSpec
 
 # The number of bad lines at which a file is refused.
@@ -32,10 +33,15 @@ def replace_from_csv(table: Table, files: CsvFiles, spec: TableSpec | None = Non
     read under the table's declaration, or under a stricter ``spec`` with the same columns.
     """
     spec = spec or table.spec
-    parsed = files.parse(table.spark, spec)
-    if problems := dict(bad_records(parsed).groupBy("reason").count().collect()):
-        raise LoadRefused(problems)
-    return table.overwrite(sound_records(parsed).select(*spec.names))
+    parsed = files.parse(table.spark, spec).select(*spec.names, "reason")
+    tally = Tally({reason: f"reason = '{reason}'" for reason in possible_reasons(spec)})
+
+    def refuse_bad_records() -> None:
+        if problems := {reason: count for reason, count in tally.counts().items() if count}:
+            raise LoadRefused(problems)
+
+    records = sound_records(tally.watch(parsed)).drop("reason")
+    return table.overwrite(records, verify=refuse_bad_records)
 
 
 def replace_from_deliveries(

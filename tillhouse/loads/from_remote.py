@@ -7,7 +7,13 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from tillhouse.functions.periods import Month, distinct_months, in_months, month_range
+from tillhouse.functions.periods import (
+    Month,
+    distinct_months,
+    in_months,
+    month_range,
+    months_with_rows,
+)
 from tillhouse.quality.differences import compare_rows
 from tillhouse.runtime.scratch import materialized
 from tillhouse.sources.remote import RemoteTable
@@ -71,8 +77,8 @@ def replace_differing_months(
     stored = receipts.read([str(month) for month in months])
     extract = source.read_months(receipts.spark, spec, "sale_date", months)
     with materialized(extract, "extract") as fresh:
-        days = compare_rows(stored, fresh, ["sale_date"]).where("NOT in_sync").select("sale_date")
-        differing = distinct_months(row.sale_date for row in days.collect())
+        days = compare_rows(stored, fresh, ["sale_date"]).where("NOT in_sync")
+        differing = months_with_rows(days, "sale_date")
         if differing:
             periods = [str(month) for month in differing]
             receipts.overwrite(fresh.where(in_months("sale_date", differing)), periods)

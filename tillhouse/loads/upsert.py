@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup, union_all
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse import PART_ID, Table, TableSpec
@@ -89,12 +89,17 @@ def _affected(
 ) -> list[str] | None:
     if not spec.partitioning:
         return None
-    places = [incoming.selectExpr(f"{spec.partitioning.route_sql()} AS {PART_ID}")]
-    if spec.partitioning.column not in key:
-        # An old row may then lie anywhere. Finding it reads the key columns only.
-        stored_keys, incoming_keys = stored.select(*key, PART_ID), incoming.select(*key)
-        places.append(join_lookup(stored_keys, incoming_keys, key, "left_semi").select(PART_ID))
-    return sorted(row[PART_ID] for row in union_all(places).dropna().distinct().collect())
+    gaining = _partitions_of(incoming.selectExpr(f"{spec.partitioning.route_sql()} AS {PART_ID}"))
+    if not gaining or spec.partitioning.column in key:
+        return gaining
+    # An old row may lie in any other partition too. Finding it reads their key columns only.
+    others = stored.where(~F.col(PART_ID).isin(gaining)).select(*key, PART_ID)
+    losing = _partitions_of(join_lookup(others, incoming.select(*key), key, "left_semi"))
+    return sorted([*gaining, *losing])
+
+
+def _partitions_of(rows: DataFrame) -> list[str]:
+    return sorted(row[PART_ID] for row in rows.select(PART_ID).dropna().distinct().collect())
 
 
 def _rewrite(

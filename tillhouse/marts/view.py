@@ -16,19 +16,24 @@ def report_sql(month: Month | str, price_by_channel: bool = False) -> str:
     Every lookup is an inner join, so a mart row vanishes if one finds nothing. It appears once
     for each channel in which its bestseller has a price, or with ``price_by_channel`` only at the
     price of its own channel.
+
+    Products and prices are first cut down to the few bestsellers, so neither list is shuffled.
     """
-    mart = f"SELECT *, {integer_value_sql('bestseller')} AS material FROM {{{mart_name(month)}}}"
     own_channel = "AND price.distr_chan = mart.distr_chan" if price_by_channel else ""
     return f"""
+        WITH mart AS (
+            SELECT *, {integer_value_sql("bestseller")} AS material FROM {{{mart_name(month)}}}
+        ),
+        product AS (SELECT * FROM {{products}} LEFT SEMI JOIN mart USING (material)),
+        price AS (SELECT * FROM {{prices}} LEFT SEMI JOIN mart USING (material, region))
         SELECT mart.region, area.txt AS region_name, mart.matdirec, mart.distr_chan,
                channel.txtsh AS channel_name, mart.pct, mart.bestseller, product.brand,
                product.txt AS bestseller_name, price.price
-        FROM ({mart}) AS mart
+        FROM mart
         JOIN {{sales_regions}} AS area ON area.region = mart.region
         JOIN {{channels}} AS channel ON channel.distr_chan = mart.distr_chan
-        JOIN {{products}} AS product ON product.material = mart.material
-        JOIN {{prices}} AS price
-          ON price.material = mart.material AND price.region = mart.region {own_channel}
+        JOIN product ON product.material = mart.material
+        JOIN price ON price.material = mart.material AND price.region = mart.region {own_channel}
     """
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.periods import in_months, month_start
+from tillhouse.functions.periods import in_months, months_with_rows
 from tillhouse.runtime.scratch import materialize
 
 # A day is compared with this many days on either side of it.
@@ -97,15 +97,9 @@ def _daily_sales(sales: DataFrame) -> DataFrame:
 
 def _with_empty_days(daily: DataFrame) -> DataFrame:
     """Mark the days of ``trading`` since each region's first, adding those without sales."""
-    month = month_start("sale_date")
+    busy = months_with_rows(daily, "sale_date", MIN_TRADING_DAYS)
     # The month after a trading one counts too, since it may have only just begun.
-    trading_months = (
-        daily.groupBy(month.alias("month"))
-        .agg(F.count_distinct("sale_date").alias("days"))
-        .where(F.col("days") >= MIN_TRADING_DAYS)
-        .select(F.explode(F.array("month", F.add_months("month", 1))).alias("month"))
-    )
-    is_trading = in_months("sale_date", (row.month for row in trading_months.collect()))
+    is_trading = in_months("sale_date", [*busy, *(month.shift(1) for month in busy)])
     last_day = daily.where(is_trading).agg(F.max("sale_date")).first()[0]
     trading_days = (
         daily.where(is_trading)

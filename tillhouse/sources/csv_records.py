@@ -78,6 +78,12 @@ def conform_fields(
     )
 
 
+def possible_reasons(spec: TableSpec) -> list[str]:
+    """Every ``reason`` for which a record of a table can be bad."""
+    faults = (reason for field in spec.fields for reason in _faults_sql("text", field))
+    return list(dict.fromkeys(["quoting", "field_count", *faults]))
+
+
 def sound_records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull())
 

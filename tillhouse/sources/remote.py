@@ -10,7 +10,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import Month, distinct_months, in_months, in_range, month_start
+from tillhouse.functions.periods import (
+    Month,
+    distinct_months,
+    in_months,
+    in_range,
+    months_with_rows,
+)
 from tillhouse.operators.joins import union_all
 from tillhouse.warehouse import TableSpec
 from tillhouse.warehouse.staging import name_by_position
@@ -88,10 +94,7 @@ class RemoteTable:
         remote_name = self._load(spark).columns[position]
         name = dialects.get(self.options["url"]).quoteIdentifier(remote_name)
         query = f"(SELECT DISTINCT {name} FROM {self.options['dbtable']}) distinct_days"
-        # The year 9999 stands for "never", and Python cannot write the day after it.
-        days = self._load(spark, dbtable=query).toDF("day").where("year(day) BETWEEN 1 AND 9998")
-        months = days.select(month_start("day").alias("month")).distinct()
-        return distinct_months(row.month for row in months.collect())
+        return months_with_rows(self._load(spark, dbtable=query).toDF("day"), "day")
 
     def _load(self, spark: SparkSession, **overrides: str) -> DataFrame:
         return spark.read.format(self.data_source).options(**{**self.options, **overrides}).load()

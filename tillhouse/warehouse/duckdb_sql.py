@@ -64,7 +64,8 @@ GROUP BY part_id
 
 ROLL_PARTITIONS = f"""
 WITH busy AS (
-    SELECT {period_of("sale_date")} AS part_id FROM receipt_lines WHERE year(sale_date) != 2021
+    SELECT {period_of("sale_date")} AS part_id FROM receipt_lines
+    WHERE year(sale_date) NOT IN (2021, 9999)
     GROUP BY 1 HAVING count(DISTINCT sale_date) >= 2
 ), placed AS (
     SELECT coalesce(busy.part_id, {part_id_of("sale_date")}) AS part_id, quantity, 1 AS one
@@ -91,16 +92,6 @@ PARTITION_INVENTORY = " UNION ALL ".join(
     ]
 )
 
-COMPACT_PARTITIONS = f"""
-SELECT part_id, count(change_id) > 0 AND count(change_id) < count(check_nm) AS compacted,
-       count(check_nm) AS row_count, coalesce(sum(quantity), 0)::BIGINT AS total_qty
-FROM ({FACT_PARTITIONS}) LEFT JOIN (
-    FROM receipt_lines
-    UNION ALL BY NAME FROM receipt_changes WHERE check_nm IS NOT NULL AND check_pos IS NOT NULL
-) ON part_id = {part_id_of("sale_date")}
-GROUP BY part_id
-"""
-
 CHECK_NOT_NULL = """
 SELECT change_id, 'check_nm' AS column_name, check_nm, check_pos
 FROM receipt_changes WHERE check_nm IS NULL

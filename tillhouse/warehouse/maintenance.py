@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.periods import Month, distinct_months, month_start
+from tillhouse.functions.periods import Month, months_with_rows
 from tillhouse.operators.copies import with_stable_id
 from tillhouse.runtime.files import ROWS_PER_FILE
 from tillhouse.runtime.literals import literal_rows
@@ -74,9 +74,7 @@ def split_busy_months(table: Table, min_days: int) -> list[Month]:
     A month qualifies once it has rows on ``min_days`` days, so a mistyped date gets none.
     """
     layout = _ranges_with_default(table)
-    days = table.read([layout.default]).select(layout.column).dropna().distinct()
-    months = days.groupBy(month_start(layout.column).alias("month")).count()
-    busy = distinct_months(row.month for row in months.where(F.col("count") >= min_days).collect())
+    busy = months_with_rows(table.read([layout.default]), layout.column, min_days)
     if busy:
         split_default(table, *map(Range.of_month, busy))
     return busy

@@ -27,13 +27,7 @@ from tillhouse.warehouse import (
     Warehouse,
     constraints,
 )
-from tillhouse.warehouse.maintenance import (
-    compact,
-    fragmented_partitions,
-    list_partitions,
-    split_busy_months,
-    split_default,
-)
+from tillhouse.warehouse.maintenance import list_partitions, split_busy_months, split_default
 from tillhouse.warehouse.sequences import IdSequence
 
 SEGMENTS = 8
@@ -65,12 +59,9 @@ def table_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         union_all(side_by_side(spark, observe_life, retail.TABLES).values())
-        .groupBy("table_name", "stage")
-        .agg(
-            F.sum("table_rows").alias("table_rows"),
-            F.sum("twin_rows").alias("twin_rows"),
-            F.max("column_names").alias("column_names"),
-        )
+        .groupBy("table_name", "stage", "column_names")
+        .agg(F.sum("table_rows").alias("table_rows"), F.sum("twin_rows").alias("twin_rows"))
+        .select("table_name", "stage", "table_rows", "twin_rows", "column_names")
     )
 
 
@@ -149,17 +140,6 @@ def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.withColumnsRenamed({"min_value": "min_date", "max_value": "max_date"})
 
 
-def compact_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the change feed to the stored sales, compact what it touched, and list the result."""
-    receipts = stored_extract(spark, data_dir, "receipt_lines")
-    receipts.append(_keyed_changes(spark, data_dir))
-    fragmented = fragmented_partitions(receipts)
-    compact(receipts, fragmented)
-    return list_partitions(receipts, total_qty="quantity").select(
-        PART_ID, F.col(PART_ID).isin(fragmented).alias("compacted"), "row_count", "total_qty"
-    )
-
-
 def distribute_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales so that a receipt's lines lie together, and report where each was found."""
     by_receipt = TableSpec(
@@ -215,14 +195,15 @@ def sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sizes_now(table: Table, twin: Table) -> DataFrame:
     """Rows that add up to the present sizes of a table and of its twin, if it has one."""
-    declared = [(table.name, ",".join(table.spec.names), 0, 0 if twin.exists() else None)]
-    schema = "table_name string, column_names string, table_rows int, twin_rows int"
+    no_rows = [(0, 0 if twin.exists() else None)]
     ones = (
-        counted.read().selectExpr(f"'{table.name}' AS table_name", f"1 AS {column}")
+        counted.read().selectExpr(f"1 AS {column}")
         for column, counted in [("table_rows", table), ("twin_rows", twin)]
         if counted.exists()
     )
-    return union_all([literal_rows(table.spark, declared, schema), *ones])
+    names = {"table_name": F.lit(table.name), "column_names": F.lit(",".join(table.spec.names))}
+    zeros = literal_rows(table.spark, no_rows, "table_rows int, twin_rows int")
+    return union_all([zeros, *ones]).withColumns(names)
 
 
 def _keyed_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,11 +132,13 @@ class Table:
         spec: TableSpec | None = None,
         marks: Mapping[str, Any] | None = None,
         based_on: int | None = None,
+        verify: Callable[[], None] | None = None,
     ) -> int:
         """Replace the table, or the listed partitions, with rows and return their number.
 
         A listed partition that gets no rows becomes empty, and a row that belongs in an unlisted
-        one is refused. A new ``spec`` takes effect together with the rows.
+        one is refused. A new ``spec`` takes effect together with the rows. ``verify`` is called
+        once the rows are staged, and can refuse them by raising.
         """
         release = self.release()
         spec = spec or release.spec
@@ -150,6 +152,7 @@ class Table:
             replaces=lambda folder: partitions is None or partition_of(folder) in partitions,
             marks=marks,
             based_on=based_on,
+            verify=verify,
         )
 
     def rearrange(
@@ -198,6 +201,7 @@ class Table:
         marks: Mapping[str, Any] | None = None,
         based_on: int | None = None,
         clashes: Callable[[Release], bool] = lambda current: False,
+        verify: Callable[[], None] | None = None,
     ) -> int:
         """Stage rows and publish them in place of the folders that ``replaces`` picks.
 
@@ -207,6 +211,8 @@ class Table:
         spec, root = spec or seen.spec, self.warehouse.folder
         with root.new_subfolder(f"{self.name}/load") as load:
             written = write_checked(rows, spec, root / load, partitions)
+            if verify:
+                verify()
             leaves = "".join(f"/{column}=*" for column in spec.placement_columns)
             staged = root.glob(load + leaves) if written else []
             if spec.primary_key:

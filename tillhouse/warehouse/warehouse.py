@@ -140,7 +140,7 @@ class Warehouse:
         retention policy can remove these folders once they are older than its longest job.
         """
         shown = {f for name in self.table_names() for f in self.table(name).release().folders}
-        unused, pending = [], self.folder.glob("*/load_*")
+        unused, pending = [], self.folder.glob("[a-z]*/load_*")
         while pending:
             folder = pending.pop()
             if any(leaf.startswith(f"{folder}/") for leaf in shown):
