@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from threading import Barrier
 
 import pytest
 
@@ -67,3 +68,21 @@ def test_durations_ignore_the_clock_changes_of_the_session_zone(spark, configure
     ]
     configure({"spark.sql.session.timeZone": "Europe/Berlin"})
     assert job_runs(frame(spark, rows, retail.AUDIT_LOG)).first().duration_us == 10_800_000_001
+
+
+def test_steps_that_end_together_share_a_write_and_keep_their_order(warehouse):
+    log, together = AuditLog(warehouse), Barrier(6, timeout=60)
+    log.run_steps({Step("load", f"place {n}"): together.wait for n in range(6)})
+    assert len(log.table.release().folders) <= 3
+    assert_same_rows(log.table.read().select("log_id"), zip(range(1, 19)))
+    finished = job_runs(log.table.read()).where("duration_us > 0")
+    assert_same_rows(finished.select("rows_inserted"), zip(range(6)))
+
+
+def test_a_message_that_could_not_be_stored_goes_with_the_next_one(warehouse, monkeypatch):
+    log = AuditLog(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(log.ids, "append", lambda rows: 1 // 0)
+        log.write("info", "first", "here")
+    log.write("info", "second", "here")
+    assert_same_rows(log.table.read().select("log_id", "log_msg"), [(1, "first"), (2, "second")])

@@ -136,3 +136,12 @@ def test_nine_bad_lines_load_and_ten_do_not(warehouse, tmp_path):
         ],
     )
     assert_same_rows(table.read(), [(1, "a"), (2, "b")])
+
+
+def test_deliveries_to_a_keyed_table_are_each_checked_by_themselves(warehouse, tmp_path):
+    table = warehouse.create_table("notes", NOTES.having(primary_key=("n",)))
+    contents = {1: ["1;a"], 2: ["1;b"], 3: ["1;c", "1;d"]}
+    deliveries = {n: CsvFiles(file_of(tmp_path / f"{n}.csv", "h", *c)) for n, c in contents.items()}
+    outcomes = replace_from_deliveries(table, deliveries)
+    assert (outcomes[1], outcomes[2], outcomes[3].problems) == (1, 1, {"repeated": 1})
+    assert_same_rows(table.read(), [(1, "b")])

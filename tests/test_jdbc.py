@@ -136,3 +136,18 @@ def test_credentials_reach_no_log_plan_or_printout(spark, warehouse, database, r
     plan = executed_plan(source.read(spark, retail.RECEIPTS))
     for shown in (source, unreachable, plan, caplog.text, log.table.read().collect()):
         assert PASSWORD not in str(shown)
+
+
+def test_lanes_share_one_busy_day_and_keep_negative_and_null_values(spark, database):
+    database.run("UPDATE sold SET \"date\" = '2021-05-01', units = units - 5")
+    source = database.source(lanes=3, lane_by="units")
+    rows = source.read_whole(spark, retail.RECEIPTS, "sale_date")
+    assert_same_rows(rows, database.source().read(spark, retail.RECEIPTS))
+    assert rows.selectExpr("spark_partition_id()").distinct().count() == 3
+    assert PASSWORD not in executed_plan(rows)
+
+
+@pytest.mark.parametrize("options", [{"lanes": 2}, {"lanes": 0, "lane_by": "units"}])
+def test_lanes_need_a_number_and_an_expression(options):
+    with pytest.raises(ValueError, match="lane_by"):
+        RemoteTable.jdbc("jdbc:nothing:", "sold", **options)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tillhouse.runtime.files import Folder
-from tillhouse.runtime.parallel import side_by_side
+from tillhouse.runtime.parallel import meanwhile, side_by_side
 from tillhouse.runtime.scratch import materialize, materialized, shared_folder
 
 
@@ -42,3 +42,11 @@ def test_parallel_jobs_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda n: done.append(6 // n), [0, 1, 2, 3], at_once=2)
     assert sorted(done) == [2, 3, 6]
+
+
+def test_a_job_beside_a_block_hands_over_its_result_or_its_failure(spark):
+    with meanwhile(spark, spark.range(3).count) as counted:
+        pass
+    assert counted.done() and counted.result() == 3
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 // 0):
+        pass

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import retail
 from tillhouse.runtime.literals import literal_rows
-from tillhouse.runtime.parallel import side_by_side
+from tillhouse.runtime.parallel import meanwhile, side_by_side
 from tillhouse.warehouse import ConcurrentChange, LoadRefused, Warehouse
 from tillhouse.warehouse.sequences import IdSequence
 
@@ -29,6 +31,12 @@ ROWS_INSERTED = " rows inserted"
 
 _CONTENT = ["log_type", "log_msg", "log_location", "is_error"]
 
+# The moment of a message is an instant here. The table stores it in the session's time zone.
+_MESSAGES = (
+    "log_id bigint, log_timestamp timestamp_ltz, log_type string, log_msg string, "
+    "log_location string, is_error boolean"
+)
+
 logger = logging.getLogger(__name__)
 
 
@@ -60,13 +68,16 @@ def legal_calls(calls: DataFrame) -> DataFrame:
 class AuditLog:
     """An append-only table that stamps each row with an id, the time and the user.
 
-    The log is written apart from the jobs' data, so the rows of a failed job stay.
+    The log is written apart from the jobs' data, so the rows of a failed job stay. Messages that
+    come in while it is being written share the next write, so parallel steps do not queue up.
     """
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.table = warehouse.create_table(LOG_TABLE, retail.AUDIT_LOG)
         self.ids = IdSequence(self.table)
+        self._waiting: list[tuple] = []
+        self._turn = threading.Lock()
 
     def append_calls(self, calls: DataFrame) -> CallCounts:
         """Store the legal ones of any number of calls, with ids in the order of ``call_id``."""
@@ -82,8 +93,12 @@ class AuditLog:
             raise ValueError(f"a log call needs a location and the type {INFO} or {ERROR}")
         self._write([(log_type.upper(), NO_MESSAGE if message is None else message, location)])
 
-    def started(self, steps: Sequence[Step]) -> None:
-        self._write([(INFO, START + step.job, step.location) for step in steps])
+    @contextmanager
+    def starting(self, steps: Collection[Step]) -> Iterator[None]:
+        """Log the start of steps while the block already works on them."""
+        self._queue((INFO, START + step.job, step.location) for step in steps)
+        with meanwhile(self.table.spark, self._flush):
+            yield
 
     def finished(self, row_counts: Mapping[Step, int]) -> None:
         self._write(
@@ -95,7 +110,7 @@ class AuditLog:
         )
 
     @contextmanager
-    def noting_failure(self, steps: Sequence[Step]) -> Iterator[None]:
+    def noting_failure(self, steps: Collection[Step]) -> Iterator[None]:
         """Add an error row for each step if the block fails."""
         try:
             yield
@@ -106,13 +121,14 @@ class AuditLog:
 
     def run_step(self, step: Step, work: Callable[[], int]) -> int:
         """Run work that returns a row count, logging its start, that count and its end."""
-        self.started([step])
-        return self._complete(step, work)
+        with self.starting([step]):
+            return self._complete(step, work)
 
     def run_steps(self, work: Mapping[Step, Callable[[], int]]) -> dict[Step, int]:
         """Run several steps side by side. Each logs its own end as soon as it is done."""
-        self.started(list(work))
-        return side_by_side(self.table.spark, lambda step: self._complete(step, work[step]), work)
+        spark = self.table.spark
+        with self.starting(work):
+            return side_by_side(spark, lambda step: self._complete(step, work[step]), work)
 
     def _complete(self, step: Step, work: Callable[[], int]) -> int:
         with self.noting_failure([step]):
@@ -120,17 +136,28 @@ class AuditLog:
         self.finished({step: rows})
         return rows
 
-    def _write(self, entries: Sequence[tuple[str, str, str]]) -> None:
-        def numbered_from(next_id: int) -> DataFrame:
-            rows = [
-                (log_id, log_type, message, location.lower(), log_type == ERROR)
-                for log_id, (log_type, message, location) in enumerate(entries, next_id)
-            ]
-            schema = retail.AUDIT_LOG.columns("log_id", *_CONTENT).ddl
-            return literal_rows(self.table.spark, rows, schema).coalesce(1)
+    def _write(self, entries: Iterable[tuple[str, str, str]]) -> None:
+        self._queue(entries)
+        self._flush()
+
+    def _queue(self, entries: Iterable[tuple[str, str, str]]) -> None:
+        now = datetime.now(UTC)
+        self._waiting.extend(
+            [(now, kind, text, location.lower(), kind == ERROR) for kind, text, location in entries]
+        )
+
+    def _flush(self) -> None:
+        """Return once every message queued so far is stored, by this thread or by another."""
+        with self._turn:
+            messages = self._waiting.copy()
+
+            def numbered_from(next_id: int) -> DataFrame:
+                rows = [(log_id, *message) for log_id, message in enumerate(messages, next_id)]
+                return literal_rows(self.table.spark, rows, _MESSAGES).coalesce(1)
 
-        if entries:
-            self.ids.append(numbered_from)
+            if messages:
+                self.ids.append(numbered_from)
+                del self._waiting[: len(messages)]
 
 
 def _describe(error: Exception) -> str:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.numbers import or_zero
+from tillhouse.runtime.parallel import side_by_side
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.tally import Tally
 from tillhouse.sources.csv_files import CsvFiles, read_lines
 from tillhouse.sources.csv_records import bad_records, parse_lines, possible_reasons, sound_records
-from tillhouse.warehouse import LoadRefused, Table, TableSpec
+from tillhouse.warehouse import LoadRefused, StagedLoad, Table, TableSpec
 
 # The number of bad lines at which a file is refused.
 REJECT_LIMIT = 10
@@ -32,16 +32,7 @@ def replace_from_csv(table: Table, files: CsvFiles, spec: TableSpec | None = Non
     One bad record refuses the whole load, with a count of the bad records by reason. The files are
     read under the table's declaration, or under a stricter ``spec`` with the same columns.
     """
-    spec = spec or table.spec
-    parsed = files.parse(table.spark, spec).select(*spec.names, "reason")
-    tally = Tally({reason: f"reason = '{reason}'" for reason in possible_reasons(spec)})
-
-    def refuse_bad_records() -> None:
-        if problems := {reason: count for reason, count in tally.counts().items() if count}:
-            raise LoadRefused(problems)
-
-    records = sound_records(tally.watch(parsed)).drop("reason")
-    return table.overwrite(records, verify=refuse_bad_records)
+    return _stage_csv(table, files, spec or table.spec).publish()
 
 
 def replace_from_deliveries(
@@ -50,17 +41,29 @@ def replace_from_deliveries(
     """Apply full deliveries in the order of their keys, going on after any that is refused.
 
     Returns, and writes to the audit log, each delivery's row count or the reason it was refused.
+    No delivery depends on another, so they are read side by side and only published in turn.
     """
     log = AuditLog(table.warehouse)
-    outcomes: dict[Delivery, int | LoadRefused] = {}
-    for delivery, files in sorted(deliveries.items()):
-        step = Step(f"load delivery {delivery}", f"{table.name} reload")
+    steps = {
+        delivery: Step(f"load delivery {delivery}", f"{table.name} reload {delivery}")
+        for delivery in sorted(deliveries)
+    }
+
+    def stage(delivery: Delivery) -> StagedLoad | LoadRefused:
         try:
-            outcomes[delivery] = log.run_step(step, partial(replace_from_csv, table, files, spec))
+            with log.noting_failure([steps[delivery]]):
+                return _stage_csv(table, deliveries[delivery], spec or table.spec)
         except LoadRefused as refusal:
             logger.info("delivery %s for %s was refused: %s", delivery, table.name, refusal)
-            outcomes[delivery] = refusal
-    return outcomes
+            return refusal
+
+    with log.starting(steps.values()):
+        outcomes = side_by_side(table.spark, stage, steps)
+    sound = [delivery for delivery in steps if isinstance(outcomes[delivery], StagedLoad)]
+    with log.noting_failure([steps[delivery] for delivery in sound]):
+        published = {delivery: outcomes[delivery].publish() for delivery in sound}
+    log.finished({steps[delivery]: rows for delivery, rows in published.items()})
+    return outcomes | published
 
 
 def append_conforming(table: Table, lines: DataFrame, header: bool = True) -> DataFrame:
@@ -105,3 +108,15 @@ def append_within_reject_limit(
     loaded = parsed.where(good).join(report.where("accepted"), "file_name", "left_semi")
     table.append(loaded.select(*spec.names))
     return report
+
+
+def _stage_csv(table: Table, files: CsvFiles, spec: TableSpec) -> StagedLoad:
+    parsed = files.parse(table.spark, spec).select(*spec.names, "reason")
+    tally = Tally({reason: f"reason = '{reason}'" for reason in possible_reasons(spec)})
+
+    def refuse_bad_records() -> None:
+        if problems := {reason: count for reason, count in tally.counts().items() if count}:
+            raise LoadRefused(problems)
+
+    records = sound_records(tally.watch(parsed)).drop("reason")
+    return table.stage_replacement(records, verify=refuse_bad_records)

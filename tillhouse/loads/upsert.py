@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
+from tillhouse.runtime.parallel import meanwhile
 from tillhouse.runtime.scratch import materialized
 from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse import PART_ID, Table, TableSpec
@@ -47,17 +48,22 @@ def merge_changes(
 ) -> Merge:
     """Upsert the newest change of each key. Changes with a null in the key are only counted."""
     newest = newest_per_key(changes, key, version).select(*table.spec.names)
-    set_aside = changes.where(any_null_sql(key)).count()
-    logger.info("set aside %d changes to %s for a null in their key", set_aside, table.name)
-    tally = Tally({"staged": "true"})
-    with materialized(tally.watch(newest), "staged") as staged:
-        return Merge(tally.counts()["staged"], set_aside, upsert(table, staged, key))
+    keyless, tally = changes.where(any_null_sql(key)), Tally({"staged": "true"})
+    with (
+        meanwhile(table.spark, keyless.count) as set_aside,
+        materialized(tally.watch(newest), "staged") as staged,
+    ):
+        merge = Merge(tally.counts()["staged"], set_aside.result(), upsert(table, staged, key))
+    logger.info("set aside %d changes to %s for a null key", merge.set_aside_rows, table.name)
+    return merge
 
 
 def upsert(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:
-    """:func:`replace_by_key`, after refusing staged keys that are null or repeated."""
-    require_unique_keys(staged, key)
-    return replace_by_key(table, staged, key)
+    """Like :func:`replace_by_key`, but refusing staged keys that are null or repeated."""
+    release = table.release()
+    with meanwhile(table.spark, lambda: require_unique_keys(staged, key)):
+        partitions = _affected(release.spec, key, staged, table.read_placed())
+    return _rewrite(table, release.number, staged, key, partitions)
 
 
 def replace_by_key(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:
@@ -105,6 +111,8 @@ def _partitions_of(rows: DataFrame) -> list[str]:
 def _rewrite(
     table: Table, seen: int, incoming: DataFrame, key: Sequence[str], partitions: list[str] | None
 ) -> list[str] | None:
+    if partitions == [] and incoming.isEmpty():
+        return partitions
     stored = table.read(partitions)
     kept = join_lookup(stored, incoming.select(*key), key, "left_anti").select(*stored.columns)
     table.overwrite(kept.unionByName(incoming), partitions, based_on=seen)

@@ -37,8 +37,7 @@ def store_marts(
     """
     names = {str(month): mart_name(month) for month in distinct_months(months)}
     steps = {name: Step(f"build {name}", f"{run} {name}") for name in names.values()}
-    log.started(list(steps.values()))
-    with log.noting_failure(list(steps.values())):
+    with log.starting(steps.values()), log.noting_failure(steps.values()):
         marts = plan_fact(sales, plan, products, names)
         counts = log.warehouse.store_split(names, PLAN_FACT, marts, "period", marks)
     log.finished({steps[name]: rows for name, rows in counts.items()})

@@ -23,25 +23,28 @@ def suggest_products(sales: DataFrame, count: int = 5, skip_popular: int = 10) -
     """
     baskets = Baskets(sales)
     by_popularity = baskets.popularity.orderBy(F.desc("baskets"), "item")
-    leaders = [row.item for row in by_popularity.take(skip_popular + count + 1)]
-    popular = leaders[:skip_popular]
+    leaders = by_popularity.take(skip_popular + count + 1)
+    popular = [leader.item for leader in leaders[:skip_popular]]
     eligible = baskets.popularity.where(~F.col("item").isin(popular))
 
     pairs = baskets.groups.frequent_pairs(MIN_SHARED_BASKETS).counts
-    pairs = pairs.where(~F.col("item_a").isin(popular) & ~F.col("item_b").isin(popular))
-    fallback = F.explode(F.lit(leaders[skip_popular:]).cast("array<bigint>"))
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (material, suggested)"
+    partners = pairs.selectExpr(both_ways, "together").where(~F.col("material").isin(popular))
+    # The fillers are offered to every product. As literals they do not become hot keys of a join.
+    fillers = F.lit(list(map(list, leaders[skip_popular:]))).cast("array<array<bigint>>")
+    filled = eligible.select("item", F.explode(fillers).alias("filler"))
     candidates = (
         union_all(
             [
-                pairs.selectExpr("item_a AS material", "item_b AS suggested", "together"),
-                pairs.selectExpr("item_b AS material", "item_a AS suggested", "together"),
-                eligible.select(F.col("item").alias("material"), fallback.alias("suggested")),
+                join_lookup(partners, eligible.toDF("suggested", "baskets"), ["suggested"]),
+                filled.selectExpr(
+                    "item AS material", "filler[0] AS suggested", "filler[1] AS baskets"
+                ),
             ]
         )
         .where("material != suggested")
-        .groupBy("material", "suggested")
+        .groupBy("material", "suggested", "baskets")
         .agg(F.max("together").alias("together"))
-        .join(eligible.withColumnRenamed("item", "suggested"), "suggested")
     )
     best_first = [F.desc_nulls_last("together"), F.desc("baskets"), "suggested"]
     best = top_per_group(candidates, ["material"], best_first, count)

@@ -12,6 +12,7 @@ from tillhouse.marts.stored import rebuild_marts
 from tillhouse.marts.view import VIEW_NAME, publish_view
 from tillhouse.plans.steps import Sources, load_tables
 from tillhouse.runtime.files import unique_name
+from tillhouse.runtime.parallel import side_by_side
 from tillhouse.warehouse import Table, Warehouse
 
 
@@ -34,8 +35,10 @@ def backfill(
             return replace_months(table, sources.facts[table.name], months)
         return sources.reload_dimension(table)
 
+    def publish_own_view(month: Month) -> None:
+        publish_view(warehouse, month, f"{VIEW_NAME}_{month}")
+
     counts = load_tables(log, run, retail.TABLES, reload)
     counts |= rebuild_marts(log, months, run)
-    for month in months:
-        publish_view(warehouse, month, f"{VIEW_NAME}_{month}")
+    side_by_side(warehouse.spark, publish_own_view, months)
     return counts

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,3 +24,12 @@ def side_by_side(
             for item in dict.fromkeys(items)
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run a job during a block. The block's end waits for it and raises its failure, if any."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(job))
+        yield future
+    future.result()

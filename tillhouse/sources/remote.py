@@ -28,12 +28,14 @@ class RemoteTable:
 
     ``options`` hold the address and credentials, and are left out of the table's printed form.
     ``slice_days`` is for a database, which Spark would read in a single task: a read is then cut
-    into date slices of at most that many days, each with a connection of its own.
+    into date slices of at most that many days, each with a connection of its own. ``lanes`` are
+    conditions in the database's SQL that cut every slice further.
     """
 
     data_source: str
     options: Mapping[str, str] = field(repr=False)
     slice_days: int | None = None
+    lanes: tuple[str, ...] = ()
 
     @classmethod
     def jdbc(
@@ -43,12 +45,20 @@ class RemoteTable:
         user: str | None = None,
         password: str | None = None,
         slice_days: int = 31,
+        lanes: int = 1,
+        lane_by: str | None = None,
         **options: str,
     ) -> RemoteTable:
+        """A database table.
+
+        Dates cannot split one busy day or the undated rows. For those, ``lanes`` connections share
+        each slice by the remainder of ``lane_by``, an integer expression in the database's own SQL
+        such as ``hashtext(check_nm || check_pos)``.
+        """
         login = {name: value for name, value in [("user", user), ("password", password)] if value}
         # Without a fetch size some JDBC clients hold a whole slice in memory.
         settings = {"url": url, "dbtable": table, "fetchsize": "10000", **login, **options}
-        return cls("jdbc", settings, slice_days)
+        return cls("jdbc", settings, slice_days, _lane_conditions(lanes, lane_by))
 
     @classmethod
     def parquet(cls, path: str) -> RemoteTable:
@@ -56,7 +66,12 @@ class RemoteTable:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The table under the declared column names, by position. Filters reach the source."""
-        return name_by_position(self._load(spark), spec)
+        if not self.lanes:
+            return name_by_position(self._load(spark), spec)
+        properties = {name: str(value) for name, value in self.options.items()}
+        address = properties.pop("url"), properties.pop("dbtable")
+        rows = spark.read.jdbc(*address, predicates=list(self.lanes), properties=properties)
+        return name_by_position(rows, spec)
 
     def read_slices(
         self, spark: SparkSession, spec: TableSpec, slices: Mapping[str, Column]
@@ -124,6 +139,15 @@ def slices_of_everything(column: str, months: Sequence[Month], days: int = 31) -
     }
 
 
+def _lane_conditions(lanes: int, lane_by: str | None) -> tuple[str, ...]:
+    """Conditions that hold every row exactly once, whether its value is negative or null."""
+    if lanes == 1:
+        return ()
+    if lanes < 1 or not lane_by:
+        raise ValueError("lanes must be a positive number, and lane_by must say how to fill them")
+    return tuple(f"COALESCE(ABS(MOD({lane_by}, {lanes})), 0) = {lane}" for lane in range(lanes))
+
+
 def _runs(months: Sequence[Month], days: int) -> Iterator[tuple[str, date, date]]:
     for month in months:
         for offset in range(0, (month.end - month.start).days, days):

@@ -11,7 +11,7 @@ from tillhouse.warehouse.partitioning import (
     ValueList,
 )
 from tillhouse.warehouse.spec import Distribution, Field, TableSpec
-from tillhouse.warehouse.table import BatchId, Table
+from tillhouse.warehouse.table import BatchId, StagedLoad, Table
 from tillhouse.warehouse.warehouse import Warehouse
 
 __all__ = [
@@ -27,6 +27,7 @@ __all__ = [
     "LoadRefused",
     "Range",
     "RangePartitioning",
+    "StagedLoad",
     "Table",
     "TableSpec",
     "ValueList",

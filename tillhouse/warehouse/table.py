@@ -40,6 +40,20 @@ class BatchId(NamedTuple):
         return self.source in release.marks and self.number <= release.marks[self.source]
 
 
+class StagedLoad(NamedTuple):
+    """Rows that are written and checked, but that no reader sees until they are published."""
+
+    table: Table
+    row_count: int
+    change: Callable[[Release], Release]
+    based_on: int | None
+
+    def publish(self) -> int:
+        self.table.publish(self.change, self.based_on)
+        logger.info("published %d rows to %s", self.row_count, self.table.name)
+        return self.row_count
+
+
 class Table:
     """Parquet folders under one name and declaration.
 
@@ -104,7 +118,7 @@ class Table:
         """Add rows by position, to all columns or to those listed, and return their number."""
         release = self.release()
         named = name_by_position(rows, release.spec, columns)
-        return self._load(named, release, marks=marks, based_on=based_on)
+        return self._stage(named, release, marks=marks, based_on=based_on).publish()
 
     def has_batch(self, batch: BatchId) -> bool:
         return batch.is_in(self.release())
@@ -115,7 +129,7 @@ class Table:
         if batch.is_in(release):
             return 0
         named = name_by_position(rows, release.spec)
-        return self._load(named, release, marks=batch.marks, clashes=batch.is_in)
+        return self._stage(named, release, marks=batch.marks, clashes=batch.is_in).publish()
 
     def append_values(
         self, values: Iterable[Sequence], columns: Sequence[str] | None = None
@@ -132,19 +146,17 @@ class Table:
         spec: TableSpec | None = None,
         marks: Mapping[str, Any] | None = None,
         based_on: int | None = None,
-        verify: Callable[[], None] | None = None,
     ) -> int:
         """Replace the table, or the listed partitions, with rows and return their number.
 
         A listed partition that gets no rows becomes empty, and a row that belongs in an unlisted
-        one is refused. A new ``spec`` takes effect together with the rows. ``verify`` is called
-        once the rows are staged, and can refuse them by raising.
+        one is refused. A new ``spec`` takes effect together with the rows.
         """
         release = self.release()
         spec = spec or release.spec
         if partitions is not None and not spec.partitioning:
             raise ValueError(f"{self.name} has no partitions")
-        return self._load(
+        return self._stage(
             name_by_position(rows, spec),
             release,
             spec=spec,
@@ -152,8 +164,16 @@ class Table:
             replaces=lambda folder: partitions is None or partition_of(folder) in partitions,
             marks=marks,
             based_on=based_on,
-            verify=verify,
-        )
+        ).publish()
+
+    def stage_replacement(self, rows: DataFrame, verify: Callable[[], None]) -> StagedLoad:
+        """Write and check the table's next content, leaving it to the caller to publish it.
+
+        ``verify`` is called once the rows are written, and can refuse them by raising.
+        """
+        release = self.release()
+        named = name_by_position(rows, release.spec)
+        return self._stage(named, release, replaces=lambda folder: True, verify=verify)
 
     def rearrange(
         self, regroup: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
@@ -167,13 +187,13 @@ class Table:
         if not folders:
             return 0
         rows = regroup(self._scan(release.spec, sorted(folders)))
-        return self._load(
+        return self._stage(
             rows.selectExpr(*map(sql_name, release.spec.names)),
             release,
             partitions=partitions,
             replaces=lambda folder: folder in folders,
             clashes=lambda current: not folders.issubset(current.folders),
-        )
+        ).publish()
 
     def truncate(self) -> None:
         """Empty the table and forget its saved progress. The declaration stays."""
@@ -190,7 +210,7 @@ class Table:
         """Change what the table shows without writing any rows."""
         self.warehouse.publish(self.name, change, based_on)
 
-    def _load(
+    def _stage(
         self,
         rows: DataFrame,
         seen: Release,
@@ -202,13 +222,14 @@ class Table:
         based_on: int | None = None,
         clashes: Callable[[Release], bool] = lambda current: False,
         verify: Callable[[], None] | None = None,
-    ) -> int:
-        """Stage rows and publish them in place of the folders that ``replaces`` picks.
+    ) -> StagedLoad:
+        """Write rows that are to be published in place of the folders that ``replaces`` picks.
 
-        Nothing is published if the table has by then reached a state with which the load
-        ``clashes``, or has another declaration than the one ``seen``.
+        Publishing fails if the table has by then reached a state with which the load ``clashes``,
+        has another declaration than the one ``seen``, or keeps rows whose keys were not compared.
         """
         spec, root = spec or seen.spec, self.warehouse.folder
+        kept = list(filterfalse(replaces, seen.folders))
         with root.new_subfolder(f"{self.name}/load") as load:
             written = write_checked(rows, spec, root / load, partitions)
             if verify:
@@ -216,19 +237,17 @@ class Table:
             leaves = "".join(f"/{column}=*" for column in spec.placement_columns)
             staged = root.glob(load + leaves) if written else []
             if spec.primary_key:
-                kept = self._scan(spec, list(filterfalse(replaces, seen.folders)))
-                require_new_keys(self._scan(spec, staged), kept, spec.primary_key)
-                based_on = seen.number if based_on is None else based_on
+                require_new_keys(self._scan(spec, staged), self._scan(spec, kept), spec.primary_key)
 
         def with_staged(current: Release) -> Release:
-            if current.spec != seen.spec or clashes(current):
+            staying = list(filterfalse(replaces, current.folders))
+            has_unseen_keys = spec.primary_key and not set(staying).issubset(kept)
+            if current.spec != seen.spec or has_unseen_keys or clashes(current):
                 raise ConcurrentChange(f"{self.name} changed during the load")
-            folders = (*filterfalse(replaces, current.folders), *staged)
+            folders = (*staying, *staged)
             return Release(spec=spec, folders=folders, marks={**current.marks, **(marks or {})})
 
-        self.publish(with_staged, based_on)
-        logger.info("published %d rows to %s", written, self.name)
-        return written
+        return StagedLoad(self, written, with_staged, based_on)
 
     def _scan(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
         if not folders:
