@@ -145,3 +145,34 @@ def test_deliveries_to_a_keyed_table_are_each_checked_by_themselves(warehouse, t
     outcomes = replace_from_deliveries(table, deliveries)
     assert (outcomes[1], outcomes[2], outcomes[3].problems) == (1, 1, {"repeated": 1})
     assert_same_rows(table.read(), [(1, "b")])
+
+
+@pytest.fixture
+def tiny_blocks(configure):
+    """Make a file of a few hundred lines count as too large for one task."""
+    configure({"spark.sql.files.maxPartitionBytes": "3000"})
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_read_in_blocks(
+    spark, tmp_path, tiny_blocks, ending
+):
+    texts = ["".join(text) for size in range(5) for text in product('я;"\r\n', repeat=size)]
+    rows = list(enumerate([*texts, "longer than a block\n" * 200]))
+    records = ('{};"{}"'.format(n, text.replace('"', '""')) for n, text in rows)
+    files = CsvFiles(file_of(tmp_path / "a.csv", "n;note", *records, ending=ending), multiline=True)
+    read = files.scan(spark, NOTES).drop("file_name")
+    assert_same_rows(read, rows)
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+def test_stray_quotes_in_a_large_file_are_reported_by_line(
+    spark, tmp_path, tiny_blocks, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.sources.csv_lines.MAX_LINES_PER_RECORD", 100)
+    lines = ['1;"open', *["2;fine"] * 500, '3;shut"', '4;"two', 'lines"', '5;"never shut']
+    files = CsvFiles(file_of(tmp_path / "a.csv", *lines), header=False, multiline=True)
+    parsed = files.parse(spark, NOTES)
+    assert parsed.count() == len(lines) - 1
+    bad = bad_records(parsed).select("line_no", "reason")
+    assert_same_rows(bad, [(number, "quoting") for number in (1, 502, 505)])

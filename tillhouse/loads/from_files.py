@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.parallel import side_by_side
 from tillhouse.runtime.scratch import materialize
 from tillhouse.runtime.tally import Tally
@@ -105,7 +106,8 @@ def append_within_reject_limit(
         ),
         "file_report",
     )
-    loaded = parsed.where(good).join(report.where("accepted"), "file_name", "left_semi")
+    refused = report.where("NOT accepted").select("file_name")
+    loaded = join_lookup(parsed.where(good), refused, ["file_name"], "left_anti")
     table.append(loaded.select(*spec.names))
     return report
 

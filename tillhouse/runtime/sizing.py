@@ -1,15 +1,30 @@
-"""What a session's settings say about the size of broadcasts and shuffles."""
+"""What a session's settings say about the size of scans, broadcasts and shuffles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans. For rows straight from files, it is the size of those."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast the rows, under ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def each_file_fits_a_task(spark: SparkSession, path: str) -> bool:
+    """Whether no file under a path exceeds ``spark.sql.files.maxPartitionBytes``; none is read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    limit = _settings(spark).filesMaxPartitionBytes()
+    return estimated_bytes(files) <= limit or files.where(files["length"] > limit).isEmpty()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

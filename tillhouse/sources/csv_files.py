@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.runtime.files import Folder, unique_name
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.files import unique_name
+from tillhouse.runtime.sizing import each_file_fits_a_task
+from tillhouse.sources.csv_lines import join_quoted_breaks, numbered_lines, unescaped_name
 from tillhouse.sources.csv_records import (
     QUOTE,
     SEPARATOR,
     conform_fields,
     parse_lines,
+    quote_count,
     record_text,
     sound_records,
 )
 from tillhouse.warehouse import TableSpec
 
-# A file with quoted line breaks is read by one task, so exported files are kept small.
+# Files with quoted line breaks read fastest when a task can take one whole.
 MAX_RECORDS_PER_FILE = 500_000
 
 
@@ -28,9 +30,11 @@ MAX_RECORDS_PER_FILE = 500_000
 class CsvFiles:
     """A CSV file or a folder of them.
 
-    By default each line is a record: a bad line never affects its neighbours, and a large file is
-    read by many tasks. With ``multiline`` a quoted field may hold line breaks. Each file is then
-    read by one task, a bad record has no line number, and a stray quote can fail the whole read.
+    By default each line is a record, and a bad line never affects its neighbours. With
+    ``multiline`` a quoted field may hold line breaks, so a stray quote can spoil the whole read.
+
+    A large file is read by many tasks either way. Small ``multiline`` files are left to Spark's
+    own reader, which takes fewer passes but gives a bad record no line number.
     """
 
     path: str
@@ -39,10 +43,13 @@ class CsvFiles:
 
     def parse(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Every record with its ``file_name``, the declared columns and a ``reason`` if bad."""
-        if self.multiline:
+        if not self.multiline:
+            records = read_lines(spark, self.path, spec)
+        elif each_file_fits_a_task(spark, self.path):
             return union_all([self._parse_records(spark, spec), self._unclosed_quotes(spark)])
-        lines = read_lines(spark, self.path, spec)
-        return lines.where(F.col("line_no") != 1) if self.header else lines
+        else:
+            records = _judged(join_quoted_breaks(numbered_lines(spark, self.path)), spec)
+        return records.where(F.col("line_no") != 1) if self.header else records
 
     def scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The ``file_name`` and typed fields of each sound record. Bad ones are skipped."""
@@ -66,17 +73,16 @@ class CsvFiles:
             nullValue=unique_name("null"),
             columnNameOfCorruptRecord="raw_line",
             unescapedQuoteHandling="RAISE_ERROR",
-        ).withColumn("file_name", _file_name(F.col("_metadata.file_name")))
+        ).withColumn("file_name", unescaped_name(F.col("_metadata.file_name")))
         misshapen = "IF(raw_line IS NULL, NULL, 'field_count')"
         return conform_fields(records, names, misshapen, spec).drop(*names)
 
     def _unclosed_quotes(self, spark: SparkSession) -> DataFrame:
         """A bad record for each file that ends inside a quote, which Spark's reader lets pass."""
-        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(QUOTE)))
         return (
             spark.read.text(self.path)
-            .groupBy(_file_name(F.col("_metadata.file_name")).alias("file_name"))
-            .agg(F.sum(quotes).alias("quotes"))
+            .groupBy(unescaped_name(F.col("_metadata.file_name")).alias("file_name"))
+            .agg(F.sum(quote_count("value")).alias("quotes"))
             .where(F.col("quotes").bitwiseAND(1) == 1)
             .selectExpr("file_name", "CAST(NULL AS bigint) AS line_no", "'quoting' AS reason")
         )
@@ -85,28 +91,9 @@ class CsvFiles:
 def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Every line under a path, judged as a record, with its ``file_name`` and ``line_no``.
 
-    Blank lines and headers are included. Only a bad line keeps its ``raw_line``. A very large file
-    may be delivered as a subfolder of parts, which count as one file in the order of their names.
-
-    Tasks read blocks of a file, and a line's number is its place in its block plus the lines of
-    the blocks before. Spark may cut the blocks differently each time it reads, so the parsed lines
-    are written down before they are counted. No later check or load has to parse them again.
+    Blank lines and headers are included. Only a bad line keeps its ``raw_line``.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS _part",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _seen",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
-    )
-    only_if_bad = F.when(F.col("reason").isNotNull(), F.col("raw_line"))
-    parsed = parse_lines(lines, spec, header=False).withColumn("raw_line", only_if_bad)
-    landed = materialize(parsed, "lines")
-    blocks = materialize(_block_offsets(landed, Folder(spark, path)), "blocks")
-    return (
-        landed.join(blocks, ["_part", "_block"])
-        .withColumn("line_no", F.col("_seen") + F.col("_shift"))
-        .drop("_part", "_block", "_seen", "_shift")
-    )
+    return numbered_lines(spark, path, lambda lines: _judged(lines, spec))
 
 
 def export_csv(rows: DataFrame, path: str) -> CsvFiles:
@@ -116,21 +103,8 @@ def export_csv(rows: DataFrame, path: str) -> CsvFiles:
     return CsvFiles(path, header=False, multiline=True)
 
 
-def _block_offsets(lines: DataFrame, delivery: Folder) -> DataFrame:
-    """Each block's ``file_name``, and the ``_shift`` from its row ids to their line numbers."""
-    depth = len([level for level in delivery.path.split("/") if level])
-    levels = F.split("_part", "/+")
-    entry = F.coalesce(F.get(levels, depth), F.element_at(levels, -1))
-    in_file = Window.partitionBy("file_name").orderBy("_part", "_block")
-    shift = F.sum("_lines").over(in_file) - F.col("_lines") - F.col("_first") + 1
-    return (
-        lines.groupBy("_part", "_block")
-        .agg(F.count("*").alias("_lines"), F.min("_seen").alias("_first"))
-        .withColumn("file_name", _file_name(entry))
-        .select("_part", "_block", "file_name", shift.alias("_shift"))
-    )
-
-
-def _file_name(escaped: Column) -> Column:
-    """A name as it was written, from its form in a URI, where ``+`` stands for itself."""
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def _judged(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Parse records that may still end in the carriage return of their line ending."""
+    text = F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
+    parsed = parse_lines(records.withColumn("raw_line", text), spec, header=False)
+    return parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))

@@ -107,6 +107,10 @@ def record_text(rows: DataFrame) -> Column:
     return F.concat_ws(SEPARATOR, *fields)
 
 
+def quote_count(text: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))
+
+
 def _computed_once(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
     """Add columns through a generator, which stops Spark copying them into every later filter."""
     return rows.selectExpr("*", f"inline(array(struct({', '.join(expressions)})))")

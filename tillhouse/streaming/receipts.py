@@ -33,7 +33,12 @@ LATE_CHANGES = TableSpec.of(
     late_changes="bigint",
     total_qty="bigint",
     max_lag_days="int",
-)
+).having(partitioning=CalendarPartitioning("arrival_date"))
+
+# The late changes that have been counted, each once.
+COUNTED_CHANGES = TableSpec.of(
+    change_id="bigint", sale_date="date", arrival_date="date", quantity="int"
+).having(partitioning=LATE_CHANGES.partitioning)
 
 
 def ingest_receipts(feed: Feed, receipts: Table) -> StreamingQuery:
@@ -84,8 +89,7 @@ def maintain_marts(
         warehouse.create_table(mart_name(month), PLAN_FACT)
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        days = rows.select("sale_date").distinct().collect()
-        touched = [str(Month.of(row.sale_date)) for row in days]
+        touched = _periods(rows, "sale_date")
         if not totals.has_batch(batch):
             version = totals.version
             summed = (
@@ -110,20 +114,36 @@ def maintain_marts(
 def watch_late_changes(feed: Feed, report: Table) -> StreamingQuery:
     """Count, per month and day of arrival, the changes that came after their month had closed.
 
-    Those months need reloading. A change counts once however often it is delivered; only the ids
-    of late changes are kept to tell that.
+    Those months need reloading. A change counts once however often it is delivered. Its copies
+    share their time of first arrival, so a batch is compared only with the counted changes of its
+    own months of arrival. Those lie in a table and not in the stream's state, which could never be
+    trimmed and would send all copies of a change to one task.
     """
-    arrival_date = F.col("arrived_at").cast("date")
+    counted = report.warehouse.create_table(f"{report.name}_counted", COUNTED_CHANGES)
+
+    def apply(late: DataFrame, batch: BatchId) -> None:
+        touched = _periods(late, "arrival_date")
+        unseen = late.distinct().exceptAll(counted.read(touched))
+        counted.append_once(unseen, batch)
+        report.overwrite(_lateness(counted.read(touched)), touched)
+
     late = (
         feed.read(report.spark, retail.RECEIPT_CHANGES)
-        .where(arrival_date > F.last_day("sale_date"))
-        .select("change_id", "sale_date", arrival_date.alias("arrival_date"), "quantity")
-        .dropDuplicates(["change_id"])
-        .groupBy(period_of("sale_date").alias("period"), "arrival_date")
-        .agg(
-            F.count("*").alias("late_changes"),
-            sum_or_zero("quantity").alias("total_qty"),
-            F.max(F.datediff("arrival_date", "sale_date")).alias("max_lag_days"),
-        )
+        .withColumn("arrival_date", F.col("arrived_at").cast("date"))
+        .where(F.col("arrival_date") > F.last_day("sale_date"))
+        .select(*COUNTED_CHANGES.names)
+    )
+    return feed.start(late, report.warehouse, counted.name, apply)
+
+
+def _lateness(late: DataFrame) -> DataFrame:
+    return late.groupBy(period_of("sale_date").alias("period"), "arrival_date").agg(
+        F.count("*").alias("late_changes"),
+        sum_or_zero("quantity").alias("total_qty"),
+        F.max(F.datediff("arrival_date", "sale_date")).alias("max_lag_days"),
     )
-    return feed.keep_current(late, report, ["period", "arrival_date"])
+
+
+def _periods(rows: DataFrame, day: str) -> list[str]:
+    months = rows.select(month_start(day).alias("month")).distinct()
+    return sorted(row[0] for row in months.select(period_of("month")).collect())
