@@ -47,6 +47,7 @@ def test_the_command_line_runs_a_warehouse_from_a_config_file(spark, run, tmp_pa
     assert run(f"merge {tmp_path}/receipt_changes.parquet")["partitions"] == ["202103", "202105"]
     assert run("marts 202105") == {"rebuilt": ["202105"]}
     assert run("trailing 202105") == {"trailing_sales": 2}
+    assert run("headers") == {"receipt_headers": 8}
     assert run("report idle_listings --month 202106") == {"report_idle_listings_202106": 1}
     assert run("serve 202105") == {"serving_plan_fact": 3, "sharded_plan_fact": 3}
     assert "202201" in run("split receipt_lines 202201")["receipt_lines"]

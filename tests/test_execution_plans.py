@@ -46,18 +46,24 @@ def test_the_mart_scans_one_month_of_five_columns_once(spark, medium_data, throu
         marts.plan_fact_month_of_year,
         marts.trailing_sales_all_months,
         quality.dedupe_receipt_lines,
+        quality.excess_returns,
         quality.mart_coverage,
         quality.orphan_keys_report,
         quality.reload_diff,
         quality.skew_report,
+        reports.bestseller_history,
         reports.direction_sales_stats,
         reports.join_star,
+        reports.like_for_like_growth,
+        reports.plan_accuracy,
         reports.plan_fact_rollup,
         reports.plan_fact_year_to_date,
         reports.plan_pace_daily,
         reports.revenue_mart,
         reports.sales_calendar,
+        reports.suspected_stock_outs,
         reports.unsold_listings,
+        reports.xyz_classes,
     ],
 )
 def test_with_no_table_small_the_sales_are_still_scanned_once_and_never_gathered(

@@ -47,3 +47,14 @@ WITH runs AS (FROM ({AUDIT_RUN_DURATIONS}) WHERE ended_at >= started_at), starts
 SELECT started_at::DATE AS run_date, count(*) AS started_runs, max(under_way) AS most_at_once
 FROM starts GROUP BY ALL
 """
+
+AUDIT_STALE_SPELLS = """
+WITH ends AS (
+    SELECT DISTINCT log_msg[5:] AS job, log_timestamp::DATE AS ended_on
+    FROM load_logs WHERE log_msg LIKE 'End %'
+)
+SELECT a.job, a.ended_on + 1 AS gap_start, b.ended_on - 1 AS gap_end,
+       (gap_end - gap_start + 1)::INTEGER AS gap_days
+FROM ends AS a ASOF JOIN ends AS b ON a.job = b.job AND a.ended_on < b.ended_on
+WHERE gap_days > 0
+"""

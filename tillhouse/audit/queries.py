@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.audit.log import LOG_TABLE, AuditLog
-from tillhouse.audit.runs import daily_overlap, job_runs, job_summary
+from tillhouse.audit.runs import daily_overlap, days_without_finish, job_runs, job_summary
 from tillhouse.sources.extracts import read_extract, warehouse_of_extracts
 
 
@@ -32,3 +32,8 @@ def audit_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs were under way at once on each day, to size the cluster and its run limit."""
     return daily_overlap(audit_run_durations(spark, data_dir))
+
+
+def audit_stale_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of days on which a job never finished, to check how fresh its tables were."""
+    return days_without_finish(read_extract(spark, data_dir, "load_logs"))

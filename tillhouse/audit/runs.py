@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.audit.log import END, ERROR, ROWS_INSERTED, START
 from tillhouse.functions.periods import period_of
+from tillhouse.operators.gaps import day_gaps
 from tillhouse.operators.ordering import with_running_max, with_running_sums
 
 
@@ -88,6 +89,15 @@ def daily_overlap(runs: DataFrame) -> DataFrame:
     )
 
 
+def days_without_finish(log: DataFrame) -> DataFrame:
+    """Each spell of whole days between two ends of a job, in which its tables went stale."""
+    ends = log.where(F.col("log_msg").startswith(END)).select(
+        F.substr("log_msg", F.lit(len(END) + 1)).alias("job"),
+        F.col("log_timestamp").cast("date").alias("ended_on"),
+    )
+    return day_gaps(ends, ["job"], "ended_on").drop("active_days", "span_days")
+
+
 def _microseconds(column: str) -> Column:
     """A zoneless timestamp as microseconds since 1970, whatever the session's time zone."""
     seconds = f"CAST({column} - TIMESTAMP_NTZ '1970-01-01' AS decimal(24,6))"

@@ -14,6 +14,7 @@ from tillhouse.functions.periods import Month, months_of
 from tillhouse.loads.from_files import replace_from_csv
 from tillhouse.loads.from_remote import replace_from_remote, replace_months
 from tillhouse.loads.upsert import merge_changes
+from tillhouse.marts.headers import HEADERS_TABLE, store_headers
 from tillhouse.marts.serving import copy_for_serving, copy_to_shards
 from tillhouse.marts.stored import mart_name
 from tillhouse.marts.trailing import TRAILING_TABLE, store_trailing_sales
@@ -93,6 +94,11 @@ def _trailing(warehouse: Warehouse, args: Args) -> dict:
     return {TRAILING_TABLE: store_trailing_sales(warehouse, args.month)}
 
 
+def _headers(warehouse: Warehouse, args: Args) -> dict:
+    """Build the table of one row per receipt, in buckets for joins on the receipt number."""
+    return {HEADERS_TABLE: store_headers(warehouse, warehouse.table("receipt_lines").read())}
+
+
 def _report(warehouse: Warehouse, args: Args) -> dict:
     """Store a report as a table. One that covers a month or a year needs a month to say which."""
     table = store_report(warehouse, args.report, args.month)
@@ -177,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_merge, "path")
     add(_marts, "months")
     add(_trailing, "month")
+    add(_headers)
     add(_report, "report", "--month")
     add(_stream, "stream", "path", "--interval", "--files-per-batch")
     add(_serve, "month")

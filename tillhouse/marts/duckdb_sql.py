@@ -113,3 +113,18 @@ FROM ({LINES_IN_TRAILING_WINDOWS}) GROUP BY ALL
 TRAILING_SALES_MART = f"""
 SELECT * EXCLUDE (period) FROM ({TRAILING_SALES_ALL_MONTHS}) WHERE period = '202108'
 """
+
+RECEIPT_HEADERS = """
+SELECT check_nm, min(region) AS region, min(sale_date) AS first_date, max(sale_date) AS last_date,
+       count(*) AS line_count, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS sold_qty,
+       coalesce(-sum(quantity) FILTER (quantity < 0), 0)::BIGINT AS returned_qty
+FROM receipt_lines GROUP BY check_nm
+"""
+
+CORRECTION_RATES = f"""
+SELECT {period_of("first_date")} AS period, h.region, count(DISTINCT h.check_nm) AS receipts,
+       count(DISTINCT c.check_nm) AS corrected_receipts, count(DISTINCT change_id) AS changes,
+       max(arrived_at::DATE - first_date)::INTEGER AS longest_delay_days
+FROM ({RECEIPT_HEADERS}) AS h LEFT JOIN receipt_changes AS c ON c.check_nm = h.check_nm
+GROUP BY 1, 2
+"""

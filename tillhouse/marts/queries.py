@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import retail
 from tillhouse.audit.log import AuditLog
 from tillhouse.functions.periods import months_of
-from tillhouse.marts import serving, trailing
+from tillhouse.marts import headers, serving, trailing
 from tillhouse.marts.labels import VIEW_LABELS
 from tillhouse.marts.plan_fact import plan_fact, plan_fact_over_years
 from tillhouse.marts.stored import mart_name, store_marts
@@ -75,6 +75,19 @@ def trailing_sales_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return trailing.trailing_sales_by_month(sales, months_of(retail.YEAR))
 
 
+def receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per receipt, as stored in buckets of the receipt number."""
+    warehouse = Warehouse.temporary(spark)
+    headers.store_headers(warehouse, read_extract(spark, data_dir, "receipt_lines"))
+    return warehouse.table(headers.HEADERS_TABLE).read_bucketed()
+
+
+def correction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's and region's receipts the change feed corrects, and how late."""
+    changes = read_extract(spark, data_dir, "receipt_changes")
+    return headers.corrections_by_month(receipt_headers(spark, data_dir), changes)
+
+
 def serving_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """February's mart as the re-typed, sorted copy that dashboards read."""
     mart = _stored_mart(Warehouse.temporary(spark), data_dir, SERVING_MONTH)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.audit.log import LOG_TABLE, AuditLog, Step
-from tillhouse.audit.runs import job_runs
+from tillhouse.audit.runs import days_without_finish, job_runs
 from tillhouse.functions.periods import Month, months_of
 from tillhouse.marts.stored import INPUT_TABLES
 from tillhouse.models import anomalies, directions, forecast, recommendations, seasons
-from tillhouse.quality import duplicates, integrity
-from tillhouse.reports import assortment, attainment, sales, targets
+from tillhouse.quality import duplicates, integrity, plausibility
+from tillhouse.reports import assortment, attainment, sales, targets, trends
 from tillhouse.warehouse import Range, Table, TableSpec, Warehouse
 
 SALES = "receipt_lines"
@@ -33,14 +33,19 @@ REPORTS = {
     "year_to_date": Report(attainment.year_to_date, INPUT_TABLES, "year"),
     "subtotals": Report(attainment.subtotals, INPUT_TABLES, "year"),
     "daily_pace": Report(attainment.daily_pace, (SALES, "plan_lines"), "year"),
+    "plan_accuracy": Report(attainment.planning_errors, INPUT_TABLES, "year"),
     "coverage": Report(integrity.coverage, INPUT_TABLES, "year"),
     "calendar": Report(sales.daily_calendar, (SALES, "sales_regions"), "year"),
     "abc_classes": Report(assortment.abc_by_region, (SALES,), "year"),
+    "xyz_classes": Report(trends.xyz_by_region, (SALES,), "year"),
+    "stock_outs": Report(trends.stock_outs, (SALES,), "year"),
     "seasons": Report(seasons.cluster_by_season, (SALES,), "year"),
     "idle_listings": Report(assortment.idle_listings, ("prices", SALES), "month"),
     "allocation": Report(targets.allocate_plan, INPUT_TABLES, "month"),
     "balanced_targets": Report(targets.balance_plan, INPUT_TABLES, "month"),
     "forecast": Report(forecast.forecast_month, (SALES, "products"), "month"),
+    "growth": Report(trends.growth_bridge, (SALES,), "month"),
+    "bestsellers": Report(trends.bestseller_spells, (SALES, "products")),
     "revenue": Report(sales.revenue, (SALES, "prices")),
     "direction_stats": Report(sales.direction_stats, (SALES, "products")),
     "top_ten": Report(partial(assortment.monthly_top_products, count=10), (SALES, "products")),
@@ -49,11 +54,14 @@ REPORTS = {
     "suggested_directions": Report(directions.suggest_directions, ("products",)),
     "unusual_days": Report(anomalies.unusual_days, (SALES,)),
     "fingerprints": Report(duplicates.fingerprint_receipts, (SALES,)),
+    "price_outliers": Report(plausibility.outlying_prices, ("prices",)),
+    "excess_returns": Report(plausibility.uncovered_returns, (SALES,)),
     "orphan_codes": Report(
         integrity.orphan_codes,
         (SALES, "plan_lines", "prices", "sales_regions", "channels", "products"),
     ),
     "job_runs": Report(job_runs, (LOG_TABLE,)),
+    "stale_spells": Report(days_without_finish, (LOG_TABLE,)),
 }
 
 

@@ -148,3 +148,22 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for table, spec in retail.TABLES.items()
     for column in spec.names
 )
+
+PRICE_OUTLIERS = """
+WITH listed AS (SELECT material, region, distr_chan, max(price) AS price FROM prices GROUP BY ALL),
+usual AS (
+    SELECT material, list_sort(list(price))[(count(*) + 1) // 2] AS usual_price
+    FROM listed WHERE price > 0 GROUP BY material
+)
+FROM listed JOIN usual USING (material)
+WHERE price > 3 * usual_price::BIGINT OR 3 * price::BIGINT < usual_price
+"""
+
+EXCESS_RETURNS = f"""
+SELECT region, product AS material, min(sale_date) AS first_date, max(-held)::BIGINT AS deficit_qty
+FROM (
+    SELECT *, sum(quantity) OVER (PARTITION BY region, product ORDER BY sale_date) AS held
+    FROM (SELECT *, {integer_of("material")} AS product FROM receipt_lines)
+    WHERE region IS NOT NULL AND product IS NOT NULL AND sale_date IS NOT NULL
+) WHERE held < 0 GROUP BY 1, 2
+"""

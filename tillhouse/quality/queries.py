@@ -9,7 +9,7 @@ from tillhouse import retail
 from tillhouse.functions.periods import in_months
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.operators.joins import union_all
-from tillhouse.quality import differences, duplicates, integrity, skew
+from tillhouse.quality import differences, duplicates, integrity, plausibility, skew
 from tillhouse.quality.profile import profile_columns
 from tillhouse.sources.csv_records import parse_lines, sound_records
 from tillhouse.sources.extracts import (
@@ -85,6 +85,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prices that are over three times above or below their product's usual one."""
+    return plausibility.outlying_prices(read_extract(spark, data_dir, "prices"))
+
+
+def excess_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products of which a region took back more than it had sold."""
+    return plausibility.uncovered_returns(read_extract(spark, data_dir, "receipt_lines"))
+
+
 def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly each candidate key would spread the sales over eight segments."""
     candidates = ["check_nm", "material", "region", "distr_chan", "sale_date"]

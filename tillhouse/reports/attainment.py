@@ -57,6 +57,29 @@ def subtotals(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int)
     )
 
 
+def planning_errors(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int) -> DataFrame:
+    """How far a year's plan was off per region and direction, judged by month and channel.
+
+    Attainment lets a good month hide a bad one. ``error_qty`` adds up the misses in both ways, and
+    ``error_pct`` is that as a percentage of the year's sales.
+    """
+    planned, sold = F.col("plan_qty"), F.col("fact_qty")
+    sums = [sum_or_zero(planned).alias("plan_qty"), sum_or_zero(sold).alias("fact_qty")]
+    return (
+        _plan_and_sales(sales, plan, products, year, "month")
+        .groupBy(*CELL, "month")
+        .agg(*sums)
+        .groupBy("region", "direction")
+        .agg(
+            *sums,
+            F.count_if(planned > sold).alias("overplanned_cells"),
+            F.count_if(planned < sold).alias("underplanned_cells"),
+            F.sum(F.abs(planned - sold)).alias("error_qty"),
+        )
+        .withColumn("error_pct", percent("error_qty", "fact_qty"))
+    )
+
+
 def daily_pace(sales: DataFrame, plan: DataFrame, year: int) -> DataFrame:
     """For every day of a region's planned months, its sales so far and whether they are on pace.
 

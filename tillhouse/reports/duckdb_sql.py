@@ -207,3 +207,85 @@ JOIN history AS past ON past.material = {_PRODUCT} AND sale_date >= past.valid_f
 LEFT JOIN (FROM history WHERE valid_to IS NULL) AS present ON present.material = past.material
 GROUP BY ALL
 """
+
+PLAN_ACCURACY = f"""
+SELECT *, {percent_of("error_qty", "fact_qty")} AS error_pct FROM (
+    SELECT region, direction, sum(p)::BIGINT AS plan_qty, sum(s)::BIGINT AS fact_qty,
+           count(*) FILTER (p > s) AS overplanned_cells,
+           count(*) FILTER (p < s) AS underplanned_cells, sum(abs(p - s))::BIGINT AS error_qty
+    FROM (
+        SELECT region, direction, sum(planned) AS p, sum(sold) AS s
+        FROM ({_CELL_ENTRIES}) GROUP BY region, direction, distr_chan, month(day)
+    ) GROUP BY region, direction
+)
+"""
+
+_PURCHASES = f"""
+SELECT sale_date, region, {_PRODUCT} AS material, quantity FROM receipt_lines AS s
+WHERE quantity > 0 AND region IS NOT NULL AND {_PRODUCT} IS NOT NULL
+"""
+
+LIKE_FOR_LIKE_GROWTH = f"""
+WITH monthly AS (
+    SELECT year(sale_date) AS y, month(sale_date) AS m, region, material, sum(quantity) AS qty
+    FROM ({_PURCHASES}) GROUP BY ALL
+), paired AS (
+    SELECT m, region, coalesce(a.qty, 0) AS was, coalesce(b.qty, 0) AS now, was * now > 0 AS stays
+    FROM (FROM monthly WHERE y = 2020) AS a
+    FULL JOIN (FROM monthly WHERE y = 2021) AS b USING (m, region, material)
+)
+SELECT * EXCLUDE (base), {percent_of("like_for_like_change", "base")} AS like_for_like_pct FROM (
+    SELECT (202100 + m)::VARCHAR AS period, region, sum(was)::BIGINT AS prior_qty,
+           sum(if(stays, 0, now))::BIGINT AS new_qty, sum(if(stays, 0, was))::BIGINT AS lost_qty,
+           sum(if(stays, now - was, 0))::BIGINT AS like_for_like_change,
+           sum(now)::BIGINT AS current_qty, sum(if(stays, was, 0)) AS base
+    FROM paired GROUP BY m, region
+)
+"""
+
+XYZ_CLASSES = f"""
+WITH monthly AS (
+    SELECT region, material, m, sum(if(month(sale_date) = m, quantity, 0)) AS qty
+    FROM (SELECT *, unnest(range(1, 13)) AS m FROM ({_PURCHASES}) WHERE year(sale_date) = 2021)
+    GROUP BY region, material, m
+), deviations AS (
+    SELECT *, sum(qty) OVER (PARTITION BY region, material) AS total, 12 * qty - total AS away
+    FROM monthly
+)
+SELECT region, material, total::BIGINT AS total_qty, count(*) FILTER (qty > 0) AS selling_months,
+       CASE WHEN sum(away * away) <= 3 * total * total THEN 'X'
+            WHEN sum(away * away) <= 12 * total * total THEN 'Y' ELSE 'Z' END AS xyz_class
+FROM deviations GROUP BY region, material, total
+"""
+
+SUSPECTED_STOCK_OUTS = f"""
+WITH sellers AS (
+    SELECT region, material, list_sort(list(DISTINCT sale_date)) AS sold
+    FROM ({_PURCHASES}) WHERE year(sale_date) = 2021 GROUP BY ALL HAVING len(sold) >= 10
+)
+SELECT region, material, sold[i] + 1 AS gap_start, sold[i + 1] - 1 AS gap_end,
+       (gap_end - gap_start + 1)::INTEGER AS gap_days,
+       gap_days * len(sold) // (sold[-1] - sold[1] + 1 - gap_days) AS missed_days
+FROM (SELECT *, unnest(range(1, len(sold))) AS i FROM sellers) WHERE missed_days >= 5
+"""
+
+BESTSELLER_HISTORY = f"""
+WITH best AS (
+    SELECT region, date_trunc('month', sale_date) AS first_day, material, sum(quantity) AS qty
+    FROM ({known_sales()}) WHERE region IS NOT NULL AND sale_date IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (
+        PARTITION BY region, first_day ORDER BY qty DESC NULLS FIRST, material
+    ) = 1
+), marked AS (
+    SELECT *, lag(first_day) OVER (PARTITION BY region, material ORDER BY first_day)
+              IS DISTINCT FROM first_day - INTERVAL 1 MONTH AS takes_over
+    FROM best
+), dated AS (
+    SELECT *, max(first_day) FILTER (takes_over) OVER (PARTITION BY region ORDER BY first_day) since
+    FROM marked
+)
+SELECT region, material AS bestseller, {period_of("since")} AS first_period,
+       {period_of("max(first_day)")} AS last_period, count(*) AS months,
+       coalesce(sum(qty), 0)::BIGINT AS total_qty
+FROM dated GROUP BY 1, 2, 3
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.loads.queries import product_history
 from tillhouse.quality.queries import price_list_changes
-from tillhouse.reports import assortment, attainment, sales, targets
+from tillhouse.reports import assortment, attainment, sales, targets, trends
 from tillhouse.retail import YEAR
 from tillhouse.runtime.scratch import scratch_path
 from tillhouse.sources.extracts import read_extract, read_extracts, sales_plan_products
@@ -31,6 +31,11 @@ def plan_pace_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return attainment.daily_pace(lines, plan, YEAR)
 
 
+def plan_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the year's monthly plans were off, per region and direction."""
+    return attainment.planning_errors(*sales_plan_products(spark, data_dir), YEAR)
+
+
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt line with its region name, channel name, brand and direction."""
     tables = ("receipt_lines", "sales_regions", "channels", "products")
@@ -101,3 +106,23 @@ def plan_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product targets that fit August's plan both per region and per direction."""
     return targets.balance_plan(*sales_plan_products(spark, data_dir), PLANNING_MONTH)
+
+
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's monthly growth on the year before, from new, lost and continuing products."""
+    return trends.growth_bridge(read_extract(spark, data_dir, "receipt_lines"), f"{YEAR}12")
+
+
+def xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's products as class X, Y or Z by how steadily they sold through the year."""
+    return trends.xyz_by_region(read_extract(spark, data_dir, "receipt_lines"), YEAR)
+
+
+def suspected_stock_outs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of the year in which a regular seller went unsold in a region."""
+    return trends.stock_outs(read_extract(spark, data_dir, "receipt_lines"), YEAR)
+
+
+def bestseller_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product led each region's sales, from which month to which."""
+    return trends.bestseller_spells(*read_extracts(spark, data_dir, "receipt_lines", "products"))

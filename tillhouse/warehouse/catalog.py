@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tillhouse.runtime.files import unique_name
 from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.warehouse.names import NAME_IN_BRACES
 from tillhouse.warehouse.releases import Release, Releases
@@ -63,6 +64,16 @@ class Catalog:
             if self.has(name):
                 self.register(name)
 
+    def write_through_table(self, writer: DataFrameWriter, path: str) -> None:
+        """Write Parquet to a new folder by way of a table, as Spark demands for bucketed files.
+
+        The table is external, so withdrawing it afterwards leaves the files.
+        """
+        self._create_database()
+        passing = self.qualified(unique_name("staging"))
+        writer.saveAsTable(passing, format="parquet", path=path)
+        self._spark.sql(f"DROP TABLE {passing}")
+
     def _show(self, name: str, release: Release) -> None:
         if not release.spec and not release.query:
             self._spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
@@ -83,13 +94,15 @@ class Catalog:
     def _published_sql(self, table: str, release: Release) -> str:
         """Add a release's folders to the table of all loads; return the query that picks them."""
         spec = release.spec
-        loads_name = f"{table}__loads_{short_digest(spec.stored_ddl)}"
+        key = ", ".join(map(sql_name, spec.primary_key))
+        buckets = f"CLUSTERED BY ({key}) INTO {spec.buckets} BUCKETS" if spec.buckets else ""
+        loads_name = f"{table}__loads_{short_digest(spec.stored_ddl + buckets)}"
         loads = self.qualified(loads_name)
         if not self.has(loads_name):
             self._spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {loads} ({spec.stored_ddl}, {FOLDER_ID} string) "
                 f"USING parquet PARTITIONED BY ({', '.join([*spec.placement_columns, FOLDER_ID])}) "
-                f"LOCATION {sql_value(self._warehouse / table)}"
+                f"{buckets} LOCATION {sql_value(self._warehouse / table)}"
             )
         published = "false"
         if release.folders:

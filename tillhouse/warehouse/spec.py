@@ -57,6 +57,10 @@ class TableSpec:
 
     ``checks`` are SQL conditions that no row may make false. ``sort_key`` orders the stored files,
     ascending with nulls last.
+
+    ``buckets`` stores the rows in that many Spark buckets of the primary key. A join or grouping on
+    the key then takes no shuffle of the table when it is read through the catalog. A task reads a
+    whole bucket, which is why only a unique key qualifies: none of its values can be hot.
     """
 
     fields: tuple[Field, ...]
@@ -66,11 +70,14 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     checks: tuple[str, ...] = ()
     compression: str = "zstd"
+    buckets: int | None = None
 
     def __post_init__(self):
         columns = [*self.names, *self.placement_columns]
         if len(set(columns)) < len(columns):
             raise ValueError(f"a column name is used twice in {', '.join(columns)}")
+        if self.buckets and (not self.primary_key or self.sort_key or self.distribution):
+            raise ValueError("buckets need a primary key, and no sort key or distribution")
         used = {*self.sort_key, *self.primary_key}
         if self.partitioning:
             used.add(self.partitioning.column)

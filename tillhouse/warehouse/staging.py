@@ -11,6 +11,7 @@ from tillhouse.operators.ordering import sort_across_tasks
 from tillhouse.runtime.files import SPLITTABLE_PARQUET
 from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.runtime.tally import Tally
+from tillhouse.warehouse.catalog import Catalog
 from tillhouse.warehouse.constraints import row_rules
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.names import PART_ID, SEGMENT
@@ -45,13 +46,17 @@ def name_by_position(
 
 
 def write_checked(
-    rows: DataFrame, spec: TableSpec, path: str, partitions: Collection[str] | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    path: str,
+    catalog: Catalog,
+    partitions: Collection[str] | None = None,
 ) -> int:
     """Write named rows to a new folder in the table's layout and return how many there were.
 
     Raises :class:`LoadRefused` if any row breaks a rule or belongs outside ``partitions``. The
     rules are counted by the writing tasks, so checking takes no second scan and a task that is
-    run again counts once. Only a sort key causes a shuffle.
+    run again counts once. Only a sort key or buckets cause a shuffle.
     """
     rules = {WRONG_TYPE: "_misfit", **row_rules(spec)}
     if spec.partitioning:
@@ -61,13 +66,17 @@ def write_checked(
         rules[OUT_OF_BOUNDS] += f" OR NOT array_contains(array({allowed}), {PART_ID})"
 
     tally = Tally({"written": "true", **rules})
-    (
+    writer = (
         tally.watch(_laid_out(_typed(rows, spec), spec))
         .drop("_misfit")
         .write.partitionBy(*spec.placement_columns)
-        .options(**SPLITTABLE_PARQUET)
-        .parquet(path, compression=spec.compression)
+        .options(compression=spec.compression, **SPLITTABLE_PARQUET)
     )
+    if spec.buckets:
+        key = list(spec.primary_key)
+        catalog.write_through_table(writer.bucketBy(spec.buckets, key).sortBy(key), path)
+    else:
+        writer.parquet(path)
     counted = tally.counts()
     if problems := {rule: counted[rule] for rule in rules if counted[rule]}:
         raise LoadRefused(problems)
@@ -89,6 +98,8 @@ def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.partitioning:
         rows = rows.withColumn(PART_ID, F.expr(spec.partitioning.route_sql()))
+    if spec.buckets:
+        return rows.repartition(spec.buckets, *map(sql_name, spec.primary_key))
     order = [F.col(sql_name(name)).asc_nulls_last() for name in spec.sort_key]
     if order:
         rows = sort_across_tasks(rows, order)

@@ -104,6 +104,10 @@ class Table:
         rows = self._scan(release.spec, release.folders_covering(ranges))
         return rows.drop(*release.spec.placement_columns)
 
+    def read_bucketed(self) -> DataFrame:
+        """Like :meth:`read`, but through the catalog, where Spark learns of the table's buckets."""
+        return self.warehouse.read_view(self.name).drop(*self.spec.placement_columns)
+
     def count(self) -> int:
         return self.read().count() if self.release().folders else 0
 
@@ -231,7 +235,7 @@ class Table:
         spec, root = spec or seen.spec, self.warehouse.folder
         kept = list(filterfalse(replaces, seen.folders))
         with root.new_subfolder(f"{self.name}/load") as load:
-            written = write_checked(rows, spec, root / load, partitions)
+            written = write_checked(rows, spec, root / load, self.warehouse.catalog, partitions)
             if verify:
                 verify()
             leaves = "".join(f"/{column}=*" for column in spec.placement_columns)

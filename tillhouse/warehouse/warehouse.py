@@ -88,7 +88,8 @@ class Warehouse:
         shared = shared.having(partitioning=ListPartitioning(by, routes, default=None))
         tally = Tally({route.name: route.holds_sql(by) for route in routes})
         with self.folder.new_subfolder(f"{routes[0].name}/load") as load:
-            write_checked(tally.watch(rows.select(*shared.names)), shared, self.folder / load)
+            watched = tally.watch(rows.select(*shared.names))
+            write_checked(watched, shared, self.folder / load, self.catalog)
         counts = tally.counts()
         for name, count in counts.items():
             folders = (f"{load}/{PART_ID}={name}",) if count else ()
