@@ -55,6 +55,34 @@ def test_the_command_line_runs_a_warehouse_from_a_config_file(spark, run, tmp_pa
     assert spark.read.text(run(f"export prices {tmp_path}/out")["prices"]).count() == 4
 
 
+def test_the_command_line_inspects_tops_up_and_samples_a_warehouse(warehouse, run, tmp_path):
+    stock(warehouse)
+    listed = run("partitions prices")["prices"]
+    assert {p["part_id"]: p["row_count"] for p in listed if p["row_count"]} == {"m": 3, "sp": 1}
+    assert run("skew receipt_lines region")["receipt_lines"][0]["top_key_rows"] == 9
+
+    assert run(f"sample {tmp_path}/trial --fraction 1") == ROW_COUNTS
+    with pytest.raises(ValueError, match="already holds"):
+        run(f"sample {tmp_path}/trial")
+
+    admit = f"admit {tmp_path}/receipt_lines.parquet 1"
+    assert run(admit) == {"appended": 9, "quarantined": 2}
+    assert run(admit) == {"appended": 0, "quarantined": 0}
+    assert run("sync 202104 202105") == {"replaced": ["202105"]}
+
+    more = write_csv(tmp_path / "more.csv", [("3", "Kiosk"), ("too", "many", "fields")])
+    totals = {"loaded_rows": 1, "rejected_rows": 1, "refused_files": 0}
+    assert run(f"append channels {more}") == totals
+
+
+def test_a_refused_load_says_why_and_has_its_own_exit_status(run, tmp_path, capsys):
+    write_csv(tmp_path / "channels.csv", [("too", "many", "fields")])
+    with pytest.raises(SystemExit) as stopped:
+        run("load channels")
+    assert stopped.value.code == cli.REFUSED_STATUS
+    assert json.loads(capsys.readouterr().out) == {"refused": {"field_count": 1}}
+
+
 def test_a_warehouse_of_another_year_gains_partitions_as_months_pile_up(warehouse, run):
     assert run("init 2020") == {"tables": sorted(TABLES)}
     run("load receipt_lines")

@@ -1,4 +1,7 @@
-"""The command line: one warehouse job per call, with its outcome printed as a line of JSON."""
+"""The command line: one warehouse job per call, with its outcome printed as a line of JSON.
+
+A load whose data is refused ends with an exit status of its own, since a retry would not help it.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,21 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import functions as F
+
 from tillhouse import retail
+from tillhouse.analytics.sampling import sample_receipts
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.config import Config
+from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.periods import Month, months_of
-from tillhouse.loads.from_files import replace_from_csv
-from tillhouse.loads.from_remote import replace_from_remote, replace_months
+from tillhouse.loads.from_files import REJECT_LIMIT, append_within_reject_limit, replace_from_csv
+from tillhouse.loads.from_remote import (
+    replace_differing_months,
+    replace_from_remote,
+    replace_months,
+)
+from tillhouse.loads.gate import QUARANTINE, append_through_gate
 from tillhouse.loads.upsert import merge_changes
 from tillhouse.marts.headers import HEADERS_TABLE, store_headers
 from tillhouse.marts.serving import copy_for_serving, copy_to_shards
@@ -23,21 +35,28 @@ from tillhouse.plans.backfill import backfill
 from tillhouse.plans.incremental import rebuild_stale_marts
 from tillhouse.plans.refresh import refresh, resume_refresh
 from tillhouse.plans.reporting import REPORTS, store_report
+from tillhouse.quality.skew import distribution_skew
 from tillhouse.runtime.session import build_session
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.streaming.feed import Feed
 from tillhouse.streaming.jobs import STREAMS
-from tillhouse.warehouse import Range, Warehouse, maintenance
+from tillhouse.warehouse import PART_ID, BatchId, LoadRefused, Range, Warehouse, maintenance
 
 Args = argparse.Namespace
 
+REFUSED_STATUS = 3
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     warehouse = args.config.warehouse(build_session())
-    outcome = args.job(warehouse, args)
+    try:
+        outcome = args.job(warehouse, args)
+    except LoadRefused as refusal:
+        print(json.dumps({"refused": refusal.problems}))
+        raise SystemExit(REFUSED_STATUS) from refusal
     if args.config.has_database:
         warehouse.register_all()
     print(json.dumps(outcome, default=str))
@@ -76,6 +95,31 @@ def _load(warehouse: Warehouse, args: Args) -> dict:
     return {name: AuditLog(warehouse).run_step(Step(f"load {name}", f"{name} reload"), load)}
 
 
+def _sync(warehouse: Warehouse, args: Args) -> dict:
+    """Compare months of the receipt lines with their source, and reload those that differ."""
+    receipts, source = warehouse.table("receipt_lines"), args.config.fact("receipt_lines")
+    return {"replaced": replace_differing_months(receipts, source, args.months)}
+
+
+def _append(warehouse: Warehouse, args: Args) -> dict:
+    """Append headed CSV files, skipping bad lines and any file that has too many of them."""
+    files = append_within_reject_limit(warehouse.table(args.table), args.path, args.reject_limit)
+    sums = (sum_or_zero(name).alias(name) for name in ("loaded_rows", "rejected_rows"))
+    return files.agg(*sums, F.count_if(~files.accepted).alias("refused_files")).first().asDict()
+
+
+def _admit(warehouse: Warehouse, args: Args) -> dict:
+    """Append a Parquet folder of receipt lines once, sending the doubtful ones to quarantine."""
+    counts = append_through_gate(
+        warehouse.table("receipt_lines"),
+        warehouse.create_table("receipt_quarantine", QUARANTINE),
+        warehouse.spark.read.schema(retail.RECEIPTS.ddl).parquet(args.path),
+        *(warehouse.table(name).read() for name in ("sales_regions", "channels", "products")),
+        batch=BatchId("admit", args.batch),
+    )
+    return counts._asdict()
+
+
 def _merge(warehouse: Warehouse, args: Args) -> dict:
     """Upsert a Parquet folder of changed receipt lines."""
     changes = warehouse.spark.read.schema(retail.RECEIPT_CHANGES.ddl).parquet(args.path)
@@ -123,6 +167,31 @@ def _export(warehouse: Warehouse, args: Args) -> dict:
     return {args.table: export_csv(warehouse.table(args.table).read(), args.path).path}
 
 
+def _sample(warehouse: Warehouse, args: Args) -> dict:
+    """Fill a new test warehouse with a repeatable share of the receipts and the other tables."""
+    copy = Warehouse(warehouse.spark, args.path)
+    if copy.table_names():
+        raise ValueError(f"{args.path} already holds tables")
+    for table in map(warehouse.table, retail.TABLES):
+        rows = table.read()
+        if table.name == "receipt_lines":
+            rows = sample_receipts(rows, args.fraction)
+        copy.store(table.name, table.spec, rows)
+    return {name: copy.table(name).count() for name in retail.TABLES}
+
+
+def _partitions(warehouse: Warehouse, args: Args) -> dict:
+    """List a table's declared partitions with their bounds and row counts."""
+    listed = maintenance.list_partitions(warehouse.table(args.table)).orderBy(PART_ID)
+    return {args.table: [partition.asDict() for partition in listed.collect()]}
+
+
+def _skew(warehouse: Warehouse, args: Args) -> dict:
+    """Show how evenly each of some columns would spread a table over segments."""
+    judged = distribution_skew(warehouse.table(args.table).read(), args.columns, args.segments)
+    return {args.table: [column.asDict() for column in judged.collect()]}
+
+
 def _split(warehouse: Warehouse, args: Args) -> dict:
     """Give months partitions of their own, out of a table's default one."""
     table = warehouse.table(args.table)
@@ -156,6 +225,11 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "table": {"help": "a table's name"},
     "path": {"help": "a folder on shared storage"},
+    "batch": {"type": int, "help": "the delivery's number; it must be above the last one's"},
+    "columns": {"nargs": "+", "help": "column names"},
+    "--reject-limit": {"type": int, "default": REJECT_LIMIT, "help": "bad lines that fail a file"},
+    "--fraction": {"type": float, "default": 0.1, "help": "the share of the receipts to keep"},
+    "--segments": {"type": int, "default": 8, "help": "the number of segments to spread over"},
     "--month": {"type": Month.of, "help": "the month, or any month of the year, to report on"},
     "--months": {"type": Month.of, "nargs": "+", "help": "replace only these months"},
     "--resume": {"action": "store_true", "help": "finish the month's latest run"},
@@ -180,6 +254,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh, "month", "--resume")
     add(_backfill, "months")
     add(_load, "table", "--months")
+    add(_sync, "months")
+    add(_append, "table", "path", "--reject-limit")
+    add(_admit, "path", "batch")
     add(_merge, "path")
     add(_marts, "months")
     add(_trailing, "month")
@@ -188,6 +265,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_stream, "stream", "path", "--interval", "--files-per-batch")
     add(_serve, "month")
     add(_export, "table", "path")
+    add(_sample, "path", "--fraction")
+    add(_partitions, "table")
+    add(_skew, "table", "columns", "--segments")
     add(_split, "table", "months")
     add(_roll, "table", "--min-days")
     add(_compact, "table")

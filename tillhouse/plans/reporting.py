@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.baskets import Baskets
+from tillhouse.analytics.sketches import receipt_size_quantiles
 from tillhouse.audit.log import LOG_TABLE, AuditLog, Step
 from tillhouse.audit.runs import days_without_finish, job_runs
 from tillhouse.functions.periods import Month, months_of
 from tillhouse.marts.stored import INPUT_TABLES
-from tillhouse.models import anomalies, directions, forecast, recommendations, seasons
+from tillhouse.models import anomalies, directions, forecast, plan_risk, recommendations, seasons
 from tillhouse.quality import duplicates, integrity, plausibility
 from tillhouse.reports import assortment, attainment, sales, targets, trends
 from tillhouse.warehouse import Range, Table, TableSpec, Warehouse
@@ -29,6 +31,11 @@ class Report(NamedTuple):
     covers: Literal["year", "month"] | None = None
 
 
+def _miss_risk(sales: DataFrame, plan: DataFrame, products: DataFrame, month: Month) -> DataFrame:
+    """One month's risks, learned from the twelve months before it."""
+    return plan_risk.miss_risk(sales, plan, products, month.shift(-12), month, month)
+
+
 REPORTS = {
     "year_to_date": Report(attainment.year_to_date, INPUT_TABLES, "year"),
     "subtotals": Report(attainment.subtotals, INPUT_TABLES, "year"),
@@ -44,12 +51,19 @@ REPORTS = {
     "allocation": Report(targets.allocate_plan, INPUT_TABLES, "month"),
     "balanced_targets": Report(targets.balance_plan, INPUT_TABLES, "month"),
     "forecast": Report(forecast.forecast_month, (SALES, "products"), "month"),
+    "miss_risk": Report(_miss_risk, INPUT_TABLES, "month"),
     "growth": Report(trends.growth_bridge, (SALES,), "month"),
     "bestsellers": Report(trends.bestseller_spells, (SALES, "products")),
     "revenue": Report(sales.revenue, (SALES, "prices")),
     "direction_stats": Report(sales.direction_stats, (SALES, "products")),
     "top_ten": Report(partial(assortment.monthly_top_products, count=10), (SALES, "products")),
+    "largest_receipts": Report(partial(sales.top_receipts, count=100), (SALES,)),
+    "receipt_sizes": Report(receipt_size_quantiles, (SALES,)),
     "basket_pairs": Report(lambda sales: Baskets(sales).pairs_with_lift(5), (SALES,)),
+    "frequent_sets": Report(lambda sales: Baskets(sales).frequent_sets(10, max_size=4), (SALES,)),
+    "affinity_groups": Report(
+        lambda sales: Baskets(sales).affinity_groups(3, min_overlap=Fraction(1, 10)), (SALES,)
+    ),
     "suggestions": Report(recommendations.suggest_products, (SALES,)),
     "suggested_directions": Report(directions.suggest_directions, ("products",)),
     "unusual_days": Report(anomalies.unusual_days, (SALES,)),
