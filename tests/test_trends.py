@@ -31,11 +31,11 @@ def test_a_product_exactly_on_a_variation_limit_gets_the_steadier_class(spark):
     assert_same_rows(classes, [(1, "X"), (2, "Y"), (3, "Z")])
 
 
-def test_a_week_without_sales_is_a_stock_out_only_for_a_daily_seller(spark):
-    daily = [line(f"2021-05-{number:02d}") for number in [*range(1, 9), *range(16, 20), 22]]
+def test_ten_days_without_sales_are_a_stock_out_only_for_a_daily_seller(spark):
+    daily = [line(f"2021-05-{number:02d}") for number in [*range(1, 9), *range(19, 23)]]
     monthly = [line(f"2021-{month:02d}-01", material="200") for month in range(1, 13)]
     sales = frame(spark, [*daily, *daily, *monthly, line("2021-05-12", quantity=-1)])
-    expected = ("R001", 100, day("2021-05-09"), day("2021-05-15"), 7, 6)
+    expected = ("R001", 100, day("2021-05-09"), day("2021-05-18"), 10, 10)
     assert_same_rows(stock_outs(sales, 2021), [expected])
 
 

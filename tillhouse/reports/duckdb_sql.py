@@ -266,7 +266,7 @@ WITH sellers AS (
 SELECT region, material, sold[i] + 1 AS gap_start, sold[i + 1] - 1 AS gap_end,
        (gap_end - gap_start + 1)::INTEGER AS gap_days,
        gap_days * len(sold) // (sold[-1] - sold[1] + 1 - gap_days) AS missed_days
-FROM (SELECT *, unnest(range(1, len(sold))) AS i FROM sellers) WHERE missed_days >= 5
+FROM (SELECT *, unnest(range(1, len(sold))) AS i FROM sellers) WHERE missed_days >= 10
 """
 
 BESTSELLER_HISTORY = f"""

@@ -78,12 +78,12 @@ def xyz_by_region(sales: DataFrame, year: int) -> DataFrame:
 
 
 def stock_outs(
-    sales: DataFrame, year: int, min_selling_days: int = 10, min_missed_days: int = 5
+    sales: DataFrame, year: int, min_selling_days: int = 10, min_missed_days: int = 10
 ) -> DataFrame:
     """The spells in a year when a regular seller went unsold in a region and then came back.
 
     ``missed_days`` is how many selling days the spell should have had, at the rate that the product
-    kept up in the region outside it. Chance rarely explains five, so the shelf was probably empty.
+    kept up in the region outside it. Chance rarely explains ten, so the shelf was probably empty.
     """
     purchases = _purchases(sales.where(in_year("sale_date", year)))
     return (
