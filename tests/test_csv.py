@@ -92,7 +92,11 @@ def test_an_export_never_replaces_an_existing_folder(spark, tmp_path):
         export_csv(frame(spark, [], NOTES), str(tmp_path))
 
 
-def test_every_short_text_of_awkward_characters_reads_back_without_loss(spark, tmp_path):
+@pytest.mark.parametrize("by_sparks_reader", [False, True])
+def test_every_short_text_of_awkward_characters_reads_back_without_loss(
+    spark, tmp_path, monkeypatch, by_sparks_reader
+):
+    monkeypatch.setattr(CsvFiles, "_are_regular", lambda files, spark: by_sparks_reader)
     awkward = 'a;" \\\r\n\t#я🌿\0'
     texts = NAMES + ["".join(text) for size in range(5) for text in product(awkward, repeat=size)]
     spec, rows = TableSpec.of(a="string", b="string"), list(zip(texts, texts))
@@ -101,7 +105,7 @@ def test_every_short_text_of_awkward_characters_reads_back_without_loss(spark, t
 
 
 @pytest.mark.parametrize("multiline", [False, True])
-@pytest.mark.parametrize("bad_line", ["x;a", "3", "3;a;b", '3;"open'])
+@pytest.mark.parametrize("bad_line", ["x;a", "3", "3;a;b", '3;"open', "", '3;in"si"de'])
 def test_one_bad_line_fails_a_full_load(warehouse, tmp_path, multiline, bad_line):
     table = warehouse.create_table("notes", NOTES)
     table.append_values([(1, "old")])
@@ -176,3 +180,11 @@ def test_stray_quotes_in_a_large_file_are_reported_by_line(
     assert parsed.count() == len(lines) - 1
     bad = bad_records(parsed).select("line_no", "reason")
     assert_same_rows(bad, [(number, "quoting") for number in (1, 502, 505)])
+
+
+@pytest.mark.parametrize("header", [False, True])
+def test_a_small_file_with_windows_endings_keeps_its_quoted_line_breaks(spark, tmp_path, header):
+    lines = ["n;note"] * header + ['1;"a\r\nb"', '2;"c\nd"', "3;plain"]
+    files = CsvFiles(file_of(tmp_path / "a.csv", *lines, ending="\r\n"), header, multiline=True)
+    read = files.scan(spark, NOTES).drop("file_name")
+    assert_same_rows(read, [(1, "a\r\nb"), (2, "c\nd"), (3, "plain")])

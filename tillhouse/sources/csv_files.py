@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
 from tillhouse.runtime.files import unique_name
 from tillhouse.runtime.sizing import each_file_fits_a_task
 from tillhouse.sources.csv_lines import join_quoted_breaks, numbered_lines, unescaped_name
@@ -33,8 +32,8 @@ class CsvFiles:
     By default each line is a record, and a bad line never affects its neighbours. With
     ``multiline`` a quoted field may hold line breaks, so a stray quote can spoil the whole read.
 
-    A large file is read by many tasks either way. Small ``multiline`` files are left to Spark's
-    own reader, which takes fewer passes but gives a bad record no line number.
+    A large file is read by many tasks either way. Small and regular ``multiline`` files are left
+    to Spark's own reader, which takes fewer passes but gives a bad record no line number.
     """
 
     path: str
@@ -45,8 +44,8 @@ class CsvFiles:
         """Every record with its ``file_name``, the declared columns and a ``reason`` if bad."""
         if not self.multiline:
             records = read_lines(spark, self.path, spec)
-        elif each_file_fits_a_task(spark, self.path):
-            return union_all([self._parse_records(spark, spec), self._unclosed_quotes(spark)])
+        elif each_file_fits_a_task(spark, self.path) and self._are_regular(spark):
+            return self._parse_records(spark, spec)
         else:
             records = _judged(join_quoted_breaks(numbered_lines(spark, self.path)), spec)
         return records.where(F.col("line_no") != 1) if self.header else records
@@ -67,25 +66,35 @@ class CsvFiles:
             charToEscapeQuoteEscaping=QUOTE,
             header=self.header,
             multiLine=True,
-            # A header shows which line ending a file uses; a first record might quote another.
-            lineSep=None if self.header else "\n",
+            lineSep="\n",
             # By default Spark would read quoted empty text as null too.
             nullValue=unique_name("null"),
             columnNameOfCorruptRecord="raw_line",
             unescapedQuoteHandling="RAISE_ERROR",
         ).withColumn("file_name", unescaped_name(F.col("_metadata.file_name")))
         misshapen = "IF(raw_line IS NULL, NULL, 'field_count')"
-        return conform_fields(records, names, misshapen, spec).drop(*names)
-
-    def _unclosed_quotes(self, spark: SparkSession) -> DataFrame:
-        """A bad record for each file that ends inside a quote, which Spark's reader lets pass."""
-        return (
-            spark.read.text(self.path)
-            .groupBy(unescaped_name(F.col("_metadata.file_name")).alias("file_name"))
-            .agg(F.sum(quote_count("value")).alias("quotes"))
-            .where(F.col("quotes").bitwiseAND(1) == 1)
-            .selectExpr("file_name", "CAST(NULL AS bigint) AS line_no", "'quoting' AS reason")
+        parsed = conform_fields(records, names, misshapen, spec).drop(*names)
+        return parsed.withColumn("line_no", F.lit(None).cast("bigint"))
+
+    def _are_regular(self, spark: SparkSession) -> bool:
+        """Whether the files show no sign of what Spark's reader would change or let pass.
+
+        It rewrites quoted line breaks in a file with Windows endings, skips blank lines, and
+        accepts a quote in the middle of a field or one that is never closed.
+        """
+        line = F.col("value")
+        stray_quote = line.contains(QUOTE) & line.rlike('[^;"]"[^;"]')
+        place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+        signs = spark.read.text(self.path, lineSep="\n").select(
+            "_metadata.file_path",
+            place.alias("place"),
+            line.endswith("\r").alias("windows_ending"),
+            ((F.trim(line) == "") | stray_quote).alias("doubtful"),
+            quote_count("value").alias("quotes"),
         )
+        irregular = F.expr("min_by(windows_ending, place) OR any(doubtful) OR sum(quotes) % 2 = 1")
+        files = signs.groupBy("file_path").agg(irregular.alias("irregular"))
+        return files.where("irregular").isEmpty()
 
 
 def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
