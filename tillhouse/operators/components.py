@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import frees_scratch, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node``, the smallest node of its component (``group_id``) and its ``group_size``.
 
-    ``edges`` has two columns of nodes. In each step every node merges into its neighbour, or
-    itself, with the smallest hash. That shrinks the graph by a constant factor whatever its shape,
-    so even a long chain takes a logarithmic number of steps.
+    ``edges`` has two columns of nodes.
+    """
+    rooted = nodes.toDF("node").join(component_roots(edges), "node", "left")
+    rooted = materialize(rooted.select("node", F.coalesce("root", "node").alias("root")), "roots")
+    groups = rooted.groupBy("root").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return join_lookup(rooted, groups, ["root"]).drop("root")
+
+
+@frees_scratch
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a neighbour, with the ``root`` that stands for its component.
+
+    In each step every node merges into its neighbour, or itself, with the smallest hash. That
+    shrinks the graph by a constant factor whatever its shape, so even a long chain takes a
+    logarithmic number of steps. The edges of a hub are spread over tasks.
     """
     graph, merges = materialize(edges.toDF("a", "b").where("a != b"), "edges"), []
     while not graph.isEmpty():
-        merged = materialize(_merge_targets(graph, seed=len(merges)), "merges")
-        merges.append(merged)
-        graph = materialize(_contracted(graph, merged), "edges")
+        merges.append(materialize(_merge_targets(graph, seed=len(merges)), "merges"))
+        graph = materialize(_contracted(graph, merges[-1]), "edges")
 
     # Followed from the last step backwards, each join is only as large as the graph then was.
-    roots = None
-    for merged in [*reversed(merges), nodes.toDF("node").withColumn("target", F.col("node"))]:
-        if roots is not None:
-            followed = merged.join(roots.toDF("target", "root"), "target", "left")
-            merged = followed.select("node", F.coalesce("root", "target").alias("target"))
-        roots = merged
-    roots = materialize(roots, "roots")
-    groups = roots.groupBy("target").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return join_lookup(roots, groups, ["target"]).drop("target")
+    roots = merges.pop() if merges else graph
+    for merged in reversed(merges):
+        followed = join_lookup(merged, roots.toDF("target", "root"), ["target"], "left")
+        roots = materialize(followed.selectExpr("node", "coalesce(root, target) AS root"), "roots")
+    return roots.toDF("node", "root")
 
 
 def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
@@ -46,10 +53,10 @@ def _merge_targets(graph: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(graph: DataFrame, merged: DataFrame) -> DataFrame:
+    for end in "ab":
+        graph = join_lookup(graph, merged.toDF(end, f"to_{end}"), [end])
     return (
-        graph.join(merged.toDF("a", "to_a"), "a")
-        .join(merged.toDF("b", "to_b"), "b")
-        .where("to_a != to_b")
+        graph.where("to_a != to_b")
         .select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
         .distinct()
     )

@@ -15,7 +15,11 @@ def with_stable_id(rows: DataFrame, name: str, among: str = "true") -> DataFrame
     rows that meet the SQL condition ``among`` are given that care.
     """
     columns = list(map(sql_name, rows.columns))
-    values = ", ".join(f"{column}, {column} IS NULL" for column in columns)
+    # Spark does not hash maps, so those count by their text.
+    values = ", ".join(
+        f"{f'string({column})' if 'map<' in data_type else column}, {column} IS NULL"
+        for column, (_, data_type) in zip(columns, rows.dtypes)
+    )
     return (
         rows.selectExpr("*", f"IF({among}, xxhash64({values}), NULL) AS _digest")
         .sortWithinPartitions("_digest")

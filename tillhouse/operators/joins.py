@@ -64,7 +64,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
-def _key_hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
+def key_hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
     """A hash of the keys in the types that they have in ``rows``, so that both sides agree."""
     types = dict(rows.dtypes)
     return f"xxhash64({', '.join(f'try_cast({sql_name(key)} AS {types[key]})' for key in keys)})"
@@ -72,7 +72,7 @@ def _key_hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
 
 def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that fills over a quarter of a task, and how many quarters it fills."""
-    probed = rows.selectExpr(f"{_key_hash_sql(rows, keys)} AS key").sample(PROBED_SHARE, seed=0)
+    probed = rows.selectExpr(f"{key_hash_sql(rows, keys)} AS key").sample(PROBED_SHARE, seed=0)
     counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).take(SALTED_KEYS + 1))
     piece = max(counts.pop(None, 0) / shuffle_tasks(rows.sparkSession) / 4, 1)
     return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
@@ -82,7 +82,7 @@ def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], pieces: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row in one piece of its key, and each lookup row in all of them."""
-    key = _key_hash_sql(rows, keys)
+    key = key_hash_sql(rows, keys)
     hot = ", ".join(f"{value}L" for value in pieces)
     entries = ", ".join(f"{value}L, {count}" for value, count in pieces.items())
     count = f"IF({key} IN ({hot}), map({entries})[{key}], 1)"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,7 @@ def side_by_side(
     """Run a job for each item. All of them finish before the first failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(job), item)
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in dict.fromkeys(items)
         }
     return {item: future.result() for item, future in futures.items()}
@@ -30,6 +31,6 @@ def side_by_side(
 def meanwhile(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
     """Run a job during a block. The block's end waits for it and raises its failure, if any."""
     with ThreadPoolExecutor(1) as pool:
-        future = pool.submit(inheritable_thread_target(spark)(job))
+        future = pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
         yield future
     future.result()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from tillhouse.runtime.files import SPLITTABLE_PARQUET, Folder, unique_name
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FOLDERS: dict[tuple[str, str], str] = {}
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,8 +34,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for data that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{unique_name(label)}"
+    """An unused path in the shared folder, for data that lasts as long as its scope.
+
+    Outside any :func:`scratch_scope`, that is as long as the application.
+    """
+    return f"{_SCOPE.get() or _application_folder(spark)}/{unique_name(label)}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, all scratch data that was written during it."""
+    scratch = Folder(spark, _application_folder(spark))
+    with scratch.new_subfolder("scope", keep=False) as name:
+        outer = _SCOPE.set(scratch / name)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job on a DataFrame write its result down and remove its intermediate tables."""
+
+    @functools.wraps(job)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, job.__name__.strip("_"))
+        with scratch_scope(rows.sparkSession):
+            return write_table(job(rows, *args, **kwargs), path)
+
+    return run
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -41,19 +71,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, fixes anything that depends on task layout, and gives the optimizer a
     measured size to choose later joins by.
     """
-    return _written(rows, scratch_path(rows.sparkSession, label))
+    return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that an endless job leaves no litter."""
-    spark = rows.sparkSession
-    scratch = Folder(spark, _application_folder(spark))
-    with scratch.new_subfolder(label, keep=False) as name:
-        yield _written(rows, scratch / name)
+    with scratch_scope(rows.sparkSession):
+        yield materialize(rows, label)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder as Parquet, and return them as read from there."""
     rows.write.options(**SPLITTABLE_PARQUET).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
