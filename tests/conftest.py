@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
 from tests.odd_extracts import odd_tables, write_extracts
-from tillhouse import Warehouse, build_session
+from tillhouse import Table, Warehouse, build_session
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +48,27 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stopping_after(monkeypatch):
+    """Let the job in a block die as soon as it has published so many changes."""
+
+    @contextmanager
+    def block(changes):
+        publish, done = Table.publish, count(1)
+
+        def publish_and_die(table, *arguments):
+            before = table.version
+            publish(table, *arguments)
+            if table.version != before and next(done) == changes:
+                raise RuntimeError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+            patch.setattr(Table, "publish", publish_and_die)
+            yield
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -6,7 +6,7 @@ import pytest
 
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.parallel import meanwhile, side_by_side
-from tillhouse.runtime.scratch import materialize, materialized, shared_folder
+from tillhouse.runtime.scratch import frees_scratch, materialize, materialized, shared_folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
@@ -30,6 +30,19 @@ def test_a_result_for_one_block_is_removed_after_it(spark):
     assert not folder.exists()
 
 
+def test_a_job_keeps_its_result_and_frees_the_tables_of_all_its_threads(spark):
+    made = []
+
+    @frees_scratch
+    def job(rows):
+        made.extend(side_by_side(spark, lambda name: materialize(rows, name), "ab").values())
+        return made[0].union(made[1])
+
+    assert job(spark.range(3)).count() == 6
+    files = [Path(file.removeprefix("file://")) for table in made for file in table.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+
+
 def test_only_one_of_many_writers_gets_a_file_name(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     won = side_by_side(spark, lambda text: folder.write_once("note.json", text), "абвгде")

@@ -235,3 +235,26 @@ def test_ids_continue_from_the_stored_maximum_and_never_change(spark, warehouse)
     added = [IdSequence(table).assign(frame(spark, zip(batch), keys), ["key"]) for batch in batches]
     assert added == [2, 2, 0]
     assert_same_rows(table.read(), [(1, "b"), (2, "m"), (3, "a"), (4, "z")])
+
+
+def test_a_batch_that_comes_after_a_later_one_is_loaded(spark, warehouse):
+    table, rows = warehouse.create_table("numbers", TableSpec.of(n="bigint")), spark.range(1)
+    loaded = [table.append_once(rows, BatchId("till", n)) for n in (17, 15, 16, 16, 15, 17)]
+    assert loaded == [1, 1, 1, 0, 0, 0]
+    assert table.release().marks == {"till": [[15, 17]]}
+
+
+@pytest.mark.parametrize(
+    ("data_type", "fitting", "lossy"),
+    [
+        ("int", "66.0", "66.7"),
+        ("int", "66D", "66.7D"),
+        ("decimal(5,1)", "'66.70'", "'66.75'"),
+        ("date", "TIMESTAMP_NTZ '2021-05-01 00:00:00'", "TIMESTAMP_NTZ '2021-05-01 09:30:00'"),
+    ],
+)
+def test_a_value_is_never_cut_to_fit_its_column(spark, warehouse, data_type, fitting, lossy):
+    table = warehouse.create_table("numbers", TableSpec.of(n=data_type))
+    assert table.append(spark.sql(f"VALUES ({fitting}), (NULL)")) == 2
+    with pytest.raises(LoadRefused, match="does not fit its type: 1"):
+        table.append(spark.sql(f"VALUES ({lossy})"))

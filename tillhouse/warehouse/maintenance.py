@@ -19,6 +19,7 @@ from tillhouse.warehouse.constraints import require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.names import PART_ID, partition_of
 from tillhouse.warehouse.partitioning import DeclaredPartitioning, Range, RangePartitioning
+from tillhouse.warehouse.releases import EXCHANGE, Release
 from tillhouse.warehouse.staging import OUT_OF_BOUNDS
 from tillhouse.warehouse.table import Table
 
@@ -85,9 +86,12 @@ def exchange(table: Table, partition: str, stage: Table) -> None:
 
     The twin has routed and checked its rows exactly as the table would, so any row that it holds
     in another partition is out of bounds. If there is one, :class:`LoadRefused` reports how many
-    and nothing changes. The table is published first: its readers see the old partition or the
-    new one, whatever happens to the twin.
+    and nothing changes. The table is published first, with a note of the rows that leave it, so
+    its readers see the old partition or the new one. Running an exchange again after it stopped
+    midway completes it.
     """
+    if _finish_exchange(table) == (partition, stage.name):
+        return
     target, staged = table.release(), stage.release()
     layout = target.spec.partitioning
     if not isinstance(layout, DeclaredPartitioning) or partition not in layout.names:
@@ -104,8 +108,26 @@ def exchange(table: Table, partition: str, stage: Table) -> None:
 
     leaving = tuple(folder for folder in target.folders if partition_of(folder) == partition)
     swapped = (*(folder for folder in target.folders if folder not in leaving), *staged.folders)
-    table.publish(lambda current: replace(current, folders=swapped), target.number)
-    stage.publish(lambda current: replace(current, folders=leaving), staged.number)
+    note = dict(partition=partition, stage=stage.name, arrived=staged.folders, leaving=leaving)
+    marks = {**target.marks, EXCHANGE: note}
+    table.publish(lambda current: replace(current, folders=swapped, marks=marks), target.number)
+    _finish_exchange(table)
+
+
+def _finish_exchange(table: Table) -> tuple[str, str] | None:
+    """Hand the rows that have left a table to its twin. Returns the partition and twin, if any."""
+    note = table.release().marks.get(EXCHANGE)
+    if not note:
+        return None
+
+    def handed_over(current: Release) -> Release:
+        moved = {*note["arrived"], *note["leaving"]}
+        folders = (*(folder for folder in current.folders if folder not in moved), *note["leaving"])
+        return replace(current, spec=current.spec or table.spec, folders=folders)
+
+    table.warehouse.table(note["stage"]).publish(handed_over)
+    table.publish(lambda current: current.without_mark(EXCHANGE))
+    return note["partition"], note["stage"]
 
 
 def fragmented_partitions(table: Table, min_loads: int = 2) -> list[str]:

@@ -90,11 +90,20 @@ def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
         name = value = sql_name(field.name)
         if given_type != field.data_type:
             value = f"try_cast({name} AS {field.data_type})"
-            losses.append(f"({name} IS NOT NULL AND {value} IS NULL)")
+            losses.append(_loses_sql(name, value, given_type, field.data_type))
         values.append(f"{value} AS {name}")
     return rows.selectExpr(*values, f"{' OR '.join(losses) or 'false'} AS _misfit")
 
 
+def _loses_sql(given: str, cast: str, given_type: str, data_type: str) -> str:
+    """Whether a cast made a value null, or cut something off it such as a fraction."""
+    if given_type == "string" and data_type.startswith("decimal"):
+        return f"({given} IS NOT NULL AND (try_cast({given} AS double) = {cast}) IS NOT TRUE)"
+    if given_type in ("string", "void") or data_type in ("string", "float", "double"):
+        return f"({given} IS NOT NULL AND {cast} IS NULL)"
+    return f"(NOT try_cast({cast} AS {given_type}) <=> {given})"
+
+
 def _laid_out(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.partitioning:
         rows = rows.withColumn(PART_ID, F.expr(spec.partitioning.route_sql()))

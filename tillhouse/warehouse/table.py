@@ -26,18 +26,26 @@ logger = logging.getLogger(__name__)
 
 
 class BatchId(NamedTuple):
-    """One of the rising numbers under which a source delivers its batches."""
+    """One of the numbers under which a source delivers its batches, in any order."""
 
     source: str
     number: int
 
-    @property
-    def marks(self) -> dict[str, int]:
-        """What a write saves with its rows, so that :meth:`Table.has_batch` knows the batch."""
-        return {self.source: self.number}
-
     def is_in(self, release: Release) -> bool:
-        return self.source in release.marks and self.number <= release.marks[self.source]
+        return any(first <= self.number <= last for first, last in self._runs(release))
+
+    def noted_in(self, release: Release) -> dict[str, list[list[int]]]:
+        """The mark that adds this batch to those applied: each unbroken run's first and last."""
+        runs: list[list[int]] = []
+        for first, last in sorted([*self._runs(release), [self.number, self.number]]):
+            if runs and first == runs[-1][1] + 1:
+                runs[-1][1] = last
+            else:
+                runs.append([first, last])
+        return {self.source: runs}
+
+    def _runs(self, release: Release) -> list[list[int]]:
+        return release.marks.get(self.source, [])
 
 
 class StagedLoad(NamedTuple):
@@ -133,7 +141,7 @@ class Table:
         if batch.is_in(release):
             return 0
         named = name_by_position(rows, release.spec)
-        return self._stage(named, release, marks=batch.marks, clashes=batch.is_in).publish()
+        return self._stage(named, release, batch=batch).publish()
 
     def append_values(
         self, values: Iterable[Sequence], columns: Sequence[str] | None = None
@@ -143,18 +151,30 @@ class Table:
         return self.append(literal_rows(self.spark, values, given.ddl).coalesce(1), columns)
 
     def overwrite(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, **options: Any
+    ) -> int:
+        """Replace the table, or the listed partitions, with rows and return their number.
+
+        This is :meth:`stage_overwrite`, whose options it takes, published at once.
+        """
+        return self.stage_overwrite(rows, partitions, **options).publish()
+
+    def stage_overwrite(
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         *,
         spec: TableSpec | None = None,
         marks: Mapping[str, Any] | None = None,
+        batch: BatchId | None = None,
         based_on: int | None = None,
-    ) -> int:
-        """Replace the table, or the listed partitions, with rows and return their number.
+        verify: Callable[[], None] | None = None,
+    ) -> StagedLoad:
+        """Write and check new content, leaving it to the caller to publish it.
 
         A listed partition that gets no rows becomes empty, and a row that belongs in an unlisted
-        one is refused. A new ``spec`` takes effect together with the rows.
+        one is refused. A new ``spec`` takes effect, and a ``batch`` counts as applied, together
+        with the rows. ``verify`` is called once they are written, and can refuse them by raising.
         """
         release = self.release()
         spec = spec or release.spec
@@ -167,17 +187,10 @@ class Table:
             partitions=partitions,
             replaces=lambda folder: partitions is None or partition_of(folder) in partitions,
             marks=marks,
+            batch=batch,
             based_on=based_on,
-        ).publish()
-
-    def stage_replacement(self, rows: DataFrame, verify: Callable[[], None]) -> StagedLoad:
-        """Write and check the table's next content, leaving it to the caller to publish it.
-
-        ``verify`` is called once the rows are written, and can refuse them by raising.
-        """
-        release = self.release()
-        named = name_by_position(rows, release.spec)
-        return self._stage(named, release, replaces=lambda folder: True, verify=verify)
+            verify=verify,
+        )
 
     def rearrange(
         self, regroup: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None = None
@@ -223,6 +236,7 @@ class Table:
         partitions: Collection[str] | None = None,
         replaces: Callable[[str], bool] = lambda folder: False,
         marks: Mapping[str, Any] | None = None,
+        batch: BatchId | None = None,
         based_on: int | None = None,
         clashes: Callable[[Release], bool] = lambda current: False,
         verify: Callable[[], None] | None = None,
@@ -246,10 +260,11 @@ class Table:
         def with_staged(current: Release) -> Release:
             staying = list(filterfalse(replaces, current.folders))
             has_unseen_keys = spec.primary_key and not set(staying).issubset(kept)
-            if current.spec != seen.spec or has_unseen_keys or clashes(current):
+            is_repeat = batch and batch.is_in(current)
+            if current.spec != seen.spec or has_unseen_keys or is_repeat or clashes(current):
                 raise ConcurrentChange(f"{self.name} changed during the load")
-            folders = (*staying, *staged)
-            return Release(spec=spec, folders=folders, marks={**current.marks, **(marks or {})})
+            noted = {**current.marks, **(marks or {}), **(batch.noted_in(current) if batch else {})}
+            return Release(spec=spec, folders=(*staying, *staged), marks=noted)
 
         return StagedLoad(self, written, with_staged, based_on)
 
