@@ -92,11 +92,7 @@ def test_an_export_never_replaces_an_existing_folder(spark, tmp_path):
         export_csv(frame(spark, [], NOTES), str(tmp_path))
 
 
-@pytest.mark.parametrize("by_sparks_reader", [False, True])
-def test_every_short_text_of_awkward_characters_reads_back_without_loss(
-    spark, tmp_path, monkeypatch, by_sparks_reader
-):
-    monkeypatch.setattr(CsvFiles, "_are_regular", lambda files, spark: by_sparks_reader)
+def test_every_short_text_of_awkward_characters_reads_back_without_loss(spark, tmp_path):
     awkward = 'a;" \\\r\n\t#я🌿\0'
     texts = NAMES + ["".join(text) for size in range(5) for text in product(awkward, repeat=size)]
     spec, rows = TableSpec.of(a="string", b="string"), list(zip(texts, texts))
@@ -153,7 +149,7 @@ def test_deliveries_to_a_keyed_table_are_each_checked_by_themselves(warehouse, t
 
 @pytest.fixture
 def tiny_blocks(configure):
-    """Make a file of a few hundred lines count as too large for one task."""
+    """Make a file of a few hundred lines span several blocks."""
     configure({"spark.sql.files.maxPartitionBytes": "3000"})
 
 
@@ -170,16 +166,40 @@ def test_a_large_file_with_quoted_line_breaks_is_read_in_blocks(
     assert read.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
-def test_stray_quotes_in_a_large_file_are_reported_by_line(
-    spark, tmp_path, tiny_blocks, monkeypatch
+def test_a_span_is_judged_by_the_grammar_and_its_inner_lines_are_never_records(
+    spark, tmp_path, tiny_blocks
 ):
-    monkeypatch.setattr("tillhouse.sources.csv_lines.MAX_LINES_PER_RECORD", 100)
-    lines = ['1;"open', *["2;fine"] * 500, '3;shut"', '4;"two', 'lines"', '5;"never shut']
+    inner = ["2;looks fine"] * 500
+    lines = ['1;"open', *inner, '3;"quoted"', '4;shut"', '5;"two', 'lines"', '6;"open', *inner]
     files = CsvFiles(file_of(tmp_path / "a.csv", *lines), header=False, multiline=True)
-    parsed = files.parse(spark, NOTES)
-    assert parsed.count() == len(lines) - 1
-    bad = bad_records(parsed).select("line_no", "reason")
-    assert_same_rows(bad, [(number, "quoting") for number in (1, 502, 505)])
+    assert_same_rows(
+        files.parse(spark, NOTES).select("line_no", "reason", "note"),
+        [(1, "quoting", None), (504, None, "two\nlines"), (506, "quoting", None)],
+    )
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_field_of_any_number_of_lines_is_loaded_and_exported(warehouse, tmp_path, ending):
+    text = f"7;inside{ending}" * 120_000
+    path = file_of(tmp_path / "a.csv", "n;note", f'1;"{text}"', "2;after", ending=ending)
+    table = warehouse.create_table("notes", NOTES)
+    assert replace_from_csv(table, CsvFiles(path, multiline=True)) == 2
+    written = export_csv(table.read(), str(tmp_path / "out")).records(warehouse.spark)
+    assert_same_rows(written.select("raw_line"), [(f'1;"{text}"',), ("2;after",)])
+
+
+@pytest.mark.parametrize("block_bytes", ["500", "128m"])
+def test_a_load_has_one_outcome_at_any_block_size(warehouse, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    table, lines = warehouse.create_table("notes", NOTES), ["2;some text"] * 100
+    file_of(tmp_path / "in" / "whole.csv", "n;note", "1;a")
+    file_of(tmp_path / "in" / "parted.csv" / "00", "n;note", *lines)
+    file_of(tmp_path / "in" / "parted.csv" / "01", *lines)
+    assert replace_from_csv(table, CsvFiles(str(tmp_path / "in"), multiline=True)) == 201
+
+    bad = file_of(tmp_path / "bad.csv", "n;note", *lines, '3;a""b', '3;""x""')
+    with pytest.raises(LoadRefused, match="quoting: 2"):
+        replace_from_csv(table, CsvFiles(bad, multiline=True))
 
 
 @pytest.mark.parametrize("header", [False, True])

@@ -70,7 +70,7 @@ def replace_from_deliveries(
 def append_conforming(table: Table, lines: DataFrame, header: bool = True) -> DataFrame:
     """Append the lines that fit the table's types and widths, and return those that do not."""
     spec = table.spec
-    parsed = parse_lines(lines, spec, header)
+    parsed = materialize(parse_lines(lines, spec, header), "parsed")
     table.append(sound_records(parsed).select(*spec.names))
     return bad_records(parsed)
 
@@ -121,4 +121,4 @@ def _stage_csv(table: Table, files: CsvFiles, spec: TableSpec) -> StagedLoad:
             raise LoadRefused(problems)
 
     records = sound_records(tally.watch(parsed)).drop("reason")
-    return table.stage_replacement(records, verify=refuse_bad_records)
+    return table.stage_overwrite(records, verify=refuse_bad_records)

@@ -15,13 +15,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
 
 
-def each_file_fits_a_task(spark: SparkSession, path: str) -> bool:
-    """Whether no file under a path exceeds ``spark.sql.files.maxPartitionBytes``; none is read."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    limit = _settings(spark).filesMaxPartitionBytes()
-    return estimated_bytes(files) <= limit or files.where(files["length"] > limit).isEmpty()
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -7,113 +7,59 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.runtime.files import unique_name
-from tillhouse.runtime.sizing import each_file_fits_a_task
-from tillhouse.sources.csv_lines import join_quoted_breaks, numbered_lines, unescaped_name
-from tillhouse.sources.csv_records import (
-    QUOTE,
-    SEPARATOR,
-    conform_fields,
-    parse_lines,
-    quote_count,
-    record_text,
-    sound_records,
-)
+from tillhouse.sources.csv_lines import numbered_lines, numbered_records
+from tillhouse.sources.csv_records import parse_lines, record_text, sound_records
 from tillhouse.warehouse import TableSpec
 
-# Files with quoted line breaks read fastest when a task can take one whole.
-MAX_RECORDS_PER_FILE = 500_000
-
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A CSV file or a folder of them.
+    """A CSV file or a folder of them. Files of any size are read alike, in blocks.
 
     By default each line is a record, and a bad line never affects its neighbours. With
-    ``multiline`` a quoted field may hold line breaks, so a stray quote can spoil the whole read.
-
-    A large file is read by many tasks either way. Small and regular ``multiline`` files are left
-    to Spark's own reader, which takes fewer passes but gives a bad record no line number.
+    ``multiline`` a quoted field may hold any number of line breaks, so a stray quote makes one bad
+    record of all lines up to the next stray quote or the end of the file.
     """
 
     path: str
     header: bool = True
     multiline: bool = False
 
+    def records(self, spark: SparkSession) -> DataFrame:
+        """Each record's ``file_name``, ``line_no`` and ``raw_line``, without its line ending."""
+        read = numbered_records if self.multiline else numbered_lines
+        return self._without_header(_without_ending(read(spark, self.path)))
+
     def parse(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """Every record with its ``file_name``, the declared columns and a ``reason`` if bad."""
-        if not self.multiline:
-            records = read_lines(spark, self.path, spec)
-        elif each_file_fits_a_task(spark, self.path) and self._are_regular(spark):
-            return self._parse_records(spark, spec)
-        else:
-            records = _judged(join_quoted_breaks(numbered_lines(spark, self.path)), spec)
-        return records.where(F.col("line_no") != 1) if self.header else records
+        if self.multiline:
+            return parse_lines(self.records(spark), spec, header=False)
+        return self._without_header(read_lines(spark, self.path, spec))
 
     def scan(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The ``file_name`` and typed fields of each sound record. Bad ones are skipped."""
         return sound_records(self.parse(spark, spec)).select("file_name", *spec.names)
 
-    def _parse_records(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
-        names = [f"_field_{position}" for position in range(len(spec.fields))]
-        records = spark.read.csv(
-            self.path,
-            schema=", ".join(f"{name} string" for name in [*names, "raw_line"]),
-            sep=SEPARATOR,
-            quote=QUOTE,
-            escape=QUOTE,
-            # Left at its default, this would swallow NUL characters in quoted text.
-            charToEscapeQuoteEscaping=QUOTE,
-            header=self.header,
-            multiLine=True,
-            lineSep="\n",
-            # By default Spark would read quoted empty text as null too.
-            nullValue=unique_name("null"),
-            columnNameOfCorruptRecord="raw_line",
-            unescapedQuoteHandling="RAISE_ERROR",
-        ).withColumn("file_name", unescaped_name(F.col("_metadata.file_name")))
-        misshapen = "IF(raw_line IS NULL, NULL, 'field_count')"
-        parsed = conform_fields(records, names, misshapen, spec).drop(*names)
-        return parsed.withColumn("line_no", F.lit(None).cast("bigint"))
-
-    def _are_regular(self, spark: SparkSession) -> bool:
-        """Whether the files show no sign of what Spark's reader would change or let pass.
-
-        It rewrites quoted line breaks in a file with Windows endings, skips blank lines, and
-        accepts a quote in the middle of a field or one that is never closed.
-        """
-        line = F.col("value")
-        stray_quote = line.contains(QUOTE) & line.rlike('[^;"]"[^;"]')
-        place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
-        signs = spark.read.text(self.path, lineSep="\n").select(
-            "_metadata.file_path",
-            place.alias("place"),
-            line.endswith("\r").alias("windows_ending"),
-            ((F.trim(line) == "") | stray_quote).alias("doubtful"),
-            quote_count("value").alias("quotes"),
-        )
-        irregular = F.expr("min_by(windows_ending, place) OR any(doubtful) OR sum(quotes) % 2 = 1")
-        files = signs.groupBy("file_path").agg(irregular.alias("irregular"))
-        return files.where("irregular").isEmpty()
+    def _without_header(self, records: DataFrame) -> DataFrame:
+        return records.where(F.col("line_no") != 1) if self.header else records
 
 
 def read_lines(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Every line under a path, judged as a record, with its ``file_name`` and ``line_no``.
 
-    Blank lines and headers are included. Only a bad line keeps its ``raw_line``.
+    Blank lines and headers are included.
     """
-    return numbered_lines(spark, path, lambda lines: _judged(lines, spec))
+    return numbered_lines(
+        spark, path, lambda lines: parse_lines(_without_ending(lines), spec, header=False)
+    )
 
 
 def export_csv(rows: DataFrame, path: str) -> CsvFiles:
     """Write rows to a new folder as headerless files that read back without loss."""
-    writer = rows.select(record_text(rows).alias("record")).write
-    writer.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).text(path, lineSep="\n")
+    rows.select(record_text(rows).alias("record")).write.text(path, lineSep="\n")
     return CsvFiles(path, header=False, multiline=True)
 
 
-def _judged(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Parse records that may still end in the carriage return of their line ending."""
-    text = F.expr(r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)")
-    parsed = parse_lines(records.withColumn("raw_line", text), spec, header=False)
-    return parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+def _without_ending(records: DataFrame) -> DataFrame:
+    text = r"IF(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"
+    return records.withColumn("raw_line", F.expr(text))

@@ -1,19 +1,29 @@
-"""The lines of CSV files, read in blocks by many tasks however large a file is."""
+"""The lines and records of CSV files, read in blocks by many tasks however large a file is.
+
+A line's number is its place in its block plus the lines of the blocks before. Spark may cut the
+blocks differently each time it reads, so the lines are written down before they are counted.
+
+A very large file may be delivered as a subfolder of parts, which count as one file in the order of
+their names.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ordering import with_running_sums
+from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import materialize
-from tillhouse.sources.csv_records import quote_count
+from tillhouse.runtime.tally import Tally
+from tillhouse.sources.csv_records import is_record_sql, quote_count
+
+_BLOCK = ["_part", "_block"]
 
-# Two quotes that lie further apart are taken for stray ones, which makes both their lines bad.
-MAX_LINES_PER_RECORD = 100_000
+# The lines of a long record are listed this many at a time, so that no row holds them all.
+_LINES_AT_ONCE = 4096
 
 
 def numbered_lines(
@@ -21,69 +31,98 @@ def numbered_lines(
 ) -> DataFrame:
     """Each ``raw_line`` under a path, as ``prepare`` leaves it, with ``file_name`` and ``line_no``.
 
-    Blank lines and headers are included. A very large file may be delivered as a subfolder of
-    parts, which count as one file in the order of their names.
+    Blank lines and headers are included. No later check or load has to prepare them again.
+    """
+    landed = materialize(prepare(_read(spark, path)), "lines").withColumn("_odd", F.lit(False))
+    lines = _numbered(landed, path)
+    return lines.drop(*_BLOCK, "_seen", "_odd", "_odd_before", "_file_lines")
+
+
+def numbered_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`numbered_lines`, but a record of several lines is one, numbered by its first.
 
-    A line's number is its place in its block plus the lines of the blocks before. Spark may cut
-    the blocks differently each time it reads, so the prepared lines are written down before they
-    are counted. No later check or load has to prepare them again.
+    Quotes come in pairs, so a line with an odd number of them begins or ends such a record, in
+    turn. Those few lines tell which others to gather; the rest pass through as they are.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    tally = Tally({"odd": "_odd"})
+    lines = _read(spark, path).withColumn("_odd", quote_count("raw_line") % 2 == 1)
+    lines = _numbered(materialize(tally.watch(lines), "lines"), path)
+    place = ["file_name", "line_no"]
+    plain = lines.select(*place, "raw_line")
+    if not tally.counts()["odd"]:
+        return plain
+    spanned = materialize(_spanned_lines(lines.where("_odd")), "spanned")
+    gathered = _gathered(materialize(plain.join(spanned, place), "continued"))
+    return plain.join(spanned, place, "left_anti").unionByName(gathered)
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS _part",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _seen",
         "value AS raw_line",
     )
-    landed = materialize(prepare(lines), "lines")
-    blocks = materialize(_block_offsets(landed, Folder(spark, path)), "blocks")
+
+
+def _numbered(landed: DataFrame, path: str) -> DataFrame:
+    """Add ``file_name``, ``line_no``, the file's lines, and its odd ones before the block."""
+    depth = len([level for level in Folder(landed.sparkSession, path).path.split("/") if level])
+    entry = f"coalesce(get(split(_part, '/+'), {depth}), element_at(split(_part, '/+'), -1))"
+    so_far = "OVER (PARTITION BY file_name ORDER BY _part, _block)"
+    blocks = (
+        landed.groupBy(*_BLOCK)
+        .agg(*map(F.expr, ("count(*) AS lines", "count_if(_odd) AS odd", "min(_seen) AS first")))
+        # In a URI a plus sign stands for itself.
+        .withColumn("file_name", F.expr(f"url_decode(replace({entry}, '+', '%2B'))"))
+        .selectExpr(
+            *_BLOCK,
+            "file_name",
+            f"sum(lines) {so_far} - lines - first + 1 AS _shift",
+            f"sum(odd) {so_far} - odd AS _odd_before",
+            "sum(lines) OVER (PARTITION BY file_name) AS _file_lines",
+        )
+    )
+    placed = landed.join(materialize(blocks, "blocks"), _BLOCK)
+    return placed.withColumn("line_no", F.col("_seen") + F.col("_shift")).drop("_shift")
+
+
+def _spanned_lines(odd: DataFrame) -> DataFrame:
+    """Each line from an opening quote's, the ``first``, to its closing one or the file's end."""
+    turn = F.col("_odd_before") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_seen"))
     return (
-        landed.join(blocks, ["_part", "_block"])
-        .withColumn("line_no", F.col("_seen") + F.col("_shift"))
-        .drop("_part", "_block", "_seen", "_shift")
+        odd.withColumn("span", F.ceil(turn / 2))
+        .groupBy("file_name", "span")
+        .agg(
+            F.min("line_no").alias("first"),
+            F.expr("IF(count(*) = 2, max(line_no), NULL) AS closing"),
+            F.expr("IF(count(*) = 2, max(line_no), max(_file_lines)) AS last"),
+        )
+        .selectExpr("*", f"explode(sequence(first, last, {_LINES_AT_ONCE})) AS start")
+        .selectExpr(
+            "file_name",
+            "first",
+            "closing",
+            f"explode(sequence(start, least(start + {_LINES_AT_ONCE - 1}, last))) AS line_no",
+        )
     )
 
 
-def join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Make the numbered lines of each record one ``raw_line``, under the number of the first.
+def _gathered(continued: DataFrame) -> DataFrame:
+    """Join the lines of each span that the grammar allows, however many they are.
 
-    Quotes come in pairs, so a line with an odd number of them begins or ends a record of several
-    lines, in turn. Those few lines tell which others to gather; the rest pass through as they are.
+    Whether it does is decided line by line. Of any other span only the first line is kept, whose
+    open quote marks it as one bad record: what lay inside the quotes is never taken for records.
     """
-    place = ["file_name", "line_no"]
-    unbalanced = lines.where(quote_count("raw_line") % 2 == 1).select(*place)
-    turns = with_running_sums(unbalanced, ["file_name"], ["line_no"], {"turn": F.lit(1)})
-    spanned = materialize(
-        turns.groupBy("file_name", F.ceil(F.col("turn") / 2))
-        .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
-        .where(F.col("last") - F.col("first") < MAX_LINES_PER_RECORD)
-        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no")),
-        "spanned",
-    )
+    closed = "concat(IF(line_no = first, '', '\"'), raw_line, IF(line_no = closing, '', '\"'))"
+    fits = is_record_sql(rf"regexp_replace({closed}, r'\r\z', '')")
+    broken = continued.where(f"closing IS NULL OR NOT {fits}").select("file_name", "first")
+    broken = broken.distinct().withColumn("broken", F.lit(True))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))
-    gathered = (
-        lines.join(spanned, place)
+    return (
+        join_lookup(continued, broken, ["file_name", "first"], "left")
+        .where("broken IS NULL OR line_no = first")
         .groupBy("file_name", "first")
         .agg(F.array_join(in_order["raw_line"], "\n").alias("raw_line"))
         .withColumnRenamed("first", "line_no")
     )
-    return lines.join(spanned, place, "left_anti").unionByName(gathered)
-
-
-def unescaped_name(escaped: Column) -> Column:
-    """A file name as it was written, from its form in a URI, where ``+`` stands for itself."""
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-
-def _block_offsets(lines: DataFrame, delivery: Folder) -> DataFrame:
-    """Each block's ``file_name``, and the ``_shift`` from its row ids to their line numbers."""
-    depth = len([level for level in delivery.path.split("/") if level])
-    levels = F.split("_part", "/+")
-    entry = F.coalesce(F.get(levels, depth), F.element_at(levels, -1))
-    in_file = Window.partitionBy("file_name").orderBy("_part", "_block")
-    shift = F.sum("_lines").over(in_file) - F.col("_lines") - F.col("_first") + 1
-    return (
-        lines.groupBy("_part", "_block")
-        .agg(F.count("*").alias("_lines"), F.min("_seen").alias("_first"))
-        .withColumn("file_name", unescaped_name(entry))
-        .select("_part", "_block", "file_name", shift.alias("_shift"))
-    )

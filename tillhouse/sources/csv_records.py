@@ -31,11 +31,11 @@ _NEEDS_QUOTES = r'\A\z|[;"\r\n]'
 def parse_lines(lines: DataFrame, spec: TableSpec, header: bool = True) -> DataFrame:
     """Judge each ``raw_line`` by itself as one record, leaving out line 1 if it is a header.
 
-    Adds the columns of :func:`conform_fields`.
+    Adds the columns of :func:`conform_fields`. Only a bad record keeps its ``raw_line``.
     """
     written = f"""
         CASE WHEN NOT contains(raw_line, '"') THEN split(raw_line, ';')
-             WHEN raw_line RLIKE r'{_RECORD}'
+             WHEN {is_record_sql("raw_line")}
              THEN regexp_extract_all(raw_line || ';', r'({_FIELD});')
         END AS _written
     """
@@ -45,7 +45,13 @@ def parse_lines(lines: DataFrame, spec: TableSpec, header: bool = True) -> DataF
     """
     records = _computed_once(lines.where("line_no != 1") if header else lines, [written])
     texts = [_unquoted_sql(f"get(_written, {position})") for position in range(len(spec.fields))]
-    return conform_fields(records, texts, shape_problem, spec).drop("_written")
+    parsed = conform_fields(records, texts, shape_problem, spec).drop("_written")
+    return parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line")))
+
+
+def is_record_sql(text: str) -> str:
+    """Whether a text is a sequence of fields, each free of quotes or wholly inside them."""
+    return f"{text} RLIKE r'{_RECORD}'"
 
 
 def conform_fields(
