@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows
 from tests.shop import SALES, frame, line, mart_inputs
-from tillhouse import Table, retail
+from tillhouse import retail
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.stored import read_marts
 from tillhouse.streaming import log_calls, receipts
@@ -30,22 +30,12 @@ def deliver(spark, feed):
 
 
 @pytest.fixture
-def crash_and_resume(monkeypatch):
+def crash_and_resume(stopping_after):
     """Run a stream that dies right after its first publish, before Spark saves its progress."""
 
     def run(start):
-        publish = Table.publish
-
-        def publish_and_die(table, *arguments):
-            before = table.version
-            publish(table, *arguments)
-            if table.version != before:
-                raise RuntimeError("made-up crash")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(Table, "publish", publish_and_die)
-            with pytest.raises(StreamingQueryException, match="made-up crash"):
-                start().awaitTermination()
+        with stopping_after(1):
+            start().awaitTermination()
         start().awaitTermination()
 
     return run
@@ -130,23 +120,26 @@ def test_a_late_change_counts_once_across_batches(warehouse, feed, deliver, cras
     assert_same_rows(report.read(), [("202105", date(2021, 6, 1), 2, 8, 2)])
 
 
-def test_a_very_late_error_completes_an_alert(warehouse, feed, deliver):
+def test_a_very_late_error_completes_an_alert(warehouse, feed, deliver, crash_and_resume):
     alerts = warehouse.create_table("alerts", log_calls.ERROR_ALERTS)
     deliver([call(1, 0), call(2, 59), call(3, 5, "info"), call(4, 90_000)], retail.LOG_CALLS)
     log_calls.alert_on_errors(feed, alerts).awaitTermination()
     assert alerts.count() == 0
     deliver([call(5, 14, "Error")], retail.LOG_CALLS)
-    log_calls.alert_on_errors(feed, alerts).awaitTermination()
+    crash_and_resume(lambda: log_calls.alert_on_errors(feed, alerts))
     assert_same_rows(alerts.read(), [("here", NOON, 3, 4)])
+    assert warehouse.folder.glob("_streams/*/state") == []
 
 
-def test_a_late_call_joins_two_sessions(warehouse, feed, deliver):
+def test_a_late_call_joins_two_sessions(warehouse, feed, deliver, crash_and_resume):
     slots = warehouse.create_table("slots", log_calls.ACTIVITY_SLOTS)
 
     def sessions_after(calls):
         deliver(calls, retail.LOG_CALLS)
-        log_calls.track_activity(feed, slots).awaitTermination()
+        crash_and_resume(lambda: log_calls.track_activity(feed, slots))
         return log_calls.sessions(slots.read()).select("call_count", "error_count")
 
-    assert_same_rows(sessions_after([call(1, 0), call(2, 60), call(3, 90.001)]), [(1, 1)] * 3)
-    assert_same_rows(sessions_after([call(4, 30, "warn")]), [(3, 2), (1, 1)])
+    apart = [call(1, 0), call(2, 60), call(3, 90.001), call(4, 90_000)]
+    assert_same_rows(sessions_after(apart), [(1, 1)] * 4)
+    assert_same_rows(sessions_after([call(5, 30, "warn")]), [(3, 2), (1, 1), (1, 1)])
+    assert warehouse.folder.glob("_streams/*/state") == []

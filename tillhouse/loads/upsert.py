@@ -1,8 +1,9 @@
 """Merging changed rows into a table: delete by key, then insert.
 
 Only partitions that lose or gain a row are rewritten. They are published together, so a row that
-moves between two is never seen in both. Staged rows are read several times and should come from
-a written table.
+moves between two is never seen in both. A stored row that cannot have a staged key crosses no
+shuffle, however many keys there are. Staged rows are read several times and should come from a
+written table.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.bloom import rows_with_keys, rows_without_keys
 from tillhouse.runtime.parallel import meanwhile
-from tillhouse.runtime.scratch import materialized
+from tillhouse.runtime.scratch import materialize, materialized, scratch_scope
 from tillhouse.runtime.tally import Tally
 from tillhouse.warehouse import PART_ID, Table, TableSpec
 from tillhouse.warehouse.constraints import any_null_sql, require_unique_keys
@@ -59,31 +60,25 @@ def merge_changes(
 
 
 def upsert(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:
-    """Like :func:`replace_by_key`, but refusing staged keys that are null or repeated."""
-    release = table.release()
-    with meanwhile(table.spark, lambda: require_unique_keys(staged, key)):
-        partitions = _affected(release.spec, key, staged, table.read_placed())
-    return _rewrite(table, release.number, staged, key, partitions)
-
-
-def replace_by_key(table: Table, staged: DataFrame, key: Sequence[str]) -> list[str] | None:
     """Delete every stored row that has a staged key, wherever it lies, and insert the staged rows.
 
-    Returns the rewritten partitions.
+    Returns the rewritten partitions. Staged keys that are null or repeated are refused.
     """
     release = table.release()
-    partitions = _affected(release.spec, key, staged, table.read_placed())
-    return _rewrite(table, release.number, staged, key, partitions)
+    with scratch_scope(table.spark):
+        with meanwhile(table.spark, lambda: require_unique_keys(staged, key)):
+            partitions = _affected(release.spec, key, staged, table.read_placed())
+        return _rewrite(table, release.number, staged, key, partitions)
 
 
 def replace_older(
     table: Table, staged: DataFrame, key: Sequence[str], version: str
 ) -> list[str] | None:
-    """:func:`replace_by_key` for the staged rows whose ``version`` is above any stored one."""
+    """:func:`upsert` for those of unique staged rows whose ``version`` is above any stored one."""
     release = table.release()
     stored = table.read_placed().select(*key, version, *release.spec.placement_columns)
-    matching = join_lookup(stored, staged.select(*key), key, "left_semi")
-    with materialized(matching.distinct(), "held") as held:
+    with scratch_scope(table.spark):
+        held = materialize(rows_with_keys(stored, staged.select(*key)).distinct(), "held")
         same_key = [staged[column] == held[column] for column in key]
         newer = staged.join(held, [*same_key, held[version] >= staged[version]], "left_anti")
         partitions = _affected(release.spec, key, newer, held)
@@ -100,7 +95,7 @@ def _affected(
         return gaining
     # An old row may lie in any other partition too. Finding it reads their key columns only.
     others = stored.where(~F.col(PART_ID).isin(gaining)).select(*key, PART_ID)
-    losing = _partitions_of(join_lookup(others, incoming.select(*key), key, "left_semi"))
+    losing = _partitions_of(rows_with_keys(others, incoming.select(*key)))
     return sorted([*gaining, *losing])
 
 
@@ -113,7 +108,6 @@ def _rewrite(
 ) -> list[str] | None:
     if partitions == [] and incoming.isEmpty():
         return partitions
-    stored = table.read(partitions)
-    kept = join_lookup(stored, incoming.select(*key), key, "left_anti").select(*stored.columns)
+    kept = rows_without_keys(table.read(partitions), incoming.select(*key))
     table.overwrite(kept.unionByName(incoming), partitions, based_on=seen)
     return partitions

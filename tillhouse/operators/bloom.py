@@ -11,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import key_hash_sql
+from tillhouse.operators.joins import join_lookup, key_hash_sql
+from tillhouse.runtime.literals import sql_name
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import fits_broadcast
 
 # The most rows that are broadcast. They tell four million keys from 97% of all others.
 FILTER_WORDS = 1 << 19
@@ -37,3 +39,18 @@ def split_by_keys(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -
     probed = rows.join(F.broadcast(materialize(bits, "filter")), F.expr(f"_word = {word}"), "left")
     missed = F.expr(f"(~coalesce(_bits, 0L) & ({mask})) != 0")
     return KeySplit(*(probed.where(side).drop("_word", "_bits") for side in (missed, ~missed)))
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on all columns of ``keys``. Only the rows that may match are ever shuffled."""
+    if not fits_broadcast(keys):
+        rows = materialize(split_by_keys(rows, keys).possible, "possible")
+    return join_lookup(rows, keys, keys.columns, "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """An anti join on all columns of ``keys``. Only the rows that may match are ever shuffled."""
+    if fits_broadcast(keys):
+        return rows.join(keys, keys.columns, "left_anti").select(*map(sql_name, rows.columns))
+    absent, possible = split_by_keys(rows, keys)
+    return absent.unionByName(join_lookup(possible, keys, keys.columns, "left_anti"))

@@ -16,8 +16,8 @@ from tillhouse.runtime.sizing import fits_broadcast, shuffle_tasks
 # Hot keys are looked for in this share of the rows. It only decides where rows are joined.
 PROBED_SHARE = 0.01
 
-# The hottest keys are salted. Any further one holds under 1% and is left to adaptive execution.
-SALTED_KEYS = 100
+# The hottest keys are salted. Any further one holds under 0.05% and is left to adaptive execution.
+SALTED_KEYS = 2000
 
 
 def join_lookup(

@@ -15,11 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task keeps a file open for each month, instead of sorting its rows before it writes them.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # The streams drop no late row, so their state belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A run repeats the same small plans, whose compiled code the default cache is too small for.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates the time to build a plan.

@@ -1,5 +1,6 @@
 """Jobs that keep tables current while files arrive.
 
-None of them sets a watermark, because a late row has to count however late it is. Each can be
-stopped at any moment and started again, and its result does not depend on how rows were batched.
+None of them sets a watermark, because a late row has to count however late it is. So none
+keeps state in the stream either: what they remember lies in tables. Each can be stopped at any
+moment and started again, and its result does not depend on how rows were batched.
 """

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.loads.upsert import replace_by_key
-from tillhouse.runtime.scratch import materialized
+from tillhouse.functions.periods import month_start, period_of
 from tillhouse.warehouse import BatchId, Table, TableSpec, Warehouse
 
 
@@ -56,11 +55,29 @@ class Feed:
             .start()
         )
 
-    def keep_current(self, updates: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
-        """Upsert the changed rows of a streaming aggregation, which is safe to repeat."""
 
-        def apply(rows: DataFrame, batch: BatchId) -> None:
-            with materialized(rows.select(*table.spec.names), "updates") as changed:
-                replace_by_key(table, changed, key)
+def add_to_totals(
+    totals: Table, rows: DataFrame, batch: BatchId, measures: Mapping[str, Callable[[str], Column]]
+) -> list[str]:
+    """Merge a batch, exactly once, into totals that are partitioned by month; return its months.
 
-        return self.start(updates, table.warehouse, table.name, apply)
+    The rows have the table's columns by position. ``measures`` gives the aggregate of each column
+    that is not part of the key.
+    """
+    release = totals.release()
+    names = release.spec.names
+    rows = rows.toDF(*names)
+    touched = periods_with_rows(rows, release.spec.partitioning.column)
+    if not batch.is_in(release):
+        summed = (
+            rows.unionByName(totals.read(touched))
+            .groupBy(*(name for name in names if name not in measures))
+            .agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
+        )
+        totals.overwrite(summed.select(*names), touched, batch=batch, based_on=release.number)
+    return touched
+
+
+def periods_with_rows(rows: DataFrame, day: str) -> list[str]:
+    months = rows.select(month_start(day).alias("month")).distinct()
+    return sorted(row[0] for row in months.select(period_of("month")).collect())

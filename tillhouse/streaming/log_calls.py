@@ -1,4 +1,8 @@
-"""Streams that watch calls to the audit log."""
+"""Streams that watch calls to the audit log.
+
+Both add each batch to stored totals. They keep no state in the stream, which without a watermark
+could only grow, and a batch rewrites no more than the months in which its own calls lie.
+"""
 
 from __future__ import annotations
 
@@ -8,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse import retail
 from tillhouse.audit.log import ERROR, legal_calls
-from tillhouse.streaming.feed import Feed
-from tillhouse.warehouse import CalendarPartitioning, Table, TableSpec
+from tillhouse.streaming.feed import Feed, add_to_totals
+from tillhouse.warehouse import BatchId, CalendarPartitioning, Table, TableSpec
 
 SESSION_GAP_MINUTES = 30
 
@@ -18,7 +22,6 @@ ERROR_ALERTS = TableSpec.of(
 ).having(partitioning=CalendarPartitioning("window_start"))
 
 ACTIVITY_SLOTS = TableSpec.of(
-    slot_key="string",
     caller="string",
     slot_start="timestamp_ntz",
     first_at="timestamp_ntz",
@@ -27,6 +30,8 @@ ACTIVITY_SLOTS = TableSpec.of(
     error_count="bigint",
 ).having(partitioning=CalendarPartitioning("slot_start"))
 
+_COUNTS = {"call_count": F.sum, "error_count": F.sum}
+
 
 def alert_on_errors(
     feed: Feed,
@@ -36,36 +41,37 @@ def alert_on_errors(
     every: str = "15 minutes",
 ) -> StreamingQuery:
     """Keep an alert for each sliding window in which one location logged several errors."""
-    windows = (
+    windows = alerts.warehouse.create_table_like(f"{alerts.name}_windows", alerts)
+
+    def apply(calls: DataFrame, batch: BatchId) -> None:
+        touched = add_to_totals(windows, calls, batch, _COUNTS)
+        alerts.overwrite(windows.read(touched).where(F.col("error_count") >= min_errors), touched)
+
+    calls = (
         legal_calls(feed.read(alerts.spark, retail.LOG_CALLS))
-        .groupBy("log_location", F.window("called_at", length, every))
-        .agg(F.count_if("is_error").alias("error_count"), F.count("*").alias("call_count"))
-        .where(F.col("error_count") >= min_errors)
-        .withColumn("window_start", F.col("window.start"))
+        .withColumn("window", F.window("called_at", length, every))
+        .selectExpr("log_location", "window.start", "bigint(is_error)", "1L")
     )
-    return feed.keep_current(windows, alerts, ["log_location", "window_start"])
+    return feed.start(calls, alerts.warehouse, windows.name, apply)
 
 
 def track_activity(feed: Feed, slots: Table) -> StreamingQuery:
     """Sum up each caller's calls per slot of time, from which :func:`sessions` are read.
 
-    A slot is as long as the gap that ends a session, so its calls always share one. The state is
-    thus a row per slot however busy a caller is, and a late call only has to update its own slot.
+    A slot is as long as the gap that ends a session, so its calls always share one. There is thus
+    a row per slot however busy a caller is, and a late call only has to update its own slot.
     """
-    summaries = (
+
+    def apply(calls: DataFrame, batch: BatchId) -> None:
+        add_to_totals(slots, calls, batch, {"first_at": F.min, "last_at": F.max, **_COUNTS})
+
+    is_error = f"bigint(upper(log_type) <=> '{ERROR}')"
+    calls = (
         feed.read(slots.spark, retail.LOG_CALLS)
-        .groupBy("caller", F.window("called_at", f"{SESSION_GAP_MINUTES} minutes"))
-        .agg(
-            F.min("called_at").alias("first_at"),
-            F.max("called_at").alias("last_at"),
-            F.count("*").alias("call_count"),
-            F.count_if(F.upper("log_type") == ERROR).alias("error_count"),
-        )
-        .withColumn("slot_start", F.col("window.start"))
-        # A table key cannot be null, and the unknown caller needs one too.
-        .withColumn("slot_key", F.to_json(F.array("caller")))
+        .withColumn("slot", F.window("called_at", f"{SESSION_GAP_MINUTES} minutes"))
+        .selectExpr("caller", "slot.start", "called_at", "called_at AS last_at", "1L", is_error)
     )
-    return feed.keep_current(summaries, slots, ["slot_key", "slot_start"])
+    return feed.start(calls, slots.warehouse, slots.name, apply)
 
 
 def sessions(slots: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.loads.upsert import newest_per_key, replace_older
 from tillhouse.marts.plan_fact import PLAN_FACT, plan_fact
 from tillhouse.marts.stored import mart_name
 from tillhouse.runtime.scratch import materialized
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import Feed, add_to_totals, periods_with_rows
 from tillhouse.warehouse import BatchId, CalendarPartitioning, Field, Table, TableSpec, Warehouse
 from tillhouse.warehouse.constraints import any_null_sql
 
@@ -89,15 +89,7 @@ def maintain_marts(
         warehouse.create_table(mart_name(month), PLAN_FACT)
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
-        touched = _periods(rows, "sale_date")
-        if not totals.has_batch(batch):
-            version = totals.version
-            summed = (
-                rows.unionByName(totals.read(touched))
-                .groupBy("sale_date", "region", "material", "distr_chan")
-                .agg(F.sum("quantity"))
-            )
-            totals.overwrite(summed, touched, marks=batch.marks, based_on=version)
+        touched = add_to_totals(totals, rows, batch, {"quantity": F.sum})
         marts = plan_fact(totals.read(touched), plan, products, touched)
         names = {period: mart_name(period) for period in touched}
         warehouse.store_split(names, PLAN_FACT, marts, "period")
@@ -122,7 +114,7 @@ def watch_late_changes(feed: Feed, report: Table) -> StreamingQuery:
     counted = report.warehouse.create_table(f"{report.name}_counted", COUNTED_CHANGES)
 
     def apply(late: DataFrame, batch: BatchId) -> None:
-        touched = _periods(late, "arrival_date")
+        touched = periods_with_rows(late, "arrival_date")
         unseen = late.distinct().exceptAll(counted.read(touched))
         counted.append_once(unseen, batch)
         report.overwrite(_lateness(counted.read(touched)), touched)
@@ -142,8 +134,3 @@ def _lateness(late: DataFrame) -> DataFrame:
         sum_or_zero("quantity").alias("total_qty"),
         F.max(F.datediff("arrival_date", "sale_date")).alias("max_lag_days"),
     )
-
-
-def _periods(rows: DataFrame, day: str) -> list[str]:
-    months = rows.select(month_start(day).alias("month")).distinct()
-    return sorted(row[0] for row in months.select(period_of("month")).collect())
