@@ -12,6 +12,7 @@ from tillhouse.loads.from_files import append_conforming
 from tillhouse.loads.from_remote import replace_differing_months, replace_month_range
 from tillhouse.loads.gate import QUARANTINE, append_through_gate
 from tillhouse.loads.history import apply_deliveries, history_spec
+from tillhouse.loads.repair import repair_codes
 from tillhouse.loads.upsert import merge_changes, upsert
 from tillhouse.sources.federation import Federation
 from tillhouse.sources.remote import RemoteTable
@@ -69,7 +70,11 @@ def test_only_months_that_differ_are_reloaded_even_if_their_totals_agree(receipt
     assert_same_rows(receipts.read(), rows)
 
 
-def test_a_merged_line_leaves_its_old_month_and_other_months_are_not_rewritten(spark, receipts):
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_merged_line_leaves_its_old_month_and_other_months_are_not_rewritten(
+    spark, configure, receipts, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
     receipts.append_values([line("2021-02-09", "c7")])
     moved, arrived = line("2021-03-01", "c7", quantity=None), datetime(2021, 6, 1)
     changes = [(9, moved), (9, moved), (2, line("2021-05-01", "c7")), (3, line("2021-05-01", None))]
@@ -135,4 +140,31 @@ def test_a_federated_folder_shows_new_files_on_the_next_read(spark, remote):
     federation = Federation(spark)
     assert federation.expose("live_files", remote(SALES), retail.RECEIPTS).count() == len(SALES)
     remote([line(None)])
+    assert spark.sql("SELECT * FROM live_files").count() == len(SALES) + 1
     assert federation.table("live_files").count() == len(SALES) + 1
+
+
+def test_a_repair_rewrites_only_partitions_with_a_change_and_only_once(warehouse, receipts):
+    plan = stock(warehouse, "plan_lines", "sales_regions").table("plan_lines")
+    untouched = line("2021-03-01", material="7.0", region="r009")
+    receipts.append_values([line("2021-03-01", material=" +007", region=" r001 "), untouched])
+    plan.append_values([(None, None, code, 1, "1") for code in ("1", "-01", "012")])
+    may = receipts.release().folders_of(["202105"])
+
+    assert repair_codes(warehouse) == {"receipt_lines": 1, "plan_lines": 3}
+    assert_same_rows(receipts.read(["202103"]), [line("2021-03-01", material="7"), untouched])
+    assert_same_rows(plan.read(["default"]).select("matdirec"), zip(["01", "-1", "12"]))
+    settled = receipts.release()
+    assert repair_codes(warehouse) == {"receipt_lines": 0, "plan_lines": 0}
+    assert receipts.release() == settled and settled.folders_of(["202105"]) == may
+
+
+def test_a_repair_that_fails_for_one_fact_changes_neither(warehouse, receipts):
+    stock(warehouse, "sales_regions")
+    plan = warehouse.create_table("plan_lines", retail.PLAN.having(checks=("matdirec != '01'",)))
+    plan.append_values([(None, None, "1", 1, "1")])
+    receipts.append_values([line(None, material="007")])
+    before = receipts.release(), plan.release()
+    with pytest.raises(LoadRefused):
+        repair_codes(warehouse)
+    assert (receipts.release(), plan.release()) == before

@@ -20,6 +20,7 @@ from tillhouse.warehouse import (
     TableSpec,
     ValueList,
 )
+from tillhouse.warehouse.archive import archive_before, archive_of
 from tillhouse.warehouse.maintenance import (
     compact,
     exchange,
@@ -98,6 +99,35 @@ def test_an_exchange_swaps_contents_without_copying(warehouse, sales):
     assert files_of(sales, ["202105"]) == others
 
 
+@pytest.mark.parametrize("publishes", [1, 2])
+def test_an_exchange_that_stopped_midway_is_completed_by_running_it_again(
+    warehouse, sales, stopping_after, publishes
+):
+    stage = warehouse.create_table_like("stage", sales)
+    stage.append_values([line("2021-02-28", "new")])
+    old, new = files_of(sales, ["202102"]), files_of(stage, None)
+    with stopping_after(publishes):
+        exchange(sales, "202102", stage)
+    assert warehouse.unpublished_folders() == []
+    exchange(sales, "202102", stage)
+    assert (files_of(sales, ["202102"]), files_of(stage, None)) == (new, old)
+
+
+@pytest.mark.parametrize(("publishes", "moved_by_rerun"), [(1, 2), (2, 0)])
+def test_archiving_that_stopped_midway_loses_and_doubles_nothing(
+    sales, stopping_after, publishes, moved_by_rerun
+):
+    may = files_of(sales, ["202105"])
+    assert archive_before(sales, "202102") == 2
+    with stopping_after(publishes):
+        archive_before(sales, "202104")
+    assert [archive_before(sales, "202104") for _ in range(2)] == [moved_by_rerun, 0]
+    archived = archive_of(sales).read_placed()
+    assert_same_rows(archived.select("part_id"), zip(["202005", "202101", "202102", "202102"]))
+    assert_same_rows(sales.read().union(archived.drop("part_id")), SALES)
+    assert files_of(sales, ["202105"]) == may
+
+
 def test_an_exchange_with_an_empty_stage_empties_the_partition(warehouse, sales):
     stage = warehouse.create_table_like("stage", sales)
     exchange(sales, "202102", stage)

@@ -1,5 +1,7 @@
 """The tables that the loads leave behind, stated independently in DuckDB SQL for the tests."""
 
+import string
+
 from tillhouse.functions.duckdb_sql import integer_of, part_id_of
 from tillhouse.sources.duckdb_sql import PRICE_RECORDS, PRODUCT_RECORDS
 from tillhouse.warehouse.duckdb_sql import FACT_PARTITIONS
@@ -102,3 +104,20 @@ SELECT material, asgrp, brand, matcateg, matdirec, txt, min(delivered_on) AS val
        last(next_day ORDER BY number) AS valid_to
 FROM runs GROUP BY material, asgrp, brand, matcateg, matdirec, txt, run
 """
+
+_TIDIED = f"translate(trim(region, ' '), '{string.ascii_lowercase}', '{string.ascii_uppercase}')"
+
+REPAIR_FACT_CODES = f"""
+WITH listed AS (SELECT region FROM sales_regions WHERE region IS NOT NULL), facts AS (
+    SELECT 'receipt_lines' AS table_name, sale_date AS fact_date, region, material AS code,
+           distr_chan, quantity, check_nm, check_pos FROM receipt_lines
+    UNION ALL
+    SELECT 'plan_lines', plan_date, region, matdirec, distr_chan, quantity, NULL, NULL
+    FROM plan_lines
+)
+SELECT * EXCLUDE (number) REPLACE (
+    if(region NOT IN (FROM listed) AND {_TIDIED} IN (FROM listed), {_TIDIED}, region) AS region,
+    CASE WHEN table_name = 'plan_lines' AND number BETWEEN 0 AND 9 THEN '0' || number
+         ELSE coalesce(number::VARCHAR, code) END AS code
+) FROM (SELECT *, {integer_of("code")} AS number FROM facts)
+"""

@@ -95,6 +95,6 @@ def _declared_months(table: Table, months: Iterable[Month | str]) -> list[Month]
 
 
 def _date_ranges(spec: TableSpec) -> list[Range]:
-    if not isinstance(spec.partitioning, RangePartitioning):
-        return []
-    return [r for r in spec.partitioning.partitions if isinstance(r.start, date)]
+    layout = spec.partitioning
+    is_dated = isinstance(layout, RangePartitioning) and layout.is_by_date
+    return list(layout.partitions) if is_dated else []

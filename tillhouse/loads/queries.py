@@ -20,13 +20,16 @@ from tillhouse.loads.from_remote import (
 )
 from tillhouse.loads.gate import QUARANTINE, append_placeholders, append_through_gate
 from tillhouse.loads.history import apply_deliveries, history_spec
+from tillhouse.loads.repair import repair_codes
 from tillhouse.loads.upsert import merge_changes
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.extracts import (
     RELOADED_MONTHS,
     read_extract,
     read_extracts,
     remote_extract,
     stored_extract,
+    warehouse_of_extracts,
 )
 from tillhouse.sources.remote import RemoteTable
 from tillhouse.warehouse import PART_ID, BatchId, Warehouse
@@ -88,6 +91,17 @@ def load_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.read_placed()
 
 
+def repair_fact_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored facts once their region, product and direction codes have been repaired."""
+    warehouse = warehouse_of_extracts(spark, data_dir, *retail.FACTS, "sales_regions")
+    repair_codes(warehouse)
+    common = dict(sale_date="fact_date", plan_date="fact_date", material="code", matdirec="code")
+    return union_all(
+        table.read().selectExpr(f"'{table.name}' AS table_name", "*").withColumnsRenamed(common)
+        for table in map(warehouse.table, retail.FACTS)
+    )
+
+
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the delivered price lines that fit the table, and say why each other line does not."""
     prices = Warehouse.temporary(spark).create_table("prices", retail.DELIVERED_PRICES)

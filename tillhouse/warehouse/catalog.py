@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from tillhouse.runtime.files import unique_name
 from tillhouse.runtime.literals import sql_name, sql_value
 from tillhouse.warehouse.names import NAME_IN_BRACES
+from tillhouse.warehouse.partitioning import RangePartitioning
 from tillhouse.warehouse.releases import Release, Releases
 
 # The partition column that tells loads apart. A Hive metastore cannot filter on a leading "_".
 FOLDER_ID = "load_folder_id"
 
+_CALL_IN_BRACES = re.compile(rf"{NAME_IN_BRACES.pattern}(?=\()")
+
 _CATALOG_TURN = threading.RLock()
 
 
@@ -28,6 +32,9 @@ class Catalog:
     A registered table is a view over an external table that knows the folders of all its loads.
     The view selects the published ones and is repointed by a single ``ALTER VIEW``, so a query
     never meets a missing table or a mixture of two loads.
+
+    Spark prunes partitions only by their names. So a table that is partitioned by date is also a
+    function of a first and a last day, which picks the partitions for its caller.
     """
 
     def __init__(self, spark: SparkSession, releases: Releases, database: str):
@@ -56,6 +63,7 @@ class Catalog:
 
     def resolve(self, query: str) -> str:
         """Register each ``{name}`` in a query and put its name in the catalog in its place."""
+        query = _CALL_IN_BRACES.sub(lambda name: self._session_function(name[1]), query)
         return NAME_IN_BRACES.sub(lambda name: self.register(name[1]), query)
 
     def follow(self, name: str) -> None:
@@ -76,13 +84,38 @@ class Catalog:
 
     def _show(self, name: str, release: Release) -> None:
         if not release.spec and not release.query:
-            self._spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            if self.has(name):
+                self._spark.sql(f"DROP FUNCTION IF EXISTS {self.qualified(name)}")
+                self._spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
             return
         self._create_database()
         query = self.resolve(release.query) if release.query else self._published_sql(name, release)
         # CREATE OR REPLACE would leave a moment without a view.
         verb = "ALTER" if self.has(name) else "CREATE"
         self._spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+        is_new = name not in self._shown or self._shown[name].spec != release.spec
+        if is_new and (function := self._date_function_sql(name, release)):
+            self._spark.sql(f"CREATE OR REPLACE FUNCTION {self.qualified(name)}{function}")
+
+    def _session_function(self, name: str) -> str:
+        """A name by which to call a table's function, since a call cannot name a database."""
+        self.register(name)
+        if not (function := self._date_function_sql(name, self._releases.latest(name))):
+            raise ValueError(f"{name} is not partitioned by date")
+        local_name = f"{name}_{short_digest(self.database)}"
+        self._spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {local_name}{function}")
+        return local_name
+
+    def _date_function_sql(self, name: str, release: Release) -> str | None:
+        """The parameters and body of the function that reads a range of a table's dates."""
+        layout = release.spec and release.spec.partitioning
+        if not isinstance(layout, RangePartitioning) or not layout.is_by_date:
+            return None
+        day = sql_name(layout.column)
+        return (
+            f"(_first DATE, _last DATE) RETURNS TABLE RETURN SELECT * FROM {self.qualified(name)} "
+            f"WHERE {day} >= _first AND {day} <= _last AND {layout.covering_sql('_first', '_last')}"
+        )
 
     def _create_database(self) -> None:
         if not self._spark.catalog.databaseExists(sql_name(self.database)):

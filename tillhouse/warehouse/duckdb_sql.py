@@ -120,3 +120,17 @@ FROM (
 )
 WHERE check_nm IS NOT NULL GROUP BY check_nm
 """
+
+SQL_DATE_RANGE_SCAN = """
+SELECT range_name, receipt_lines.* FROM receipt_lines JOIN (
+    VALUES ('month', DATE '2021-05-01', DATE '2021-05-31'),
+           ('trailing', DATE '2021-05-01', DATE '2021-08-01'),
+           ('year_turn', DATE '2020-11-01', DATE '2021-02-01')
+) AS ranges(range_name, first_day, last_day) ON sale_date BETWEEN first_day AND last_day
+"""
+
+ARCHIVE_OLD_MONTHS = f"""
+SELECT if(sale_date < DATE '2021-04-01', 'archive', 'live') AS holder,
+       if(holder = 'archive', {period_of("sale_date")}, {part_id_of("sale_date")}) AS part_id, *
+FROM receipt_lines
+"""

@@ -9,7 +9,7 @@ from itertools import pairwise
 
 from tillhouse.functions.periods import PERIOD_FORMAT, Month
 from tillhouse.runtime.literals import sql_name, sql_value
-from tillhouse.warehouse.names import require_partition_names
+from tillhouse.warehouse.names import PART_ID, require_partition_names
 
 DEFAULT_PARTITION = "default"
 
@@ -111,6 +111,10 @@ class RangePartitioning(DeclaredPartitioning):
         ranges = tuple(Range(str(low), low, min(low + step, end)) for low in lows)
         return cls(column, ranges, default)
 
+    @property
+    def is_by_date(self) -> bool:
+        return isinstance(self.partitions[0].start, date)
+
     def with_ranges(self, added: Iterable[Range]) -> RangePartitioning:
         return replace(self, partitions=(*self.partitions, *added))
 
@@ -124,6 +128,20 @@ class RangePartitioning(DeclaredPartitioning):
                     covered_to = partition.end
         return [*names, self.default] if covered_to < end and self.default else names
 
+    def covering_sql(self, first: str, last: str) -> str:
+        """:meth:`names_covering` as a condition on ``part_id``, for SQL bounds that are included.
+
+        Any name that is not declared counts as the default, so the condition stays right after
+        more ranges have been split off that.
+        """
+        cases, runs = "", []
+        for partition in self._in_order():
+            start, end = sql_value(partition.start), sql_value(partition.end)
+            cases += f" WHEN {sql_value(partition.name)} THEN {first} < {end} AND {last} >= {start}"
+            runs.append((runs.pop()[0] if runs and runs[-1][1] == start else start, end))
+        declared = " OR ".join(f"{first} >= {start} AND {last} < {end}" for start, end in runs)
+        return f"CASE {PART_ID}{cases} ELSE NOT ({declared}) END"
+
     def _in_order(self) -> list[Range]:
         return sorted(self.partitions, key=lambda partition: partition.start)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from tillhouse.warehouse import (
     Warehouse,
     constraints,
 )
+from tillhouse.warehouse.archive import archive_before, archive_of
 from tillhouse.warehouse.maintenance import list_partitions, split_busy_months, split_default
 from tillhouse.warehouse.sequences import IdSequence
 
@@ -105,6 +107,32 @@ def default_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_extract(spark, data_dir, "receipt_lines").read([DEFAULT_PARTITION])
 
 
+def sql_date_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three ranges of the stored sales, each read in SQL by its dates from only its partitions."""
+    warehouse = warehouse_of_extracts(spark, data_dir, "receipt_lines")
+    ranges = {
+        "month": (date(2021, 5, 1), date(2021, 5, 31)),
+        "trailing": (date(2021, 5, 1), date(2021, 8, 1)),
+        "year_turn": (date(2020, 11, 1), date(2021, 2, 1)),
+    }
+    query = "SELECT :name AS range_name, * EXCEPT (part_id) FROM {receipt_lines}(:first, :last)"
+    return union_all(
+        warehouse.sql(query, name=name, first=first, last=last)
+        for name, (first, last) in ranges.items()
+    )
+
+
+def archive_old_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the sales before February and then before April, and show where each row lies."""
+    live = stored_extract(spark, data_dir, "receipt_lines")
+    for cut_off in ("202102", "202104"):
+        logger.info("archived %d rows before %s", archive_before(live, cut_off), cut_off)
+    return union_all(
+        table.read_placed().select(F.lit(holder).alias("holder"), PART_ID, *table.spec.names)
+        for holder, table in {"archive": archive_of(live), "live": live}.items()
+    )
+
+
 def split_default_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the next January off the default, append the change feed, and count after each step."""
     receipts = stored_extract(spark, data_dir, "receipt_lines")

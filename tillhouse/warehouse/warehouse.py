@@ -98,14 +98,15 @@ class Warehouse:
         return counts
 
     def replace_view(self, name: str, query: str) -> None:
-        """Create or repoint a view, whose SQL names the warehouse's tables as ``{table}``.
+        """Create or repoint a view, whose SQL names the warehouse's tables and views in braces.
 
         The view shows later loads of those tables by itself. A query that Spark cannot resolve
         is refused before anything changes.
         """
         if self.releases.latest(name).spec:
             raise ValueError(f"{name} is a table")
-        if missing := [n for n in NAME_IN_BRACES.findall(query) if not self.table(n).exists()]:
+        used = {other: self.releases.latest(other) for other in NAME_IN_BRACES.findall(query)}
+        if missing := [other for other, shown in used.items() if not (shown.spec or shown.query)]:
             raise LookupError(f"there is no table {', '.join(missing)}")
         self.sql(query)
         self._replace(name, Release(query=query))
@@ -120,9 +121,13 @@ class Warehouse:
         for name in [*self.table_names(), *self.view_names()]:
             self.catalog.register(name)
 
-    def sql(self, query: str) -> DataFrame:
-        """The result of a query that names tables and views in braces, as in ``FROM {prices}``."""
-        return self.spark.sql(self.catalog.resolve(query))
+    def sql(self, query: str, **parameters: Any) -> DataFrame:
+        """The result of a query that names tables and views in braces, as in ``FROM {prices}``.
+
+        A table that is partitioned by date is also a function of two dates, both included:
+        ``FROM {receipt_lines}(:first, :last)`` reads only the partitions that can hold them.
+        """
+        return self.spark.sql(self.catalog.resolve(query), args=parameters or None)
 
     def read_view(self, name: str) -> DataFrame:
         return self.spark.table(self.catalog.register(name))
@@ -140,7 +145,8 @@ class Warehouse:
         Jobs never delete published data, because a running query may still be reading it. A
         retention policy can remove these folders once they are older than its longest job.
         """
-        shown = {f for name in self.table_names() for f in self.table(name).release().folders}
+        releases = map(self.releases.latest, self.table_names())
+        shown = {folder for release in releases for folder in release.folders_in_use()}
         unused, pending = [], self.folder.glob("[a-z]*/load_*")
         while pending:
             folder = pending.pop()
