@@ -11,8 +11,18 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tests.odd_extracts import write_extracts
-from tests.shop import MOVED_TO_MARCH, ROW_COUNTS, SALES, TABLES, frame, stock, write_csv
+from tests.shop import (
+    MOVED_TO_MARCH,
+    ROW_COUNTS,
+    SALES,
+    TABLES,
+    frame,
+    mart_inputs,
+    stock,
+    write_csv,
+)
 from tillhouse import cli, retail
+from tillhouse.marts.plan_fact import plan_fact
 
 
 @pytest.fixture
@@ -23,6 +33,7 @@ def config(warehouse, tmp_path):
     config = tmp_path / "warehouse.toml"
     config.write_text(
         f"[warehouse]\nlocation = '{warehouse.location}'\n"
+        + f"[remote]\nparquet = '{tmp_path}'\n"
         + "".join(f"[facts.{n}]\nparquet = '{tmp_path}/{n}.parquet'\n" for n in retail.FACTS)
         + "".join(f"[dimensions.{name}]\npath = '{path}'\n" for name, path in files.items())
     )
@@ -75,6 +86,19 @@ def test_the_command_line_inspects_tops_up_and_samples_a_warehouse(warehouse, ru
     assert run(f"append channels {more}") == totals
 
 
+def test_the_command_line_repairs_and_archives_the_facts(warehouse, run):
+    stock(warehouse, "receipt_lines", "plan_lines", "sales_regions")
+    assert run("repair") == {"receipt_lines": 0, "plan_lines": 0}
+    assert run("archive receipt_lines 202102") == {"moved": 2}
+
+
+def test_the_command_line_serves_a_remote_mart(spark, warehouse, run, tmp_path):
+    mart = plan_fact(*mart_inputs(spark), ["202105"]).drop("period")
+    mart.write.parquet(f"{tmp_path}/plan_fact_202105.parquet")
+    assert run("federate 202105") == {"copied": 3}
+    assert warehouse.sql("SELECT max(`Цена`) FROM {v_plan_fact_labelled}").first()[0] == 72
+
+
 def test_a_refused_load_says_why_and_has_its_own_exit_status(run, tmp_path, capsys):
     write_csv(tmp_path / "channels.csv", [("too", "many", "fields")])
     with pytest.raises(SystemExit) as stopped:
@@ -133,10 +157,12 @@ def test_another_application_finds_a_loaded_table_in_a_hive_metastore(config, tm
         command = [sys.executable, *arguments]
         return subprocess.check_output(command, cwd=tmp_path, env=environment, timeout=300)
 
-    application("-m", "tillhouse", config, "load", "prices")
+    application("-m", "tillhouse", config, "load", "receipt_lines")
     reader = (
         "from pyspark.sql import SparkSession\n"
-        "prices = SparkSession.builder.getOrCreate().table('shop.prices')\n"
-        "print(prices.where(prices.part_id == 'm').count())"
+        "sql = SparkSession.builder.getOrCreate().sql\n"
+        "print(sql(\"FROM shop.receipt_lines\").where(\"part_id = '202105'\").count())\n"
+        "sql('USE shop')\n"
+        "print(sql(\"FROM receipt_lines(DATE '2021-01-01', DATE '2021-02-01')\").count())"
     )
-    assert application("-c", reader).split()[-1] == b"3"
+    assert application("-c", reader).split()[-2:] == [b"6", b"3"]

@@ -7,11 +7,13 @@ import logging
 import pytest
 
 from tests.comparing import assert_same_rows, executed_plan
-from tests.shop import SALES, day, line
+from tests.odd_extracts import write_extracts
+from tests.shop import SALES, TABLES, day, line
 from tillhouse import LoadRefused, Month, TableSpec, retail
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.periods import months_of
 from tillhouse.loads.from_remote import replace_from_remote, replace_month_range
+from tillhouse.marts.serving import serve_remote_mart
 from tillhouse.runtime.files import unique_name
 from tillhouse.runtime.literals import sql_value
 from tillhouse.sources.federation import Federation
@@ -73,7 +75,7 @@ def test_slices_are_read_in_parallel_and_hold_every_row_once(
 def test_a_whole_read_gives_each_month_of_any_year_its_own_connection(spark, database):
     database.run("UPDATE sold SET \"date\" = '1970-01-01' WHERE receipt = 'c3'")
     database.run("UPDATE sold SET \"date\" = '9999-12-31' WHERE receipt = 'c2'")
-    source = database.source()
+    source = database.source(slice_days=31)
     rows = source.read_whole(spark, retail.RECEIPTS, "sale_date")
     assert_same_rows(rows, source.read(spark, retail.RECEIPTS))
     tasks = rows.selectExpr("spark_partition_id()", "trunc(sale_date, 'month')").distinct()
@@ -99,6 +101,12 @@ def test_a_month_is_filtered_by_the_database(spark, database):
     assert "*GreaterThanOrEqual(date,2021-05-01)" in plan and "*LessThan(date,2021-06-01)" in plan
 
 
+def test_a_month_is_read_over_several_connections_of_one_relation(spark, database):
+    rows = database.source().read_months(spark, retail.RECEIPTS, "sale_date", [Month(2021, 5)])
+    assert_same_rows(rows, [row for row in REMOTE_SALES if str(row[0]).startswith("2021-05")])
+    assert (rows.rdd.getNumPartitions(), executed_plan(rows).count("JDBCRelation")) == (8, 1)
+
+
 def test_a_full_load_empties_partitions_that_the_source_lacks(database, receipts):
     for _ in range(2):
         assert replace_from_remote(receipts, database.source()) == len(REMOTE_SALES)
@@ -126,6 +134,35 @@ def test_a_federated_table_is_retyped_and_shows_changes_at_once(spark, database)
     assert_same_rows(spark.sql(query), [(1, 5), (None, 5)])
 
 
+def test_dashboards_are_served_from_a_mart_in_a_database(warehouse, database, tmp_path):
+    database.run(
+        "CREATE TABLE plan_fact_202105 (a VARCHAR(9), b VARCHAR(9), c VARCHAR(9),"
+        " d BIGINT, e BIGINT, f DECIMAL(25,1), g VARCHAR(9))"
+    )
+    database.run("INSERT INTO plan_fact_202105 VALUES ('R002', '01', '1', 3, 2, 66.7, '200')")
+    database.run("CREATE TABLE channels (code VARCHAR(9), name VARCHAR(9))")
+    database.run("INSERT INTO channels VALUES (' 01', 'Retail')")
+    write_extracts(tmp_path, TABLES)
+
+    def remote(name):
+        if name in ("plan_fact_202105", "channels"):
+            return RemoteTable.jdbc(database.url, name, USER, PASSWORD)
+        return RemoteTable.parquet(f"{tmp_path}/{name}.parquet")
+
+    def shown():
+        columns = "`Текст канала сбыта`, `Процент выполнения`, `Цена`"
+        return warehouse.sql(f"SELECT {columns} FROM {{v_plan_fact_labelled}}")
+
+    assert serve_remote_mart(warehouse, remote, "202105") == 1
+    assert_same_rows(shown(), [("Retail", 66, 72)])
+    database.run("UPDATE channels SET name = 'Shops'")
+    database.run("UPDATE plan_fact_202105 SET f = 10")
+    assert_same_rows(shown(), [("Shops", 66, 72)])
+    assert serve_remote_mart(warehouse, remote, "202105") == 1
+    assert_same_rows(shown(), [("Shops", 10, 72)])
+    assert PASSWORD not in executed_plan(shown()) + warehouse.releases.latest("channels").query
+
+
 def test_credentials_reach_no_log_plan_or_printout(spark, warehouse, database, receipts, caplog):
     log, source = AuditLog(warehouse), database.source()
     unreachable = RemoteTable.jdbc(f"jdbc:nothing://host?password={PASSWORD}", "sold")

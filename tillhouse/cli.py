@@ -25,12 +25,13 @@ from tillhouse.loads.from_remote import (
     replace_months,
 )
 from tillhouse.loads.gate import QUARANTINE, append_through_gate
+from tillhouse.loads.repair import repair_codes
 from tillhouse.loads.upsert import merge_changes
 from tillhouse.marts.headers import HEADERS_TABLE, store_headers
-from tillhouse.marts.serving import copy_for_serving, copy_to_shards
+from tillhouse.marts.serving import copy_for_serving, copy_to_shards, serve_remote_mart
 from tillhouse.marts.stored import mart_name
 from tillhouse.marts.trailing import TRAILING_TABLE, store_trailing_sales
-from tillhouse.marts.view import publish_view
+from tillhouse.marts.view import publish_labelled_view, publish_view
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.incremental import rebuild_stale_marts
 from tillhouse.plans.refresh import refresh, resume_refresh
@@ -41,6 +42,7 @@ from tillhouse.sources.csv_files import export_csv
 from tillhouse.streaming.feed import Feed
 from tillhouse.streaming.jobs import STREAMS
 from tillhouse.warehouse import PART_ID, BatchId, LoadRefused, Range, Warehouse, maintenance
+from tillhouse.warehouse.archive import archive_before
 
 Args = argparse.Namespace
 
@@ -72,7 +74,9 @@ def _init(warehouse: Warehouse, args: Args) -> dict:
 def _refresh(warehouse: Warehouse, args: Args) -> dict:
     """Reload every table, then build a month's mart and point the view at it."""
     run = resume_refresh if args.resume else refresh
-    return run(warehouse, args.month, args.config.sources())
+    counts = run(warehouse, args.month, args.config.sources())
+    publish_labelled_view(warehouse)
+    return counts
 
 
 def _backfill(warehouse: Warehouse, args: Args) -> dict:
@@ -130,6 +134,7 @@ def _marts(warehouse: Warehouse, args: Args) -> dict:
     """Build the months' marts that are missing or stale, and point the view at the latest."""
     rebuilt = rebuild_stale_marts(warehouse, args.months)
     publish_view(warehouse, max(args.months))
+    publish_labelled_view(warehouse)
     return {"rebuilt": rebuilt}
 
 
@@ -162,6 +167,21 @@ def _serve(warehouse: Warehouse, args: Args) -> dict:
     return {copy.name: copy.count() for copy in (copy_for_serving(mart), copy_to_shards(mart))}
 
 
+def _federate(warehouse: Warehouse, args: Args) -> dict:
+    """Serve dashboards from the remote warehouse: expose it, copy its mart and publish the view."""
+    return {"copied": serve_remote_mart(warehouse, args.config.remote, args.month)}
+
+
+def _repair(warehouse: Warehouse, args: Args) -> dict:
+    """Rewrite the facts' region, product and direction codes as the dimensions write them."""
+    return repair_codes(warehouse)
+
+
+def _archive(warehouse: Warehouse, args: Args) -> dict:
+    """Move a table's rows from before a month to its archive."""
+    return {"moved": archive_before(warehouse.table(args.table), args.month)}
+
+
 def _export(warehouse: Warehouse, args: Args) -> dict:
     """Write a table to a new folder as CSV."""
     return {args.table: export_csv(warehouse.table(args.table).read(), args.path).path}
@@ -225,7 +245,7 @@ _ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "table": {"help": "a table's name"},
     "path": {"help": "a folder on shared storage"},
-    "batch": {"type": int, "help": "the delivery's number; it must be above the last one's"},
+    "batch": {"type": int, "help": "the delivery's number; one that was loaded is skipped"},
     "columns": {"nargs": "+", "help": "column names"},
     "--reject-limit": {"type": int, "default": REJECT_LIMIT, "help": "bad lines that fail a file"},
     "--fraction": {"type": float, "default": 0.1, "help": "the share of the receipts to keep"},
@@ -264,6 +284,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_report, "report", "--month")
     add(_stream, "stream", "path", "--interval", "--files-per-batch")
     add(_serve, "month")
+    add(_federate, "month")
+    add(_repair)
+    add(_archive, "table", "month")
     add(_export, "table", "path")
     add(_sample, "path", "--fraction")
     add(_partitions, "table")

@@ -20,7 +20,8 @@ class Config:
     """A ``[warehouse]`` table, and a ``[facts.<name>]`` or ``[dimensions.<name>]`` per source.
 
     A fact is a ``parquet`` path, or a JDBC ``url`` and ``table``. Its password is never in the
-    file: ``password_variable`` names the environment variable that holds it.
+    file: ``password_variable`` names the environment variable that holds it. ``[remote]`` is
+    another warehouse to serve dashboards from: a ``parquet`` folder, or a ``url`` and ``schema``.
     """
 
     def __init__(self, path: str):
@@ -40,6 +41,14 @@ class Config:
     def dimension(self, name: str) -> CsvFiles:
         return CsvFiles(**self._settings["dimensions"][name])
 
+    def remote(self, name: str) -> RemoteTable:
+        """A table of the remote warehouse."""
+        settings = dict(self._settings["remote"])
+        if "parquet" in settings:
+            return RemoteTable.parquet(f"{settings['parquet']}/{name}.parquet")
+        schema = settings.pop("schema", None)
+        return _remote_table({**settings, "table": f"{schema}.{name}" if schema else name})
+
     def sources(self) -> Sources:
         return Sources(
             {name: self.fact(name) for name in self._settings.get("facts", {})},

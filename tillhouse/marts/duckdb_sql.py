@@ -98,6 +98,17 @@ SELECT * REPLACE (
 ) FROM ({FEBRUARY_MART})
 """
 
+PUBLISH_SERVING_LAYER = f"""
+SELECT m.region, r.txt AS region_name, m.matdirec, m.distr_chan, c.txtsh AS channel_name, m.pct,
+       m.bestseller, p.brand, p.txt AS bestseller_name, prices.price
+FROM ({SERVING_EXTRACT}) AS m
+JOIN sales_regions AS r ON r.region = m.region
+JOIN channels AS c
+  ON {integer_of("c.distr_chan", "INTEGER")} = {integer_of("m.distr_chan", "INTEGER")}
+JOIN products AS p ON p.material = {integer_of("m.bestseller")}
+JOIN prices ON prices.material = p.material AND prices.region = m.region
+"""
+
 LINES_IN_TRAILING_WINDOWS = f"""
 SELECT {period_of("first_day")} AS period, s.*
 FROM (SELECT make_date(2021, unnest(range(1, 13)), 1) AS first_day)

@@ -12,10 +12,12 @@ from tillhouse.marts.labels import VIEW_LABELS
 from tillhouse.marts.plan_fact import plan_fact, plan_fact_over_years
 from tillhouse.marts.stored import mart_name, store_marts
 from tillhouse.marts.table_function import call_mart_function, register_mart_function
-from tillhouse.marts.view import VIEW_NAME, publish_view
+from tillhouse.marts.view import LABELLED_VIEW_NAME, VIEW_NAME, publish_labelled_view, publish_view
 from tillhouse.operators.joins import union_all
 from tillhouse.runtime.parallel import side_by_side
-from tillhouse.sources.extracts import read_extract, sales_plan_products
+from tillhouse.runtime.scratch import scratch_path
+from tillhouse.sources.extracts import read_extract, remote_extract, sales_plan_products
+from tillhouse.sources.remote import RemoteTable
 from tillhouse.warehouse import Table, Warehouse
 
 REPORTING_MONTH = "202105"
@@ -41,17 +43,19 @@ def plan_fact_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_fact_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """May's reporting view: the mart with names and the bestseller's prices in the region."""
-    return _published_view(spark, data_dir, price_by_channel=False)
+    return _with_view(spark, data_dir).read_view(VIEW_NAME)
 
 
 def plan_fact_view_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """May's reporting view with the bestseller's price in each row's own channel."""
-    return _published_view(spark, data_dir, price_by_channel=True)
+    return _with_view(spark, data_dir, price_by_channel=True).read_view(VIEW_NAME)
 
 
 def plan_fact_view_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """May's reporting view under the Russian headings that its readers know."""
-    return plan_fact_view(spark, data_dir).withColumnsRenamed(VIEW_LABELS)
+    warehouse = _with_view(spark, data_dir)
+    publish_labelled_view(warehouse)
+    return warehouse.read_view(LABELLED_VIEW_NAME)
 
 
 def mart_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +104,27 @@ def sharded_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.read_shards(serving.copy_to_shards(mart, shards=4))
 
 
+def publish_serving_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve dashboards from a remote warehouse, and return their view under plain column names.
+
+    Parquet files stand for the remote warehouse: the extracts, and February's mart built from them.
+    """
+    path = scratch_path(spark, "remote_mart")
+    mart = plan_fact(*sales_plan_products(spark, data_dir), [SERVING_MONTH])
+    mart.drop("period").write.parquet(path)
+    remote = {name: remote_extract(data_dir, name) for name in retail.DIMENSIONS}
+    remote[mart_name(SERVING_MONTH)] = RemoteTable.parquet(path)
+    dashboards = Warehouse.temporary(spark)
+    serving.serve_remote_mart(dashboards, remote.__getitem__, SERVING_MONTH)
+    return dashboards.sql(f"SELECT * FROM {{{LABELLED_VIEW_NAME}}}").toDF(*VIEW_LABELS)
+
+
 def _stored_mart(warehouse: Warehouse, data_dir: str, month: str) -> Table:
     store_marts(AuditLog(warehouse), [month], *sales_plan_products(warehouse.spark, data_dir))
     return warehouse.table(mart_name(month))
 
 
-def _published_view(spark: SparkSession, data_dir: str, price_by_channel: bool) -> DataFrame:
+def _with_view(spark: SparkSession, data_dir: str, price_by_channel: bool = False) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
 
     def store(name: str) -> Table:
@@ -115,4 +134,4 @@ def _published_view(spark: SparkSession, data_dir: str, price_by_channel: bool)
 
     side_by_side(spark, store, [mart_name(REPORTING_MONTH), *retail.DIMENSIONS])
     publish_view(warehouse, REPORTING_MONTH, price_by_channel=price_by_channel)
-    return warehouse.read_view(VIEW_NAME)
+    return warehouse

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from tillhouse import retail
+from tillhouse.functions.numbers import integer_value_sql
+from tillhouse.functions.periods import Month
 from tillhouse.marts.labels import MART_LABELS
 from tillhouse.marts.plan_fact import PLAN_FACT
-from tillhouse.sources.federation import retype
-from tillhouse.warehouse import SEGMENT, Distribution, Table, TableSpec
+from tillhouse.marts.stored import mart_name
+from tillhouse.marts.view import LABELLED_VIEW_NAME, labelled_sql, report_sql
+from tillhouse.sources.federation import exposing_sql, retype
+from tillhouse.sources.remote import RemoteTable
+from tillhouse.warehouse import SEGMENT, Distribution, Table, TableSpec, Warehouse
+
+SERVING_TABLE = "serving_plan_fact"
 
 SERVING_TYPES = TableSpec.of(
     region="string",
@@ -24,7 +34,7 @@ SERVING = TableSpec.of(
 ).having(sort_key=(MART_LABELS["region"],))
 
 
-def copy_for_serving(mart: Table, name: str = "serving_plan_fact") -> Table:
+def copy_for_serving(mart: Table, name: str = SERVING_TABLE) -> Table:
     """Replace the serving table with a mart: sorted by region and under the Russian headings.
 
     Numbers become 32-bit integers. The percentage loses its fraction, and a number that does not
@@ -33,6 +43,30 @@ def copy_for_serving(mart: Table, name: str = "serving_plan_fact") -> Table:
     return mart.warehouse.store(name, SERVING, retype(mart.read(), SERVING_TYPES))
 
 
+def serve_remote_mart(
+    serving: Warehouse, remote: Callable[[str], RemoteTable], month: Month | str
+) -> int:
+    """Set up dashboards on another warehouse, whose tables ``remote`` gives by name.
+
+    Its mart of the month and its dimensions become views in ``serving``, under their own names.
+    The mart is also copied as by :func:`copy_for_serving`, and the labelled reporting view shows
+    that copy with the dimensions as they are at each read. Returns the rows copied.
+    """
+    mart = mart_name(month)
+    for name, spec in {mart: SERVING_TYPES, **retail.DASHBOARD_DIMENSIONS}.items():
+        serving.replace_view(name, exposing_sql(serving.spark, remote(name), spec))
+
+    copy = serving.create_table(SERVING_TABLE, SERVING).stage_overwrite(serving.read_view(mart))
+    if copy.row_count != (expected := serving.read_view(mart).count()):
+        raise RuntimeError(f"{copy.row_count} rows were copied but {mart} holds {expected}")
+    copy.publish()
+
+    plain = f"{{{SERVING_TABLE}}} AS plain({', '.join(SERVING_TYPES.names)})"
+    report = report_sql(plain, channel=integer_value_sql("mart.distr_chan", "int"))
+    serving.replace_view(LABELLED_VIEW_NAME, labelled_sql(f"({report})"))
+    return copy.row_count
+
+
 def read_serving(serving: Table) -> DataFrame:
     """A serving table under the plain column names."""
     return serving.read().toDF(*SERVING_TYPES.names)

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from tillhouse.functions.numbers import integer_value_sql
 from tillhouse.functions.periods import Month
+from tillhouse.marts.labels import VIEW_LABELS
 from tillhouse.marts.stored import mart_name
+from tillhouse.runtime.literals import sql_name
 from tillhouse.warehouse import Warehouse
 
 VIEW_NAME = "v_plan_fact"
+LABELLED_VIEW_NAME = "v_plan_fact_labelled"
 
 
-def report_sql(month: Month | str, price_by_channel: bool = False) -> str:
-    """The view's query, with the names of the warehouse's tables in braces.
+def report_sql(mart: str, price_by_channel: bool = False, channel: str = "mart.distr_chan") -> str:
+    """The view's query over a ``mart`` relation, with the warehouse's dimensions in braces.
+
+    ``channel`` is a mart row's channel code in the type that the channel table has.
 
     Every lookup is an inner join, so a mart row vanishes if one finds nothing. It appears once
     for each channel in which its bestseller has a price, or with ``price_by_channel`` only at the
@@ -22,7 +27,7 @@ def report_sql(month: Month | str, price_by_channel: bool = False) -> str:
     own_channel = "AND price.distr_chan = mart.distr_chan" if price_by_channel else ""
     return f"""
         WITH mart AS (
-            SELECT *, {integer_value_sql("bestseller")} AS material FROM {{{mart_name(month)}}}
+            SELECT *, {integer_value_sql("bestseller")} AS material FROM {mart}
         ),
         product AS (SELECT * FROM {{products}} LEFT SEMI JOIN mart USING (material)),
         price AS (SELECT * FROM {{prices}} LEFT SEMI JOIN mart USING (material, region))
@@ -31,7 +36,7 @@ def report_sql(month: Month | str, price_by_channel: bool = False) -> str:
                product.txt AS bestseller_name, price.price
         FROM mart
         JOIN {{sales_regions}} AS area ON area.region = mart.region
-        JOIN {{channels}} AS channel ON channel.distr_chan = mart.distr_chan
+        JOIN {{channels}} AS channel ON channel.distr_chan = {channel}
         JOIN product ON product.material = mart.material
         JOIN price ON price.material = mart.material AND price.region = mart.region {own_channel}
     """
@@ -44,4 +49,14 @@ def publish_view(
 
     The view follows later reloads of the mart and of the dimensions by itself.
     """
-    warehouse.replace_view(name, report_sql(month, price_by_channel))
+    warehouse.replace_view(name, report_sql(f"{{{mart_name(month)}}}", price_by_channel))
+
+
+def publish_labelled_view(warehouse: Warehouse) -> None:
+    """Let SQL users query the reporting view, whichever month it shows, under Russian headings."""
+    warehouse.replace_view(LABELLED_VIEW_NAME, labelled_sql(f"{{{VIEW_NAME}}}"))
+
+
+def labelled_sql(report: str) -> str:
+    columns = ", ".join(f"{name} AS {sql_name(label)}" for name, label in VIEW_LABELS.items())
+    return f"SELECT {columns} FROM {report}"

@@ -72,6 +72,9 @@ DIMENSIONS = {
 
 TABLES = FACTS | DIMENSIONS
 
+# Dashboards know the dimensions as they are stored, except that channel codes are integers.
+DASHBOARD_DIMENSIONS = DIMENSIONS | {"channels": TableSpec.of(distr_chan="int", txtsh="string")}
+
 # Stored text may have any length. Files from suppliers must also keep their codes to these widths.
 DELIVERED_PRODUCTS = PRODUCTS.with_widths(matcateg=4)
 DELIVERED_PRICES = PRICES.with_widths(region=4, distr_chan=1)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.numbers import INTEGER_TYPES, integer_value
+from tillhouse.functions.numbers import INTEGER_TYPES, integer_value_sql
 from tillhouse.runtime.literals import sql_name
 from tillhouse.sources.remote import RemoteTable
-from tillhouse.warehouse import Field, TableSpec
+from tillhouse.warehouse import TableSpec
 
 
 class Federation:
@@ -16,31 +15,44 @@ class Federation:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._tables: dict[str, tuple[RemoteTable, TableSpec]] = {}
 
     def expose(self, name: str, source: RemoteTable, spec: TableSpec) -> DataFrame:
-        """Give a remote table a name, for :meth:`table` and as a temporary view for SQL."""
-        self._tables[name] = (source, spec)
+        """Give a remote table a name in this session, for :meth:`table` and for SQL."""
+        if source.data_source == "jdbc":
+            # A database is asked anew by any read, and this way a read is shared among its lanes.
+            retype(source.read(self._spark, spec), spec).createOrReplaceTempView(sql_name(name))
+        else:
+            query = exposing_sql(self._spark, source, spec)
+            self._spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sql_name(name)} AS {query}")
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        """Open an exposed table afresh, which also makes its view list a file source again."""
-        source, spec = self._tables[name]
-        rows = retype(source.read(self._spark, spec), spec)
-        rows.createOrReplaceTempView(name)
-        return rows
+        return self._spark.table(sql_name(name))
 
 
-def retype(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Show rows under the declared types. A value that does not fit its type shows as null."""
-    given = dict(rows.dtypes)
-    return rows.select(*(_converted(f, given[f.name]).alias(f.name) for f in spec.fields))
+def exposing_sql(spark: SparkSession, source: RemoteTable, spec: TableSpec) -> str:
+    """The query of a view that shows a remote table's columns, by position, as declared.
+
+    Spark resolves a view's text anew on each read, which is what keeps a folder of files live.
+    """
+    columns = ", ".join(_retyped_sql(source.read(spark, spec), spec))
+    names = ", ".join(map(sql_name, spec.names))
+    return f"SELECT {columns} FROM {source.sql_relation(spark)} AS remote({names})"
 
 
-def _converted(field: Field, given_type: str) -> Column:
-    value = F.col(sql_name(field.name))
-    if given_type == field.data_type:
-        return value
-    if given_type == "string" and field.data_type in INTEGER_TYPES:
-        return integer_value(field.name, field.data_type)
-    return value.try_cast(field.data_type)
+def retype(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Show rows under the declared types. A value that does not fit its type shows as null."""
+    return rows.selectExpr(*_retyped_sql(rows, spec))
+
+
+def _retyped_sql(rows: DataFrame, spec: TableSpec) -> list[str]:
+    given, columns = dict(rows.dtypes), []
+    for field in spec.fields:
+        name = sql_name(field.name)
+        if given[field.name] == field.data_type:
+            columns.append(name)
+        elif given[field.name] == "string" and field.data_type in INTEGER_TYPES:
+            columns.append(f"{integer_value_sql(name, field.data_type)} AS {name}")
+        else:
+            columns.append(f"try_cast({name} AS {field.data_type}) AS {name}")
+    return columns

@@ -14,26 +14,17 @@ from tillhouse.runtime.literals import literal_rows
 from tillhouse.runtime.parallel import side_by_side
 from tillhouse.runtime.scratch import scratch_path
 from tillhouse.sources.csv_files import export_csv
-from tillhouse.sources.csv_records import record_text
 from tillhouse.sources.extracts import read_extract, remote_extract
 from tillhouse.sources.federation import Federation
 from tillhouse.sources.remote import RemoteTable, slices_of_everything
-from tillhouse.warehouse import TableSpec
-
-# Dashboards know the dimensions as they are stored, except that channel codes are integers.
-FEDERATED_DIMENSIONS = {
-    **retail.DIMENSIONS,
-    "channels": TableSpec.of(distr_chan="int", txtsh="string"),
-}
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the prices and the products as CSV, and return the records read from the files."""
+    """Export the prices and the products as CSV, and return the records as they were written."""
 
     def exported_records(name: str) -> DataFrame:
         files = export_csv(read_extract(spark, data_dir, name), scratch_path(spark, name))
-        rows = files.scan(spark, retail.DIMENSIONS[name]).drop("file_name")
-        return rows.select(F.lit(name).alias("table_name"), record_text(rows).alias("record"))
+        return files.records(spark).selectExpr(f"'{name}' AS table_name", "raw_line AS record")
 
     return union_all(side_by_side(spark, exported_records, ["prices", "products"]).values())
 
@@ -64,7 +55,7 @@ def jdbc_partitioned_scan(
 def federated_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price ranges per region, channel and direction, from dimensions that are queried in place."""
     federation = Federation(spark)
-    for name, spec in FEDERATED_DIMENSIONS.items():
+    for name, spec in retail.DASHBOARD_DIMENSIONS.items():
         federation.expose(f"remote_{name}", remote_extract(data_dir, name), spec)
     names = ("prices", "products", "sales_regions", "channels")
     return price_ranges(*(spark.table(f"remote_{name}") for name in names))

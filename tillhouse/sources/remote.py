@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import (
-    Month,
-    distinct_months,
-    in_months,
-    in_range,
-    months_with_rows,
-)
+from tillhouse.functions.periods import Month, distinct_months, in_months, in_range
 from tillhouse.operators.joins import union_all
+from tillhouse.runtime.literals import sql_name
 from tillhouse.warehouse import TableSpec
+from tillhouse.warehouse.catalog import short_digest
 from tillhouse.warehouse.staging import name_by_position
 
+# Dates from here on stand for "never" and make no month.
+_NEVER = date(9999, 1, 1)
+
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
 @dataclass(frozen=True)
 class RemoteTable:
@@ -44,7 +46,7 @@ class RemoteTable:
         table: str,
         user: str | None = None,
         password: str | None = None,
-        slice_days: int = 31,
+        slice_days: int = 4,
         lanes: int = 1,
         lane_by: str | None = None,
         **options: str,
@@ -66,12 +68,7 @@ class RemoteTable:
 
     def read(self, spark: SparkSession, spec: TableSpec) -> DataFrame:
         """The table under the declared column names, by position. Filters reach the source."""
-        if not self.lanes:
-            return name_by_position(self._load(spark), spec)
-        properties = {name: str(value) for name, value in self.options.items()}
-        address = properties.pop("url"), properties.pop("dbtable")
-        rows = spark.read.jdbc(*address, predicates=list(self.lanes), properties=properties)
-        return name_by_position(rows, spec)
+        return self._read_where(spark, spec, self.lanes)
 
     def read_slices(
         self, spark: SparkSession, spec: TableSpec, slices: Mapping[str, Column]
@@ -89,46 +86,102 @@ class RemoteTable:
         """The rows dated in the months. No other row leaves the source."""
         if not self.slice_days:
             return self.read(spark, spec).where(in_months(column, months))
-        slices = slices_of_months(column, months, self.slice_days)
-        return self.read_slices(spark, spec, slices).drop("slice_name")
+        day = self._date_column(spark, spec, column)
+        slices = [day.between(start, end) for _, start, end in _runs(months, self.slice_days)]
+        return self._read_sliced(spark, spec, slices).where(in_months(column, months))
 
     def read_whole(self, spark: SparkSession, spec: TableSpec, column: str) -> DataFrame:
         """All rows, cut along a date column into the months that the source really holds.
 
         Fixed bounds would leave everything outside them to a single connection.
         """
-        months = self._months(spark, spec.names.index(column)) if self.slice_days else []
-        if not months:
+        if not self.slice_days:
             return self.read(spark, spec)
-        slices = slices_of_everything(column, months, self.slice_days)
-        return self.read_slices(spark, spec, slices).drop("slice_name")
+        day = self._date_column(spark, spec, column)
+        cuts = [start for _, start, _ in _runs(self._months(spark, day), self.slice_days)]
+        slices = [day.between(start, end) for start, end in pairwise([None, *cuts, _NEVER, None])]
+        return self._read_sliced(spark, spec, [*slices, f"{day.name} IS NULL"])
+
+    def sql_relation(self, spark: SparkSession) -> str:
+        """What Spark SQL calls the table, in a text that is free of credentials and may be stored.
+
+        A database becomes one of the session's catalogs, whose settings hold its credentials. So
+        each session that reads a stored view over it has to call this first.
+        """
+        if self.data_source != "jdbc":
+            return f"{self.data_source}.{sql_name(self.options['path'])}"
+        catalog = f"remote_{short_digest(self.options['url'] + self.options.get('user', ''))}"
+        spark.conf.set(f"spark.sql.catalog.{catalog}", _JDBC_CATALOG)
+        for option in self.options.keys() - {"dbtable"}:
+            spark.conf.set(f"spark.sql.catalog.{catalog}.{option}", str(self.options[option]))
+        # A catalog quotes names, while a database folds an unquoted one to its own case.
+        given = self.options["dbtable"].replace('"', "")
+        for spelling in (given, given.lower(), given.upper()):
+            name = ".".join([catalog, *map(sql_name, spelling.split("."))])
+            if spark.catalog.tableExists(name):
+                return name
+        raise LookupError(f"the database has no table {given}")
+
+    def _read_sliced(self, spark: SparkSession, spec: TableSpec, slices: list[str]) -> DataFrame:
+        """One relation with a connection for each slice and lane."""
+        shared = [f"{own} AND {lane}" for own in slices for lane in self.lanes]
+        return self._read_where(spark, spec, shared or slices)
+
+    def _read_where(self, spark: SparkSession, spec: TableSpec, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return name_by_position(self._load(spark), spec)
+        properties = {name: str(value) for name, value in self.options.items()}
+        address = properties.pop("url"), properties.pop("dbtable")
+        rows = spark.read.jdbc(*address, predicates=list(parts), properties=properties)
+        return name_by_position(rows, spec)
 
-    def _months(self, spark: SparkSession, position: int) -> list[Month]:
-        """The months in a column. The database finds the distinct days, so no row leaves it."""
+    def _date_column(self, spark: SparkSession, spec: TableSpec, column: str) -> _DateColumn:
         dialects = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        remote_name = self._load(spark).columns[position]
-        name = dialects.get(self.options["url"]).quoteIdentifier(remote_name)
-        query = f"(SELECT DISTINCT {name} FROM {self.options['dbtable']}) distinct_days"
-        return months_with_rows(self._load(spark, dbtable=query).toDF("day"), "day")
+        dialect = dialects.get(self.options["url"])
+        remote_name = self._load(spark).columns[spec.names.index(column)]
+        dates = getattr(spark._jvm, "java.sql.Date")
+        return _DateColumn(
+            dialect.quoteIdentifier(remote_name),
+            lambda day: dialect.compileValue(dates.valueOf(day.isoformat())),
+        )
+
+    def _months(self, spark: SparkSession, day: _DateColumn) -> list[Month]:
+        """The months that have rows. The database is asked for the first day of each in turn.
+
+        An index answers that at once, whereas listing the distinct days would read every row.
+        """
+        query = f"SELECT MIN({day.name}) AS first_day FROM {self.options['dbtable']}"
+        months: list[Month] = []
+        while True:
+            later = day.between(months[-1].end if months else None, _NEVER)
+            found = self._load(spark, dbtable=f"({query} WHERE {later}) next_month").first()[0]
+            if found is None:
+                return months
+            months.append(Month.of(found))
 
     def _load(self, spark: SparkSession, **overrides: str) -> DataFrame:
         return spark.read.format(self.data_source).options(**{**self.options, **overrides}).load()
 
 
-def slices_of_months(column: str, months: Sequence[Month], days: int = 31) -> dict[str, Column]:
-    """Conditions that cut the months into runs of at most ``days`` days.
+class _DateColumn(NamedTuple):
+    """A column's name and the way to write a date, both in a database's own SQL."""
 
-    A whole month is named by its period and a part of one by its first day.
-    """
-    return {name: in_range(column, start, end) for name, start, end in _runs(months, days)}
+    name: str
+    literal: Callable[[date], str]
+
+    def between(self, start: date | None, end: date | None) -> str:
+        """The days from ``start`` up to, but not including, ``end``. None leaves a side open."""
+        sides = [(">=", start), ("<", end)]
+        return " AND ".join(f"{self.name} {sign} {self.literal(day)}" for sign, day in sides if day)
 
 
 def slices_of_everything(column: str, months: Sequence[Month], days: int = 31) -> dict[str, Column]:
-    """Conditions that hold every row exactly once, cut like :func:`slices_of_months`.
+    """Conditions that hold every row exactly once, with the months cut into runs of ``days``.
 
-    A gap between two months goes to the slice before it, and three more slices take the rest.
+    A whole month is named by its period and a part of one by its first day. A gap between two
+    months goes to the slice before it, and three more slices take the rest.
     """
-    names, starts, ends = zip(*_runs(distinct_months(months), days))
+    names, starts, ends = zip(*_runs(months, days))
     bounds = pairwise([*starts, ends[-1]])
     day = F.col(column)
     return {
@@ -149,7 +202,7 @@ def _lane_conditions(lanes: int, lane_by: str | None) -> tuple[str, ...]:
 
 
 def _runs(months: Sequence[Month], days: int) -> Iterator[tuple[str, date, date]]:
-    for month in months:
+    for month in distinct_months(months):
         for offset in range(0, (month.end - month.start).days, days):
             start = month.start + timedelta(offset)
             end = min(start + timedelta(days), month.end)
