@@ -2,12 +2,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, bag, executed_plan
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import ItemGroups
 from tillhouse.operators.copies import with_stable_id
@@ -122,6 +124,38 @@ def test_huge_groups_are_counted_without_being_paired_up(spark):
     assert_same_rows(ItemGroups(huge.union(small)).frequent_pairs(3).counts, [(5, 77, 3)])
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_connecting_pairs_connect_what_all_links_do(spark, seed):
+    chance = random.Random(seed)
+    groups = [chance.sample(range(120), 2) for _ in range(150)]
+    for first in range(0, 120, 24):
+        groups += [chance.sample(range(first, first + 26), size) for size in (3, 18, 22, 25, 26)]
+    holding = [{n for n, group in enumerate(groups) if item in group} for item in range(122)]
+    links = [
+        (a, b)
+        for (a, first), (b, second) in combinations(enumerate(holding), 2)
+        if len(first & second) >= max(3, len(first | second) / 2)
+    ]
+    members = [(n, item) for n, group in enumerate(groups) for item in group]
+    baskets = ItemGroups(literal_rows(spark, members, "group int, item int"), large_group=4)
+    found = [tuple(pair) for pair in baskets.connecting_pairs(3, Fraction(1, 2)).collect()]
+
+    def components(pairs):
+        label = list(range(122))
+        for a, b in pairs:
+            label = [min(label[a], label[b]) if n in (label[a], label[b]) else n for n in label]
+        return label
+
+    assert set(found) < set(links) and components(found) == components(links)
+
+
+def test_a_bloom_split_misses_no_key_even_when_its_filter_is_full(spark):
+    rows, keys = spark.range(5000), spark.range(0, 9000, 3).selectExpr("int(id) AS id")
+    absent, possible = split_by_keys(rows, keys, words=128)
+    assert_same_rows(absent.union(possible), rows)
+    assert not absent.isEmpty() and absent.where("id % 3 = 0").isEmpty()
+
+
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     chain = [(n, n + 1) for n in range(100, 400)]
     star = [(9, n) for n in range(-3, 20)]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import integer_value
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import ItemGroups
-from tillhouse.operators.joins import union_all
-from tillhouse.runtime.scratch import materialize
+from tillhouse.operators.joins import join_lookup, union_all
+from tillhouse.runtime.scratch import frees_scratch, materialize
 
 
 def basket_members(sales: DataFrame) -> DataFrame:
@@ -21,66 +21,61 @@ def basket_members(sales: DataFrame) -> DataFrame:
     return members.dropna()
 
 
-class Baskets:
-    """The baskets of a set of receipt lines, written down once for the searches that follow."""
+@frees_scratch
+def pairs_with_lift(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
+    """Pairs that share ``min_baskets`` baskets, and how many times chance that is."""
+    baskets = ItemGroups(basket_members(sales))
+    pairs, popularity = baskets.frequent_pairs(min_baskets).counts, baskets.popularity()
+    for side in "ab":
+        own = popularity.toDF(f"item_{side}", f"baskets_{side}")
+        pairs = join_lookup(pairs, own, [f"item_{side}"])
+    return pairs.selectExpr(
+        "item_a AS material_a",
+        "item_b AS material_b",
+        "together",
+        "baskets_a",
+        "baskets_b",
+        f"double(together) * {baskets.count()} / (double(baskets_a) * baskets_b) AS lift",
+    )
 
-    def __init__(self, sales: DataFrame):
-        self.groups = ItemGroups(basket_members(sales))
-        self.popularity = materialize(
-            self.groups.members().groupBy("item").agg(F.count("*").alias("baskets")), "popularity"
-        )
 
-    def pairs(self, min_baskets: int) -> DataFrame:
-        """Pairs that share at least ``min_baskets`` baskets, with each product's own count."""
-        return (
-            self.groups.frequent_pairs(min_baskets)
-            .counts.join(self.popularity.toDF("item_a", "baskets_a"), "item_a")
-            .join(self.popularity.toDF("item_b", "baskets_b"), "item_b")
-            .selectExpr(
-                "item_a AS material_a", "item_b AS material_b", "together", "baskets_a", "baskets_b"
+@frees_scratch
+def frequent_sets(sales: DataFrame, min_baskets: int = 10, max_size: int = 4) -> DataFrame:
+    """Sets of two to ``max_size`` products that at least ``min_baskets`` baskets contain.
+
+    A larger set is a frequent pair among the baskets that hold its other, smaller products. So
+    each size is the same pair search, run on only the occurrences of the size before.
+    """
+    members = basket_members(sales)
+    common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
+    baskets = ItemGroups(join_lookup(members, materialize(common, "common"), ["item"], "left_semi"))
+    pairs, prefix, found = baskets.frequent_pairs(min_baskets), [], []
+    for size in range(2, max_size + 1):
+        if size > 2:
+            prefix = [*prefix, f"item_{size - 2}"]
+            baskets = baskets.given_first_item(pairs, prefix[-1])
+            pairs = baskets.frequent_pairs(min_baskets)
+        products = F.array(*prefix, "item_a", "item_b").cast("array<string>")
+        found.append(
+            pairs.counts.select(
+                F.array_join(products, ",").alias("materials"),
+                F.lit(size).alias("set_size"),
+                F.col("together").alias("baskets"),
             )
         )
+    return union_all(found)
 
-    def pairs_with_lift(self, min_baskets: int) -> DataFrame:
-        """:meth:`pairs`, with how many times more often they meet than they would by chance."""
-        by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-        lift = F.col("together").cast("double") * self.groups.count() / by_chance
-        return self.pairs(min_baskets).withColumn("lift", lift)
-
-    def frequent_sets(self, min_baskets: int, max_size: int) -> DataFrame:
-        """Sets of two to ``max_size`` products that at least ``min_baskets`` baskets contain.
 
-        A larger set is a frequent pair among the baskets that hold its other, smaller products. So
-        each size is the same pair search, run on only the occurrences of the size before.
-        """
-        pairs, prefix, found = self.groups.frequent_pairs(min_baskets), [], []
-        for size in range(2, max_size + 1):
-            if size > 2:
-                prefix = [*prefix, f"item_{size - 2}"]
-                renamed = {"item_a": prefix[-1], "item_b": "item"}
-                members = materialize(pairs.occurrences.withColumnsRenamed(renamed), "occurrences")
-                pairs = ItemGroups(members, scope=prefix).frequent_pairs(min_baskets)
-            products = F.array(*prefix, "item_a", "item_b").cast("array<string>")
-            found.append(
-                pairs.counts.select(
-                    F.array_join(products, ",").alias("materials"),
-                    F.lit(size).alias("set_size"),
-                    F.col("together").alias("baskets"),
-                )
-            )
-        return union_all(found)
-
-    def affinity_groups(self, min_baskets: int, min_overlap: Fraction) -> DataFrame:
-        """Every product with its group: all that are linked to it, directly or through others.
+@frees_scratch
+def affinity_groups(
+    sales: DataFrame, min_baskets: int = 3, min_overlap: Fraction = Fraction(1, 10)
+) -> DataFrame:
+    """Every product with its group: all that are linked to it, directly or through others.
 
-        Two products are linked if they share ``min_baskets`` baskets that are also at least
-        ``min_overlap`` of those holding either. A group is named by its smallest product.
-        """
-        together = F.col("together")
-        either = F.col("baskets_a") + F.col("baskets_b") - together
-        links = self.pairs(min_baskets).where(
-            together * min_overlap.denominator >= either * min_overlap.numerator
-        )
-        products = self.popularity.select("item")
-        groups = connected_components(products, links.select("material_a", "material_b"))
-        return groups.withColumnRenamed("node", "material")
+    Two products are linked if they share ``min_baskets`` baskets that are also at least
+    ``min_overlap`` of those holding either. A group is named by its smallest product.
+    """
+    baskets = ItemGroups(basket_members(sales))
+    products = baskets.members().select("item").distinct()
+    groups = connected_components(products, baskets.connecting_pairs(min_baskets, min_overlap))
+    return groups.withColumnRenamed("node", "material")

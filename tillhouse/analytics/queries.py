@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import retail
 from tillhouse.analytics import sketches
-from tillhouse.analytics.baskets import Baskets
+from tillhouse.analytics.baskets import affinity_groups, frequent_sets, pairs_with_lift
 from tillhouse.analytics.sampling import sample_receipts
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.functions.periods import months_of
@@ -19,19 +17,17 @@ from tillhouse.warehouse import Warehouse
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that share at least five receipts, with their lift."""
-    return Baskets(read_extract(spark, data_dir, "receipt_lines")).pairs_with_lift(min_baskets=5)
+    return pairs_with_lift(read_extract(spark, data_dir, "receipt_lines"))
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of two to four products that at least ten receipts contain."""
-    baskets = Baskets(read_extract(spark, data_dir, "receipt_lines"))
-    return baskets.frequent_sets(min_baskets=10, max_size=4)
+    return frequent_sets(read_extract(spark, data_dir, "receipt_lines"))
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of products chained by sharing three receipts and a tenth of all theirs."""
-    baskets = Baskets(read_extract(spark, data_dir, "receipt_lines"))
-    return baskets.affinity_groups(min_baskets=3, min_overlap=Fraction(1, 10))
+    return affinity_groups(read_extract(spark, data_dir, "receipt_lines"))
 
 
 def approx_trailing_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

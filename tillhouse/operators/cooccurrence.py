@@ -10,6 +10,7 @@ are afterwards looked up for the pairs that could still reach ``t``, so nothing
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from tillhouse.runtime.scratch import materialize
 
 # A group with more rows is large: it is never gathered, items may skip it, and its pairing is
 # spread over tasks.
-LARGE_GROUP = 256
+LARGE_GROUP = 1024
 
 
 class FrequentPairs(NamedTuple):
@@ -34,20 +35,27 @@ class FrequentPairs(NamedTuple):
 class ItemGroups:
     """Sets of items, written down once: a small one as a single row, a large one item by item.
 
-    ``members`` has ``group`` and ``item`` rows, which may repeat but hold no null, and is read
-    several times. Each value of the ``scope`` columns is a collection of its own.
+    ``members`` has ``group`` and ``item`` rows, which may repeat but hold no null. Each value of
+    the ``scope`` columns is a collection of its own. The members are read several times, unless
+    the groups are known to be ``all_small``.
     """
 
     def __init__(
-        self, members: DataFrame, scope: Sequence[str] = (), large_group: int = LARGE_GROUP
+        self,
+        members: DataFrame,
+        scope: Sequence[str] = (),
+        large_group: int = LARGE_GROUP,
+        all_small: bool = False,
     ):
         self._scope, self._lane_size = list(scope), large_group
         self._group, self._pair = [*scope, "group"], [*scope, "item_a", "item_b"]
-        sizes = members.groupBy(*self._group).count()
-        large = materialize(sizes.where(F.col("count") > large_group).drop("count"), "large_groups")
-        self._large_count, self._large = large.count(), None
+        self._large_count, self._large = 0, None
+        if not all_small:
+            sizes = members.groupBy(*self._group).agg(F.count("*").alias("size"))
+            large = materialize(sizes.where(F.col("size") > large_group), "large_groups")
+            self._large_count = large.count()
         if self._large_count:
-            in_large = join_lookup(members, large, self._group, "left_semi")
+            in_large = join_lookup(members, large, self._group)
             self._large = materialize(in_large.distinct(), "large_members")
             members = join_lookup(members, large, self._group, "left_anti")
         items = F.sort_array(F.collect_set("item")).alias("items")
@@ -59,7 +67,12 @@ class ItemGroups:
     def members(self) -> DataFrame:
         """Each ``group`` and ``item`` once."""
         listed = self._small.select(*self._group, F.explode("items").alias("item"))
-        return listed if self._large is None else listed.unionByName(self._large)
+        return listed if self._large is None else listed.unionByName(self._large.drop("size"))
+
+    def popularity(self) -> DataFrame:
+        """Each ``item`` and the number of ``groups`` that hold it, as a written table."""
+        counted = self.members().groupBy(*self._scope, "item").agg(F.count("*").alias("groups"))
+        return materialize(counted, "popularity")
 
     def frequent_pairs(self, min_groups: int) -> FrequentPairs:
         """Find the pairs of items that share at least ``min_groups`` groups."""
@@ -67,34 +80,110 @@ class ItemGroups:
         if self._large is None:
             return self._reaching(min_groups, self._counted(met), met)
 
-        item, large = [*self._scope, "item"], self._large
-        sizes = materialize(large.groupBy(*self._group).agg(F.count("*").alias("size")), "sizes")
-        sized = join_lookup(large, sizes, self._group)
-        skipped = materialize(
-            top_per_group(sized, item, [F.desc("size"), "group"], min_groups - 1), "skipped"
-        )
-        paired = sized.join(skipped, [*self._group, "item"], "left_anti")
-        met = met.unionByName(self._pairs_in_large_groups(paired))
+        paired, skipped = self._skipping(self._large, min_groups - 1)
+        met = met.unionByName(self._pairs_in_lanes(paired, paired).where("item_a < item_b"))
         candidates = self._within_reach(self._counted(met), skipped, min_groups)
-
         found = candidates.select(*self._pair, F.explode("skipped").alias("group"))
-        for side in ("item_a", "item_b"):
-            holders = large.withColumnRenamed("item", side)
-            found = found.join(holders, [*self._group, side], "left_semi")
-        counts = (
-            candidates.select(*self._pair, "together")
-            .unionByName(self._counted(found))
-            .groupBy(*self._pair)
-            .agg(F.sum("together").alias("together"))
-        )
+        found = self._holding(self._holding(found, "item_a"), "item_b")
+        counts = self._added(candidates.select(*self._pair, "together"), self._counted(found))
         return self._reaching(min_groups, counts, met.unionByName(found))
 
+    def given_first_item(self, pairs: FrequentPairs, name: str) -> ItemGroups:
+        """For each first item of the pairs, under ``name``, its groups cut down to its partners."""
+        members = pairs.occurrences.withColumnsRenamed({"item_a": name, "item_b": "item"})
+        if self._large is not None:
+            members = materialize(members, "occurrences")
+        return ItemGroups(members, [*self._scope, name], self._lane_size, self._large is None)
+
+    def connecting_pairs(self, min_groups: int, min_overlap: Fraction) -> DataFrame:
+        """Enough linked pairs to connect all items that any chain of links connects.
+
+        Two items are linked if they share ``min_groups`` groups that are also ``min_overlap`` of
+        those holding either. Pairs that share a small group are all examined. For the others see
+        :meth:`_pairs_with_stand_ins`, which keeps large groups from being paired up.
+        """
+        over, under = min_overlap.as_integer_ratio()
+
+        def linked(together: str) -> str:
+            enough = f"({together}) * {over + under} >= (groups_a + groups_b) * {over}"
+            return f"({together}) >= {min_groups} AND {enough}"
+
+        counts, items = self._counted(self._pairs_in_small_groups()), self.popularity()
+        if self._large is None:
+            counts = materialize(counts.where(F.col("together") >= min_groups), "pairs")
+            return self._with_both(counts, items).where(linked("together")).select(*self._pair)
+
+        items = self._with_large_groups(items)
+        enough_large = items.where(f"large >= {min_groups} AND large * {under} >= groups * {over}")
+        proposed = self._pairs_with_stand_ins(enough_large, min_groups)
+        counts = self._added(counts, proposed.withColumn("together", F.lit(0)))
+        counts = self._with_both(materialize(counts, "pairs"), items.drop("signature"))
+        counts = materialize(counts.where(linked("together + least(large_a, large_b)")), "pairs")
+
+        # Only the item with fewer large groups has them listed; the other is looked up in each.
+        probes = counts.where(f"NOT ({linked('together')})").selectExpr(
+            *self._pair,
+            "IF(large_a <= large_b, item_a, item_b) AS item",
+            "IF(large_a <= large_b, item_b, item_a) AS other",
+        )
+        shared = self._holding(join_lookup(probes, self._large, [*self._scope, "item"]), "other")
+        shared = self._counted(shared).withColumnRenamed("together", "in_large")
+        completed = counts.join(shared, self._pair, "left")
+        return completed.where(linked("together + coalesce(in_large, 0)")).select(*self._pair)
+
+    def _with_large_groups(self, items: DataFrame) -> DataFrame:
+        """Add how many ``large`` groups hold each item, and a 128-bit ``signature`` of which."""
+        item = [*self._scope, "item"]
+        signature = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "group")) for seed in (1, 2)))
+        held = self._large.groupBy(*item).agg(
+            F.count("*").alias("large"), signature.alias("signature")
+        )
+        return materialize(items.join(held, item, "left").fillna(0, "large"), "items")
+
+    def _pairs_with_stand_ins(self, items: DataFrame, min_groups: int) -> DataFrame:
+        """Pairs that take the place of all those that large groups alone could link.
+
+        Of the items that lie in the same large groups, the rarest stands in for all. If those
+        groups link two items, they link each to the other's stand-in, and the two stand-ins too.
+        """
+        rarest = F.min_by("item", F.struct("groups", "item")).alias("item")
+        stand_ins = items.groupBy(*self._scope, "signature").agg(rarest)
+        item = [*self._scope, "item"]
+        members = join_lookup(self._large, items, item, "left_semi")
+        paired = materialize(self._skipping(members, min_groups - 1)[0], "paired")
+        pairs = self._pairs_in_lanes(join_lookup(paired, stand_ins, item, "left_semi"), paired)
+        ordered = [end("item_a", "item_b") for end in (F.least, F.greatest)]
+        return pairs.where("item_a != item_b").select(*self._scope, *ordered).toDF(*self._pair)
+
     def _counted(self, occurrences: DataFrame) -> DataFrame:
         return occurrences.groupBy(*self._pair).agg(F.count("*").alias("together"))
 
+    def _added(self, counts: DataFrame, more: DataFrame) -> DataFrame:
+        both = counts.unionByName(more).groupBy(*self._pair)
+        return both.agg(F.sum("together").alias("together"))
+
     def _reaching(self, min_groups: int, counts: DataFrame, met: DataFrame) -> FrequentPairs:
         counts = materialize(counts.where(F.col("together") >= min_groups), "pairs")
-        return FrequentPairs(counts, met.join(counts, self._pair, "left_semi"))
+        return FrequentPairs(counts, join_lookup(met, counts, self._pair, "left_semi"))
+
+    def _with_both(self, pairs: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the columns of ``items`` for each side of the pairs, ending in ``_a`` and ``_b``."""
+        own = [name for name in items.columns if name not in self._scope]
+        for side in "ab":
+            renamed = items.withColumnsRenamed({name: f"{name}_{side}" for name in own})
+            pairs = join_lookup(pairs, renamed, [*self._scope, f"item_{side}"], how)
+        return pairs
+
+    def _holding(self, rows: DataFrame, item: str) -> DataFrame:
+        """The rows whose large ``group`` holds the item in the named column."""
+        holders = self._large.withColumnRenamed("item", item)
+        return rows.join(holders, [*self._group, item], "left_semi")
+
+    def _skipping(self, large: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+        """Members of large groups without, and then only, each item's ``count`` largest."""
+        skipped = top_per_group(large, [*self._scope, "item"], [F.desc("size"), "group"], count)
+        skipped = materialize(skipped, "skipped")
+        return large.join(skipped, [*self._group, "item"], "left_anti"), skipped
 
     def _pairs_in_small_groups(self) -> DataFrame:
         """Pair items inside a row. The size limit bounds both the row and its number of pairs."""
@@ -102,14 +191,14 @@ class ItemGroups:
         firsts = self._small.select("*", F.posexplode("items").alias("index", "item_a"))
         return firsts.select(*self._group, "item_a", F.explode(later_items).alias("item_b"))
 
-    def _pairs_in_large_groups(self, members: DataFrame) -> DataFrame:
-        """Pair the items that did not skip a large group, in lanes that go to separate tasks."""
+    def _pairs_in_lanes(self, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+        """Pair members of large groups, in lanes that go to separate tasks."""
         lanes = F.ceil(F.col("size") / self._lane_size)
         to_every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
         to_own_lane = F.pmod(F.xxhash64("item"), lanes).alias("lane")
-        firsts = members.select(*self._group, F.col("item").alias("item_a"), to_every_lane)
-        seconds = members.select(*self._group, F.col("item").alias("item_b"), to_own_lane)
-        return firsts.join(seconds, [*self._group, "lane"]).where("item_a < item_b").drop("lane")
+        firsts = firsts.select(*self._group, F.col("item").alias("item_a"), to_every_lane)
+        seconds = seconds.select(*self._group, F.col("item").alias("item_b"), to_own_lane)
+        return firsts.join(seconds, [*self._group, "lane"]).drop("lane")
 
     def _within_reach(self, counts: DataFrame, skipped: DataFrame, min_groups: int) -> DataFrame:
         """The pairs that the skipped groups could lift to ``min_groups``, with those groups.
@@ -118,12 +207,10 @@ class ItemGroups:
         than the shorter of its two lists.
         """
         lists = skipped.groupBy(*self._scope, "item").agg(F.collect_list("group").alias("skipped"))
-        for side in ("a", "b"):
-            own = lists.withColumnsRenamed({"item": f"item_{side}", "skipped": f"skipped_{side}"})
-            counts = counts.join(own, [*self._scope, f"item_{side}"], "left")
         gain = F.least(*(F.coalesce(F.array_size(f"skipped_{side}"), F.lit(0)) for side in "ab"))
         return materialize(
-            counts.where(F.col("together") + gain >= min_groups)
+            self._with_both(materialize(counts, "pairs"), materialize(lists, "lists"), "left")
+            .where(F.col("together") + gain >= min_groups)
             .withColumn("skipped", F.array_union("skipped_a", "skipped_b"))
             .drop("skipped_a", "skipped_b"),
             "candidates",
