@@ -6,10 +6,10 @@ from threading import Barrier
 import pytest
 
 from tests.comparing import assert_same_rows
-from tests.shop import frame
+from tests.shop import day, frame
 from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
-from tillhouse.audit.runs import job_runs
+from tillhouse.audit.runs import daily_overlap, days_without_finish, job_runs, job_summary
 from tillhouse.runtime.parallel import side_by_side
 
 
@@ -86,3 +86,45 @@ def test_a_message_that_could_not_be_stored_goes_with_the_next_one(warehouse, mo
         log.write("info", "first", "here")
     log.write("info", "second", "here")
     assert_same_rows(log.table.read().select("log_id", "log_msg"), [(1, "first"), (2, "second")])
+
+
+def january_log(spark, entries):
+    """A made-up log from ``(day, hour, location, message)``, with ids in that order."""
+    rows = [
+        (number, datetime(2021, 1, on, hour), "ERROR" if text == "failed" else "INFO", text, place)
+        for number, (on, hour, place, text) in enumerate(sorted(entries))
+    ]
+    return frame(spark, [(*row, None, "loader") for row in rows], retail.AUDIT_LOG)
+
+
+def test_overlap_counts_runs_on_every_day_that_they_last_even_without_an_end(spark):
+    starts = [(1, 9, place, "Start load") for place in "abc"]
+    ends = [(3, 6, "a", "End load"), (3, 6, "b", "End load"), (3, 7, "c", "failed")]
+    later = [(3, 9, "a", "Start load"), (3, 10, "a", "End load"), (5, 9, "a", "Start load")]
+    expected = {"01": (3, 3), "02": (0, 3), "03": (1, 3), "05": (1, 1)}
+    assert_same_rows(
+        daily_overlap(january_log(spark, [*starts, *ends, *later])),
+        [(day(f"2021-01-{on}"), *counts) for on, counts in expected.items()],
+    )
+
+
+def test_a_job_that_keeps_failing_or_never_finished_has_an_open_stale_spell(spark):
+    entries = [(on, 1, "a", "Start sales") for on in range(1, 31)]
+    entries += [(1, 2, "a", "End sales"), (28, 1, "b", "Start plan")]
+    entries += [(2, 1, "c", "Start prices"), (4, 1, "c", "End prices"), (30, 1, "c", "End prices")]
+    assert_same_rows(
+        days_without_finish(january_log(spark, entries)),
+        [
+            ("sales", day("2021-01-02"), day("2021-01-30"), 29, True),
+            ("plan", day("2021-01-28"), day("2021-01-30"), 3, True),
+            ("prices", day("2021-01-02"), day("2021-01-03"), 2, False),
+            ("prices", day("2021-01-05"), day("2021-01-29"), 25, False),
+        ],
+    )
+
+
+def test_a_job_summary_counts_finished_and_failed_runs(spark):
+    messages = ["Start load", "7 rows inserted", "End load", "Start load", "2 rows inserted"]
+    entries = [(1, hour, "a", text) for hour, text in enumerate([*messages, "failed"])]
+    summary = job_summary(job_runs(january_log(spark, entries)))
+    assert_same_rows(summary, [("202101", "load", 2, 1, 1, 2 * 3600 * 10**6, 2, 7)])

@@ -7,12 +7,14 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import executed_plan
-from tests.shop import stock
+from tests.comparing import assert_same_rows, executed_plan
+from tests.shop import SALES, stock
 from tillhouse.loads.gate import with_reasons
 from tillhouse.marts import queries as marts
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.table_function import call_mart_function, register_mart_function
+from tillhouse.operators.bloom import rows_without_keys, split_by_keys
+from tillhouse.plans.reporting import REPORTS, store_report
 from tillhouse.quality import queries as quality
 from tillhouse.reports import queries as reports
 from tillhouse.reports.sales import write_ordered_extract
@@ -105,6 +107,43 @@ def test_a_sql_filter_on_the_partition_reaches_the_catalog(warehouse):
     assert "(1 paths)" in plan and "part_id=202102" in plan
 
 
+@pytest.mark.parametrize(
+    ("first", "last", "partitions"),
+    [
+        ("2021-05-01", "2021-05-31", {"202105"}),
+        ("2021-02-01", "2021-05-01", {"202102", "202105"}),
+        ("2020-05-15", "2021-01-31", {"202101", "default"}),
+    ],
+)
+def test_a_sql_date_range_lists_only_the_partitions_that_can_hold_it(
+    warehouse, first, last, partitions
+):
+    stock(warehouse, "receipt_lines")
+    rows = warehouse.sql(f"FROM {{receipt_lines}}(DATE '{first}', DATE '{last}')").drop("part_id")
+    assert_same_rows(rows, [row for row in SALES if first <= str(row[0]) <= last])
+    assert set(re.findall(r"/part_id=(\w+)", executed_plan(rows))) == partitions
+
+
+def test_a_monthly_report_lists_only_the_folders_of_its_window(warehouse, monkeypatch):
+    def listed_files(sales, *others):
+        return warehouse.spark.sql("SELECT :files AS files", {"files": str(sales.inputFiles())})
+
+    monkeypatch.setitem(REPORTS, "allocation", REPORTS["allocation"]._replace(build=listed_files))
+    files = store_report(stock(warehouse), "allocation", "202106").read().first().files
+    assert set(re.findall(r"/part_id=(\w+)", files)) == {"202105"}
+
+
+def test_rows_that_cannot_have_a_changed_key_cross_no_exchange(spark, configure, medium_data):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sales, changes = read_extracts(spark, medium_data, "receipt_lines", "receipt_changes")
+    keys = changes.select("check_nm", "check_pos")
+    absent, possible = split_by_keys(sales, keys)
+    assert "Exchange hashpartitioning" not in executed_plan(absent)
+    assert possible.count() < 1.01 * sales.join(keys, keys.columns, "left_semi").count()
+    kept = sales.join(keys, keys.columns, "left_anti").select(*sales.columns)
+    assert_same_rows(rows_without_keys(sales, keys), kept)
+
+
 def test_the_ordered_extract_is_many_files_in_name_order(spark, configure, odd_data, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     sales = read_extract(spark, odd_data, "receipt_lines")

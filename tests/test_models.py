@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql, assert_same_rows, duck
-from tests.shop import frame, line
+from tests.shop import frame, line, mart_inputs
 from tillhouse import Month, retail
+from tillhouse.analytics.baskets import affinity_groups
 from tillhouse.functions.duckdb_sql import integer_of
 from tillhouse.models import queries as models
 from tillhouse.models.anomalies import unusual_days
@@ -71,6 +72,12 @@ def test_the_forecast_covers_the_right_cells_and_ignores_its_own_month(spark, od
     assert_same_rows(blind.drop("actual_qty"), forecast.drop("actual_qty"))
 
 
+def test_a_bulk_cell_is_forecast_in_bulk_and_a_mis_keyed_line_is_not(spark):
+    steady = [line(f"2021-{month:02d}-09", quantity=5000) for month in range(1, 12)]
+    sales, _, products = mart_inputs(spark, [*steady, line("2021-03-01", quantity=2_000_000_000)])
+    assert forecast_month(sales, products, "202112").first().forecast_qty == pytest.approx(5000)
+
+
 def test_the_miss_risk_ranks_held_out_misses_first(spark, medium_data):
     cases = models.plan_miss_risk(spark, medium_data).toPandas()
     missed, met = cases.risk[cases.missed].to_numpy(), cases.risk[~cases.missed].to_numpy()
@@ -172,6 +179,17 @@ def test_with_few_products_all_the_others_are_suggested(spark):
     )
 
 
+def test_huge_equal_receipts_are_used_whole_without_being_paired_up(spark):
+    # Pairing up one of these three receipts would take over a billion rows.
+    sales = spark.range(50_000).selectExpr(
+        "explode(array('a', 'b', 'c', string(id))) AS check_nm",
+        "string(id) AS material",
+        "1 AS quantity",
+    )
+    assert_same_rows(affinity_groups(sales).groupBy("group_id").count(), [(0, 50_000)])
+    assert suggest_products(sales, skip_popular=0).count() == 5 * 50_000
+
+
 def test_planted_load_errors_are_flagged_and_busy_weekends_are_not(spark):
     chance, sales = random.Random(0), []
     planted = {20: "missing", 41: "doubled", 60: "mis_keyed", 72: "surge", 89: "missing"}
@@ -190,3 +208,34 @@ def test_planted_load_errors_are_flagged_and_busy_weekends_are_not(spark):
     flagged = unusual_days(frame(spark, sales)).select("region", "sale_date", "problem")
     expected = [("R001", date(2021, 1, 1) + timedelta(n), error) for n, error in planted.items()]
     assert_same_rows(flagged, [*expected, ("R001", date(1970, 1, 1), "stray_date")])
+
+
+@pytest.mark.parametrize("lost_months", [{3}, {3, 4}])
+def test_every_day_of_lost_months_is_flagged_even_in_a_quiet_region(spark, lost_months):
+    days = [date(2021, 1, 1) + timedelta(offset) for offset in range(181)]
+    sales = [
+        line(str(day), f"{day}/{number}", region=region)
+        for day in days
+        for region, receipts in (("busy", 20), ("quiet", 1))
+        for number in range(receipts * (day.month not in lost_months))
+    ]
+    lost = [day for day in days if day.month in lost_months]
+    assert_same_rows(
+        unusual_days(frame(spark, sales)).select("region", "sale_date", "problem"),
+        [(region, day, "missing") for region in ("busy", "quiet") for day in lost],
+    )
+
+
+def test_most_faulty_loads_of_a_replica_are_flagged_and_few_sound_ones(spark, large_data):
+    replica = spark.read.parquet(f"{large_data}/receipt_replica.parquet")
+    source = read_extract(spark, large_data, "receipt_lines")
+    in_year = "year(sale_date) = 2021 AND region IS NOT NULL"
+
+    def days(sales):
+        totals = sales.where(in_year).groupBy("region", "sale_date")
+        return set(totals.agg(F.count("*"), F.sum("quantity")).collect())
+
+    faulty = {day[:2] for day in days(source) ^ days(replica)}
+    flagged = {day[:2] for day in unusual_days(replica).where(in_year).collect()}
+    assert len(flagged & faulty) >= 0.7 * len(faulty)
+    assert len(flagged & faulty) >= 0.9 * len(flagged)

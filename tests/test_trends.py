@@ -20,6 +20,14 @@ def test_growth_is_split_into_new_lost_and_continuing_products(spark):
     assert_same_rows(bridge, [("202102", "R001", 14, 7, 4, 5, 22, 50)])
 
 
+def test_a_month_without_an_earlier_year_has_no_growth_but_a_new_region_has(spark):
+    sales = [line("2021-01-05"), line("2020-02-05"), line("2021-02-05", region="R002")]
+    assert_same_rows(
+        growth_bridge(frame(spark, sales), "202102").select("period", "region", "new_qty"),
+        [("202101", "R001", None), ("202102", "R001", 0), ("202102", "R002", 1)],
+    )
+
+
 def test_a_product_exactly_on_a_variation_limit_gets_the_steadier_class(spark):
     monthly_units = {"1": [1, 3] * 6, "2": [5] * 6, "3": [5] * 5}
     sales = [
@@ -35,8 +43,9 @@ def test_ten_days_without_sales_are_a_stock_out_only_for_a_daily_seller(spark):
     daily = [line(f"2021-05-{number:02d}") for number in [*range(1, 9), *range(19, 23)]]
     monthly = [line(f"2021-{month:02d}-01", material="200") for month in range(1, 13)]
     sales = frame(spark, [*daily, *daily, *monthly, line("2021-05-12", quantity=-1)])
-    expected = ("R001", 100, day("2021-05-09"), day("2021-05-18"), 10, 10)
-    assert_same_rows(stock_outs(sales, 2021), [expected])
+    expected = ("R001", 100, day("2021-05-09"), day("2021-05-18"), 10, False, 10)
+    never_back = ("R001", 100, day("2021-05-23"), day("2021-12-01"), 193, True, 193 * 12 // 22)
+    assert_same_rows(stock_outs(sales, 2021), [expected, never_back])
 
 
 def test_a_bestseller_spell_ends_with_a_rival_or_with_a_month_without_sales(spark):

@@ -8,18 +8,20 @@ SELECT (SELECT coalesce(max(log_id), 0) FROM load_logs) + row_number() OVER (ORD
 FROM log_calls WHERE upper(log_type) IN ('INFO', 'ERROR') AND log_location IS NOT NULL
 """
 
-AUDIT_RUN_DURATIONS = """
-WITH members AS (
-    SELECT *, max(log_id) FILTER (log_msg LIKE 'Start %')
-                  OVER (PARTITION BY log_location, log_user ORDER BY log_id) AS start_id
-    FROM load_logs
-), runs AS (
+_MEMBERS = """
+SELECT *, max(log_id) FILTER (log_msg LIKE 'Start %')
+              OVER (PARTITION BY log_location, log_user ORDER BY log_id) AS start_id
+FROM load_logs
+"""
+
+AUDIT_RUN_DURATIONS = f"""
+WITH members AS ({_MEMBERS}), runs AS (
     SELECT m.start_id, s.log_location, s.log_user, s.log_msg[7:] AS job,
            s.log_timestamp AS started_at,
            arg_min(m.log_timestamp, m.log_id) FILTER (m.log_msg = 'End ' || s.log_msg[7:])
                AS ended_at,
            arg_min(m.log_msg, m.log_id)
-               FILTER (regexp_full_match(m.log_msg, '[0-9]{1,18} rows inserted')) AS counted,
+               FILTER (regexp_full_match(m.log_msg, '[0-9]{{1,18}} rows inserted')) AS counted,
            count(*) FILTER (m.log_type = 'ERROR') AS error_count
     FROM members AS m JOIN load_logs AS s ON s.log_id = m.start_id GROUP BY ALL
 )
@@ -38,23 +40,38 @@ FROM ({AUDIT_RUN_DURATIONS}) GROUP BY ALL
 """
 
 AUDIT_RUN_OVERLAP = f"""
-WITH runs AS (FROM ({AUDIT_RUN_DURATIONS}) WHERE ended_at >= started_at), starts AS (
-    SELECT run.start_id, run.started_at, count(*) AS under_way
-    FROM runs AS run
-    JOIN runs AS other ON run.started_at BETWEEN other.started_at AND other.ended_at
-    GROUP BY ALL
+WITH runs AS (
+    SELECT started_at, greatest(coalesce(ended_at, max(log_timestamp)), started_at) AS until
+    FROM ({AUDIT_RUN_DURATIONS}) JOIN ({_MEMBERS}) USING (start_id)
+    GROUP BY start_id, started_at, ended_at
+), moments AS (
+    SELECT started_at AS moment FROM runs
+    UNION SELECT unnest(generate_series(started_at::DATE + 1, until, INTERVAL 1 DAY)) FROM runs
+), counted AS (
+    SELECT moment, count(*) AS under_way, count(*) FILTER (started_at = moment) AS started
+    FROM moments JOIN runs ON moment BETWEEN started_at AND until GROUP BY ALL
 )
-SELECT started_at::DATE AS run_date, count(*) AS started_runs, max(under_way) AS most_at_once
-FROM starts GROUP BY ALL
+SELECT moment::DATE AS run_date, sum(started)::BIGINT AS started_runs,
+       max(under_way) AS most_at_once
+FROM counted GROUP BY ALL
 """
 
 AUDIT_STALE_SPELLS = """
-WITH ends AS (
-    SELECT DISTINCT log_msg[5:] AS job, log_timestamp::DATE AS ended_on
-    FROM load_logs WHERE log_msg LIKE 'End %'
+WITH entries AS (
+    SELECT log_msg LIKE 'End %' AS is_end, if(is_end, log_msg[5:], log_msg[7:]) AS job,
+           log_timestamp::DATE AS day
+    FROM load_logs WHERE log_msg LIKE 'End %' OR log_msg LIKE 'Start %'
+), jobs AS (
+    SELECT job, min(day) AS first_day, (SELECT max(log_timestamp)::DATE FROM load_logs) AS final_day
+    FROM entries GROUP BY job
+), stale AS (
+    SELECT *, day - (row_number() OVER (PARTITION BY job ORDER BY day))::INTEGER AS spell
+    FROM (
+        SELECT *, unnest(generate_series(first_day, final_day, INTERVAL 1 DAY))::DATE AS day
+        FROM jobs
+    ) ANTI JOIN (FROM entries WHERE is_end) USING (job, day)
 )
-SELECT a.job, a.ended_on + 1 AS gap_start, b.ended_on - 1 AS gap_end,
-       (gap_end - gap_start + 1)::INTEGER AS gap_days
-FROM ends AS a ASOF JOIN ends AS b ON a.job = b.job AND a.ended_on < b.ended_on
-WHERE gap_days > 0
+SELECT job, min(day) AS gap_start, max(day) AS gap_end, count(*)::INTEGER AS gap_days,
+       bool_or(day = final_day) AS is_open
+FROM stale GROUP BY job, spell
 """

@@ -31,7 +31,7 @@ def audit_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_run_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs were under way at once on each day, to size the cluster and its run limit."""
-    return daily_overlap(audit_run_durations(spark, data_dir))
+    return daily_overlap(read_extract(spark, data_dir, "load_logs"))
 
 
 def audit_stale_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillhouse.audit.log import END, ERROR, ROWS_INSERTED, START
 from tillhouse.functions.periods import period_of
 from tillhouse.operators.gaps import day_gaps
 from tillhouse.operators.ordering import with_running_max, with_running_sums
+from tillhouse.runtime.scratch import frees_scratch, materialize
 
 
 def job_runs(log: DataFrame) -> DataFrame:
@@ -20,6 +21,10 @@ def job_runs(log: DataFrame) -> DataFrame:
     A nightly account can write much of the log, so each row finds its start through a running
     maximum that is computed in ranges rather than in one task per account.
     """
+    return _runs(log).drop("last_seen_at")
+
+
+def _runs(log: DataFrame) -> DataFrame:
     message = F.col("log_msg")
     start = F.struct(
         F.col("log_id").alias("start_id"),
@@ -50,9 +55,10 @@ def job_runs(log: DataFrame) -> DataFrame:
             first(F.col("log_timestamp"), is_end).alias("ended_at"),
             first(count, is_count).alias("rows_inserted"),
             F.count_if(F.col("log_type") == ERROR).alias("error_count"),
+            F.max("log_timestamp").alias("last_seen_at"),
         )
         .withColumn("duration_us", _microseconds("ended_at") - _microseconds("started_at"))
-        .select(*run, "ended_at", "duration_us", "rows_inserted", "error_count")
+        .select(*run, "ended_at", "duration_us", "rows_inserted", "error_count", "last_seen_at")
     )
 
 
@@ -68,34 +74,52 @@ def job_summary(runs: DataFrame) -> DataFrame:
     )
 
 
-def daily_overlap(runs: DataFrame) -> DataFrame:
-    """Per day, the finished runs that started and the most that were under way at such a start.
+@frees_scratch
+def daily_overlap(log: DataFrame) -> DataFrame:
+    """For each day on which a run was under way, how many started and the most at any one moment.
 
-    A run is under way from its start through its end. Starts and ends are added up in time order,
-    so runs are never compared with each other.
+    A run is under way from its start through its end or, if it logged none, through its last entry.
+    Starts and ends are added up in time order, so runs are never compared with each other. Each
+    midnight is a moment too, at which the runs of earlier days are counted.
     """
-    moments = "stack(2, started_at, false, 1, ended_at, true, -1) AS (moment, is_end, step)"
     steps = (
-        runs.where("ended_at >= started_at")
-        .selectExpr(moments)
+        _runs(log)
+        .selectExpr("started_at", "greatest(coalesce(ended_at, last_seen_at), started_at) AS until")
+        .selectExpr("stack(2, started_at, false, 1, until, true, -1) AS (moment, is_end, step)")
+    )
+    steps = materialize(steps, "steps")
+    days = steps.selectExpr("explode(sequence(date(min(moment)), date(max(moment)))) AS day")
+    moments = (
+        steps.union(days.selectExpr("CAST(day AS timestamp_ntz)", "false", "0"))
         .groupBy("moment", "is_end")
         .agg(F.sum("step").alias("step"))
     )
     return (
-        with_running_sums(steps, [], ["moment", "is_end"], {"under_way": F.col("step")})
-        .where(~F.col("is_end"))
+        with_running_sums(moments, [], ["moment", "is_end"], {"under_way": F.col("step")})
+        .where("NOT is_end AND under_way > 0")
         .groupBy(F.col("moment").cast("date").alias("run_date"))
         .agg(F.sum("step").alias("started_runs"), F.max("under_way").alias("most_at_once"))
     )
 
 
 def days_without_finish(log: DataFrame) -> DataFrame:
-    """Each spell of whole days between two ends of a job, in which its tables went stale."""
-    ends = log.where(F.col("log_msg").startswith(END)).select(
-        F.substr("log_msg", F.lit(len(END) + 1)).alias("job"),
-        F.col("log_timestamp").cast("date").alias("ended_on"),
+    """Each spell of whole days without an end of a job, in which its tables went stale.
+
+    A job is watched from the first day on which it starts or ends through the log's last day. A
+    spell that lasts until then ``is_open``, as is the one spell of a job that never finished.
+    """
+    day, message = F.col("log_timestamp").cast("date"), F.col("log_msg")
+    is_end = message.startswith(END)
+    job = F.substr(message, F.when(is_end, len(END)).otherwise(len(START)) + 1)
+    entries = log.where(is_end | message.startswith(START)).select(
+        job.alias("job"), day.alias("day"), is_end.alias("is_end")
     )
-    return day_gaps(ends, ["job"], "ended_on").drop("active_days", "span_days")
+    # As if it had finished on the eve of its first entry, so that a bad start makes a spell too.
+    eves = entries.groupBy("job").agg(F.date_sub(F.min("day"), 1).alias("day"))
+    last_day = F.lit(log.agg(F.max(day)).first()[0]).cast("date").alias("last_day")
+    ends = entries.where("is_end").drop("is_end").unionByName(eves)
+    gaps = day_gaps(ends, ["job"], "day", eves.select("job", last_day))
+    return gaps.drop("active_days", "other_days")
 
 
 def _microseconds(column: str) -> Column:

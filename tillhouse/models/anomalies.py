@@ -2,64 +2,85 @@
 
 from __future__ import annotations
 
+from datetime import date
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
-from tillhouse.functions.periods import in_months, months_with_rows
+from tillhouse.functions.periods import (
+    Month,
+    distinct_months,
+    in_months,
+    month_range,
+    months_with_rows,
+)
 from tillhouse.runtime.scratch import materialize
 
-# A day is compared with this many days on either side of it.
-NEIGHBOURING_DAYS = 14
+# A day is compared with this many days that have sales on either side of it.
+NEIGHBOURING_DAYS = 35
 
-# A month in which fewer days saw any sale at all is not one in which the shops traded.
+# A month in which fewer days saw any sale at all is no sign that the shops traded.
 MIN_TRADING_DAYS = 5
 
-# Lines per distinct position from which a day looks loaded twice.
-DOUBLED_RATIO = 1.8
+# Months between two of trading are missing, unless the two lie this many years apart.
+STRAY_YEARS = 10
+
+# So long a run of empty days says nothing about the weekdays on which a region is closed.
+OUTAGE_DAYS = 21
 
-# How many times its usual units per line a day must show to look mis-keyed.
+# The lines per position, and the spare lines, from which some or all of a day looks loaded twice.
+DOUBLED_RATIO = 1.2
+DOUBLED_LINES = 4
+
+# How many times its usual units per line a day must show to look mis-keyed: on average, which one
+# line can cause, or on its typical line, as in a wrong unit.
 MIS_KEYED_RATIO = 20
+WRONG_UNIT_RATIO = 4
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 
 
-def unusual_days(sales: DataFrame, threshold: float = 4.0) -> DataFrame:
+def unusual_days(
+    sales: DataFrame, threshold: float = 4.0, through: date | None = None
+) -> DataFrame:
     """The days on which a region's sales look wrong, with the suspected ``problem``.
 
     ``stray_date``: sales dated far from any month of trading. ``mis_keyed``: far more units per
-    line than usual. ``doubled``: most positions are there twice. ``missing`` and ``surge``: the
+    line than usual. ``doubled``: many positions are there twice. ``missing`` and ``surge``: the
     number of receipts lies ``threshold`` deviations (``score``) below or above the expected one.
+    Consecutive empty days are scored together, so a lost month shows even in a quiet region.
 
-    A region's expected receipts are the median of the surrounding weeks times its habit for that
-    weekday. Medians keep the bad days themselves from shifting what is usual. Every window runs
-    over one row per day, so none grows with the number of lines.
+    Sales are expected ``through`` a given day, or else through the last one that has any. Every
+    window runs over one row per day, so none grows with the number of lines.
     """
     region = Window.partitionBy("region")
-    nearby = region.orderBy(F.unix_date("sale_date")).rangeBetween(
-        -NEIGHBOURING_DAYS, NEIGHBOURING_DAYS
-    )
-    weekday = Window.partitionBy("region", F.weekday("sale_date"))
     receipts, lines, score = F.col("receipts"), F.col("line_count"), F.col("score")
-    habit = F.median(F.try_divide(receipts, "level")).over(weekday)
-    # On this scale chance alone scatters a count by about 1, whatever its size.
-    surprise = 2 * (F.sqrt(receipts) - F.sqrt("expected_receipts"))
-    scatter = F.greatest(F.median(F.abs(surprise)).over(region) * _MAD_TO_SIGMA, F.lit(1.0))
-    line_size = F.try_divide("moved_units", lines)
-    usual_line_size = F.greatest(F.median(line_size).over(region), F.lit(1.0))
+    expected = F.sum("expected_receipts").over(_spell())
+    # On the scale of the Poisson deviance, chance scatters a count of any size by about 1.
+    excess = F.coalesce(receipts * F.log(F.try_divide(receipts, expected)), F.lit(0))
+    deviation = F.sqrt(2 * F.greatest(excess - receipts + expected, F.lit(0)))
+    usual_deviation = F.median(F.when(receipts > 0, F.abs("surprise"))).over(region)
+
+    def times_usual(size: str) -> Column:
+        return F.col(size) / F.greatest(F.median(size).over(region), F.lit(1.0))
+
+    in_wrong_unit = (receipts > 1) & (times_usual("typical_units") > WRONG_UNIT_RATIO)
+    spare = F.greatest(F.col("positions") * (DOUBLED_RATIO - 1), F.lit(DOUBLED_LINES))
     problem = (
         F.when(~F.col("trading"), "stray_date")
-        .when(line_size > usual_line_size * MIS_KEYED_RATIO, "mis_keyed")
-        .when((receipts > 1) & (lines >= F.col("positions") * DOUBLED_RATIO), "doubled")
+        .when((times_usual("mean_units") > MIS_KEYED_RATIO) | in_wrong_unit, "mis_keyed")
+        .when(lines >= F.col("positions") + spare, "doubled")
         .when(score <= -threshold, "missing")
         .when(score >= threshold, "surge")
     )
     return (
-        _with_empty_days(_daily_sales(sales))
-        .withColumn("level", F.percentile(receipts, 0.5).over(nearby))
-        .withColumn("expected_receipts", F.col("level") * F.coalesce(habit, F.lit(1.0)))
-        .withColumn("score", surprise / scatter)
+        _with_expected_receipts(_with_empty_days(_daily_sales(sales), through))
+        .withColumn("surprise", F.sign(receipts - expected) * deviation)
+        .withColumn("scatter", F.greatest(usual_deviation * _MAD_TO_SIGMA, F.lit(1.0)))
+        .withColumn("score", F.col("surprise") / F.col("scatter"))
         .withColumn("problem", problem)
         .dropna(subset="problem")
         .select(
@@ -81,13 +102,15 @@ def _daily_sales(sales: DataFrame) -> DataFrame:
     def distinct(*columns: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns)))
 
+    units = F.abs(F.col("quantity").cast("double"))
     return materialize(
         sales.dropna(subset=["region", "sale_date"])
         .groupBy("region", "sale_date")
         .agg(
             F.count("*").alias("line_count"),
             sum_or_zero("quantity").alias("total_qty"),
-            sum_or_zero(F.abs(F.col("quantity").cast("bigint"))).alias("moved_units"),
+            F.avg(units).alias("mean_units"),
+            F.exp(F.avg(F.log(units))).alias("typical_units"),
             distinct("check_nm").alias("receipts"),
             distinct("check_nm", "check_pos").alias("positions"),
         ),
@@ -95,17 +118,53 @@ def _daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
-def _with_empty_days(daily: DataFrame) -> DataFrame:
+def _with_empty_days(daily: DataFrame, through: date | None) -> DataFrame:
     """Mark the days of ``trading`` since each region's first, adding those without sales."""
     busy = months_with_rows(daily, "sale_date", MIN_TRADING_DAYS)
-    # The month after a trading one counts too, since it may have only just begun.
-    is_trading = in_months("sale_date", [*busy, *(month.shift(1) for month in busy)])
-    last_day = daily.where(is_trading).agg(F.max("sale_date")).first()[0]
+    is_trading = in_months("sale_date", _bridged([*busy, through] if through else busy))
+    last_day = through or daily.where(is_trading).agg(F.max("sale_date")).first()[0]
+    last_day = F.lit(last_day).cast("date")
     trading_days = (
-        daily.where(is_trading)
+        daily.where(is_trading & (F.col("sale_date") <= last_day))
         .groupBy("region")
-        .agg(F.sequence(F.min("sale_date"), F.lit(last_day).cast("date")).alias("days"))
+        .agg(F.sequence(F.min("sale_date"), last_day).alias("days"))
         .select("region", F.explode("days").alias("sale_date"), F.lit(True).alias("trading"))
         .where(is_trading)
     )
-    return trading_days.join(daily, ["region", "sale_date"], "full").fillna(0).fillna(False)
+    days = trading_days.join(daily, ["region", "sale_date"], "full")
+    return days.fillna(0, ["line_count", "total_qty", "receipts"]).fillna(False)
+
+
+def _bridged(busy: list[Month | date]) -> list[Month]:
+    """Busy months, those between them, and the one after each, which may have only just begun."""
+    months = distinct_months(busy)
+    near = [(a, b) for a, b in pairwise(months) if b.year - a.year < STRAY_YEARS]
+    between = [month for first, last in near for month in month_range(first, last)]
+    return [*months, *between, *(month.shift(1) for month in months)]
+
+
+def _spell() -> Window:
+    """A run of empty days, or a day with sales by itself."""
+    return Window.partitionBy("region", "selling_days", F.col("receipts") > 0)
+
+
+def _with_expected_receipts(days: DataFrame) -> DataFrame:
+    """The level around each day, times the region's habit of opening and selling on that weekday.
+
+    The level is a median of days that have sales and is carried across the others, so neither bad
+    days nor a gap of any length shift what is usual.
+    """
+    receipts, sold = F.col("receipts"), F.col("receipts") > 0
+    so_far = Window.partitionBy("region").orderBy("sale_date")
+    nearby = Window.partitionBy("region", "trading", sold).orderBy("sale_date")
+    nearby = nearby.rowsBetween(-NEIGHBOURING_DAYS, NEIGHBOURING_DAYS)
+    weekday = Window.partitionBy("region", "trading", F.weekday("sale_date"))
+    habit = F.median(F.when(sold, receipts / F.col("level"))).over(weekday)
+    opens = F.avg(F.when(F.col("spell_days") < OUTAGE_DAYS, sold.cast("int"))).over(weekday)
+    return (
+        days.withColumn("selling_days", F.count_if(sold).over(so_far))
+        .withColumn("spell_days", F.count("*").over(_spell()))
+        .withColumn("level", F.when(sold, F.percentile(receipts, 0.5).over(nearby)))
+        .withColumn("level", F.last("level", ignorenulls=True).over(so_far))
+        .withColumn("expected_receipts", F.coalesce(F.col("level") * habit * opens, F.lit(0.0)))
+    )

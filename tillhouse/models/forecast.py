@@ -12,22 +12,23 @@ from tillhouse.functions.periods import Month, in_range
 from tillhouse.marts.products import with_main_direction
 from tillhouse.runtime.scratch import materialize
 
-# A larger quantity on one line is taken for a keying error and counts as this many units.
-LARGEST_CREDIBLE_QUANTITY = 1000
-
 # A ratio of line counts is trusted half-way when it rests on this many lines.
 PRIOR_LINES = 100
 
 # The months over which the change in yearly growth is measured.
 TREND_MONTHS = 3
 
+# The months before the forecast one that are learned from.
+MONTHS_USED = 13 + TREND_MONTHS
+
 
 def forecast_month(sales: DataFrame, products: DataFrame, month: Month | str) -> DataFrame:
     """Forecast a month's units for each region and direction that sold in the eleven before it.
 
     A direction's lines are expected to move from last month as they did a year ago, corrected for
     how growth has been speeding up or slowing down. Each region gets the share that it had of the
-    eleven months' units. Seasons are measured in lines, which a mis-keyed quantity cannot distort.
+    eleven months' lines, at the median of those months' units per line. So a mis-keyed quantity
+    distorts nothing, while a cell that always sells in bulk is forecast in bulk.
 
     ``last_qty`` is the month before and ``actual_qty`` the month itself, for judging the forecast.
     Nothing dated in the month or later is learned from.
@@ -46,17 +47,18 @@ def forecast_month(sales: DataFrame, products: DataFrame, month: Month | str) ->
     directions = past.groupBy("direction").agg(
         F.try_divide(at("lines", 1) * step, at("lines", 1, 11)).alias("month_per_recent")
     )
+    units_per_line = F.expr("coalesce(quantity, 0) / lines")
     cells = (
         history.groupBy("region", "direction")
         .agg(
             at("quantity", 1).alias("last_qty"),
             at("quantity", 0).alias("actual_qty"),
-            at("credible_qty", 1, 11).alias("recent_qty"),
+            F.median(F.when(F.col("age").between(1, 11), units_per_line)).alias("units"),
             at("lines", 1, 11).alias("recent_lines"),
         )
         .where("recent_lines > 0")
     )
-    forecast = F.greatest(F.col("recent_qty") * F.col("month_per_recent"), F.lit(0.0))
+    forecast = F.expr("greatest(recent_lines * month_per_recent * units, 0D)")
     return cells.join(directions, "direction").select(
         "region", "direction", "last_qty", "actual_qty", forecast.alias("forecast_qty")
     )
@@ -64,20 +66,14 @@ def forecast_month(sales: DataFrame, products: DataFrame, month: Month | str) ->
 
 def _monthly_history(sales: DataFrame, products: DataFrame, month: Month) -> DataFrame:
     """Lines and units per region, direction and ``age``, the number of months before ``month``."""
-    oldest = month.shift(-13 - TREND_MONTHS)
+    oldest = month.shift(-MONTHS_USED)
     age = (month.year - F.year("sale_date")) * 12 + month.number - F.month("sale_date")
-    limit, quantity = F.lit(LARGEST_CREDIBLE_QUANTITY), F.col("quantity")
-    credible = F.when(quantity > limit, limit).when(quantity < -limit, -limit).otherwise(quantity)
     per_product = (
         sales.where(in_range("sale_date", oldest.start, month.end) & F.col("region").isNotNull())
         .groupBy(age.alias("age"), "region", integer_value("material").alias("product"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum(quantity).alias("quantity"),
-            F.sum(credible).alias("credible_qty"),
-        )
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
-    sums = (F.sum(name).alias(name) for name in ("lines", "quantity", "credible_qty"))
+    sums = (F.sum(name).alias(name) for name in ("lines", "quantity"))
     directed = with_main_direction(per_product, products)
     return directed.groupBy("age", "region", "direction").agg(*sums)
 
@@ -91,7 +87,7 @@ def _ratio(lines: Counter[int], age: int, base_age: int) -> float:
 
 def _drift(lines: Counter[int]) -> float:
     """The factor by which year-on-year growth has lately changed per month."""
-    if not lines[13 + TREND_MONTHS]:
+    if not lines[MONTHS_USED]:
         return 1.0
-    change = _ratio(lines, 1, 13) / _ratio(lines, 1 + TREND_MONTHS, 13 + TREND_MONTHS)
+    change = _ratio(lines, 1, 13) / _ratio(lines, 1 + TREND_MONTHS, MONTHS_USED)
     return change ** (1 / TREND_MONTHS)

@@ -7,29 +7,43 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_lookup
 
-def day_gaps(rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:
-    """Each run of days without a row between two of a key's days that have one.
 
-    A gap lasts ``gap_days``, from ``gap_start`` through ``gap_end``. ``active_days`` counts the
-    key's days with rows, and ``span_days`` all days from the first of them through the last.
+def day_gaps(rows: DataFrame, key: Sequence[str], day: str, last_days: DataFrame) -> DataFrame:
+    """Each run of days without a row that follows a day of a key with one.
+
+    ``last_days`` has some of the key's columns and the ``last_day`` on which a row could have come.
+    A gap that reaches it ``is_open``. A gap lasts ``gap_days``, from ``gap_start`` through
+    ``gap_end``. ``active_days`` counts the key's days with rows, and ``other_days`` all days from
+    the first of them through the last that lie outside this gap.
 
     Rows are first reduced to distinct days, so a window grows with time and not with traffic.
     """
     of_key = Window.partitionBy(*key)
-    next_day = F.lead(day).over(of_key.orderBy(day))
-    span = F.datediff(F.max(day).over(of_key), F.min(day).over(of_key)) + 1
-    return (
-        rows.select(*key, day)
-        .dropna(subset=day)
+    stops = (
+        rows.select(*key, F.col(day).alias("day"))
+        .dropna(subset="day")
         .distinct()
-        .select(
+        .withColumns(
+            {
+                "next_day": F.lead("day").over(of_key.orderBy("day")),
+                "active_days": F.count("*").over(of_key),
+                "span": F.datediff(F.max("day").over(of_key), F.min("day").over(of_key)) + 1,
+            }
+        )
+        .where("NOT next_day <=> date_add(day, 1)")
+    )
+    return (
+        join_lookup(stops, last_days, [name for name in key if name in last_days.columns])
+        .selectExpr(
             *key,
-            F.date_add(day, 1).alias("gap_start"),
-            F.date_sub(next_day, 1).alias("gap_end"),
-            (F.datediff(next_day, day) - 1).alias("gap_days"),
-            F.count("*").over(of_key).alias("active_days"),
-            span.alias("span_days"),
+            "date_add(day, 1) AS gap_start",
+            "coalesce(date_sub(next_day, 1), last_day) AS gap_end",
+            "datediff(gap_end, day) AS gap_days",
+            "next_day IS NULL AS is_open",
+            "active_days",
+            "span - IF(is_open, 0, gap_days) AS other_days",
         )
-        .where(F.col("gap_days") > 0)
+        .where("gap_days > 0")
     )

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from fractions import Fraction
+from datetime import date
 from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.analytics.baskets import Baskets
+from tillhouse.analytics import baskets
 from tillhouse.analytics.sketches import receipt_size_quantiles
 from tillhouse.audit.log import LOG_TABLE, AuditLog, Step
 from tillhouse.audit.runs import days_without_finish, job_runs
 from tillhouse.functions.periods import Month, months_of
 from tillhouse.marts.stored import INPUT_TABLES
+from tillhouse.marts.trailing import TRAILING_MONTHS
 from tillhouse.models import anomalies, directions, forecast, plan_risk, recommendations, seasons
 from tillhouse.quality import duplicates, integrity, plausibility
 from tillhouse.reports import assortment, attainment, sales, targets, trends
@@ -24,11 +25,15 @@ SALES = "receipt_lines"
 
 
 class Report(NamedTuple):
-    """A function of the named tables and, if it ``covers`` one, of a year or a month."""
+    """A function of the named tables and, if it ``covers`` one, of a year or a month.
+
+    A month's report also reads so many ``earlier_months``, or all of them for None.
+    """
 
     build: Callable[..., DataFrame]
     tables: tuple[str, ...]
     covers: Literal["year", "month"] | None = None
+    earlier_months: int | None = None
 
 
 def _miss_risk(sales: DataFrame, plan: DataFrame, products: DataFrame, month: Month) -> DataFrame:
@@ -48,22 +53,20 @@ REPORTS = {
     "stock_outs": Report(trends.stock_outs, (SALES,), "year"),
     "seasons": Report(seasons.cluster_by_season, (SALES,), "year"),
     "idle_listings": Report(assortment.idle_listings, ("prices", SALES), "month"),
-    "allocation": Report(targets.allocate_plan, INPUT_TABLES, "month"),
-    "balanced_targets": Report(targets.balance_plan, INPUT_TABLES, "month"),
-    "forecast": Report(forecast.forecast_month, (SALES, "products"), "month"),
-    "miss_risk": Report(_miss_risk, INPUT_TABLES, "month"),
-    "growth": Report(trends.growth_bridge, (SALES,), "month"),
+    "allocation": Report(targets.allocate_plan, INPUT_TABLES, "month", TRAILING_MONTHS),
+    "balanced_targets": Report(targets.balance_plan, INPUT_TABLES, "month", TRAILING_MONTHS),
+    "forecast": Report(forecast.forecast_month, (SALES, "products"), "month", forecast.MONTHS_USED),
+    "miss_risk": Report(_miss_risk, INPUT_TABLES, "month", 12 + plan_risk.HISTORY_MONTHS),
+    "growth": Report(trends.growth_bridge, (SALES,), "month", 23),
     "bestsellers": Report(trends.bestseller_spells, (SALES, "products")),
     "revenue": Report(sales.revenue, (SALES, "prices")),
     "direction_stats": Report(sales.direction_stats, (SALES, "products")),
     "top_ten": Report(partial(assortment.monthly_top_products, count=10), (SALES, "products")),
     "largest_receipts": Report(partial(sales.top_receipts, count=100), (SALES,)),
     "receipt_sizes": Report(receipt_size_quantiles, (SALES,)),
-    "basket_pairs": Report(lambda sales: Baskets(sales).pairs_with_lift(5), (SALES,)),
-    "frequent_sets": Report(lambda sales: Baskets(sales).frequent_sets(10, max_size=4), (SALES,)),
-    "affinity_groups": Report(
-        lambda sales: Baskets(sales).affinity_groups(3, min_overlap=Fraction(1, 10)), (SALES,)
-    ),
+    "basket_pairs": Report(baskets.pairs_with_lift, (SALES,)),
+    "frequent_sets": Report(baskets.frequent_sets, (SALES,)),
+    "affinity_groups": Report(baskets.affinity_groups, (SALES,)),
     "suggestions": Report(recommendations.suggest_products, (SALES,)),
     "suggested_directions": Report(directions.suggest_directions, ("products",)),
     "unusual_days": Report(anomalies.unusual_days, (SALES,)),
@@ -82,13 +85,15 @@ REPORTS = {
 def store_report(warehouse: Warehouse, name: str, month: Month | str | None = None) -> Table:
     """Build one of :data:`REPORTS` as a logged step, replacing its earlier table.
 
-    The table is ``report_<name>``, followed by the month or the month's year if it covers one. A
-    year's report reads only that year's partitions.
+    The table is ``report_<name>``, followed by the month or the month's year if it covers one. Such
+    a report lists and reads only the partitions of the months that it needs.
     """
     report, ranges, period = REPORTS[name], None, ()
     if report.covers:
         month = Month.of(month)
-        period = (month,)
+        earlier = report.earlier_months
+        start = date.min if earlier is None else month.shift(-earlier).start
+        ranges, period = [Range(name, start, month.end)], (month,)
     if report.covers == "year":
         ranges, period = [Range.of_month(m) for m in months_of(month.year)], (month.year,)
     table = warehouse.table("_".join(["report", name, *map(str, period)]))

@@ -39,7 +39,7 @@ def fingerprint_receipts(sales: DataFrame) -> DataFrame:
 
     ``basket`` lists a ``material:quantity`` entry per line in sorted order, so neither row order
     nor positions matter. Equal entries are counted before a receipt's are gathered, which leaves
-    no more to gather than the basket itself.
+    no more to gather than the basket itself. Baskets are compared by their SHA-256 digests.
     """
     entry = F.concat_ws("", "material", F.lit(":"), F.col("quantity").cast("string"))
     runs = F.transform(
@@ -55,12 +55,13 @@ def fingerprint_receipts(sales: DataFrame) -> DataFrame:
         .groupBy("check_nm")
         .agg(
             F.array_join(runs, ENTRY_SEPARATOR).alias("basket"), F.sum("lines").alias("line_count")
-        ),
+        )
+        .withColumn("digest", F.unhex(F.sha2("basket", 256))),
         "baskets",
     )
-    alike = receipts.groupBy("basket").agg(F.count("*").alias("same_basket"))
+    alike = receipts.groupBy("digest").agg(F.count("*").alias("same_basket"))
     return (
-        join_lookup(receipts, alike.where("same_basket > 1"), ["basket"], "left")
+        join_lookup(receipts, alike.where("same_basket > 1"), ["digest"], "left")
         .fillna(1, ["same_basket"])
         .withColumn("fingerprint", F.md5("basket"))
         .select("check_nm", "basket", "fingerprint", "line_count", "same_basket")

@@ -198,13 +198,13 @@ GROUP BY ALL
 
 RECLASSIFIED_SALES = f"""
 WITH history AS ({PRODUCT_HISTORY})
-SELECT {period_of("sale_date")} AS period, past.matdirec AS direction_then,
-       present.matdirec AS direction_now, count(*) AS line_count,
+SELECT {period_of("sale_date")} AS period, past.valid_from IS NOT NULL AS listed_then,
+       past.matdirec AS direction_then, present.matdirec AS direction_now, count(*) AS line_count,
        coalesce(sum(quantity), 0)::BIGINT AS total_qty
 FROM receipt_lines AS s
-JOIN history AS past ON past.material = {_PRODUCT} AND sale_date >= past.valid_from
+LEFT JOIN history AS past ON past.material = {_PRODUCT} AND sale_date >= past.valid_from
  AND sale_date < coalesce(past.valid_to, 'infinity')
-LEFT JOIN (FROM history WHERE valid_to IS NULL) AS present ON present.material = past.material
+LEFT JOIN (FROM history WHERE valid_to IS NULL) AS present ON present.material = {_PRODUCT}
 GROUP BY ALL
 """
 
@@ -230,14 +230,16 @@ WITH monthly AS (
     SELECT year(sale_date) AS y, month(sale_date) AS m, region, material, sum(quantity) AS qty
     FROM ({_PURCHASES}) GROUP BY ALL
 ), paired AS (
-    SELECT m, region, coalesce(a.qty, 0) AS was, coalesce(b.qty, 0) AS now, was * now > 0 AS stays
+    SELECT m, region, coalesce(a.qty, 0) AS was, coalesce(b.qty, 0) AS now, was * now > 0 AS stays,
+           m IN (SELECT m FROM monthly WHERE y = 2020) AS known
     FROM (FROM monthly WHERE y = 2020) AS a
     FULL JOIN (FROM monthly WHERE y = 2021) AS b USING (m, region, material)
 )
 SELECT * EXCLUDE (base), {percent_of("like_for_like_change", "base")} AS like_for_like_pct FROM (
-    SELECT (202100 + m)::VARCHAR AS period, region, sum(was)::BIGINT AS prior_qty,
-           sum(if(stays, 0, now))::BIGINT AS new_qty, sum(if(stays, 0, was))::BIGINT AS lost_qty,
-           sum(if(stays, now - was, 0))::BIGINT AS like_for_like_change,
+    SELECT (202100 + m)::VARCHAR AS period, region, sum(was) FILTER (known)::BIGINT AS prior_qty,
+           sum(if(stays, 0, now)) FILTER (known)::BIGINT AS new_qty,
+           sum(if(stays, 0, was)) FILTER (known)::BIGINT AS lost_qty,
+           sum(if(stays, now - was, 0)) FILTER (known)::BIGINT AS like_for_like_change,
            sum(now)::BIGINT AS current_qty, sum(if(stays, was, 0)) AS base
     FROM paired GROUP BY m, region
 )
@@ -263,10 +265,15 @@ WITH sellers AS (
     SELECT region, material, list_sort(list(DISTINCT sale_date)) AS sold
     FROM ({_PURCHASES}) WHERE year(sale_date) = 2021 GROUP BY ALL HAVING len(sold) >= 10
 )
-SELECT region, material, sold[i] + 1 AS gap_start, sold[i + 1] - 1 AS gap_end,
-       (gap_end - gap_start + 1)::INTEGER AS gap_days,
-       gap_days * len(sold) // (sold[-1] - sold[1] + 1 - gap_days) AS missed_days
-FROM (SELECT *, unnest(range(1, len(sold))) AS i FROM sellers) WHERE missed_days >= 10
+SELECT region, material, sold[i] + 1 AS gap_start, coalesce(sold[i + 1] - 1, last_day) AS gap_end,
+       (gap_end - gap_start + 1)::INTEGER AS gap_days, i = len(sold) AS is_open,
+       gap_days * len(sold) // (sold[-1] - sold[1] + 1 - if(is_open, 0, gap_days)) AS missed_days
+FROM (SELECT *, unnest(range(1, len(sold) + 1)) AS i FROM sellers)
+JOIN (
+    SELECT region, max(sale_date) AS last_day
+    FROM ({_PURCHASES}) WHERE year(sale_date) = 2021 GROUP BY ALL
+) USING (region)
+WHERE missed_days >= 10
 """
 
 BESTSELLER_HISTORY = f"""

@@ -165,18 +165,19 @@ def reclassified(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly sales by the direction that a product had on the day, and the one that it has now.
 
     The marts count all sales under the present direction, so rows in which the two differ are what
-    a rebuild of past marts would move. Sales of products that were not listed on the day are out.
+    a rebuild of past marts would move. ``listed_then`` is false for the sales of a product that no
+    known list held on the day, and for those without a date or a product.
     """
     daily = sales.groupBy("sale_date", integer_value("material").alias("material")).agg(
         F.count("*").alias("lines"), F.sum("quantity").alias("quantity")
     )
     present = history.where("valid_to IS NULL").selectExpr("material", "matdirec AS direction_now")
-    versions = history.join(present, "material", "left")
     return (
-        with_version_on(daily, versions, ["material"], "sale_date")
-        .dropna(subset="valid_from")
+        with_version_on(daily, history, ["material"], "sale_date")
+        .join(present, "material", "left")
         .groupBy(
             period_of("sale_date").alias("period"),
+            F.col("valid_from").isNotNull().alias("listed_then"),
             F.col("matdirec").alias("direction_then"),
             "direction_now",
         )

@@ -10,6 +10,7 @@ from tillhouse.functions.periods import Month, in_range, in_year, month_start, p
 from tillhouse.marts.plan_fact import bestsellers
 from tillhouse.marts.products import listed_sales
 from tillhouse.operators.gaps import day_gaps
+from tillhouse.runtime.scratch import materialize
 
 # A product is in a class while its months deviate from their mean by at most this percentage.
 X_VARIATION = 50
@@ -23,10 +24,15 @@ def growth_bridge(sales: DataFrame, month: Month | str) -> DataFrame:
     same month a year earlier, minus ``lost_qty``, from those that no longer do, plus the
     ``like_for_like_change`` of those that sold in both. ``like_for_like_pct`` is that change as a
     percentage of what those products sold before. Returns and non-numeric codes are left out.
+
+    If no region has sales in the month a year earlier, there is nothing to compare with, and all
+    but ``current_qty`` are null.
     """
     first = Month.of(month).shift(-11)
     is_current, sold_in = F.col("sale_date") >= first.start, month_start("sale_date")
     prior, current = F.col("prior"), F.col("current")
+    has_past = F.max("prior_qty").over(Window.partitionBy("period")) > 0
+    compared = ("prior_qty", "new_qty", "lost_qty", "like_for_like_change")
     return (
         _purchases(sales.where(in_range("sale_date", first.shift(-12).start, Month.of(month).end)))
         .withColumn("period", F.when(is_current, sold_in).otherwise(F.add_months(sold_in, 12)))
@@ -43,6 +49,7 @@ def growth_bridge(sales: DataFrame, month: Month | str) -> DataFrame:
             sum_or_zero(current - prior).alias("like_for_like_change"),
             sum_or_zero(current).alias("current_qty"),
         )
+        .withColumns({name: F.when(has_past, F.col(name)) for name in compared})
         .withColumns({"period": period_of("period"), "base": F.expr("prior_qty - lost_qty")})
         .withColumn("like_for_like_pct", percent("like_for_like_change", "base"))
         .drop("base")
@@ -80,18 +87,20 @@ def xyz_by_region(sales: DataFrame, year: int) -> DataFrame:
 def stock_outs(
     sales: DataFrame, year: int, min_selling_days: int = 10, min_missed_days: int = 10
 ) -> DataFrame:
-    """The spells in a year when a regular seller went unsold in a region and then came back.
+    """The spells in a year when a regular seller went unsold in a region.
 
     ``missed_days`` is how many selling days the spell should have had, at the rate that the product
     kept up in the region outside it. Chance rarely explains ten, so the shelf was probably empty.
+    A spell ``is_open`` if it lasts through the region's last day of trading in the year.
     """
     purchases = _purchases(sales.where(in_year("sale_date", year)))
+    last_days = purchases.groupBy("region").agg(F.max("sale_date").alias("last_day"))
     return (
-        day_gaps(purchases, ["region", "material"], "sale_date")
-        .withColumn("missed_days", F.expr("gap_days * active_days div (span_days - gap_days)"))
+        day_gaps(purchases, ["region", "material"], "sale_date", materialize(last_days, "days"))
+        .withColumn("missed_days", F.expr("gap_days * active_days div other_days"))
         .where(F.col("active_days") >= min_selling_days)
         .where(F.col("missed_days") >= min_missed_days)
-        .drop("active_days", "span_days")
+        .drop("active_days", "other_days")
     )
 
 
