@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -37,6 +38,19 @@ def test_groups_equal_brute_force(spark, configure, width, percent, broadcast_by
     assert_same_rows(groups, [(doc_id, *group) for doc_id, group in expected.items()])
 
 
+@pytest.mark.parametrize("percent", [85, 95])
+def test_a_repeated_text_is_linked_with_its_extension_up_to_the_threshold(spark, percent):
+    texts = []
+    for size, added in product([*range(15, 42), 100], range(1, 20)):
+        original = prose(f"{size} {added}", size)
+        texts += [original] * 3 + [f"{original} {prose(f'{added} after {size}', added)}"]
+    groups = similar_groups(documents(spark, enumerate(texts)), Similarity(2, percent)).collect()
+    for first in range(0, len(texts), 4):
+        family = {n: texts[n] for n in range(first, first + 4)}
+        expected = brute_force.jaccard_groups(family, 2, percent)
+        assert {row[0]: row[1:] for row in groups if row[0] in family} == expected
+
+
 def test_a_large_group_of_near_copies_is_connected_without_pairing_it_up(spark, monkeypatch):
     verified, links = similarity._verified, []
 

@@ -31,7 +31,9 @@ from tillhouse.llm.text.words import Words
 COUNTERS = 1 << 20
 PARITY_WORDS = 16
 
-# A prefix may be lengthened by this many tokens plus one in so many of the set.
+# A prefix may be lengthened by this many tokens, plus one in so many of those that must be shared.
+# Neither the addition nor the rest of a set then shrinks as the set grows. So the longest prefixes
+# of two similar sets share at least as many tokens as either one has added.
 EXTRA_TOKENS = 4
 EXTRA_SHARE = 20
 
@@ -53,7 +55,7 @@ def shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         sizes = np.diff(bounds)
         owner, position = members(sizes)
         may_lack = sizes * (100 - percent) // 100
-        longest = np.minimum(sizes, may_lack + EXTRA_TOKENS + sizes // EXTRA_SHARE)
+        longest = np.minimum(sizes, may_lack + EXTRA_TOKENS + (sizes - may_lack) // EXTRA_SHARE)
         mixed = scramble(tokens.view(np.uint64))
         halves = [group_sums(half, bounds, np.uint64) for half in (mixed, scramble(mixed + GOLDEN))]
         bits = 64 * PARITY_WORDS

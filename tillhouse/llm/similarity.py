@@ -101,7 +101,7 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     A prefix that must be matched ``k`` times has at most a ``k``-th as many candidates as its
     tokens have other holders, and none if fewer than ``k`` of them have any. ``unseen`` counts the
-    tokens beyond the chosen prefix. ``novelty`` is the share of the longest one that nobody shares.
+    tokens beyond the chosen prefix, and ``novel`` some that every similar set is known to lack.
     """
     tokens = sets.selectExpr(
         "set_id", "n", "size(prefix) AS longest", "posexplode(prefix) AS (index, token)"
@@ -111,16 +111,20 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     tokens = materialize(split_by_keys(tokens, shared.select("token")).possible, "tokens")
 
     of_set = Window.partitionBy("set_id")
-    length, may_lack = F.col("index") + 1, F.expr(f"n * {100 - percent} DIV 100")
-    matches, holders = length - may_lack, F.sum("others").over(of_set.orderBy("index"))
+    in_order, may_lack = of_set.orderBy("index"), F.expr(f"n * {100 - percent} DIV 100")
+    # Tokens that nobody shares are free, so a prefix is only ever cut before a shared one.
+    length = F.coalesce(F.lead("index").over(in_order), "longest")
+    matches, holders = length - may_lack, F.sum("others").over(in_order)
     cost = F.when(matches > 0, holders + holders / matches * F.col("n") * VERIFY_COST)
+    nth = F.row_number().over(in_order)
+    passed_over = F.when(nth == F.col("longest") - may_lack, F.col("index") + 1 - nth)
     return (
         join_lookup(tokens, shared, ["token"])
-        .withColumns({"cost": cost, "unshared": F.col("longest") - F.count("*").over(of_set)})
-        .where(F.col("unshared") <= may_lack)
-        .withColumn("chosen", F.min_by(length, "cost").over(of_set))
-        .where(length <= F.col("chosen"))
-        .selectExpr("set_id", "n", "n - chosen AS unseen", "unshared / longest AS novelty", "token")
+        .withColumns({"length": length, "cost": cost, "passed_over": passed_over})
+        .withColumn("novel", F.max("passed_over").over(of_set))
+        .withColumn("chosen", F.min_by("length", "cost").over(of_set))
+        .where("novel IS NOT NULL AND index < chosen")
+        .selectExpr("set_id", "n", "n - chosen AS unseen", "novel", "token")
     )
 
 
@@ -129,17 +133,16 @@ def _neighbourhoods(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
 
     Near copies then meet once for all the tokens of a bundle, rather than once for each.
     """
+    rank = F.expr("struct(novel / n AS novelty, set_id)")
     bundles = (
         prefixes.groupBy("token")
-        .agg(F.expr("min(struct(novelty, set_id)).set_id AS bundle"), F.count("*").alias("holders"))
+        .agg(F.min(rank)["set_id"].alias("bundle"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    entry = F.struct(
-        F.struct("novelty", "set_id").alias("rank"), "set_id", "n", "unseen", "parity", "tokens"
-    )
+    entry = F.struct(rank.alias("rank"), "set_id", "n", "unseen", "novel", "parity", "tokens")
     return materialize(
         join_lookup(prefixes, bundles, ["token"])
-        .groupBy("bundle", "set_id", "n", "unseen", "novelty")
+        .groupBy("bundle", "set_id", "n", "unseen", "novel")
         .agg(F.collect_list("token").alias("tokens"))
         .join(sets.select("set_id", "key", "parity"), "set_id")
         .select("bundle", "set_id", "key", entry.alias("entry")),
