@@ -68,6 +68,19 @@ def test_a_large_group_of_near_copies_is_connected_without_pairing_it_up(spark,
     assert sum(links) == 2000
 
 
+def test_texts_that_add_too_much_to_a_template_never_meet(spark, monkeypatch):
+    across_labels, meetings = similarity._across_labels, []
+
+    def noting_meetings(*arguments):
+        meetings.append((found := across_labels(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(similarity, "_across_labels", noting_meetings)
+    texts = {n: f"{prose('template', 88)} {prose(n, 16)}" for n in range(1000)}
+    assert similar_groups(documents(spark, texts)).where("doc_id != component_id").isEmpty()
+    assert meetings == [0]
+
+
 def test_a_prefix_is_lengthened_over_rare_tokens_but_not_into_frequent_ones(spark):
     common, rare = prose("common", 80), prose("rare", 100)
     texts = [f"{common} {prose(n // 2, 21)} own{n}" for n in range(200)] + [rare, f"{rare} own"]

@@ -173,47 +173,64 @@ def _connecting_links(
         labels.append(materialize(best, "labels"))
         unlabelled = materialize(unlabelled.join(labels[-1], "set_id", "left_anti"), "unlabelled")
 
-    labelled = entries.join(union_all(labels), "set_id", "left")
-    labelled = labelled.select("bundle", "entry", F.coalesce("label", "set_id").alias("label"))
+    # The smaller of two similar sets lacks little of the other: it is close.
+    close = f"{100 + similarity.percent} * entry.novel <= {100 - similarity.percent} * entry.n"
+    labelled = entries.join(union_all(labels), "set_id", "left").selectExpr(
+        "bundle", "entry", "coalesce(label, set_id) AS label", f"{close} AS close"
+    )
     remaining = _across_labels(materialize(labelled, "labelled"), tile_size)
     links.append(_verified(remaining, texts, similarity))
     return union_all(links).selectExpr("a.set_id AS a", "b.set_id AS b")
 
 
 def _across_labels(labelled: DataFrame, tile_size: int) -> DataFrame:
-    """Each two entries of a bundle under different labels, once.
+    """Each two entries of a bundle that have different labels and include a close one, once.
 
-    The entries under a bundle's commonest label never meet each other.
+    So neither the entries under a bundle's commonest label meet each other, nor do texts that add
+    too much to one template to be similar. The rest meet in two grids of tiles: close outsiders
+    with everyone, and other outsiders with the close insiders.
     """
     shapes = (
         labelled.groupBy("bundle", "label")
-        .count()
+        .agg(F.count("*").alias("n"), F.count_if("close").alias("n_close"))
         .groupBy("bundle")
         .agg(
-            F.expr("max(struct(count, label)).label AS commonest"),
-            F.expr(f"ceil((sum(count) - max(count)) / {tile_size}) AS rows"),
-            F.expr(f"ceil(sum(count) / {tile_size}) AS columns"),
+            F.max(F.struct("n", "label", "n_close")).alias("inside"),
+            *(F.sum(name).alias(name) for name in ("n", "n_close")),
         )
-        .where("rows > 0")
+        .where("n > inside.n AND n_close > 0")
     )
     shaped = join_lookup(labelled, materialize(shapes, "shapes"), ["bundle"])
-    outsiders = shaped.where("label != commonest").selectExpr(
-        "bundle",
-        "entry",
-        "label",
-        "pmod(xxhash64(entry.set_id), rows) AS row",
-        "explode(sequence(0, columns - 1)) AS column",
-    )
-    everyone = shaped.selectExpr(
-        "bundle",
-        "entry AS other",
-        "label AS other_label",
-        "commonest",
-        "explode(sequence(0, rows - 1)) AS row",
-        "pmod(xxhash64(entry.set_id), columns) AS column",
-    )
-    return outsiders.join(everyone.hint("merge"), ["bundle", "row", "column"]).where(
-        "label != other_label AND (other_label = commonest OR entry.set_id < other.set_id)"
+    shaped = shaped.withColumn("outside", F.expr("label != inside.label"))
+
+    # For the rows and for the columns of each grid: which entries, and how many those are.
+    close_outside = "(n_close - inside.n_close)"
+    grids = [
+        (("outside AND close", close_outside), ("true", "n")),
+        (
+            ("outside AND NOT close", f"(n - inside.n - {close_outside})"),
+            ("close AND NOT outside", "inside.n_close"),
+        ),
+    ]
+
+    def dealt(grid: int, own: tuple[str, str], opposite: tuple[str, str]) -> DataFrame:
+        lanes = [f"greatest(ceil({count} / {tile_size}), 1)" for _, count in (own, opposite)]
+        return shaped.where(f"{own[0]} AND {opposite[1]} > 0").selectExpr(
+            "bundle",
+            f"{grid} AS grid",
+            f"pmod(xxhash64(entry.set_id), {lanes[0]}) AS own_lane",
+            f"explode(sequence(0, {lanes[1]} - 1)) AS every_lane",
+            "entry",
+            "label",
+            "outside AND close AS in_both",
+        )
+
+    rows = union_all(dealt(grid, *sides) for grid, sides in enumerate(grids))
+    columns = union_all(dealt(grid, *sides[::-1]) for grid, sides in enumerate(grids))
+    tile = ["bundle", "grid", "every_lane", "own_lane"]
+    columns = columns.toDF(*tile, "other", "other_label", "other_in_both")
+    return rows.join(columns.hint("merge"), tile).where(
+        "label != other_label AND (NOT other_in_both OR entry.set_id < other.set_id)"
     )
 
 
