@@ -105,9 +105,7 @@ class Warehouse:
         """
         if self.releases.latest(name).spec:
             raise ValueError(f"{name} is a table")
-        used = {other: self.releases.latest(other) for other in NAME_IN_BRACES.findall(query)}
-        if missing := [other for other, shown in used.items() if not (shown.spec or shown.query)]:
-            raise LookupError(f"there is no table {', '.join(missing)}")
+        self._require_sources(name, query)
         self.sql(query)
         self._replace(name, Release(query=query))
         self.catalog.register(name)
@@ -156,5 +154,13 @@ class Warehouse:
                 unused.append(self.folder / folder)
         return sorted(unused)
 
+    def _require_sources(self, view: str, query: str) -> None:
+        """Refuse a query that leads, through any other views, to a missing table or to the view."""
+        for name in NAME_IN_BRACES.findall(query):
+            shown = self.releases.latest(name)
+            if name == view or not (shown.spec or shown.query):
+                raise LookupError(f"there is no table {name} for {view} to read")
+            self._require_sources(view, shown.query or "")
+
     def _replace(self, name: str, release: Release) -> None:
         self.publish(name, lambda current: release)
