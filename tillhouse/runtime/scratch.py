@@ -57,10 +57,11 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a job on a DataFrame write its result down and remove its intermediate tables."""
 
     @functools.wraps(job)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        rows = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
         path = scratch_path(rows.sparkSession, job.__name__.strip("_"))
         with scratch_scope(rows.sparkSession):
-            return write_table(job(rows, *args, **kwargs), path)
+            return write_table(job(*args, **kwargs), path)
 
     return run
 
