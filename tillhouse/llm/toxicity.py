@@ -31,13 +31,16 @@ from tillhouse.runtime.scratch import materialize, scratch_scope
 SUBWORD_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 
+# Every average includes this many zero vectors, so that no chance n-gram condemns a short text.
+PADDING = 1000
+
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and step sizes of a fit, which holds a float per example and vocabulary entry.
 
-    At most ``max_examples`` of each class are used. Only the ``vocabulary`` subwords that differ
-    most between the classes get an embedding; the others count as zero vectors. ``sparsity`` draws
+    At most ``max_examples`` of each class are used. Only the ``vocabulary`` subwords that most
+    mark the toxic class get an embedding; the others count as zero vectors. ``sparsity`` draws
     embeddings to zero, so that a word of one or two toxic texts is not taken for the cause.
     """
 
@@ -81,9 +84,7 @@ def fit_toxicity(
         def describe(batch: pa.RecordBatch) -> dict:
             shares = _subword_shares(batch["text"], buckets).ravel()
             bounds = np.arange(len(batch) + 1) * len(buckets)
-            return {name: batch[name] for name in ("draw", "toxic")} | {
-                "shares": as_lists(shares, bounds)
-            }
+            return dict(draw=batch["draw"], toxic=batch["toxic"], shares=as_lists(shares, bounds))
 
         rows = map_slices(sample, describe, "draw bigint, toxic int, shares array<float>").toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("draw", "ascending")])
@@ -117,14 +118,14 @@ def _subword_shares(texts: pa.Array, buckets: np.ndarray) -> np.ndarray:
     folded = FoldedTexts(texts)
     wanted = np.zeros(1 << BUCKET_BITS, bool)
     wanted[buckets] = True
-    cells, totals = [], np.zeros(len(texts), np.int64)
+    cells, totals = [], np.full(len(texts), PADDING)
     for bucket, is_subword in _subwords(folded):
         at = np.flatnonzero(wanted.take(bucket) & is_subword)
         cells.append(folded.text_at(at) * len(buckets) + np.searchsorted(buckets, bucket[at]))
         totals += group_sums(is_subword, folded.bounds)
     counts = np.bincount(np.concatenate(cells), minlength=len(texts) * len(buckets))
     counts = counts.reshape(len(texts), len(buckets))
-    return (counts / np.maximum(totals, 1)[:, None]).astype(np.float32)
+    return (counts / totals[:, None]).astype(np.float32)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -138,7 +139,7 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _telling_subwords(sample: DataFrame, sizes: np.ndarray, training: Training) -> np.ndarray:
-    """The buckets whose presence in a text says most about its class, by mutual information."""
+    """The buckets whose presence most suggests that a text is toxic, by mutual information."""
 
     def count(batch: pa.RecordBatch) -> dict:
         folded = FoldedTexts(batch["text"])
@@ -154,12 +155,13 @@ def _telling_subwords(sample: DataFrame, sizes: np.ndarray, training: Training)
         parts = (n * F.log(F.try_divide(clean + toxic, n)) for n in (clean, toxic))
         return sum(F.coalesce(part, F.lit(0)) for part in parts)
 
-    clean, toxic = F.sum("clean"), F.sum("toxic")
-    left = entropy(clean, toxic) + entropy(int(sizes[0]) - clean, int(sizes[1]) - toxic)
+    clean, toxic, (n_clean, n_toxic) = F.sum("clean"), F.sum("toxic"), sizes.tolist()
+    left = entropy(clean, toxic) + entropy(n_clean - clean, n_toxic - toxic)
     ranked = (
         map_slices(sample, count, "bucket bigint, clean bigint, toxic bigint")
         .groupBy("bucket")
-        .agg(left.alias("entropy_left"))
+        .agg(left.alias("entropy_left"), (toxic / n_toxic > clean / n_clean).alias("leans_toxic"))
+        .where("leans_toxic")
         .orderBy("entropy_left", "bucket")
     )
     return np.array(sorted(row.bucket for row in ranked.take(training.vocabulary)), np.int64)
