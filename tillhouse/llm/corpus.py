@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.bloom import split_by_keys
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.bloom import rows_without_keys
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
@@ -41,6 +40,4 @@ def held_out_fold(fold: int, folds: int) -> Column:
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The documents whose :func:`doc_key` is not a ``key`` of the others. Most cross no shuffle."""
-    sound, suspect = split_by_keys(docs.select(doc_key(), whole_row()), keys)
-    cleared = join_lookup(suspect, keys.distinct(), ["key"], "left_anti")
-    return sound.unionByName(cleared).select("row.*")
+    return rows_without_keys(docs.select(doc_key(), whole_row()), keys.distinct()).select("row.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import doc_id, whole_text
 from tillhouse.llm.text.arrays import distinct, group_sums, look_up, run_starts, sum_by_key
 from tillhouse.llm.text.batches import map_slices, utf8_bytes
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.ordering import with_running_sums
 from tillhouse.runtime.scratch import materialized
 
 UNDETERMINED = "und"
@@ -120,7 +120,8 @@ def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -
         share = max_grams // max(grams.select("lang").distinct().count(), 1)
         if not share:
             raise ValueError("there are more languages than max_grams")
-        kept = top_per_group(grams, ["lang"], [F.desc("n"), "gram"], share).toArrow()
+        ranked = with_running_sums(grams, ["lang"], [F.desc("n"), "gram"], {"place": F.lit(1)})
+        kept = ranked.where(F.col("place") <= share).toArrow()
     trees = {}
     for lang in sorted(kept["lang"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["lang"], lang))

@@ -59,8 +59,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, with a size and checksum to verify a copy by."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
+    """Each document's shard and slot, with a size and checksum to verify a copy by.
+
+    The size is one more than the text's UTF-8 bytes. A null text has none, and so checksum 0.
+    """
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     listed = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(text).cast("bigint") + 1).alias("size"),
