@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
-given. The operators' modules say what becomes of nulls, empty texts and repeated rows.
+given, whatever their names. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -19,27 +19,43 @@ from tillhouse.runtime.scratch import scratch_path, scratch_scope, write_table
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule, among them those with a null or empty text."""
+    """Drop the documents that fail a quality rule.
+
+    A null or empty text fails. Other nulls play no part, and repeated rows stay or go together.
+    """
     return apply_policy(docs, write_ledger(docs), PROSE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by sharing 80% of their five-word shingles, keep the first."""
+    """Of documents that are linked by sharing 80% of their five-word shingles, keep one.
+
+    That is the one with the smallest id, a null id coming last. Null and empty texts are linked
+    with nothing, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, Similarity(width=5, percent=80))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote an item of the ``benchmark`` table."""
+    """Drop the documents that quote an item of the ``benchmark`` table, anywhere in their text.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2 and 3 in turn. A document comes up to three times, or not at all."""
+    """Weigh the sources 1, 2 and 3 in turn. A row comes up to three times, or not at all.
+
+    A null source is the last one, and a null text has no words. Repeated rows come equally often.
+    """
     return apply_mix(docs, plan_mix(docs, cycling_weights(docs)))
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a slot in one of 16 shards, clustered by language, source and length."""
+    """Give every row, repeated or not, a slot in one of 16 shards by language, source and length.
+
+    Nulls count as the lowest values, and ties go by id.
+    """
     return assign_shards(docs, shards=16)
 
 
