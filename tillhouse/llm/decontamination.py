@@ -8,7 +8,8 @@ bound are aligned. No match within the edit budget is missed.
 Case, punctuation and spacing are ignored. A long item is looked for in overlapping passages, so
 that quoting a good part of it counts too. A null item, or one of fewer than ``q`` characters,
 matches nothing, and nor does a null or empty text. Repeated rows and rows without an id get an
-answer each. With an empty benchmark every document is clean.
+answer each. With an empty benchmark every document is clean. An empty table gives an empty result.
+Texts of any length are read whole, and extra columns play no part, whatever their names.
 """
 
 from __future__ import annotations

@@ -6,7 +6,9 @@ code length of a text is exact and independent of other texts. The shortest code
 
 Texts are read in lower case. A null text, a text without a letter, and every text under a model
 that has learnt nothing are ``und`` with score 0. Ties go to the first language by code point. Every
-row is judged by itself, so repeated rows and rows without an id get an answer each.
+row is judged by itself, so repeated rows and rows without an id get an answer each. An empty table
+gives an empty result. Texts of any length are read whole, and extra columns play no part, whatever
+their names.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ source misses its target by at most half a document, and better documents are li
 Keys are hashes of id, text and seed, so reruns agree on any partitioning. A null source is a source
 of its own. A null or empty text has size 0. A null, zero or negative quality is taken last. Rows
 that are equal in id, source and text all count, and share one decision. An empty table stays empty.
+Texts of any length are read whole, and extra columns play no part, whatever their names.
 """
 
 from __future__ import annotations

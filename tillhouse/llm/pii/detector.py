@@ -1,7 +1,8 @@
 """Fitting the trees, selecting spans with them, and redacting those.
 
 A null or empty text has no spans, and a null text stays null when redacted. Repeated rows and rows
-without an id get an answer each. An empty table gives an empty result.
+without an id get an answer each. An empty table gives an empty result. Texts of any length are read
+whole, and extra columns play no part, whatever their names.
 """
 
 from __future__ import annotations

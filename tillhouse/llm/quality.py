@@ -4,8 +4,9 @@ The texts are read once. The ledger stores each document's measurements and one
 rule. A policy is a versioned mask over those bits, so applying another policy, or asking what any
 rule contributes, reads only the ledger.
 
-A null text counts as empty, has no words and fails ``too_short``. Every row is judged by itself,
-so repeated rows and rows without an id get an entry each. An empty table gives an empty ledger.
+A null text counts as empty, has no words and fails ``too_short``. Every row is judged by itself, so
+repeated rows and rows without an id get an entry each. An empty table gives an empty ledger. Texts
+of any length are read whole, and extra columns play no part, whatever their names.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ in every dimension, so each shard covers a narrow range of all of them.
 
 A null falls in the lowest cell of its dimension. Rows of one cell go by ``doc_id``, and a cell or a
 repeated row may span shards and tasks, so no hot value unbalances them. Every row gets a slot of
-its own, whatever its text. With fewer rows than shards, some shards are empty.
+its own, whatever its text. With fewer rows than shards, some shards are empty. Extra columns travel
+with their rows.
 """
 
 from __future__ import annotations

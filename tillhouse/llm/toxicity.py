@@ -7,6 +7,8 @@ seen still shares most n-grams with the word, and so most of its score.
 Case and punctuation are ignored. A null or empty text has no subwords and gets the score of the
 bias alone. A model that has seen only one class, or nothing, gives all texts the smoothed share of
 toxic examples. Every row is scored by itself, so repeated rows and rows without an id get a score.
+An empty table gives an empty result. Texts of any length are read whole, and extra columns play no
+part, whatever their names.
 """
 
 from __future__ import annotations
