@@ -11,7 +11,7 @@ from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.marts.products import unlisted_codes
 from tillhouse.operators.joins import with_match_flag
-from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.scratch import materialize, scratch_scope
 from tillhouse.warehouse import BatchId, Field, Table, TableSpec
 
 QUARANTINE = TableSpec((*retail.RECEIPTS.fields, Field("reasons", "string", required=True)))
@@ -60,16 +60,17 @@ def append_through_gate(
 
     If only one of the appends succeeds, offering the same ``batch`` again completes the other.
     """
-    judged = with_reasons(lines, regions, channels, products)
     sound = F.col("reasons") == ""
     admit = Step("append sound lines", f"{receipts.name} gate")
     hold = Step("quarantine other lines", f"{quarantine.name} gate")
-    counts = AuditLog(receipts.warehouse).run_steps(
-        {
-            admit: lambda: receipts.append_once(judged.where(sound).drop("reasons"), batch),
-            hold: lambda: quarantine.append_once(judged.where(~sound), batch),
-        }
-    )
+    with scratch_scope(receipts.spark):
+        judged = with_reasons(lines, regions, channels, products)
+        counts = AuditLog(receipts.warehouse).run_steps(
+            {
+                admit: lambda: receipts.append_once(judged.where(sound).drop("reasons"), batch),
+                hold: lambda: quarantine.append_once(judged.where(~sound), batch),
+            }
+        )
     return GateCounts(counts[admit], counts[hold])
 
 

@@ -19,6 +19,7 @@ from tillhouse.marts.trailing import TRAILING_MONTHS
 from tillhouse.models import anomalies, directions, forecast, plan_risk, recommendations, seasons
 from tillhouse.quality import duplicates, integrity, plausibility
 from tillhouse.reports import assortment, attainment, sales, targets, trends
+from tillhouse.runtime.scratch import scratch_scope
 from tillhouse.warehouse import Range, Table, TableSpec, Warehouse
 
 SALES = "receipt_lines"
@@ -101,9 +102,10 @@ def store_report(warehouse: Warehouse, name: str, month: Month | str | None = No
     def build() -> int:
         sources = map(warehouse.table, report.tables)
         inputs = (source.read_covering(ranges) if ranges else source.read() for source in sources)
-        rows = report.build(*inputs, *period)
-        spec = TableSpec.of(**dict(rows.dtypes))
-        return warehouse.create_table(table.name, spec).overwrite(rows, spec=spec)
+        with scratch_scope(warehouse.spark):
+            rows = report.build(*inputs, *period)
+            spec = TableSpec.of(**dict(rows.dtypes))
+            return warehouse.create_table(table.name, spec).overwrite(rows, spec=spec)
 
     AuditLog(warehouse).run_step(Step(f"build {table.name}", f"{table.name} build"), build)
     return table
