@@ -16,6 +16,9 @@ from tillhouse.runtime.sizing import fits_broadcast, shuffle_tasks
 # Hot keys are looked for in this share of the rows. It only decides where rows are joined.
 PROBED_SHARE = 0.01
 
+# A key that the probe meets no more often than this is not worth salting, whatever its share.
+CHANCE_MEETINGS = 4
+
 # The hottest keys are salted. Any further one holds under 0.05% and is left to adaptive execution.
 SALTED_KEYS = 2000
 
@@ -74,7 +77,7 @@ def _hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that fills over a quarter of a task, and how many quarters it fills."""
     probed = rows.selectExpr(f"{key_hash_sql(rows, keys)} AS key").sample(PROBED_SHARE, seed=0)
     counts = dict(probed.rollup("key").count().orderBy(F.desc("count")).take(SALTED_KEYS + 1))
-    piece = max(counts.pop(None, 0) / shuffle_tasks(rows.sparkSession) / 4, 1)
+    piece = max(counts.pop(None, 0) / shuffle_tasks(rows.sparkSession) / 4, CHANCE_MEETINGS)
     return {key: math.ceil(count / piece) for key, count in counts.items() if count > piece}
 
 

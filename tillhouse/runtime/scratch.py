@@ -54,14 +54,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job on a DataFrame write its result down and remove its intermediate tables."""
+    """Make a job on a DataFrame write its result down and free all that led to it.
+
+    Its scratch tables are removed. Spark drops its shuffle files and broadcasts only once their
+    plans are collected as garbage, which can take half an hour, so a collection is asked for too.
+    """
 
     @functools.wraps(job)
     def run(*args, **kwargs) -> DataFrame:
         rows = next(given for given in (*args, *kwargs.values()) if isinstance(given, DataFrame))
         path = scratch_path(rows.sparkSession, job.__name__.strip("_"))
         with scratch_scope(rows.sparkSession):
-            return write_table(job(*args, **kwargs), path)
+            result = write_table(job(*args, **kwargs), path)
+        rows.sparkSession._jvm.System.gc()
+        return result
 
     return run
 
