@@ -35,7 +35,7 @@ from tillhouse.runtime.scratch import frees_scratch, materialize
 VERIFY_COST = 0.1
 
 # How often the unconnected sets of a neighbourhood get a new centre before the rest are paired.
-CENTRE_ROUNDS = 2
+CENTRE_PASSES = 2
 
 # The sets of a large neighbourhood meet in tiles of about this many by this many.
 TILE_SIZE = 256
@@ -150,11 +150,13 @@ def _neighbourhoods(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def _texts_of(entries: DataFrame, texts: DataFrame) -> DataFrame:
     """A ``text`` for each ``set_id`` that has a candidate."""
-    wanted = entries.select("set_id", "key").distinct()
-    possible = split_by_keys(texts, wanted.select("key")).possible.dropDuplicates(["key"])
-    return materialize(possible.join(wanted, "key").select("set_id", "text"), "texts")
+    possible = split_by_keys(texts, entries.select("key")).possible
+    both = union_all([entries.select("key", "set_id"), possible]).groupBy("key")
+    matched = both.agg(*(F.first(name, ignorenulls=True) for name in ("set_id", "text")))
+    return matched.drop("key").toDF("set_id", "text").dropna()
 
 
 def _connecting_links(
@@ -162,7 +164,7 @@ def _connecting_links(
 ) -> DataFrame:
     """Enough links between sets to connect all that the complete join would connect."""
     links, labels, unlabelled = [], [], entries
-    for _ in range(CENTRE_ROUNDS):
+    for _ in range(CENTRE_PASSES):
         centres = unlabelled.groupBy("bundle").agg(F.min_by("entry", "entry.rank").alias("other"))
         centres = materialize(centres, "centres")
         links.append(_verified(join_lookup(unlabelled, centres, ["bundle"]), texts, similarity))
@@ -234,6 +236,7 @@ def _across_labels(labelled: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+@frees_scratch
 def _verified(meetings: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ranks ``a`` < ``b`` of linked sets, among meetings of an ``entry`` and an ``other``."""
     percent = similarity.percent
@@ -252,7 +255,7 @@ def _verified(meetings: DataFrame, texts: DataFrame, similarity: Similarity) ->
     pairs = materialize(candidates, "candidates")
     for side in "ba":
         pairs = join_lookup(pairs, texts.toDF(f"set_{side}", f"text_{side}"), [f"set_{side}"])
-    return materialize(pairs.where(_linked(similarity)).select("a", "b"), "links")
+    return pairs.where(_linked(similarity)).select("a", "b")
 
 
 def _within_reach(percent: int) -> Column:
