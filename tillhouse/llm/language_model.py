@@ -7,7 +7,8 @@ once only adds to its context's reserve for unseen words, and needs no room in t
 Tokens are the words between ASCII white space, with A to Z in lower case, and an end marker, which
 is also the context of the first word. They are told apart by 64-bit fingerprints. A null or empty
 text is the end marker alone. Repeated rows all count, and get a score each, as do rows without an
-id. A model of no texts gives every token probability 1.
+id. A model of no texts gives every token probability 1. An empty table gives an empty result. Texts
+of any length are read whole, and extra columns play no part, whatever their names.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ BROADCAST_TOKENS = 1 << 20
 # The n-grams of this much text are counted at once, first by slice and then by range of hashes.
 _COUNTED_BYTES = 4 << 20
 
+_COUNTS = "order bigint, gram bigint, count bigint, as_context bigint"
 _SCORES = (
     "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
     "rare array<bigint>"
@@ -223,18 +225,19 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
             "counts": as_lists(counts.astype(np.int32), bounds),
         }
 
-    def add_up(rows: pa.Table) -> pa.Table:
-        keys, counts = sum_by_key(
-            *(pc.list_flatten(rows[name]).to_numpy() for name in ("grams", "counts"))
-        )
-        length = rows["order"][0].as_py()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = counts = np.zeros(0, np.int64)
+        for batch in batches:
+            more, more_counts = (batch[name].flatten().to_numpy() for name in ("grams", "counts"))
+            keys, counts = sum_by_key(np.append(keys, more), np.append(counts, more_counts))
+        length = batch["order"][0].as_py()
         keys, counts = (part[(counts > 1) | (length == 1)] for part in (keys, counts))
-        columns = np.full(len(keys), length), keys, counts, _as_context(keys)
-        return pa.table(columns, ["order", "gram", "count", "as_context"])
+        columns = [np.full(len(keys), length), keys, counts, _as_context(keys)]
+        yield pa.record_batch(columns, ["order", "gram", "count", "as_context"])
 
     ddl = "order int, key_range bigint, grams array<bigint>, counts array<int>"
     by_range = map_slices(texts, count, ddl, _COUNTED_BYTES).groupBy("order", "key_range")
-    return by_range.applyInArrow(add_up, "order long, gram long, count long, as_context long")
+    return by_range.applyInArrow(add_up, _COUNTS)
 
 
 def _discounted(grams: DataFrame, order: int) -> list[DataFrame]:

@@ -12,7 +12,8 @@ are formed only between sets that are not yet known to be connected. No connecti
 Words are runs of characters between ASCII white space, with A to Z in lower case. A text of fewer
 words than a shingle has its whole sequence as its only one. A null or blank text has none and is
 linked with nothing. A row without an id is linked like any other, but gives no group its id.
-Repeated rows get the same answer each, and an empty table gives an empty result.
+Repeated rows get the same answer each, and an empty table gives an empty result. Texts of any
+length are read whole, and extra columns play no part, whatever their names.
 """
 
 from __future__ import annotations
