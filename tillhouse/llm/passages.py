@@ -67,8 +67,8 @@ def remove_repeated_passages(
     by_id = identified.repartition("doc_id")
     repeats = _with_earlier_holder(_anchored_windows(by_id.join(anchors, "doc_id"), window))
     passages = _passages(repeats, by_id, window)
-    shards = by_id.join(passages, "doc_id", "left").unionByName(
-        texts.where("doc_id IS NULL"), allowMissingColumns=True
+    shards = texts.where("doc_id IS NULL").unionByName(
+        by_id.join(passages, "doc_id", "left"), allowMissingColumns=True
     )
     return map_slices(shards, lambda shard: _strike(shard, automaton_bytes), _RESULT)
 
