@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import doc_id, whole_text
-from tillhouse.llm.text.arrays import look_up, run_starts
+from tillhouse.llm.text.arrays import GOLDEN, look_up, run_starts
 from tillhouse.llm.text.batches import map_slices
 from tillhouse.llm.text.words import Words, slide
 from tillhouse.operators.bloom import split_by_keys
@@ -35,6 +35,9 @@ from tillhouse.runtime.scratch import frees_scratch, materialize
 # The holders of a frequent anchor are compared in lanes of about this many.
 LANE_SIZE = 1024
 
+# A window that one text holds more often is listed once, and becomes a passage by itself.
+MOST_LISTINGS = 8
+
 # A longer passage is cut into overlapping ones, and more passages go into a further automaton.
 PASSAGE_WINDOWS = 512
 AUTOMATON_BYTES = 500_000
@@ -118,15 +121,21 @@ def _anchored_windows(texts: DataFrame, window: int) -> DataFrame:
         text, position, left = words.places()
         whole = np.flatnonzero(left >= window)
         lanes = look_up(recurring, lanes[first], _anchors(words, fingerprints, window)[whole])
-        chosen = whole[lanes > 0]
+        anchored, lanes = whole[lanes > 0], lanes[lanes > 0]
+        text, windows = text[anchored], words.windows(fingerprints, window)[anchored]
+        in_text = np.unique_all(windows + text.view(np.uint64) * GOLDEN)
+        alone = in_text.counts[in_text.inverse_indices] > MOST_LISTINGS
+        listed = ~alone
+        listed[in_text.indices] = True
         return {
-            "doc_id": batch["doc_id"].take(text[chosen]),
-            "position": position[chosen],
-            "words": words.windows(fingerprints, window).view(np.int64)[chosen],
-            "lanes": lanes[lanes > 0],
+            "doc_id": batch["doc_id"].take(text[listed]),
+            "position": position[anchored][listed],
+            "words": windows.view(np.int64)[listed],
+            "alone": alone[listed],
+            "lanes": lanes[listed],
         }
 
-    ddl = "doc_id bigint, position int, words bigint, lanes bigint"
+    ddl = "doc_id bigint, position int, words bigint, alone boolean, lanes bigint"
     lane = F.when(F.col("lanes") > 1, F.pmod(F.xxhash64("doc_id"), "lanes"))
     return map_slices(texts, list_windows, ddl).withColumn("lane", lane).drop("lanes")
 
@@ -156,7 +165,7 @@ def _passages(repeats: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     firsts = "filter(starts, (start, i) -> NOT get(starts, i - 1) <=> start - 1)"
     lasts = "filter(starts, (start, i) -> NOT get(starts, i + 1) <=> start + 1)"
     ranges = (
-        repeats.groupBy("source", "doc_id", shift, stretch)
+        repeats.groupBy("source", "doc_id", shift, stretch, F.expr("IF(alone, position, NULL)"))
         .agg(F.sort_array(F.collect_set("source_position")).alias("starts"))
         .selectExpr("source", "doc_id", f"inline(arrays_zip({firsts}, {lasts})) AS (first, last)")
         .groupBy("source")
