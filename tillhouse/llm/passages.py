@@ -11,7 +11,9 @@
 
 Words are runs of characters between ASCII white space, compared as they are. A null text has none.
 A text shorter than a window stays, and so do repeats inside one document. Rows that share an id
-take nothing from each other. A row without an id neither loses words nor causes any loss.
+take nothing from each other. A row without an id neither loses words nor causes any loss. An empty
+table gives an empty result. Texts of any length are read whole, and extra columns play no part,
+whatever their names.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from tillhouse.llm.text.words import Words, slide
 from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.scratch import frees_scratch, materialize
+from tillhouse.runtime.sizing import shuffle_tasks
 
 # The holders of a frequent anchor are compared in lanes of about this many.
 LANE_SIZE = 1024
@@ -159,7 +162,10 @@ def _with_earlier_holder(windows: DataFrame) -> DataFrame:
 
 
 def _passages(repeats: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the ``passages`` to look for: their words, and the ``source`` that has them."""
+    """Per document, the ``passages`` to look for: their words, and the ``source`` that has them.
+
+    A source is split into words once for many of its ranges, but not all are gathered in one row.
+    """
     shift = F.col("source_position") - F.col("position")
     stretch = F.floor(F.col("source_position") / PASSAGE_WINDOWS)
     firsts = "filter(starts, (start, i) -> NOT get(starts, i - 1) <=> start - 1)"
@@ -168,7 +174,7 @@ def _passages(repeats: DataFrame, texts: DataFrame, window: int) -> DataFrame:
         repeats.groupBy("source", "doc_id", shift, stretch, F.expr("IF(alone, position, NULL)"))
         .agg(F.sort_array(F.collect_set("source_position")).alias("starts"))
         .selectExpr("source", "doc_id", f"inline(arrays_zip({firsts}, {lasts})) AS (first, last)")
-        .groupBy("source")
+        .groupBy("source", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_tasks(texts.sparkSession))))
         .agg(F.expr(f"collect_list(struct(doc_id, first, last - first + {window} AS n)) AS ranges"))
     )
     cut = "struct(r.doc_id, array_join(slice(words, r.first + 1, r.n), ' ') AS words)"
