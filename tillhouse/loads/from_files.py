@@ -33,7 +33,7 @@ def replace_from_csv(table: Table, files: CsvFiles, spec: TableSpec | None = Non
     One bad record refuses the whole load, with a count of the bad records by reason. The files are
     read under the table's declaration, or under a stricter ``spec`` with the same columns.
     """
-    return _stage_csv(table, files, spec or table.spec).publish()
+    return stage_csv(table, files, spec).publish()
 
 
 def replace_from_deliveries(
@@ -53,7 +53,7 @@ def replace_from_deliveries(
     def stage(delivery: Delivery) -> StagedLoad | LoadRefused:
         try:
             with log.noting_failure([steps[delivery]]):
-                return _stage_csv(table, deliveries[delivery], spec or table.spec)
+                return stage_csv(table, deliveries[delivery], spec)
         except LoadRefused as refusal:
             logger.info("delivery %s for %s was refused: %s", delivery, table.name, refusal)
             return refusal
@@ -112,7 +112,9 @@ def append_within_reject_limit(
     return report
 
 
-def _stage_csv(table: Table, files: CsvFiles, spec: TableSpec) -> StagedLoad:
+def stage_csv(table: Table, files: CsvFiles, spec: TableSpec | None = None) -> StagedLoad:
+    """All of :func:`replace_from_csv` but the publishing, which is left to the caller."""
+    spec = spec or table.spec
     tally = Tally({reason: f"reason = '{reason}'" for reason in possible_reasons(spec)})
 
     def refuse_bad_records() -> None:

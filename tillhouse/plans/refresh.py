@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,8 +104,10 @@ def _run(
     def reload_fact(table: Table) -> int:
         return replace_from_remote(table, sources.facts[table.name])
 
-    counts = load_tables(log, run, pending(retail.FACTS), reload_fact)
-    counts |= load_tables(log, run, pending(retail.DIMENSIONS), sources.reload_dimension)
+    dimensions = pending(retail.DIMENSIONS)
+    with sources.reading_ahead(starmap(log.warehouse.create_table, dimensions.items())) as publish:
+        counts = load_tables(log, run, pending(retail.FACTS), reload_fact)
+        counts |= load_tables(log, run, dimensions, publish)
     if mart_name(month) not in done:
         counts |= rebuild_marts(log, [month], run)
     publish_view(log.warehouse, month)

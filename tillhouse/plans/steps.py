@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from tillhouse import retail
 from tillhouse.audit.log import AuditLog, Step
-from tillhouse.loads.from_files import replace_from_csv
+from tillhouse.loads.from_files import replace_from_csv, stage_csv
+from tillhouse.runtime.parallel import meanwhile
 from tillhouse.sources.csv_files import CsvFiles
 from tillhouse.sources.remote import RemoteTable
 from tillhouse.warehouse import Table, TableSpec
@@ -29,6 +31,16 @@ class Sources:
     def reload_dimension(self, table: Table) -> int:
         return replace_from_csv(table, self.dimensions[table.name])
 
+    @contextmanager
+    def reading_ahead(self, dimensions: Iterable[Table]) -> Iterator[Callable[[Table], int]]:
+        """Read and check the dimensions' files during a block, which gets a way to publish each."""
+        with ExitStack() as readers:
+            staged = {}
+            for table in dimensions:
+                read = partial(stage_csv, table, self.dimensions[table.name])
+                staged[table.name] = readers.enter_context(meanwhile(table.spark, read))
+            yield lambda table: staged[table.name].result().publish()
+
 
 def load_tables(
     log: AuditLog, run: str, specs: Mapping[str, TableSpec], load: Callable[[Table], int]
