@@ -12,6 +12,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.files import SPLITTABLE_PARQUET, Folder, unique_name
+from tillhouse.runtime.memory import release_memory
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,11 +55,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job on a DataFrame write its result down and free all that led to it.
-
-    Its scratch tables are removed. Spark drops its shuffle files and broadcasts only once their
-    plans are collected as garbage, which can take half an hour, so a collection is asked for too.
-    """
+    """Make a job on a DataFrame write its result down, and free the tables and memory it used."""
 
     @functools.wraps(job)
     def run(*args, **kwargs) -> DataFrame:
@@ -66,7 +63,7 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         path = scratch_path(rows.sparkSession, job.__name__.strip("_"))
         with scratch_scope(rows.sparkSession):
             result = write_table(job(*args, **kwargs), path)
-        rows.sparkSession._jvm.System.gc()
+        release_memory(rows.sparkSession)
         return result
 
     return run
