@@ -61,18 +61,33 @@ def measurements(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def jaccard_groups(texts: dict, width: int, percent: int) -> dict[int, tuple[int, int]]:
-    """Each document's number of shingles and the smallest id in its group."""
+def shingle_sets(texts: dict, width: int) -> dict[int, frozenset]:
+    """Each document's distinct shingles."""
     sets = {}
     for doc_id, text in texts.items():
         own = lowered_words(text)
-        sets[doc_id] = set(windows(own, min(width, len(own)))) if own else set()
-    group = {doc_id: {doc_id} for doc_id in texts}
+        sets[doc_id] = frozenset(windows(own, min(width, len(own))) if own else ())
+    return sets
+
+
+def jaccard_links(sets: dict, percent: int) -> list[tuple[int, int]]:
+    """The ids of each two sets that are linked."""
+    links = []
     for (a, first), (b, second) in combinations(sets.items(), 2):
         if 100 * min(len(first), len(second)) < percent * max(len(first), len(second), 1):
             continue
         common = len(first & second)
-        if 100 * common >= percent * (len(first) + len(second) - common) and b not in group[a]:
+        if 100 * common >= percent * (len(first) + len(second) - common):
+            links.append((a, b))
+    return links
+
+
+def jaccard_groups(texts: dict, width: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Each document's number of shingles and the smallest id in its group."""
+    sets = shingle_sets(texts, width)
+    group = {doc_id: {doc_id} for doc_id in texts}
+    for a, b in jaccard_links(sets, percent):
+        if b not in group[a]:
             merged = group[a] | group[b]
             group.update(dict.fromkeys(merged, merged))
     return {doc_id: (len(sets[doc_id]), min(group[doc_id])) for doc_id in texts}

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import random
-from itertools import product
+from collections import Counter
+from itertools import chain, product
 
 import pytest
 
@@ -11,7 +12,7 @@ from tests.llm.corpora import documents, prose
 from tillhouse.llm import duckdb_sql, queries, similarity
 from tillhouse.llm.corpus import doc_key, whole_text
 from tillhouse.llm.shingles import shingle_sets
-from tillhouse.llm.similarity import Similarity, drop_near_copies, similar_groups
+from tillhouse.llm.similarity import Similarity, drop_near_copies, similar_groups, similar_pairs
 
 
 def drifting_copies(seed):
@@ -38,6 +39,35 @@ def test_groups_equal_brute_force(spark, configure, width, percent, broadcast_by
     assert_same_rows(groups, [(doc_id, *group) for doc_id, group in expected.items()])
 
 
+def test_pairs_classes_and_link_counts_equal_brute_force(spark):
+    texts = drifting_copies("pairs")
+    sets = brute_force.shingle_sets(texts, 3)
+    first_with = {sets[doc_id]: doc_id for doc_id in sorted(texts, reverse=True)}
+    classes = {doc_id: first_with[own] if own else doc_id for doc_id, own in sets.items()}
+    links = brute_force.jaccard_links(sets, 75)
+    n_links = Counter(chain.from_iterable(links))
+
+    found = similar_pairs(documents(spark, texts), Similarity(3, 75), tile_size=4)
+    assert_same_rows(
+        found.links.selectExpr("least(class_a, class_b)", "greatest(class_a, class_b)"),
+        [(min(link), max(link)) for link in links if all(classes[end] == end for end in link)],
+    )
+    assert_same_rows(
+        found.members.drop("set_id"),
+        [(doc_id, classes[doc_id], n_links[doc_id]) for doc_id in texts],
+    )
+
+
+def test_pairs_of_odd_rows_and_of_an_empty_table(odd_docs, no_docs):
+    links, members = similar_pairs(odd_docs)
+    assert links.isEmpty()
+    assert_same_rows(
+        members.drop("set_id"),
+        [*((n, n, 0) for n in (1, 2, 3, 6, 7)), *((n, 4, 3) for n in (4, 4, 5, None))],
+    )
+    assert all(part.isEmpty() for part in similar_pairs(no_docs))
+
+
 @pytest.mark.parametrize("percent", [85, 95])
 def test_a_repeated_text_is_linked_with_its_extension_up_to_the_threshold(spark, percent):
     texts = []

@@ -5,9 +5,10 @@ longer, they share ``k`` more. Each set lengthens its prefix for as long as the
 saves cost more than the further tokens do, and a pair is verified only if it shares as many prefix
 tokens as its two lengths promise.
 
-The join is wanted for its connected groups, which lets it skip the pairs inside a group of copies.
-Equal sets become one. Each set is then compared with a central set of its neighbourhood, and pairs
-are formed only between sets that are not yet known to be connected. No connection is lost.
+Equal sets become one, and :func:`similar_pairs` lists every link between different ones. Where only
+the connected groups are wanted, the pairs inside a group of near copies are skipped too: each set
+is compared with a central set of its neighbourhood, and pairs are formed only between sets that are
+not yet known to be connected. No connection is lost.
 
 Words are runs of characters between ASCII white space, with A to Z in lower case. A text of fewer
 words than a shingle has its whole sequence as its only one. A null or blank text has none and is
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import functools
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -54,6 +56,56 @@ class Similarity:
             raise ValueError("width must be positive, and percent between 1 and 100")
 
 
+class SimilarPairs(NamedTuple):
+    """The whole join, with the documents that have equal sets as one class.
+
+    A class goes by its ``set_id``, and its smallest id, ``class_id``, represents it. ``links`` has
+    each two linked classes once, as ``set_a``, ``set_b``, ``class_a`` and ``class_b``. ``members``
+    has each row's ``doc_id``, ``set_id`` and ``class_id``, and as ``n_links`` the number of other
+    rows that it is linked with, its copies included.
+    """
+
+    links: DataFrame
+    members: DataFrame
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, tile_size: int = TILE_SIZE
+) -> SimilarPairs:
+    """Every link between different sets, and each document's class and number of links.
+
+    A group of near copies has links in the square of its size. They are found in tiles by many
+    tasks, but :func:`similar_groups` is far cheaper if the groups are all that is needed.
+    """
+    texts = docs.select(doc_key(), whole_text())
+    rows = materialize(shingle_sets(texts, similarity.width, similarity.percent), "sets")
+    filled = rows.where("n > 0")
+    classes = filled.groupBy("set_id").agg(F.min("key.doc_id"), F.count("*"))
+    classes = materialize(classes.toDF("set_id", "class_id", "copies"), "classes")
+
+    links = _all_links(filled, texts, similarity, tile_size)
+    for side in "ab":
+        named = classes.toDF(f"set_{side}", f"class_{side}", f"copies_{side}")
+        links = materialize(join_lookup(links, named, [f"set_{side}"]), "links")
+    partners = union_all(
+        [
+            classes.selectExpr("set_id", "class_id", "copies - 1 AS n_links"),
+            links.selectExpr("set_a AS set_id", "copies_b AS n_links"),
+            links.selectExpr("set_b AS set_id", "copies_a AS n_links"),
+        ]
+    )
+    totals = partners.groupBy("set_id").agg(
+        F.min("class_id").alias("class_id"), F.sum("n_links").alias("n_links")
+    )
+    members = join_lookup(filled.select("key.doc_id", "set_id"), totals, ["set_id"])
+    empty = rows.where("n = 0").selectExpr(
+        "key.doc_id", "set_id", "key.doc_id AS class_id", "0L AS n_links"
+    )
+    return SimilarPairs(
+        links.select("set_a", "set_b", "class_a", "class_b"), empty.unionByName(members)
+    )
+
+
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), *, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -77,8 +129,7 @@ def _with_first_of_group(docs: DataFrame, similarity: Similarity, tile_size: int
     texts = docs.select(doc_key(), whole_text())
     rows = materialize(shingle_sets(texts, similarity.width, similarity.percent), "sets")
     filled = rows.where("n > 0")
-    sets = _without_copies(filled)
-    entries = _neighbourhoods(adaptive_prefixes(sets, similarity.percent), sets)
+    entries = _neighbourhoods(_without_copies(filled), similarity.percent)
     links = _connecting_links(entries, _texts_of(entries, texts), similarity, tile_size)
 
     roots = component_roots(links).toDF("set_id", "root")
@@ -89,6 +140,17 @@ def _with_first_of_group(docs: DataFrame, similarity: Similarity, tile_size: int
     return join_lookup(rooted, firsts, ["root"]).drop("root").unionByName(empty)
 
 
+@frees_scratch
+def _all_links(
+    rows: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int
+) -> DataFrame:
+    """``set_a`` and ``set_b`` of each two different sets that are linked."""
+    entries = _neighbourhoods(_without_copies(rows), similarity.percent)
+    singly = _with_closeness(entries.withColumn("label", F.col("set_id")), similarity.percent)
+    links = _verified(_across_labels(singly, tile_size), _texts_of(entries, texts), similarity)
+    return links.selectExpr("a.set_id AS set_a", "b.set_id AS set_b")
+
+
 def _without_copies(rows: DataFrame) -> DataFrame:
     """One row per set. Only the sets that may be repeated are shuffled."""
     repeated = rows.groupBy("set_id").count().where("count > 1").select("set_id")
@@ -129,11 +191,12 @@ def adaptive_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _neighbourhoods(prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """Bundle the tokens by their least novel holder, with an ``entry`` for each bundle and set.
 
     Near copies then meet once for all the tokens of a bundle, rather than once for each.
     """
+    prefixes = adaptive_prefixes(sets, percent)
     rank = F.expr("struct(novel / n AS novelty, set_id)")
     bundles = (
         prefixes.groupBy("token")
@@ -176,16 +239,20 @@ def _connecting_links(
         labels.append(materialize(best, "labels"))
         unlabelled = materialize(unlabelled.join(labels[-1], "set_id", "left_anti"), "unlabelled")
 
-    # The smaller of two similar sets lacks little of the other: it is close.
-    close = f"{100 + similarity.percent} * entry.novel <= {100 - similarity.percent} * entry.n"
-    labelled = entries.join(union_all(labels), "set_id", "left").selectExpr(
-        "bundle", "entry", "coalesce(label, set_id) AS label", f"{close} AS close"
-    )
+    labelled = entries.join(union_all(labels), "set_id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "set_id"))
+    labelled = _with_closeness(labelled, similarity.percent)
     remaining = _across_labels(materialize(labelled, "labelled"), tile_size)
     links.append(_verified(remaining, texts, similarity))
     return union_all(links).selectExpr("a.set_id AS a", "b.set_id AS b")
 
 
+def _with_closeness(labelled: DataFrame, percent: int) -> DataFrame:
+    """The smaller of two similar sets lacks little of the other: it is ``close``."""
+    close = f"{100 + percent} * entry.novel <= {100 - percent} * entry.n"
+    return labelled.selectExpr("bundle", "entry", "label", f"{close} AS close")
+
+
 def _across_labels(labelled: DataFrame, tile_size: int) -> DataFrame:
     """Each two entries of a bundle that have different labels and include a close one, once.
 
