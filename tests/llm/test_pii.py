@@ -82,6 +82,14 @@ def test_very_long_runs_take_neither_quadratic_time_nor_stack(spark, model):
     assert list(map(len, certain_spans(docs, model))) == [0, 0, 0, 1, 20_000]
 
 
+def test_a_long_text_full_of_spans_is_redacted_and_keeps_all_between_them(spark, model):
+    line = "\ufeff🌿é\0 {}\n"
+    docs = documents(spark, {1: line.format("a@b.c"), 2: "a@b.c", 3: "+1 202 555 0143@b.c ok"})
+    docs = docs.selectExpr("doc_id", "repeat(text, IF(doc_id = 1, 100000, 1)) AS text")
+    redacted = dict(redact(docs, model).collect())
+    assert redacted == {1: line.format("[EMAIL]") * 100_000, 2: "[EMAIL]", 3: "[PHONE] ok"}
+
+
 def test_odd_rows_and_an_empty_table(spark, model, odd_docs, no_docs):
     rows = [(8, "a@b.c"), (8, "a@b.c"), (8, "plain"), (None, "to a@b.c")]
     docs = odd_docs.union(with_clashing_columns(documents(spark, rows)))

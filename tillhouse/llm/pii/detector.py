@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.corpus import doc_key, whole_row, whole_text
 from tillhouse.llm.pii import boosting
 from tillhouse.llm.pii.candidates import KINDS, propose
+from tillhouse.operators.bloom import split_by_keys
 from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.scratch import materialize
 
@@ -94,44 +95,66 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     A span has ``start`` and ``end`` in code points, ``kind``, ``certain`` and ``probability``. All
     certain spans are reported. Another one is if it reaches its threshold and lies inside no other.
     """
+    span = F.struct("start", "rank", "end", "kind", "certain", "probability")
+    listed = _selected(docs, model).groupBy("key").agg(F.collect_list(span).alias("spans"))
     keys = materialize(docs.select(doc_key()), "keys")
-    return _with_spans(keys, docs, model).select("key.doc_id", "spans")
+    in_order = F.sort_array(F.coalesce("spans", F.array()))
+    spans = F.transform(in_order, lambda span: span.dropFields("rank"))
+    return join_lookup(keys, listed, ["key"], "left").select("key.doc_id", spans.alias("spans"))
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """The documents with each span replaced by its kind, as in ``[EMAIL]``. Overlaps merge."""
-    rows = _with_spans(docs.select(doc_key(), whole_text(), whole_row()), docs, model)
-    redacted = F.expr(
-        """aggregate(
-            spans,
-            struct('' AS done, 0L AS at),
-            (so_far, span) -> struct(
-                IF(span.start < so_far.at, so_far.done, concat(
-                    so_far.done,
-                    substr(text, int(so_far.at) + 1, int(span.start - so_far.at)),
-                    '[', upper(span.kind), ']')) AS done,
-                greatest(so_far.at, span.end) AS at),
-            so_far -> so_far.done || substr(text, int(so_far.at) + 1))"""
+    """The documents with each span replaced by its kind, as in ``[EMAIL]``. Overlaps merge.
+
+    Nearly all documents without a span cross no shuffle.
+    """
+    cut = "IF(start >= reached, struct(reached, start, kind), NULL)"
+    cuts = (
+        _selected(docs, model)
+        .withColumn("reached", _reached("rank", "end"))
+        .groupBy("key")
+        .agg(F.expr(f"sort_array(collect_list({cut})) AS cuts"), F.max("end").alias("last_end"))
     )
-    changed = F.col("row").withField("text", F.when(F.col("row.text").isNotNull(), redacted))
-    return rows.select(changed.alias("row")).select("row.*")
+    cuts = materialize(cuts, "cuts")
+    clean, suspect = split_by_keys(docs.select(doc_key(), whole_row()), cuts.select("key"))
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(_with_cuts_made())
+    changed = F.col("row").withField("text", text).alias("row")
+    redacted = join_lookup(suspect, cuts, ["key"], "left").select(changed)
+    return clean.select("row").union(redacted).select("row.*")
+
+
+def _with_cuts_made() -> Column:
+    """Piece a text together from what lies between its ``cuts``, in time linear in its length.
+
+    In UTF-8 every offset would be counted out from the text's start, so the pieces are taken from
+    UTF-32. Each gets a byte order mark, so that the decoder drops none that is the text's own.
+    """
 
+    def kept(start: str, end: str) -> str:
+        piece = f"substr(wide, int(4 * {start} + 1), int(4 * ({end} - {start})))"
+        return f"decode(X'0000FEFF' || {piece}, 'UTF-32')"
 
-def _with_spans(rows: DataFrame, docs: DataFrame, model: SpanModel) -> DataFrame:
+    labelled = f"cut -> {kept('cut.reached', 'cut.start')} || '[' || upper(cut.kind) || ']'"
+    rest = kept("last_end", "length(wide) DIV 4")
+    whole = f"wide -> array_join(transform(cuts, {labelled}), '') || {rest}"
+    return F.expr(f"transform(array(encode(make_valid_utf8(row.text), 'UTF-32')), {whole})[0]")
+
+
+def _selected(docs: DataFrame, model: SpanModel) -> DataFrame:
+    """A row for each span to report, under its document's ``key``."""
     candidates = propose(docs.select(doc_key(), whole_text()))
     scored = candidates.withColumns({"probability": model.probability(), "rank": F.expr(_RANK)})
-    scored = materialize(scored, "candidates")
-    widest_first = Window.partitionBy("key").orderBy(
-        "start", F.desc("end"), F.desc("certain"), F.desc("probability"), "rank"
-    )
-    reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    span = F.struct("start", "rank", "end", "kind", "certain", "probability")
-    selected = (
-        scored.where(F.col("certain") | (F.col("probability") >= model.threshold()))
-        .withColumn("nested", F.coalesce(reached >= F.col("end"), F.lit(False)))
+    widest_first = F.desc("end"), F.desc("certain"), F.desc("probability"), "rank"
+    return (
+        materialize(scored, "candidates")
+        .where(F.col("certain") | (F.col("probability") >= model.threshold()))
+        .withColumn("nested", _reached(*widest_first) >= F.col("end"))
         .where("certain OR NOT nested")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
-    spans = F.transform(F.coalesce("spans", F.array()), lambda span: span.dropFields("rank"))
-    return join_lookup(rows, selected, ["key"], "left").withColumn("spans", spans)
+
+
+def _reached(*ties: Column | str) -> Column:
+    """How far a document's earlier spans reach, where ``ties`` orders those of one start."""
+    in_order = Window.partitionBy("key").orderBy("start", *ties)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.max("end").over(earlier), F.lit(0))
