@@ -5,13 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents
 from tillhouse.llm import queries
-from tillhouse.llm.count_filter import PAGE_BYTES, build_filter, probe
+from tillhouse.llm.count_filter import PAGE_BYTES, SHELF_PAGES, build_filter, probe, questions
 from tillhouse.llm.language_model import fit_ngram_model, score_texts
 
 
@@ -57,7 +58,7 @@ def test_scores_equal_brute_force_whether_counts_are_broadcast_or_joined(spark,
         (doc_id, *base, discounted_score(training, texts[doc_id], order))
         for doc_id, base in brute_force.unigram_scores(training, texts).items()
     ]
-    for limits in ({}, {"broadcast_bytes": 0, "broadcast_tokens": 3}):
+    for limits in ({}, {"broadcast_bytes": 0, "broadcast_tokens": 3, "block_bytes": 2000}):
         scores = score_texts(documents(spark, texts), model, **limits)
         assert np.allclose(sorted(scores.collect()), expected)
 
@@ -70,6 +71,22 @@ def test_the_filter_never_undercounts_and_rarely_overcounts(spark):
     assert counts.n_pages > 1 and excess.min() > -1e-9 and (excess > 1e-9).mean() < 0.02
 
 
+def test_shelves_give_each_block_the_counts_that_the_whole_filter_would(spark):
+    counts = build_filter(spark.range(400_000).selectExpr("id - 500 AS gram", "id + 1 AS count"))
+    keys = {block: np.arange(-900, 800_000, 997 + block) for block in range(30)}
+    tables = [pa.table(questions(block, own, counts.n_pages)) for block, own in keys.items()]
+    answers = counts.answer(spark.createDataFrame(pa.concat_tables(tables)), len(keys))
+    words = counts.first_pages(counts.n_pages)
+    expected = [
+        (block, key, count)
+        for block, own in keys.items()
+        for key, count in zip(own.tolist(), probe(words, own % counts.n_pages, own).tolist())
+        if count
+    ]
+    assert counts.n_pages > 2 * SHELF_PAGES
+    assert_same_rows(answers.selectExpr("block", "inline(arrays_zip(grams, counts))"), expected)
+
+
 def test_context_helps_to_predict_held_out_texts(spark, medium_data):
     held_out = queries.language_model_scores(spark, medium_data).where("held_out").toPandas()
     assert held_out.base_score.sum() < held_out.score.sum() < 0
@@ -83,5 +100,6 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert model.counts.n_pages > 1
     assert_same_rows(score_texts(odd_docs, model, broadcast_bytes=PAGE_BYTES), scores)
     assert score_texts(no_docs, model).isEmpty()
+    assert score_texts(no_docs, model, broadcast_bytes=0).isEmpty()
     untaught = score_texts(odd_docs, fit_ngram_model(no_docs))
     assert_same_rows(untaught.select("n_known", "base_score", "score"), [(0, 0, 0)] * 9)

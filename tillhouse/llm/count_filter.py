@@ -16,12 +16,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.text.arrays import GOLDEN, members, scramble
+from tillhouse.llm.text.arrays import (
+    GOLDEN,
+    as_lists,
+    bounds_of,
+    members,
+    run_starts,
+    scramble,
+)
 
 PAGE_WORDS = 1 << 14
 PAGE_BYTES = 8 * PAGE_WORDS
 BITS_PER_INSERT = 12
 
+# Pages that are not broadcast are probed in shelves of this many. A task takes one shelf at a time,
+# with about as many keys as this many whole blocks of texts ask for.
+SHELF_PAGES = 8
+_BLOCKS_AT_ONCE = 2
+
 # An insert sets this many bits, all in one word.
 _BITS_SET = 5
 
@@ -43,18 +55,45 @@ class CountFilter:
             words[page] = np.frombuffer(bits, np.uint64)
         return words
 
-    def counts_of(self, keys: DataFrame) -> DataFrame:
-        """The ``count`` of each distinct ``gram`` that has one, probed where its page is sent."""
-
-        def probe_page(asked: pa.Table, page: pa.Table) -> pa.Table:
-            grams = asked["gram"].to_numpy()
-            bits = page["bits"][0].as_py() if len(page) else bytes(PAGE_BYTES)
-            counts = probe(np.frombuffer(bits, np.uint64), np.zeros_like(grams), grams)
-            return pa.table({"gram": grams, "count": counts}).filter(counts > 0)
-
-        asked = keys.select("gram", F.pmod("gram", F.lit(self.n_pages)).alias("page")).distinct()
-        together = asked.groupBy("page").cogroup(self.pages.groupBy("page"))
-        return together.applyInArrow(probe_page, "gram bigint, count double")
+    def answer(self, asked: DataFrame, n_blocks: int) -> DataFrame:
+        """The ``grams`` and ``counts`` that are held among each ``block``'s :func:`questions`.
+
+        A shelf is copied to as many lanes as keep its groups small, however many blocks ask.
+        """
+        n_pages = self.n_pages
+        lanes = max(math.ceil(n_blocks * min(SHELF_PAGES / n_pages, 1) / _BLOCKS_AT_ONCE), 1)
+
+        def probe_shelf(asked: pa.Table, shelf: pa.Table) -> pa.Table:
+            words = np.zeros((SHELF_PAGES, PAGE_WORDS), np.uint64)
+            for page, bits in zip(shelf["page"].to_pylist(), shelf["bits"].to_pylist()):
+                words[page % SHELF_PAGES] = np.frombuffer(bits, np.uint64)
+            lists = asked["grams"].combine_chunks()
+            grams = lists.flatten().to_numpy()
+            counts = probe(words, grams % n_pages % SHELF_PAGES, grams)
+            held = np.flatnonzero(counts)
+            bounds = np.searchsorted(held, bounds_of(lists.value_lengths().to_numpy()))
+            found = (as_lists(part[held], bounds) for part in (grams, counts))
+            return pa.table([asked["block"], *found], ["block", "grams", "counts"])
+
+        asked = asked.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lanes)))
+        shelves = self.pages.selectExpr(
+            "*", f"page DIV {SHELF_PAGES} AS shelf", f"explode(sequence(0L, {lanes - 1})) AS lane"
+        )
+        together = asked.groupBy("shelf", "lane").cogroup(shelves.groupBy("shelf", "lane"))
+        ddl = "block bigint, grams array<bigint>, counts array<double>"
+        return together.applyInArrow(probe_shelf, ddl)
+
+
+def questions(block: int, keys: np.ndarray, n_pages: int) -> dict:
+    """What a ``block`` of texts asks of each ``shelf``: the array of its ``grams`` there."""
+    shelf = keys % n_pages // SHELF_PAGES
+    order = np.argsort(shelf)
+    starts = run_starts(shelf[order])
+    return {
+        "block": np.full(len(starts), block),
+        "shelf": shelf[order[starts]],
+        "grams": as_lists(keys[order], np.append(starts, len(keys))),
+    }
 
 
 def build_filter(counts: DataFrame) -> CountFilter:

@@ -17,6 +17,7 @@ import functools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import KEY_TYPE, doc_key, whole_text
-from tillhouse.llm.count_filter import PAGE_BYTES, CountFilter, build_filter, probe
+from tillhouse.llm.corpus import doc_id, whole_text
+from tillhouse.llm.count_filter import PAGE_BYTES, CountFilter, build_filter, probe, questions
 from tillhouse.llm.text.arrays import (
     GOLDEN,
     as_lists,
@@ -38,19 +39,19 @@ from tillhouse.llm.text.arrays import (
     scramble,
     sum_by_key,
 )
-from tillhouse.llm.text.batches import map_slices
+from tillhouse.llm.text.batches import batch_builder, map_slices, slices
 from tillhouse.llm.text.words import Words
 from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.runtime.scratch import materialize, scratch_path, scratch_scope, write_table
 from tillhouse.runtime.sizing import shuffle_tasks
 
 # The most that is broadcast of the filter and of the exact token counts. What lies beyond is
-# looked up by a join instead, with the same result.
+# looked up through a shuffle instead, with the same result.
 BROADCAST_BYTES = 64 << 20
 BROADCAST_TOKENS = 1 << 20
 
-# The n-grams of this much text are counted at once, first by slice and then by range of hashes.
-_COUNTED_BYTES = 4 << 20
+# The n-grams of this much text are made distinct before they are shuffled.
+BLOCK_BYTES = 4 << 20
 
 _COUNTS = "order bigint, gram bigint, count bigint, as_context bigint"
 _SCORES = (
@@ -60,6 +61,7 @@ _SCORES = (
 
 _END = GOLDEN
 _LOW_HALF = (1 << 32) - 1
+_NO_COUNTS = np.zeros(0, np.int64), np.zeros(0)
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,7 @@ def score_texts(
     *,
     broadcast_bytes: int = BROADCAST_BYTES,
     broadcast_tokens: int = BROADCAST_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, and as ``score`` the model's log10 probability of the whole text.
 
@@ -112,13 +115,11 @@ def score_texts(
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((model.counts.first_pages(near_pages), frequent))
 
-    def score(batch: pa.RecordBatch) -> dict:
+    def score(batch: pa.RecordBatch, far: tuple[np.ndarray, np.ndarray] = _NO_COUNTS) -> dict:
         pages, frequent = shared.value
-        far_keys, far_counts = (part.to_numpy() for part in batch["far"].flatten().flatten())
-        far_keys, first = np.unique(far_keys, return_index=True)
 
         def counts_of(keys: np.ndarray) -> np.ndarray:
-            counts, page = look_up(far_keys, far_counts[first], keys), keys % n_pages
+            counts, page = look_up(*far, keys), keys % n_pages
             near = page < len(pages)
             counts[near] = probe(pages, page[near], keys[near])
             return counts
@@ -130,7 +131,7 @@ def score_texts(
         rare = ~known & has_rare
         logs = np.log10((exact + 1) / total).take(index)
         return {
-            "doc_id": batch["key"].field("doc_id"),
+            "doc_id": batch["doc_id"],
             "n_tokens": np.diff(grams.bounds),
             "n_known": group_sums(known, grams.bounds),
             "base_score": group_sums(logs, grams.bounds, float),
@@ -138,8 +139,13 @@ def score_texts(
             "rare": as_lists(tokens[index[rare]], bounds_of(group_sums(rare, grams.bounds))),
         }
 
-    texts = _with_far_counts(docs.select(doc_key(), whole_text()), model, near_pages)
-    scored = map_slices(texts, score, _SCORES).withColumn("row", F.monotonically_increasing_id())
+    texts = docs.select(doc_id(), whole_text())
+    if n_pages <= near_pages:
+        scored = map_slices(texts, score, _SCORES)
+    else:
+        blocks = _in_blocks(texts, block_bytes)
+        scored = _score_blocks(blocks, _far_counts(blocks, model, near_pages), score)
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
     return _with_rare_tokens(materialize(scored, "scores"), model.vocabulary)
 
 
@@ -154,7 +160,7 @@ class _Grams:
         words = Words(pc.ascii_lower(texts))
         tokens = np.insert(words.fingerprints(), words.bounds[1:], _END)
         self.bounds = bounds_of(words.counts + 1)
-        self.text, self._position = members(words.counts + 1)
+        _, self._position = members(words.counts + 1)
         self.keys = [tokens.view(np.int64)]
         for _ in range(1, order):
             before = np.roll(self.keys[-1], 1)
@@ -182,11 +188,10 @@ class _Grams:
             chance = np.where(self.within_text(order), mixed, chance)
         return np.minimum(chance, 1)
 
-    def needed_keys(self) -> Iterator[np.ndarray]:
-        """Arrays with, for each token, a key that :meth:`smoothed` will ask for."""
-        yield from self.keys
-        for keys in self.keys[1:]:
-            yield from _context_keys(keys & _LOW_HALF)
+    def needed_keys(self) -> np.ndarray:
+        """The distinct keys that :meth:`smoothed` will ask for."""
+        totals = [part for keys in self.keys[1:] for part in _context_keys(keys & _LOW_HALF)]
+        return pa.chunked_array([*self.keys, *totals]).unique().to_numpy()
 
 
 def _as_context(keys: np.ndarray) -> np.ndarray:
@@ -205,7 +210,7 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
     ranges as slices, so each holds a bounded number, however frequent some n-grams are.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    ranges = max(math.ceil(size / _COUNTED_BYTES), shuffle_tasks(texts.sparkSession))
+    ranges = max(math.ceil(size / BLOCK_BYTES), shuffle_tasks(texts.sparkSession))
 
     def count(batch: pa.RecordBatch) -> dict:
         grams = _Grams(batch["text"], order)
@@ -236,7 +241,7 @@ def _count_grams(texts: DataFrame, order: int) -> DataFrame:
         yield pa.record_batch(columns, ["order", "gram", "count", "as_context"])
 
     ddl = "order int, key_range bigint, grams array<bigint>, counts array<int>"
-    by_range = map_slices(texts, count, ddl, _COUNTED_BYTES).groupBy("order", "key_range")
+    by_range = map_slices(texts, count, ddl, BLOCK_BYTES).groupBy("order", "key_range")
     return by_range.applyInArrow(add_up, _COUNTS)
 
 
@@ -267,26 +272,50 @@ def _frequent_tokens(vocabulary: DataFrame, most: int) -> tuple[tuple[np.ndarray
     return (frequent["gram"].to_numpy(), frequent["count"].to_numpy()), rare_up_to > 0
 
 
-def _with_far_counts(texts: DataFrame, model: NgramModel, near_pages: int) -> DataFrame:
-    """Give each text, as ``far``, the counts that it needs from pages that are not broadcast."""
+def _in_blocks(texts: DataFrame, size: int) -> DataFrame:
+    """Give runs of about ``size`` bytes a ``block`` number, which holds once it is written down."""
+
+    def number(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "text": batch["text"], "place": np.arange(len(batch))}
+
+    placed = map_slices(texts, number, "doc_id bigint, text string, place bigint", size)
+    block = F.monotonically_increasing_id() - F.col("place")
+    return materialize(placed.select(block.alias("block"), "doc_id", "text"), "blocks")
+
+
+def _far_counts(blocks: DataFrame, model: NgramModel, near_pages: int) -> DataFrame:
+    """The counts that each block needs from the pages that are not broadcast.
+
+    A block asks for a key once, however often its texts hold it, so no word makes a page hot.
+    """
     order, n_pages = model.order, model.counts.n_pages
-    if n_pages <= near_pages:
-        return texts.withColumn("far", F.lit(None).cast("array<struct<gram: long, count: double>>"))
+    ddl = "block bigint, shelf bigint, grams array<bigint>"
+    to_batch = batch_builder(ddl)
 
-    def list_keys(batch: pa.RecordBatch) -> dict:
-        grams = _Grams(batch["text"], order)
-        keys = np.array(list(grams.needed_keys()))
-        far = keys % n_pages >= near_pages
-        return {"key": batch["key"].take(grams.text[far.nonzero()[1]]), "gram": keys[far]}
-
-    asked = map_slices(texts, list_keys, f"key {KEY_TYPE}, gram bigint")
-    asked = materialize(asked.distinct(), "asked")
-    far = (
-        join_lookup(asked, materialize(model.counts.counts_of(asked), "answers"), ["gram"])
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("gram", "count")).alias("far"))
-    )
-    return join_lookup(texts, far, ["key"], "left")
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            for start, stop in pairwise([*run_starts(block), len(batch)]):
+                keys = _Grams(batch["text"][start:stop], order).needed_keys()
+                yield to_batch(questions(block[start], keys[keys % n_pages >= near_pages], n_pages))
+
+    n_blocks = blocks.select("block").distinct().count()
+    return model.counts.answer(blocks.select("block", "text").mapInArrow(ask, ddl), n_blocks)
+
+
+def _score_blocks(blocks: DataFrame, answers: DataFrame, score: Callable[..., dict]) -> DataFrame:
+    """Bring each block together with the counts that it asked for, and score its texts."""
+    to_batch = batch_builder(_SCORES)
+
+    def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
+        keys, counts = (pc.list_flatten(found[name]).to_numpy() for name in ("grams", "counts"))
+        ascending = np.argsort(keys)
+        far = keys[ascending], counts[ascending]
+        scores = [to_batch(score(part, far)) for part in slices(texts.to_batches())]
+        return pa.Table.from_batches(scores)
+
+    together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return together.applyInArrow(score_block, _SCORES)
 
 
 def _with_rare_tokens(scored: DataFrame, vocabulary: DataFrame) -> DataFrame:
