@@ -57,6 +57,46 @@ def test_a_restyled_or_partial_quote_leaks_but_a_short_phrase_does_not(spark):
     assert leaks.where("item_id = 8").first()[-2:] == (0, len(restyled))
 
 
+def test_thirteen_words_or_128_characters_leak_at_every_offset(spark):
+    words, unspaced = prose(2, 70).split(), prose(3, 60).replace(" ", "")
+    quotes = [(1, " ".join(run)) for run in brute_force.windows(words, 13)]
+    quotes += [(2, "".join(run)) for run in brute_force.windows(unspaced, 128)]
+    texts = [f"{prose(n, 3)} {quote} {prose(-n, n % 3)}" for n, (_, quote) in enumerate(quotes, 9)]
+    docs = documents(spark, enumerate(texts))
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(words)), (2, unspaced)]))
+    assert_same_rows(
+        contamination(docs, leaks).select("doc_id", "items", "fewest_edits"),
+        [(n, str(item_id), 0) for n, (item_id, _) in enumerate(quotes)],
+    )
+
+
+def test_edited_partial_quotes_equal_brute_force(spark):
+    chance, item = random.Random(0), prose(4, 20)
+    runs = map(" ".join, brute_force.windows(item.split(), 4))
+    passages = [*map("".join, brute_force.windows(item, 40)), *(r for r in runs if len(r) <= 40)]
+
+    def damaged_quote():
+        # The typing errors are made up for the test.
+        start = chance.randrange(len(item) - 20)
+        text = item[start : start + chance.randint(20, 60)]
+        for _ in range(chance.randrange(8)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + "z" * chance.randrange(2) + text[at + chance.randrange(2) :]
+        return " ".join(text.split())
+
+    def fewest(text):
+        edits = ((brute_force.fewest_edits(own, text), len(own)) for own in passages)
+        return min((count for count, length in edits if count <= length // 10), default=None)
+
+    texts = [damaged_quote() for _ in range(60)]
+    docs = documents(spark, enumerate(texts))
+    search = Search(passage_chars=40, q=6, passage_words=4)
+    leaks = find_leaks(docs, benchmark(spark, [(1, item)]), search)
+    assert_same_rows(
+        contamination(docs, leaks).select("doc_id", "fewest_edits"), enumerate(map(fewest, texts))
+    )
+
+
 def test_the_query_flags_the_documents_that_hold_an_item(spark, medium_data):
     items = [row.text.lower() for row in read_table(spark, medium_data, "benchmark").collect()]
     texts = read_table(spark, medium_data, "documents").selectExpr("doc_id", "lower(text)")

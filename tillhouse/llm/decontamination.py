@@ -2,24 +2,28 @@
 
 By the q-gram lemma, a passage of ``m`` characters that is within ``k`` edits of a stretch of text
 shares at least ``m + 1 - q * (k + 1)`` q-grams with it, all on ``k + 1`` neighbouring diagonals. So
-the shared q-grams are counted in overlapping bands of diagonals, and only the bands that reach this
-bound are aligned. No match within the edit budget is missed.
-
-Case, punctuation and spacing are ignored. A long item is looked for in overlapping passages, so
-that quoting a good part of it counts too. A null item, or one of fewer than ``q`` characters,
-matches nothing, and nor does a null or empty text. Repeated rows and rows without an id get an
-answer each. With an empty benchmark every document is clean. An empty table gives an empty result.
-Texts of any length are read whole, and extra columns play no part, whatever their names.
+the shared q-grams are counted in overlapping bands of diagonals, then in each passage's stretch of
+a band, and only what reaches this bound is aligned. No match within the edit budget is missed.
+
+Case, punctuation and spacing are ignored. Every run of 13 words or of 128 characters in an item is
+a passage, wherever it starts, and so is a shorter item as a whole. A null item, or one of fewer
+than ``q`` characters, matches nothing, and nor does a null or empty text. Repeated rows and rows
+without an id get an answer each. With an empty benchmark every document is clean. An empty table
+gives an empty result. Texts of any length are read whole, and extra columns play no part, whatever
+their names.
 """
 
 from __future__ import annotations
 
 import math
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,27 +35,46 @@ from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.operators.ordering import number_rows
 from tillhouse.runtime.scratch import frees_scratch, materialize
 
-# The benchmark goes to the tasks in blocks of at most this many passages, with a pass for each.
+# The passages go to the tasks in blocks of at most this many sections, with a pass for each.
 BLOCK_PASSAGES = 20_000
 
 # A task works through this many shared q-grams, and this many bands, at a time.
 _HITS_AT_ONCE = 1 << 19
 _BANDS_AT_ONCE = 1 << 12
 
+# Two common words can hold all the q-grams that a short passage needs. Grams of this length give a
+# much tighter bound, but are too frequent to look up, so they are only compared inside a band.
+_SHORT_Q = 4
+
 _LEAKS = f"key {KEY_TYPE}, item_id bigint, item_start int, length int, edits int, text_end bigint"
 
 
 @dataclass(frozen=True)
 class Search:
-    """Passages of ``passage_chars`` characters match with up to ``edit_percent`` of them edited."""
+    """Passages match with up to ``edit_percent`` of their characters edited.
+
+    A passage is any ``passage_chars`` characters of an item, or ``passage_words`` words in fewer.
+    """
 
     passage_chars: int = 128
     edit_percent: int = 10
     q: int = 8
+    passage_words: int = 13
 
     def __post_init__(self):
         if not 1 < self.q <= self.passage_chars or self.edit_percent < 0:
             raise ValueError("q must lie between 2 and passage_chars, and edits cannot be negative")
+        if self.passage_words < 1:
+            raise ValueError("passage_words must be at least 1")
+
+    def passages(self, item: str) -> list[tuple[int, int]]:
+        """The start and length of every passage of a folded item, in ascending order."""
+        size = min(self.passage_chars, len(item))
+        words = [word.span() for word in re.finditer("[^ ]+", item)]
+        runs = zip(words, words[self.passage_words - 1 :])
+        spans = {(start, end - start) for (start, _), (_, end) in runs}
+        spans.update((start, size) for start in range(len(item) - size + 1))
+        return sorted(span for span in spans if self.q <= span[1] <= size)
 
     def budgets(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of some lengths: never so many that no q-gram is left."""
@@ -65,16 +88,19 @@ def find_leaks(
     search: Search = Search(),
     block_passages: int = BLOCK_PASSAGES,
 ) -> DataFrame:
-    """The best match of each passage of the benchmark in each document that has one.
+    """The best match of each section of the benchmark in each document that has one.
+
+    A section holds the passages that start in the same ``passage_chars`` characters of an item.
+    The best is the first of those that match with the fewest edits.
 
     A row has the document's ``key``, the passage's ``item_id``, ``item_start`` and ``length``, the
     number of ``edits``, and as ``text_end`` the offset in the text at which the match ends.
     """
-    passages = number_rows(_passages(benchmark, search), ["item_id", "item_start"], "place", 0)
+    sections = number_rows(_sections(benchmark, search), ["item_id", "item_start"], "place", 0)
     texts = docs.select(doc_key(), whole_text())
     found = []
-    for block in range(max(math.ceil(passages.count() / block_passages), 1)):
-        own = passages.where(F.expr(f"place DIV {block_passages} = {block}"))
+    for block in range(max(math.ceil(sections.count() / block_passages), 1)):
+        own = sections.where(F.expr(f"place DIV {block_passages} = {block}"))
         index = _PassageIndex(own.toArrow(), search)
         found.append(materialize(map_slices(texts, index.find, _LEAKS), "leaks"))
     return union_all(found)
@@ -100,74 +126,96 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return without_keys(docs, leaks.select("key"))
 
 
-def _passages(benchmark: DataFrame, search: Search) -> DataFrame:
-    """Cut each folded item into passages that overlap by half or more."""
+def _sections(benchmark: DataFrame, search: Search) -> DataFrame:
+    """Cut each folded item into sections, with the ``starts`` and ``lengths`` of their passages."""
+    size = search.passage_chars
 
-    def fold(batch: pa.RecordBatch) -> dict:
-        return {"item_id": batch["item_id"], "text": FoldedTexts(batch["text"]).strings()}
+    def cut(batch: pa.RecordBatch) -> dict:
+        columns = {name: [] for name in ("item_id", "item_start", "text", "starts", "lengths")}
+        for item_id, item in zip(batch["item_id"].tolist(), FoldedTexts(batch["text"]).strings()):
+            sections = defaultdict(list)
+            for start, length in search.passages(item):
+                sections[start - start % size].append((start % size, length))
+            for first, spans in sections.items():
+                row = item_id, first, item[first : first + max(map(sum, spans))], *zip(*spans)
+                for column, value in zip(columns.values(), row):
+                    column.append(value)
+        return columns
 
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    size, step = search.passage_chars, search.passage_chars // 2
-    last = f"greatest(length(text) - {size}, 0)"
-    starts = f"array_append(sequence(0, {last}, {step}), {last})"
-    return materialize(
-        map_slices(items, fold, "item_id bigint, text string")
-        .where(F.length("text") >= search.q)
-        .selectExpr("*", f"explode({starts}) AS item_start")
-        .selectExpr("item_id", "item_start", f"substr(text, item_start + 1, {size}) AS text")
-        .distinct(),
-        "passages",
-    )
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
+    ddl = "item_id bigint, item_start int, text string, starts array<int>, lengths array<int>"
+    return materialize(map_slices(items, cut, ddl), "sections")
 
 
 class _PassageIndex:
-    """The q-grams of a block of passages by hash. A collision only adds to a band's count."""
+    """The q-grams of a block of sections by hash. A collision only adds to a band's count."""
 
-    def __init__(self, passages: pa.Table, search: Search):
-        texts = passages["text"].to_pylist()
-        self._labels = {name: passages[name].combine_chunks() for name in ("item_id", "item_start")}
-        self._q, self._longest = search.q, search.passage_chars
+    def __init__(self, sections: pa.Table, search: Search):
+        texts = sections["text"].to_pylist()
+        self._item_ids = sections["item_id"].combine_chunks()
+        self._item_starts = sections["item_start"].to_numpy()
+        self._q, self._short_q = search.q, min(search.q, _SHORT_Q)
         self._points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-        self._lengths = np.array([len(text) for text in texts], np.int64)
-        self._starts = bounds_of(self._lengths)
+        widths = np.array([len(text) for text in texts], np.int64)
+        self._bounds, self._longest = bounds_of(widths), int(widths.max(initial=1))
+
+        starts, lengths = (sections[name].combine_chunks() for name in ("starts", "lengths"))
+        self._starts, self._lengths = starts.flatten().to_numpy(), lengths.flatten().to_numpy()
+        self._n_passages = starts.value_lengths().to_numpy()
+        self._first_passage = bounds_of(self._n_passages)[:-1]
         self._budgets = search.budgets(self._lengths)
-        self._needed = self._lengths + 1 - search.q * (self._budgets + 1)
+        # A section needs as many shared grams as the least demanding of its passages.
+        self._needed, self._short_needed = (
+            np.minimum.reduceat(self._lengths + 1 - q * (self._budgets + 1), self._first_passage)
+            for q in (self._q, self._short_q)
+        )
         # A band is two steps wide, so any alignment within the budget lies wholly in one band.
         self._step = int(self._budgets.max(initial=1))
 
         self._slot_bits = min(max(len(self._points).bit_length() + 5, 8), 22)
-        passage, offset = members(self._lengths)
-        whole = np.flatnonzero(offset + search.q <= self._lengths[passage])
+        section, offset = members(widths)
+        whole = np.flatnonzero(offset + search.q <= widths[section])
         slots = self._slots(self._points)[whole]
         order = whole[np.argsort(slots)]
-        self._passage, self._offset = np.array([passage[order], offset[order]], np.int32)
+        self._section, self._offset = np.array([section[order], offset[order]], np.int32)
         sizes = np.bincount(slots, minlength=1 << self._slot_bits)
         self._filled, self._slot_bounds = sizes > 0, bounds_of(sizes).astype(np.int32)
+        self._short = np.zeros((len(texts), self._longest), np.uint16)
+        self._short[section, offset] = self._short_grams(self._points)
 
     def find(self, batch: pa.RecordBatch) -> dict:
         texts = FoldedTexts(batch["text"])
-        text, passage, diagonal = self._dense_bands(texts)
-        edits, ends = np.zeros((2, len(text)), np.int64)
-        for first in range(0, len(text), _BANDS_AT_ONCE):
-            part = slice(first, first + _BANDS_AT_ONCE)
-            edits[part], ends[part] = self._align(texts, text[part], passage[part], diagonal[part])
-        order = np.lexsort((ends, edits, passage, text))
-        best = order[run_starts(text[order], passage[order])]
-        best = best[edits[best] <= self._budgets[passage[best]]]
+        bands = np.array(self._dense_bands(texts))
+        reach = self._longest + 2 * self._step
+        stretches = sliding_window_view(np.pad(self._short_grams(texts.points), reach), reach)
+        found = [np.zeros((5, 0), np.int64)]
+        for first in range(0, bands.shape[1], _BANDS_AT_ONCE):
+            own = bands[:, first : first + _BANDS_AT_ONCE]
+            _, section, diagonal = own
+            band, passage, at_least = self._dense_passages(section, stretches[diagonal + reach])
+            found.append(self._best_matches(texts, *own[:, band], passage, at_least))
+        found = np.concatenate(found, axis=1)
+        found = found[:, np.lexsort(found[::-1])]
+        text, section, edits, passage, ends = found[:, run_starts(*found[:2])]
         return {
-            "key": batch["key"].take(text[best]),
-            **{name: values.take(passage[best]) for name, values in self._labels.items()},
-            "length": self._lengths[passage[best]],
-            "edits": edits[best],
-            "text_end": texts.offsets_as_given(ends[best] - 1) + 1,
+            "key": batch["key"].take(text),
+            "item_id": self._item_ids.take(section),
+            "item_start": self._item_starts[section] + self._starts[passage],
+            "length": self._lengths[passage],
+            "edits": edits,
+            "text_end": texts.offsets_as_given(ends - 1) + 1,
         }
 
+    def _short_grams(self, points: np.ndarray) -> np.ndarray:
+        *_, hashes = gram_hashes(points, self._short_q)
+        return (hashes >> 16).astype(np.uint16)
+
     def _slots(self, points: np.ndarray) -> np.ndarray:
         *_, hashes = gram_hashes(points, self._q)
         return hashes >> (32 - self._slot_bits)
 
     def _dense_bands(self, texts: FoldedTexts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, passage and first diagonal of each band that shares enough q-grams."""
+        """The text, section and first diagonal of each band that shares enough q-grams."""
         slots = self._slots(texts.points)
         at = np.flatnonzero(self._filled.take(slots))
         first = self._slot_bounds[slots[at]]
@@ -186,11 +234,11 @@ class _PassageIndex:
             hit, nth = members(sizes[part])
             gram = first[part][hit] + nth
             step = (spaced[part][hit] - self._offset[gram]) // self._step
-            keys, counts = np.unique(self._passage[gram] * steps + step, return_counts=True)
+            keys, counts = np.unique(self._section[gram] * steps + step, return_counts=True)
             found.append(self._bands_reaching_bound(keys, counts, steps))
-        passage, band = np.divmod(np.unique(np.concatenate(found)), steps)
+        section, band = np.divmod(np.unique(np.concatenate(found)), steps)
         text = np.searchsorted(texts.bounds[1:] + shifts, band * self._step, side="right")
-        return text, passage, band * self._step - shifts[text]
+        return text, section, band * self._step - shifts[text]
 
     def _bands_reaching_bound(self, keys: np.ndarray, counts: np.ndarray, steps: int) -> np.ndarray:
         """Given the hits in each step of diagonals, the first steps of the bands to align."""
@@ -201,21 +249,74 @@ class _PassageIndex:
         bands, totals = sum_by_key(np.concatenate([keys, keys - 1]), np.tile(counts, 2))
         return bands[totals >= self._needed[bands // steps]]
 
+    def _dense_passages(self, section: np.ndarray, stretches: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each band and passage that share enough short grams, and a lower bound on the edits."""
+        wanted = self._short[section]
+        shared = np.zeros(wanted.shape, bool)
+        for lane in range(2 * self._step):
+            shared |= stretches[:, lane : lane + self._longest] == wanted
+        band = np.flatnonzero(shared.sum(axis=1, dtype=np.int32) >= self._short_needed[section])
+        lost_before = np.pad(np.cumsum(~shared[band], axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+
+        row, nth = members(self._n_passages[section[band]])
+        passage = self._first_passage[section[band]][row] + nth
+        start = self._starts[passage]
+        stop = start + self._lengths[passage] + 1 - self._short_q
+        at_least = -((lost_before[row, start] - lost_before[row, stop]) // self._short_q)
+        kept = at_least <= self._budgets[passage]
+        return band[row[kept]], passage[kept], at_least[kept]
+
+    def _best_matches(
+        self,
+        texts: FoldedTexts,
+        text: np.ndarray,
+        section: np.ndarray,
+        diagonal: np.ndarray,
+        passage: np.ndarray,
+        at_least: np.ndarray,
+    ) -> np.ndarray:
+        """The text, section, edits, passage and end of the matches that may be a section's best.
+
+        The most promising passage is aligned first, and then only those that could do as well.
+        """
+        no_match = self._step + 1
+        edits, ends = np.full(len(text), no_match), np.zeros(len(text), np.int64)
+
+        def align(chosen: np.ndarray) -> None:
+            for first in range(0, len(chosen), _BANDS_AT_ONCE):
+                at = chosen[first : first + _BANDS_AT_ONCE]
+                own, ends[at] = self._align(texts, text[at], section[at], passage[at], diagonal[at])
+                edits[at] = np.where(own <= self._budgets[passage[at]], own, no_match)
+
+        order = np.lexsort((passage, at_least, section, text))
+        starts = run_starts(text[order], section[order])
+        align(order[starts])
+        leader = np.repeat(order[starts], np.diff(starts, append=len(order)))
+        as_good = at_least[order] + (passage[order] > passage[leader]) <= edits[leader]
+        align(order[as_good & (order != leader)])
+        return np.array([text, section, edits, passage, ends])[:, edits < no_match]
+
     def _align(
-        self, texts: FoldedTexts, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray
+        self,
+        texts: FoldedTexts,
+        text: np.ndarray,
+        section: np.ndarray,
+        passage: np.ndarray,
+        diagonal: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that turn each passage into a stretch of its band, and its end."""
         lanes = np.arange(2 * self._step, dtype=np.int32)
-        lengths = self._lengths[passage]
+        lengths, starts = self._lengths[passage], self._bounds[section] + self._starts[passage]
+        diagonal = diagonal + self._starts[passage]
         first, stop = texts.bounds[text] + 1, texts.bounds[text + 1] - 1
-        at = diagonal[:, None] + np.arange(self._longest + len(lanes))
+        at = diagonal[:, None] + np.arange(lengths.max() + len(lanes))
         in_text = (at >= first[:, None]) & (at < stop[:, None])
         region = np.where(in_text, texts.points.take(at, mode="clip"), 0)
 
         costs = np.zeros((len(passage), len(lanes)), np.int32)
         final = costs.copy()
         for row in range(lengths.max()):
-            wanted = self._points.take(self._starts[passage] + row, mode="clip")
+            wanted = self._points.take(starts + row, mode="clip")
             matched = costs + (region[:, row : row + len(lanes)] != wanted[:, None])
             matched[:, :-1] = np.minimum(matched[:, :-1], costs[:, 1:] + 1)
             costs = np.minimum.accumulate(matched - lanes, axis=1) + lanes
