@@ -21,7 +21,22 @@ def test_code_lengths_equal_brute_force(spark, order):
     assert [row.code_bits for row in sorted(coded.collect())] == pytest.approx(expected)
 
 
-def test_the_probabilities_after_any_context_add_up_to_one_even_in_a_pruned_tree(spark):
+@pytest.mark.parametrize("order, max_grams", [(0, 10), (3, 200), (6, 200)])
+def test_languages_beyond_the_broadcast_keep_all_their_counts(spark, monkeypatch, order, max_grams):
+    monkeypatch.setattr("tillhouse.llm.language._SLICE_BYTES", 256)
+    training = {"de": prose(0, 80), "en": prose(1, 90), "stray": "zzz"}
+    texts = [*training.values(), prose(2, 30), "never seen: 字 🌿", "a"]
+    labelled = documents(spark, [(0, text, lang) for lang, text in training.items()])
+    docs = documents(spark, enumerate([*texts, "", None]))
+    coded = sorted(identify_languages(docs, fit_languages(labelled, order, max_grams)).collect())
+    for row, text in zip(coded, texts):
+        bits = {lang: brute_force.ppm_bits([own], text, order) for lang, own in training.items()}
+        assert row.lang_pred == min(bits, key=bits.get)
+        assert row.code_bits == pytest.approx(min(bits.values()))
+    assert coded == sorted(identify_languages(docs, fit_languages(labelled, order)).collect())
+
+
+def test_the_probabilities_after_any_context_add_up_to_one_even_beyond_the_broadcast(spark):
     tree = fit_languages(documents(spark, {1: prose(0, 300)}), max_grams=200).trees["en"]
     for context in (b"   ", b"a a", b"abc", b"\xff\xff\xff"):
         grams = int.from_bytes(context) << 8 | np.arange(256)

@@ -13,20 +13,21 @@ their names.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import doc_id, whole_text
 from tillhouse.llm.text.arrays import distinct, group_sums, look_up, run_starts, sum_by_key
-from tillhouse.llm.text.batches import map_slices, utf8_bytes
-from tillhouse.operators.ordering import with_running_sums
-from tillhouse.runtime.scratch import materialized
+from tillhouse.llm.text.batches import batch_builder, map_slices, utf8_bytes
+from tillhouse.operators.joins import join_lookup
+from tillhouse.runtime.scratch import frees_scratch, materialize
 
 UNDETERMINED = "und"
 
@@ -36,6 +37,8 @@ MAX_ORDER = 6
 # Each distinct gram of a slice is coded once, so larger slices than usual pay off.
 _SLICE_BYTES = 1 << 21
 
+_IDENTIFIED = "doc_id bigint, lang_pred string, score double, code_bits double"
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -89,19 +92,50 @@ class ContextTree:
         return bits
 
 
+class StoredTrees(Mapping[str, ContextTree]):
+    """The whole tree of each language, read on demand from a table of ``lang``, ``gram``, ``n``."""
+
+    def __init__(self, counts: DataFrame, order: int):
+        self.counts, self._order = counts, order
+        self._sizes = dict(sorted(counts.groupBy("lang").count().collect()))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._sizes)
+
+    def __len__(self) -> int:
+        return len(self._sizes)
+
+    def __getitem__(self, lang: str) -> ContextTree:
+        return self._read([lang])[lang]
+
+    def smallest(self, max_grams: int) -> dict[str, ContextTree]:
+        """As many whole trees as hold at most ``max_grams`` grams together."""
+        by_size = sorted(self._sizes, key=self._sizes.get)
+        totals = accumulate(map(self._sizes.get, by_size))
+        return self._read([lang for lang, total in zip(by_size, totals) if total <= max_grams])
+
+    def _read(self, languages: list[str]) -> dict[str, ContextTree]:
+        rows, trees = self.counts.where(F.col("lang").isin(languages)).toArrow(), {}
+        for lang in rows["lang"].unique().to_pylist():
+            own = rows.filter(pc.equal(rows["lang"], lang))
+            trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), self._order)
+        return trees
+
+
 @dataclass(frozen=True)
 class LanguageModels:
     """A context tree per language, with contexts of up to ``order`` bytes."""
 
     order: int
-    trees: Mapping[str, ContextTree]
+    trees: StoredTrees
+    max_grams: int
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -> LanguageModels:
-    """Count the byte contexts in all texts whose ``lang`` is not null.
+    """Count the byte contexts in all texts whose ``lang`` is not null. Every count is kept.
 
-    The trees go to every task, so together they keep at most ``max_grams`` longest contexts with
-    their bytes: an equal share for each language, filled with its most frequent ones.
+    The trees that go to every task hold at most ``max_grams`` longest contexts with their bytes.
+    The other languages are coded through joins instead, with the same result.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -118,36 +152,28 @@ def fit_languages(docs: DataFrame, order: int = 3, max_grams: int = 1_000_000) -
 
     labelled = docs.select(F.col("lang").cast("string"), whole_text()).dropna()
     partial = map_slices(labelled, count, "lang string, gram bigint, n bigint", _SLICE_BYTES)
-    with materialized(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams") as grams:
-        share = max_grams // max(grams.select("lang").distinct().count(), 1)
-        if not share:
-            raise ValueError("there are more languages than max_grams")
-        ranked = with_running_sums(grams, ["lang"], [F.desc("n"), "gram"], {"place": F.lit(1)})
-        kept = ranked.where(F.col("place") <= share).toArrow()
-    trees = {}
-    for lang in sorted(kept["lang"].unique().to_pylist()):
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order)
-    return LanguageModels(order, trees)
+    counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
+    return LanguageModels(order, StoredTrees(counts, order), max_grams)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``doc_id``, ``lang_pred``, its posterior probability as ``score``, and its ``code_bits``."""
-    ddl = "doc_id bigint, lang_pred string, score double, code_bits double"
     if not models.trees:
         unknown = (F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double"))
         return docs.select(doc_id(), *unknown).toDF("doc_id", "lang_pred", "score", "code_bits")
-    names = pa.array([*models.trees, UNDETERMINED])
+    order, languages = models.order, list(models.trees)
+    near = models.trees.smallest(models.max_grams)
+    far = [lang for lang in languages if lang not in near]
+    names, to_batch = pa.array([*languages, UNDETERMINED]), batch_builder(_IDENTIFIED)
 
-    def identify(batch: pa.RecordBatch) -> dict:
-        grams, bounds = _grams(batch["text"], models.order)
+    def identify(batch: pa.RecordBatch, far_lengths: Sequence[np.ndarray] = ()) -> dict:
+        grams, bounds = _grams(batch["text"], order)
         grams, index = distinct(grams)
-        bits = np.array(
-            [
-                group_sums(tree.code_lengths(grams).take(index), bounds, np.float64)
-                for tree in models.trees.values()
-            ]
+        joined = dict(zip(far, far_lengths))
+        lengths = (
+            near[lang].code_lengths(grams) if lang in near else joined[lang] for lang in languages
         )
+        bits = np.array([group_sums(own.take(index), bounds, np.float64) for own in lengths])
         shortest, readable = bits.min(axis=0), batch["readable"].to_numpy(zero_copy_only=False)
         return {
             "doc_id": batch["doc_id"],
@@ -156,9 +182,96 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             "code_bits": pa.array(shortest, mask=~readable),
         }
 
-    has_letter = F.col("text").rlike(r"\p{L}")
-    texts = docs.select(doc_id(), whole_text()).withColumn("readable", has_letter)
-    return map_slices(texts, identify, ddl, _SLICE_BYTES)
+    def identify_block(texts: pa.Table, coded: pa.Table) -> pa.Table:
+        lengths = pc.list_flatten(coded.sort_by("gram")["bits"]).to_numpy().reshape(-1, len(far))
+        (batch,) = texts.combine_chunks().to_batches()
+        return pa.Table.from_batches([to_batch(identify(batch, lengths.T))])
+
+    texts, readable = docs.select(doc_id(), whole_text()), F.col("text").rlike(r"\p{L}")
+    if not far:
+        texts = texts.withColumn("readable", readable)
+        return map_slices(texts, identify, _IDENTIFIED, _SLICE_BYTES)
+    blocks = _in_blocks(texts).withColumn("readable", readable)
+    together = blocks.groupBy("block").cogroup(_far_lengths(blocks, models, far).groupBy("block"))
+    return together.applyInArrow(identify_block, _IDENTIFIED)
+
+
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """Give each slice of the texts a ``block`` number, which holds once it is written down."""
+
+    def number(batch: pa.RecordBatch) -> dict:
+        return {"doc_id": batch["doc_id"], "text": batch["text"], "place": np.arange(len(batch))}
+
+    placed = map_slices(texts, number, "doc_id bigint, text string, place bigint", _SLICE_BYTES)
+    block = F.monotonically_increasing_id() - F.col("place")
+    return materialize(placed.select(block.alias("block"), "doc_id", "text"), "blocks")
+
+
+@frees_scratch
+def _far_lengths(blocks: DataFrame, models: LanguageModels, far: list[str]) -> DataFrame:
+    """Each ``block``'s distinct grams, with their ``bits`` in each of some ascending languages."""
+    order = models.order
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch["block"].to_numpy()
+            for start, stop in pairwise([*run_starts(block), len(batch)]):
+                grams = pc.unique(_grams(batch["text"][start:stop], order)[0])
+                yield pa.record_batch({"block": np.full(len(grams), block[start]), "gram": grams})
+
+    asked = blocks.select("block", "text").mapInArrow(ask, "block bigint, gram bigint")
+    asked = materialize(asked.distinct(), "asked")
+    wanted = asked.select("gram").distinct().withColumn("lang", F.explode(F.lit(far)))
+    coded = _code_by_joins(wanted, models.trees.counts.where(F.col("lang").isin(far)), order)
+    in_order = F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("bits")
+    return join_lookup(asked, materialize(coded.groupBy("gram").agg(in_order), "coded"), ["gram"])
+
+
+def _code_by_joins(wanted: DataFrame, counts: DataFrame, order: int) -> DataFrame:
+    """:meth:`ContextTree.code_lengths` on tables: the ``bits`` of each ``gram`` and ``lang``."""
+    rows = wanted.selectExpr("*", "0L AS excluded", "true AS uncoded", "array(1D) AS odds")
+    mass = "total - excluded + escapes"
+    for length, (grams, contexts) in reversed(list(enumerate(_level_tables(counts, order)))):
+        suffix = _last_bytes_column("gram", length + 1)
+        rows = rows.withColumns({"suffix": suffix, "context": F.shiftright(suffix, 8)})
+        rows = join_lookup(materialize(rows, "coding"), contexts, ["lang", "context"], "left")
+        rows = join_lookup(rows, grams, ["lang", "suffix"], "left").selectExpr(
+            "gram",
+            "lang",
+            "IF(uncoded, coalesce(in_shorter, excluded), excluded) AS excluded",
+            "uncoded AND n IS NULL AS uncoded",
+            f"array_append(odds, IF(uncoded, nvl(({mass}) / nvl(n, escapes), 1D), 1D)) AS odds",
+        )
+
+    # Taking the logarithms as the trees do keeps a tie between languages a tie, to the last bit.
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = np.log2(batch["odds"].flatten().to_numpy()).reshape(len(batch), -1)
+            yield batch.drop_columns("odds").append_column("bits", pa.array(sum(steps.T)))
+
+    odds = F.expr("array_append(odds, double(IF(uncoded, 256 - excluded, 1))) AS odds")
+    ddl = "gram bigint, lang string, bits double"
+    return rows.select("gram", "lang", odds).mapInArrow(add_up, ddl)
+
+
+def _level_tables(counts: DataFrame, order: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each context length from 0 on, the grams and the contexts of a :class:`_Level`."""
+    shorter = None
+    for length in range(order + 1):
+        by_suffix = counts.groupBy("lang", _last_bytes_column("gram", length + 1).alias("suffix"))
+        grams = materialize(by_suffix.agg(F.sum("n").alias("n")), "level")
+        if length:
+            tails = grams.withColumn("tail", _last_bytes_column("suffix", length))
+            own = join_lookup(tails, shorter.toDF("lang", "tail", "in_shorter"), ["lang", "tail"])
+        else:
+            own = grams.withColumn("in_shorter", F.lit(1))
+        contexts = own.groupBy("lang", F.shiftright("suffix", 8).alias("context")).agg(
+            F.sum("n").alias("total"),
+            F.count("*").alias("escapes"),
+            F.sum("in_shorter").alias("in_shorter"),
+        )
+        yield grams, materialize(contexts, "contexts")
+        shorter = grams
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,3 +286,7 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
     return grams & ((1 << 8 * count) - 1)
+
+
+def _last_bytes_column(name: str, count: int) -> Column:
+    return F.col(name).bitwiseAND((1 << 8 * count) - 1)
