@@ -179,6 +179,24 @@ def test_with_few_products_all_the_others_are_suggested(spark):
     )
 
 
+def test_suggestions_equal_brute_force_over_whole_baskets_of_any_size(spark):
+    chance, holders = random.Random(0), defaultdict(set)
+    sizes = [1200, 1150, 1100, 320, 320, *[6] * 100]
+    rows = [(n, item) for n, size in enumerate(sizes) for item in chance.sample(range(1300), size)]
+    for basket, item in rows:
+        holders[item].add(basket)
+    eligible = sorted(holders, key=lambda item: (-len(holders[item]), item))[10:]
+    expected = []
+    for item in eligible:
+        met = {other: len(holders[item] & holders[other]) for other in eligible if other != item}
+        best = sorted(met, key=lambda other: -max(met[other], 1))[:5]
+        expected += [(item, place, other) for place, other in enumerate(best, 1)]
+    sales = spark.createDataFrame(rows + rows[-12:] * 40, "basket int, item int").selectExpr(
+        "string(basket) AS check_nm", "string(item) AS material", "1 AS quantity"
+    )
+    assert_same_rows(suggest_products(sales), expected)
+
+
 def test_huge_equal_receipts_are_used_whole_without_being_paired_up(spark):
     # Pairing up one of these three receipts would take over a billion rows.
     sales = spark.range(50_000).selectExpr(

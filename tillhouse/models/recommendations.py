@@ -14,27 +14,25 @@ from tillhouse.runtime.scratch import frees_scratch, materialize
 # Two products that have met only once are taken to have met by chance.
 MIN_MEETINGS = 2
 
-# A purchase is seen among about this many others of its basket, as a word is among its neighbours.
-CONTEXT_SIZE = 32
-
 
 @frees_scratch
 def suggest_products(sales: DataFrame, count: int = 5, skip_popular: int = 10) -> DataFrame:
     """For each product, ``count`` others as ``suggested``, with ``place`` 1 for the best.
 
-    Products are ranked by the contexts that they shared with it, and then by popularity, which
+    Products are ranked by the baskets that they shared with it, and then by popularity, which
     also fills the list of a product with few partners. The ``skip_popular`` most popular products
     sell without help, so they neither get suggestions nor are suggested.
     """
-    contexts = _contexts(basket_members(sales))
-    popularity = contexts.popularity().toDF("item", "baskets")
+    members = materialize(basket_members(sales).distinct(), "baskets")
+    popularity = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")), "items")
     leaders = popularity.orderBy(F.desc("baskets"), "item").take(skip_popular + count + 1)
     popular = [leader.item for leader in leaders[:skip_popular]]
     eligible = popularity.where(~F.col("item").isin(popular))
 
-    pairs = contexts.frequent_pairs(MIN_MEETINGS).counts
+    baskets = ItemGroups(members.where(~F.col("item").isin(popular)))
+    pairs = baskets.leading_pairs(MIN_MEETINGS, count)
     both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (material, suggested)"
-    partners = pairs.selectExpr(both_ways, "together").where(~F.col("material").isin(popular))
+    partners = pairs.selectExpr(both_ways, "together")
     # The fillers are offered to every product. As literals they do not become hot keys of a join.
     fillers = F.lit(list(map(list, leaders[skip_popular:]))).cast("array<array<bigint>>")
     filled = eligible.select("item", F.explode(fillers).alias("filler"))
@@ -67,16 +65,3 @@ def with_hits(suggestions: DataFrame, sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("test_hits"))
     )
     return suggestions.join(hits, ["material", "place"], "left").fillna(0, ["test_hits"])
-
-
-def _contexts(members: DataFrame) -> ItemGroups:
-    """Deal all products of each basket, by a hash, into as many contexts as they fill.
-
-    Every purchase then carries about equal weight. A wholesale order does not outvote thousands of
-    shoppers, and the work grows with the lines instead of with the square of a basket.
-    """
-    counted = members.groupBy("group").agg(F.ceil(F.count("*") / CONTEXT_SIZE).alias("contexts"))
-    large = materialize(counted.where("contexts > 1"), "large_baskets")
-    dealt = join_lookup(members, large, ["group"], "left")
-    context = F.struct("group", F.pmod(F.xxhash64("group", "item"), "contexts").alias("context"))
-    return ItemGroups(dealt.select(context.alias("group"), "item"), all_small=True)

@@ -131,6 +131,38 @@ class ItemGroups:
         completed = counts.join(shared, self._pair, "left")
         return completed.where(linked("together + coalesce(in_large, 0)")).select(*self._pair)
 
+    def leading_pairs(self, min_groups: int, count: int) -> DataFrame:
+        """Enough of the pairs that share ``min_groups`` to hold each item's ``count`` best.
+
+        Partners rank by how often they are ``together``, which is exact, then by popularity and
+        then by value. Large groups add the same to all items that lie in the same ones, so only
+        the most popular of those can lead without sharing a small group too.
+        """
+        counts = self._counted(self._pairs_in_small_groups())
+        if self._large is None:
+            return materialize(counts.where(F.col("together") >= min_groups), "pairs")
+
+        item, items = [*self._scope, "item"], self._with_large_groups(self.popularity())
+        enough_large = items.where(F.col("large") >= min_groups)
+        alike, popular_first = [*self._scope, "signature"], [F.desc("groups"), "item"]
+        leaders = materialize(top_per_group(enough_large, alike, popular_first, count + 1), "items")
+        members = join_lookup(self._large, enough_large, item, "left_semi")
+        paired = materialize(self._skipping(members, min_groups - 1)[0], "paired")
+        pairs = self._pairs_in_lanes(join_lookup(paired, leaders, item, "left_semi"), paired)
+        ordered = [end("item_a", "item_b") for end in (F.least, F.greatest)]
+        proposed = pairs.where("item_a != item_b").select(*self._scope, *ordered, F.lit(0))
+        counts = materialize(self._added(counts, proposed.toDF(*counts.columns)), "pairs")
+
+        in_large = items.where("large > 0").select(*item, "large")
+        probes = self._with_both(counts, in_large).selectExpr(
+            *self._pair,
+            "IF(large_a <= large_b, item_a, item_b) AS item",
+            "IF(large_a <= large_b, item_b, item_a) AS other",
+        )
+        shared = self._holding(join_lookup(probes, self._large, item), "other")
+        counts = self._added(counts, self._counted(shared))
+        return materialize(counts.where(F.col("together") >= min_groups), "pairs")
+
     def _with_large_groups(self, items: DataFrame) -> DataFrame:
         """Add how many ``large`` groups hold each item, and a 128-bit ``signature`` of which."""
         item = [*self._scope, "item"]
