@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.parallel import meanwhile, side_by_side
 from tillhouse.runtime.scratch import frees_scratch, materialize, materialized, shared_folder
+from tillhouse.runtime.tasks import having_settings, small_tasks
 
 
 def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
@@ -63,3 +65,23 @@ def test_a_job_beside_a_block_hands_over_its_result_or_its_failure(spark):
     assert counted.done() and counted.result() == 3
     with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 // 0):
         pass
+
+
+def test_overlapping_blocks_leave_a_setting_as_they_found_it(spark):
+    key, first, second = "spark.sql.files.minPartitionNum", ExitStack(), ExitStack()
+    first.enter_context(having_settings(spark, {key: 3}))
+    second.enter_context(having_settings(spark, {key: 5}))
+    first.close()
+    assert spark.conf.get(key) == "5"
+    second.close()
+    assert spark.conf.get(key, None) is None
+
+
+def test_small_tasks_respect_smaller_ones_and_end_with_a_failure(spark, configure):
+    key = "spark.sql.files.maxPartitionBytes"
+    configure({key: "1m"})
+    before = spark.conf.getAll
+    with pytest.raises(ZeroDivisionError), small_tasks(spark.range(3)):
+        assert spark.conf.get(key) == str(1 << 20)
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import integer_value, or_zero, percent
 from tillhouse.functions.periods import Month, distinct_months, in_months, month_start, period_of
 from tillhouse.marts.products import listed_sales, product_totals, standing
+from tillhouse.runtime.tasks import in_small_tasks
 from tillhouse.warehouse import TableSpec
 
 PLAN_FACT = TableSpec.of(
@@ -99,12 +100,13 @@ def _compare(
 
     area = ["month", "region"]
     best = bestsellers(sold, area).withColumnsRenamed({key: f"sold_{key}" for key in area})
-    return (
+    compared = (
         aligned.join(best, _meets_sold(area), "left" if keep_unmatched else "inner")
         .withColumns({"plan_qty": or_zero("plan_qty"), "fact_qty": or_zero("fact_qty")})
         .withColumn("pct", percent("fact_qty", "plan_qty"))
         .fillna(NO_BESTSELLER, ["bestseller"])
     )
+    return in_small_tasks(compared, "compared")
 
 
 def _meets_sold(keys: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ from tillhouse.functions.numbers import exact, integer_value, percent, sum_or_ze
 from tillhouse.functions.periods import in_year, month_start
 from tillhouse.marts.products import listed_sales
 from tillhouse.operators.joins import union_all
+from tillhouse.runtime.tasks import in_small_tasks
 
 CELL = ["region", "direction", "distr_chan"]
 
@@ -25,7 +26,8 @@ def year_to_date(sales: DataFrame, plan: DataFrame, products: DataFrame, year: i
     sums = F.try_element_at("by_month", F.col("month"))
     since_january = Window.partitionBy(*CELL).orderBy("period")
     return (
-        monthly.groupBy(*CELL)
+        in_small_tasks(monthly, "cells")
+        .groupBy(*CELL)
         .agg(by_month.alias("by_month"))
         .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .select(
@@ -50,7 +52,7 @@ def subtotals(sales: DataFrame, plan: DataFrame, products: DataFrame, year: int)
     cells = _plan_and_sales(sales, plan, products, year).groupBy(*CELL).agg(*sums)
     grand_total = sales.sparkSession.range(1).select()
     return (
-        union_all([cells.cube(*CELL).agg(*sums), grand_total])
+        union_all([in_small_tasks(cells, "cells").cube(*CELL).agg(*sums), grand_total])
         .groupBy(*CELL)
         .agg(*sums)
         .withColumn("pct", percent("fact_qty", "plan_qty"))
@@ -65,10 +67,9 @@ def planning_errors(sales: DataFrame, plan: DataFrame, products: DataFrame, year
     """
     planned, sold = F.col("plan_qty"), F.col("fact_qty")
     sums = [sum_or_zero(planned).alias("plan_qty"), sum_or_zero(sold).alias("fact_qty")]
+    entries = _plan_and_sales(sales, plan, products, year, "month")
     return (
-        _plan_and_sales(sales, plan, products, year, "month")
-        .groupBy(*CELL, "month")
-        .agg(*sums)
+        in_small_tasks(entries.groupBy(*CELL, "month").agg(*sums), "cells")
         .groupBy("region", "direction")
         .agg(
             *sums,

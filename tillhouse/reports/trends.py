@@ -11,6 +11,7 @@ from tillhouse.marts.plan_fact import bestsellers
 from tillhouse.marts.products import listed_sales
 from tillhouse.operators.gaps import day_gaps
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.tasks import in_small_tasks
 
 # A product is in a class while its months deviate from their mean by at most this percentage.
 X_VARIATION = 50
@@ -111,7 +112,7 @@ def bestseller_spells(sales: DataFrame, products: DataFrame) -> DataFrame:
     # Along a run, the month and the count of the product's months so far rise in step.
     months_so_far = F.row_number().over(Window.partitionBy("region", "bestseller").orderBy("month"))
     return (
-        bestsellers(listed_sales(lines, products, area), area)
+        in_small_tasks(bestsellers(listed_sales(lines, products, area), area), "bestsellers")
         .withColumn("spell", F.add_months("month", -months_so_far))
         .groupBy("region", "bestseller", "spell")
         .agg(

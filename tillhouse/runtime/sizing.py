@@ -10,6 +10,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all that the rows are computed from, leaving out sources of unknown size."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    unknown = _settings(rows.sparkSession).defaultSizeInBytes()
+    return sum(size for size in sizes if size != unknown)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark will broadcast the rows, under ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= _settings(rows.sparkSession).autoBroadcastJoinThreshold()
@@ -19,5 +27,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bytes_per_task(spark: SparkSession) -> dict[str, int]:
+    """The two settings for how much a task reads, from files and from a shuffle."""
+    keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return {key: to_bytes(spark.conf.get(key)) for key in keys}
+
+
 def _settings(spark: SparkSession):
     return spark._jsparkSession.sessionState().conf()

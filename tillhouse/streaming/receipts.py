@@ -14,7 +14,7 @@ from tillhouse.functions.periods import Month, distinct_months, in_months, month
 from tillhouse.loads.upsert import newest_per_key, replace_older
 from tillhouse.marts.plan_fact import PLAN_FACT, plan_fact
 from tillhouse.marts.stored import mart_name
-from tillhouse.runtime.scratch import materialized
+from tillhouse.runtime.scratch import materialized, scratch_scope
 from tillhouse.streaming.feed import Feed, add_to_totals, periods_with_rows
 from tillhouse.warehouse import BatchId, CalendarPartitioning, Field, Table, TableSpec, Warehouse
 from tillhouse.warehouse.constraints import any_null_sql
@@ -90,9 +90,10 @@ def maintain_marts(
 
     def apply(rows: DataFrame, batch: BatchId) -> None:
         touched = add_to_totals(totals, rows, batch, {"quantity": F.sum})
-        marts = plan_fact(totals.read(touched), plan, products, touched)
         names = {period: mart_name(period) for period in touched}
-        warehouse.store_split(names, PLAN_FACT, marts, "period")
+        with scratch_scope(warehouse.spark):
+            marts = plan_fact(totals.read(touched), plan, products, touched)
+            warehouse.store_split(names, PLAN_FACT, marts, "period")
 
     lines = (
         feed.read(warehouse.spark, retail.RECEIPTS)
