@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.reports import attainment
+from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
 
 LINES = 24_000
@@ -66,3 +67,9 @@ def test_plan_and_sales_are_compared_in_small_tasks(large_sales, sales, products
     plan = sales.withColumnsRenamed({"sale_date": "plan_date", "material": "matdirec"})
     others = (plan, products, period)
     assert_same_rows(report(large_sales, *others), report(sales, *others))
+
+
+def test_the_ordered_extract_is_sorted_in_small_tasks(large_sales, sales, tmp_path):
+    numbered = write_ordered_extract(large_sales, str(tmp_path / "large"))
+    assert len(numbered.inputFiles()) > 8
+    assert_same_rows(numbered, write_ordered_extract(sales, str(tmp_path / "small")))

@@ -14,7 +14,7 @@ from tillhouse.marts.products import listings
 from tillhouse.marts.trailing import trailing_window
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordering import read_numbered, write_sorted
-from tillhouse.runtime.sizing import shuffle_tasks
+from tillhouse.runtime.tasks import small_tasks, tasks_for
 
 EXTRACT_ORDER = (
     "region",
@@ -188,5 +188,6 @@ def reclassified(sales: DataFrame, history: DataFrame) -> DataFrame:
 def write_ordered_extract(sales: DataFrame, path: str) -> DataFrame:
     """Write the sales in one total order, nulls last, and return them with their ``row_no``."""
     order = [F.asc_nulls_last(column) for column in EXTRACT_ORDER]
-    write_sorted(sales, order, path, shuffle_tasks(sales.sparkSession))
+    with small_tasks(sales):
+        write_sorted(sales, order, path, tasks_for(sales))
     return read_numbered(sales.sparkSession, path, sales.schema, "row_no")
