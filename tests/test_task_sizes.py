@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.reports import attainment
+from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
 
@@ -73,3 +74,8 @@ def test_the_ordered_extract_is_sorted_in_small_tasks(large_sales, sales, tmp_pa
     numbered = write_ordered_extract(large_sales, str(tmp_path / "large"))
     assert len(numbered.inputFiles()) > 8
     assert_same_rows(numbered, write_ordered_extract(sales, str(tmp_path / "small")))
+
+
+def test_products_are_ranked_in_small_tasks(large_sales, sales, products):
+    ranked = monthly_top_products(large_sales, products, 3)
+    assert_same_rows(ranked, monthly_top_products(sales, products, 3))

@@ -14,6 +14,7 @@ from tillhouse.marts.trailing import trailing_window
 from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.operators.ordering import top_per_group, with_running_sums
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.tasks import in_small_tasks, small_tasks
 
 # A product is in a class while those before it hold less than this percentage of the units.
 A_SHARE = 80
@@ -30,11 +31,14 @@ def monthly_top_products(sales: DataFrame, products: DataFrame, count: int) -> D
     products are never sorted together.
     """
     lines = sales.dropna(subset="sale_date").withColumn("month", month_start("sale_date"))
-    totals = materialize(product_totals(listed_sales(lines, products, _AREA), _AREA), "totals")
+    totals = product_totals(listed_sales(lines, products, _AREA), _AREA)
     best_first = [F.desc_nulls_first("total_qty"), "material"]
-    top = materialize(top_per_group(totals, _AREA, best_first, count, "sales_rank"), "top")
-    month_before = top.select(F.add_months("month", -1).alias("month"), "region", "material")
-    previous = _ranks(month_before, totals).withColumn("month", F.add_months("month", 1))
+    with small_tasks(totals):
+        totals = materialize(totals, "totals")
+        top = materialize(top_per_group(totals, _AREA, best_first, count, "sales_rank"), "top")
+        month_before = top.select(F.add_months("month", -1).alias("month"), "region", "material")
+        ranks = in_small_tasks(_ranks(month_before, totals), "ranks")
+    previous = ranks.withColumn("month", F.add_months("month", 1))
     return join_lookup(top, previous, [*_AREA, "material"], "left", nulls_match=True).select(
         period_of("month").alias("period"),
         "region",
