@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
+from tillhouse.functions.periods import months_of
 from tillhouse.marts.plan_fact import plan_fact
+from tillhouse.marts.trailing import trailing_sales_by_month
 from tillhouse.reports import attainment
 from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
@@ -79,3 +81,8 @@ def test_the_ordered_extract_is_sorted_in_small_tasks(large_sales, sales, tmp_pa
 def test_products_are_ranked_in_small_tasks(large_sales, sales, products):
     ranked = monthly_top_products(large_sales, products, 3)
     assert_same_rows(ranked, monthly_top_products(sales, products, 3))
+
+
+def test_trailing_sales_are_summed_in_small_tasks(large_sales, sales):
+    summed = trailing_sales_by_month(large_sales, months_of(2021))
+    assert_same_rows(summed, trailing_sales_by_month(sales, months_of(2021)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.audit.log import AuditLog, Step
 from tillhouse.functions.periods import Month, distinct_months, in_range
 from tillhouse.runtime.literals import sql_value
+from tillhouse.runtime.tasks import in_small_tasks
 from tillhouse.warehouse import Range, TableSpec, Warehouse
 
 TRAILING_MONTHS = 3
@@ -58,12 +59,15 @@ def trailing_sales_by_month(sales: DataFrame, months: Iterable[Month | str]) ->
         per_receipt += [f"sum(IF({holds}, quantity, NULL)) AS {qnt}", f"bool_or({holds}) AS {seen}"]
         per_product += [f"sum({qnt}) AS {qnt}", f"count_if({seen}) AS {seen}"]
         per_window += [f"struct('{window.name}' AS period, {qnt} AS qnt, {seen} AS chk_cnt)"]
-    return (
+    totals = (
         sales.where(in_range("sale_date", windows[0].start, windows[-1].end))
         .groupBy(*_GRAIN, "check_nm")
         .agg(*map(F.expr, per_receipt))
         .groupBy(*_GRAIN)
         .agg(*map(F.expr, per_product))
+    )
+    return (
+        in_small_tasks(totals, "trailing")
         .selectExpr(*_GRAIN, f"inline(array({', '.join(per_window)}))")
         .where("chk_cnt > 0")
         .select("period", *TRAILING.names)
