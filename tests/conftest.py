@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_extracts import odd_tables, write_extracts
 from tillhouse import Table, Warehouse, build_session
@@ -48,6 +49,24 @@ def configure(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def bounded_loads(spark, configure, monkeypatch):
+    """For each partitioned load under Spark's defaults, whether it was spared a large sort."""
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    configure({open_files: "0"})
+    bounded, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        if "/load_" in path and "part_id" in writer._df.columns:
+            settings = writer._df.sparkSession.conf
+            scan_bytes = int(settings.get("spark.sql.files.maxPartitionBytes").rstrip("b"))
+            bounded.append(settings.get(open_files) != "0" or scan_bytes <= 8 << 20)
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return bounded
+
+
 @pytest.fixture
 def stopping_after(monkeypatch):
     """Let the job in a block die as soon as it has published so many changes."""

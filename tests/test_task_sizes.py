@@ -13,6 +13,7 @@ from tillhouse.reports import attainment
 from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
+from tillhouse.warehouse import CalendarPartitioning
 
 LINES = 24_000
 
@@ -86,3 +87,14 @@ def test_products_are_ranked_in_small_tasks(large_sales, sales, products):
 def test_trailing_sales_are_summed_in_small_tasks(large_sales, sales):
     summed = trailing_sales_by_month(large_sales, months_of(2021))
     assert_same_rows(summed, trailing_sales_by_month(sales, months_of(2021)))
+
+
+def test_a_load_sorts_no_rows_by_month_in_a_plain_session(warehouse, sales, bounded_loads):
+    assert_same_rows(warehouse.store("sales", retail.RECEIPTS, sales).read(), sales)
+    assert bounded_loads == [True]
+    assert warehouse.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, large_sales, sales):
+    spec = retail.RECEIPTS.having(partitioning=CalendarPartitioning("sale_date"))
+    assert_same_rows(warehouse.store("sales", spec, large_sales).read(), sales)

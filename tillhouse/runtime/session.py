@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 16
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +17,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task keeps a file open for each month, instead of sorting its rows before it writes them.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_FILES_SETTING: str(OPEN_FILES),
     # A run repeats the same small plans, whose compiled code the default cache is too small for.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression dominates the time to build a plan.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ordering import sort_across_tasks
 from tillhouse.runtime.files import SPLITTABLE_PARQUET
 from tillhouse.runtime.literals import sql_name, sql_value
+from tillhouse.runtime.session import OPEN_FILES, OPEN_FILES_SETTING
 from tillhouse.runtime.tally import Tally
+from tillhouse.runtime.tasks import having_settings, small_tasks
 from tillhouse.warehouse.catalog import Catalog
 from tillhouse.warehouse.constraints import row_rules
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.names import PART_ID, SEGMENT
+from tillhouse.warehouse.partitioning import DeclaredPartitioning
 from tillhouse.warehouse.spec import Field, TableSpec
 
 WRONG_TYPE = "value does not fit its type"
@@ -72,17 +77,44 @@ def write_checked(
         .write.partitionBy(*spec.placement_columns)
         .options(compression=spec.compression, **SPLITTABLE_PARQUET)
     )
-    if spec.buckets:
-        key = list(spec.primary_key)
-        catalog.write_through_table(writer.bucketBy(spec.buckets, key).sortBy(key), path)
-    else:
-        writer.parquet(path)
+    with _bounded_memory(rows, spec, partitions):
+        if spec.buckets:
+            key = list(spec.primary_key)
+            catalog.write_through_table(writer.bucketBy(spec.buckets, key).sortBy(key), path)
+        else:
+            writer.parquet(path)
     counted = tally.counts()
     if problems := {rule: counted[rule] for rule in rules if counted[rule]}:
         raise LoadRefused(problems)
     return counted["written"]
 
 
+def _bounded_memory(
+    rows: DataFrame, spec: TableSpec, partitions: Collection[str] | None
+) -> AbstractContextManager[None]:
+    """Settings under which a writing task holds few rows, whoever has set up the session.
+
+    By default a task sorts all its rows by folder. It keeps a file open for each folder instead.
+    Where the folders may be too many for that, or the layout needs a sort, the tasks are small.
+    """
+    is_sorted = spec.sort_key or spec.buckets
+    if not is_sorted and not spec.placement_columns:
+        return nullcontext()
+    open_files = int(rows.sparkSession.conf.get(OPEN_FILES_SETTING)) or OPEN_FILES
+    if is_sorted or _most_folders(spec, partitions) >= open_files:
+        return small_tasks(rows)
+    return having_settings(rows.sparkSession, {OPEN_FILES_SETTING: open_files})
+
+
+def _most_folders(spec: TableSpec, partitions: Collection[str] | None) -> float:
+    segments = spec.distribution.segments if spec.distribution else 1
+    if partitions is not None:
+        return segments * len(partitions)
+    if isinstance(spec.partitioning, DeclaredPartitioning):
+        return segments * len(spec.partitioning.names)
+    return math.inf if spec.partitioning else segments
+
+
 def _typed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Cast to the declared types, marking rows in ``_misfit`` if that would lose a value."""
     values, losses = [], []
