@@ -14,6 +14,8 @@ from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
 from tillhouse.warehouse import CalendarPartitioning
+from tillhouse.warehouse.constraints import key_violations, require_new_keys
+from tillhouse.warehouse.errors import LoadRefused
 
 LINES = 24_000
 
@@ -89,6 +91,20 @@ def test_trailing_sales_are_summed_in_small_tasks(large_sales, sales):
     assert_same_rows(summed, trailing_sales_by_month(sales, months_of(2021)))
 
 
+def test_stored_keys_are_compared_in_small_tasks(spark, large_sales):
+    key = retail.RECEIPT_KEY
+    offered = [("0", "0"), ("0", None), ("new", "1"), ("new", "1"), ("new", "2")]
+    batch = spark.createDataFrame(offered, key)
+    expected = [
+        ("0", "0", "already_stored", 1, 2),
+        ("0", None, "null_key", 1, 0),
+        ("new", "1", "repeated", 2, 0),
+    ]
+    assert_same_rows(key_violations(batch, large_sales, key), expected)
+    with pytest.raises(LoadRefused, match="already_stored"):
+        require_new_keys(batch, large_sales, key)
+
+
 def test_a_load_sorts_no_rows_by_month_in_a_plain_session(warehouse, sales, bounded_loads):
     assert_same_rows(warehouse.store("sales", retail.RECEIPTS, sales).read(), sales)
     assert bounded_loads == [True]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime.literals import sql_name, sql_value
+from tillhouse.runtime.tasks import in_small_tasks, small_tasks
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.spec import TableSpec
 
@@ -54,6 +55,10 @@ def key_violations(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     ``reason`` is the first that applies of ``null_key``, ``already_stored`` and ``repeated``.
     ``batch_rows`` and ``stored_rows`` count the rows with that key on each side.
     """
+    return in_small_tasks(_offending_keys(batch, stored, key), "violations")
+
+
+def _offending_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     offered = batch.groupBy(*key).agg(F.count("*").alias("batch_rows"))
     # If the batch's keys can be broadcast, Spark cuts the stored rows down to them before grouping.
     clashing = (
@@ -76,7 +81,10 @@ def key_violations(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 def require_new_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> None:
     """Raise :class:`LoadRefused`, counting the offending keys by reason, if there are any."""
-    if problems := dict(key_violations(batch, stored, key).groupBy("reason").count().collect()):
+    offending = _offending_keys(batch, stored, key)
+    with small_tasks(offending):
+        problems = dict(offending.groupBy("reason").count().collect())
+    if problems:
         raise LoadRefused(problems)
 
 
