@@ -14,6 +14,7 @@ from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
 from tillhouse.warehouse import CalendarPartitioning
+from tillhouse.warehouse import queries as stored
 from tillhouse.warehouse.constraints import key_violations, require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
 
@@ -114,3 +115,14 @@ def test_a_load_sorts_no_rows_by_month_in_a_plain_session(warehouse, sales, boun
 def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, large_sales, sales):
     spec = retail.RECEIPTS.having(partitioning=CalendarPartitioning("sale_date"))
     assert_same_rows(warehouse.store("sales", spec, large_sales).read(), sales)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stored.archive_old_months,
+    ],
+)
+def test_every_load_of_a_job_has_bounded_tasks(spark, odd_data, bounded_loads, job):
+    job(spark, odd_data)
+    assert bounded_loads and all(bounded_loads)
