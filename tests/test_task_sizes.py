@@ -121,6 +121,7 @@ def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, la
     "job",
     [
         stored.archive_old_months,
+        stored.default_partition_scan,
     ],
 )
 def test_every_load_of_a_job_has_bounded_tasks(spark, odd_data, bounded_loads, job):
