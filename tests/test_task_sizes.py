@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tillhouse.functions.periods import months_of
+from tillhouse.loads import queries as loads
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.trailing import trailing_sales_by_month
 from tillhouse.reports import attainment
@@ -122,6 +123,7 @@ def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, la
     [
         stored.archive_old_months,
         stored.default_partition_scan,
+        loads.load_full_jdbc,
     ],
 )
 def test_every_load_of_a_job_has_bounded_tasks(spark, odd_data, bounded_loads, job):
