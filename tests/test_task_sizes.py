@@ -124,6 +124,7 @@ def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, la
         stored.archive_old_months,
         stored.default_partition_scan,
         loads.load_delta_month_range,
+        loads.load_delta_partition,
         loads.load_full_jdbc,
     ],
 )
