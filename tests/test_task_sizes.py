@@ -125,6 +125,7 @@ def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, la
         stored.default_partition_scan,
         loads.load_delta_month_range,
         loads.load_delta_partition,
+        loads.load_differing_months,
         loads.load_full_jdbc,
     ],
 )

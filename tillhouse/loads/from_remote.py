@@ -16,6 +16,7 @@ from tillhouse.functions.periods import (
 )
 from tillhouse.quality.differences import compare_rows
 from tillhouse.runtime.scratch import materialized
+from tillhouse.runtime.tasks import small_tasks
 from tillhouse.sources.remote import RemoteTable
 from tillhouse.warehouse import Range, RangePartitioning, Table, TableSpec
 
@@ -78,7 +79,8 @@ def replace_differing_months(
     extract = source.read_months(receipts.spark, spec, "sale_date", months)
     with materialized(extract, "extract") as fresh:
         days = compare_rows(stored, fresh, ["sale_date"]).where("NOT in_sync")
-        differing = months_with_rows(days, "sale_date")
+        with small_tasks(days):
+            differing = months_with_rows(days, "sale_date")
         if differing:
             periods = [str(month) for month in differing]
             receipts.overwrite(fresh.where(in_months("sale_date", differing)), periods)
