@@ -129,6 +129,7 @@ def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, la
         loads.load_full_jdbc,
         stored.partition_inventory,
         stored.roll_partitions,
+        stored.split_default_partition,
     ],
 )
 def test_every_load_of_a_job_has_bounded_tasks(spark, odd_data, bounded_loads, job):
