@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlparse
+
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows
+from tillhouse import retail
 from tillhouse.functions.periods import months_of
 from tillhouse.loads import queries as loads
 from tillhouse.marts.plan_fact import plan_fact
@@ -18,6 +21,7 @@ from tillhouse.warehouse import CalendarPartitioning
 from tillhouse.warehouse import queries as stored
 from tillhouse.warehouse.constraints import key_violations, require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
+from tillhouse.warehouse.maintenance import compact
 
 LINES = 24_000
 
@@ -93,6 +97,15 @@ def test_trailing_sales_are_summed_in_small_tasks(large_sales, sales):
     assert_same_rows(summed, trailing_sales_by_month(sales, months_of(2021)))
 
 
+def test_compaction_gives_no_task_the_rows_of_two_files(warehouse, sales):
+    table = warehouse.store("sales", retail.RECEIPTS, sales)
+    compact(table, rows_per_file=500)
+    files = table.read().inputFiles()
+    sizes = [pq.read_metadata(unquote(urlparse(file).path)).num_rows for file in files]
+    assert max(sizes) < 1.2 * 500
+    assert_same_rows(table.read(), sales)
+
+
 def test_stored_keys_are_compared_in_small_tasks(spark, large_sales):
     key = retail.RECEIPT_KEY
     offered = [("0", "0"), ("0", None), ("new", "1"), ("new", "1"), ("new", "2")]

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import replace
-from itertools import chain
+from itertools import accumulate, chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero
@@ -15,6 +15,7 @@ from tillhouse.functions.periods import Month, months_with_rows
 from tillhouse.operators.copies import with_stable_id
 from tillhouse.runtime.files import ROWS_PER_FILE
 from tillhouse.runtime.literals import literal_rows
+from tillhouse.runtime.tasks import small_tasks
 from tillhouse.warehouse.constraints import require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.names import PART_ID, partition_of
@@ -147,14 +148,19 @@ def compact(
     """
     place = F.concat_ws("/", *table.spec.placement_columns)
 
+    def by_place(numbers: Iterable[tuple[str, int]]) -> Column:
+        return F.create_map(*map(F.lit, chain(*numbers)))[place]
+
     def a_task_per_file(rows: DataFrame) -> DataFrame:
         files = dict(rows.groupBy(place).agg(F.ceil(F.count("*") / rows_per_file)).collect())
-        if max(files.values()) == 1:
-            return rows.repartition(len(files), place)
-        piece = F.pmod("_id", F.create_map(*map(F.lit, chain(*files.items())))[place])
-        return with_stable_id(rows, "_id").repartition(sum(files.values()), place, piece)
-
-    return table.rearrange(a_task_per_file, partitions)
+        # The files are numbered through, since a hash would give some tasks several and some none.
+        file = by_place(zip(files, accumulate(files.values(), initial=0)))
+        if max(files.values()) > 1:
+            rows, file = with_stable_id(rows, "_id"), file + F.pmod("_id", by_place(files.items()))
+        return rows.repartitionById(sum(files.values()), file.cast("int"))
+
+    with small_tasks(table.read(partitions)):
+        return table.rearrange(a_task_per_file, partitions)
 
 
 def _ranges_with_default(table: Table) -> RangePartitioning:
