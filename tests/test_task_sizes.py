@@ -6,6 +6,7 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tillhouse import retail
@@ -17,8 +18,10 @@ from tillhouse.reports import attainment
 from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
+from tillhouse.runtime.session import OPEN_FILES, OPEN_FILES_SETTING
 from tillhouse.warehouse import CalendarPartitioning
 from tillhouse.warehouse import queries as stored
+from tillhouse.warehouse.archive import archive_before, archive_of
 from tillhouse.warehouse.constraints import key_violations, require_new_keys
 from tillhouse.warehouse.errors import LoadRefused
 from tillhouse.warehouse.maintenance import compact
@@ -131,6 +134,28 @@ def test_a_table_of_any_number_of_months_is_written_in_small_tasks(warehouse, la
     assert_same_rows(warehouse.store("sales", spec, large_sales).read(), sales)
 
 
+@pytest.mark.parametrize("months", [3, 2 * OPEN_FILES])
+def test_archiving_keeps_files_open_in_a_plain_session(
+    spark, warehouse, sales, configure, monkeypatch, months
+):
+    configure({OPEN_FILES_SETTING: "0"})
+    day = f"add_months(DATE '2020-12-01', -(int(check_pos) % {months})) AS sale_date"
+    old = sales.selectExpr(day, *sales.columns[1:])
+    live = warehouse.store("sales", retail.RECEIPTS, old)
+    open_files, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        open_files.append(int(spark.conf.get(OPEN_FILES_SETTING)))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    assert archive_before(live, "202101") == LINES
+    assert open_files == [OPEN_FILES, OPEN_FILES]
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+    placed = old.selectExpr("*", "date_format(sale_date, 'yyyyMM') AS part_id")
+    assert_same_rows(archive_of(live).read_placed(), placed)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,21 +89,25 @@ def write_checked(
     return counted["written"]
 
 
+@contextmanager
 def _bounded_memory(
     rows: DataFrame, spec: TableSpec, partitions: Collection[str] | None
-) -> AbstractContextManager[None]:
+) -> Iterator[None]:
     """Settings under which a writing task holds few rows, whoever has set up the session.
 
-    By default a task sorts all its rows by folder. It keeps a file open for each folder instead.
-    Where the folders may be too many for that, or the layout needs a sort, the tasks are small.
+    By default a task sorts all its rows by folder. It keeps a file open for each folder instead,
+    and sorts only the rows that are left once it has met too many. Where that can happen, or the
+    layout needs a sort, the tasks are also small.
     """
-    is_sorted = spec.sort_key or spec.buckets
-    if not is_sorted and not spec.placement_columns:
-        return nullcontext()
-    open_files = int(rows.sparkSession.conf.get(OPEN_FILES_SETTING)) or OPEN_FILES
-    if is_sorted or _most_folders(spec, partitions) >= open_files:
-        return small_tasks(rows)
-    return having_settings(rows.sparkSession, {OPEN_FILES_SETTING: open_files})
+    spark = rows.sparkSession
+    open_files = int(spark.conf.get(OPEN_FILES_SETTING)) or OPEN_FILES
+    may_run_out = spec.placement_columns and _most_folders(spec, partitions) >= open_files
+    with ExitStack() as settings:
+        if spec.placement_columns:
+            settings.enter_context(having_settings(spark, {OPEN_FILES_SETTING: open_files}))
+        if spec.sort_key or spec.buckets or may_run_out:
+            settings.enter_context(small_tasks(rows))
+        yield
 
 
 def _most_folders(spec: TableSpec, partitions: Collection[str] | None) -> float:
