@@ -3,7 +3,10 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -67,6 +70,28 @@ def bounded_loads(spark, configure, monkeypatch):
     return bounded
 
 
+@pytest.fixture
+def shuffled_rows(configure, monkeypatch):
+    """The rows of each file written from a shuffle, with one shuffle partition and tiny tasks."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    monkeypatch.setattr("tillhouse.runtime.tasks.TASK_BYTES", 16 << 10)
+    sizes, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        parquet(writer, path, **options)
+        if "hashpartitioning" in writer._df._jdf.queryExecution().executedPlan().toString():
+            files = Path(urlparse(path).path).rglob("*.parquet")
+            sizes.extend(pq.read_metadata(file).num_rows for file in files)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return sizes
+
+
 @pytest.fixture
 def stopping_after(monkeypatch):
     """Let the job in a block die as soon as it has published so many changes."""

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from hashlib import sha256
 from inspect import signature
 
 import pytest
@@ -42,6 +43,22 @@ def sources(tmp_path):
     )
 
 
+@pytest.fixture
+def many_products():
+    """Products with made-up names that compress badly, every second one of two lines."""
+    names = (sha256(str(n).encode()).hexdigest() + "\nboxed" * (n % 2) for n in range(8000))
+    return [(material, 1, 11, "A", 1, name) for material, name in enumerate(names)]
+
+
+def with_products(sources, path):
+    products = CsvFiles(str(path), multiline=True)
+    return Sources(sources.facts, {**sources.dimensions, "products": products})
+
+
+def write_products(path, products):
+    write_csv(path, [(*codes, f'"{name}"') for *codes, name in products])
+
+
 def test_a_second_refresh_changes_nothing_but_the_log(warehouse, sources):
     for runs in (1, 2):
         assert refresh(warehouse, "202105", sources) == {**ROW_COUNTS, "plan_fact_202105": 3}
@@ -51,6 +68,17 @@ def test_a_second_refresh_changes_nothing_but_the_log(warehouse, sources):
         assert_same_rows(warehouse.table(name).read(), rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["8k", "10m"])
+def test_a_refresh_gathers_records_of_several_lines_in_small_tasks(
+    warehouse, sources, many_products, shuffled_rows, configure, tmp_path, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    write_products(tmp_path / "many.csv", many_products)
+    refresh(warehouse, "202105", with_products(sources, tmp_path / "many.csv"))
+    assert_same_rows(warehouse.table("products").read(), many_products)
+    assert max(shuffled_rows) < len(many_products) / 4
+
+
 def test_a_stopped_refresh_is_finished_from_storage_alone(spark, warehouse, sources, tmp_path):
     lost = Sources(sources.facts, {**sources.dimensions, "prices": CsvFiles(f"{tmp_path}/gone")})
     with pytest.raises(AnalysisException):

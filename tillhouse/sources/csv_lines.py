@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.sizing import fits_broadcast
 from tillhouse.runtime.tally import Tally
+from tillhouse.runtime.tasks import in_small_tasks, small_tasks
 from tillhouse.sources.csv_records import is_record_sql, quote_count
 
 _BLOCK = ["_part", "_block"]
@@ -43,6 +45,8 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
 
     Quotes come in pairs, so a line with an odd number of them begins or ends such a record, in
     turn. Those few lines tell which others to gather; the rest pass through as they are.
+
+    Gathering sorts the lines, so it runs in small tasks whose number grows with the files.
     """
     tally = Tally({"odd": "_odd"})
     lines = _read(spark, path).withColumn("_odd", quote_count("raw_line") % 2 == 1)
@@ -51,9 +55,13 @@ def numbered_records(spark: SparkSession, path: str) -> DataFrame:
     plain = lines.select(*place, "raw_line")
     if not tally.counts()["odd"]:
         return plain
-    spanned = materialize(_spanned_lines(lines.where("_odd")), "spanned")
-    gathered = _gathered(materialize(plain.join(spanned, place), "continued"))
-    return plain.join(spanned, place, "left_anti").unionByName(gathered)
+    with small_tasks(lines):
+        spanned = materialize(_spanned_lines(lines.where("_odd")), "spanned")
+        continued = materialize(plain.join(spanned, place), "continued")
+    single = plain.join(spanned, place, "left_anti")
+    if not fits_broadcast(spanned):
+        single = in_small_tasks(single, "single")
+    return single.unionByName(in_small_tasks(_gathered(continued), "gathered"))
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
