@@ -97,6 +97,18 @@ def test_a_stopped_refresh_is_finished_from_storage_alone(spark, warehouse, sour
     assert error.log_msg == "load prices failed: PATH_NOT_FOUND"
 
 
+def test_a_resumed_refresh_gathers_late_records_in_small_tasks(
+    warehouse, sources, many_products, shuffled_rows, tmp_path
+):
+    late = with_products(sources, tmp_path / "late.csv")
+    with pytest.raises(AnalysisException):
+        refresh(warehouse, "202105", late)
+    write_products(tmp_path / "late.csv", many_products)
+    assert resume_refresh(warehouse, "202105", late).keys() == {"products", "plan_fact_202105"}
+    assert_same_rows(warehouse.table("products").read(), many_products)
+    assert max(shuffled_rows) < len(many_products) / 4
+
+
 def test_readers_see_whole_tables_and_a_working_view_while_runs_overlap(spark, warehouse, sources):
     refresh(warehouse, "202105", sources)
     warehouse.register_all()
