@@ -19,6 +19,7 @@ from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
 from tillhouse.runtime.session import OPEN_FILES, OPEN_FILES_SETTING
+from tillhouse.runtime.tasks import small_tasks, tasks_for
 from tillhouse.warehouse import CalendarPartitioning
 from tillhouse.warehouse import queries as stored
 from tillhouse.warehouse.archive import archive_before, archive_of
@@ -100,6 +101,17 @@ def test_trailing_sales_are_summed_in_small_tasks(large_sales, sales):
     assert_same_rows(summed, trailing_sales_by_month(sales, months_of(2021)))
 
 
+def test_a_small_job_that_starts_with_a_large_one_leaves_it_its_tasks(
+    large_sales, products, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b"})
+    large, small = small_tasks(large_sales), small_tasks(products)
+    with large, small:
+        tasks = large_sales.repartition(*retail.RECEIPT_KEY).rdd.getNumPartitions()
+    assert tasks == tasks_for(large_sales) > tasks_for(products)
+
+
 def test_compaction_gives_no_task_the_rows_of_two_files(warehouse, sales):
     table = warehouse.store("sales", retail.RECEIPTS, sales)
     compact(table, rows_per_file=500)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # For a session and a setting: the session's own value, then those of the blocks that are running.
 _VALUES: dict[tuple[object, str], list[str | int | None]] = {}
-_TURN = threading.Lock()
+_TURN = threading.RLock()
 
 
 def tasks_for(rows: DataFrame) -> int:
@@ -32,16 +32,21 @@ def tasks_for(rows: DataFrame) -> int:
     return max(shuffle_tasks(rows.sparkSession), math.ceil(2 * source_bytes(rows) / TASK_BYTES))
 
 
-def small_tasks(rows: DataFrame) -> AbstractContextManager[None]:
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
     """Have the actions of a block scan and shuffle the rows in tasks of :data:`TASK_BYTES`.
 
     Plans stay as they are, so a hot key is still summed up before it is shuffled. A session that
-    asks for even smaller tasks gets those.
+    asks for even smaller tasks gets those, and overlapping blocks get as many as the largest needs.
     """
-    spark = rows.sparkSession
+    spark, needed = rows.sparkSession, tasks_for(rows)
     sizes = {key: min(size, TASK_BYTES) for key, size in bytes_per_task(spark).items()}
-    partitions = max(tasks_for(rows), int(spark.conf.get(_FIRST_PARTITIONS, None) or 0))
-    return having_settings(spark, {**sizes, _FIRST_PARTITIONS: partitions})
+    with ExitStack() as settings:
+        # Read and set in one turn, or a block that began in between could lose its partitions.
+        with _TURN:
+            partitions = max(needed, int(spark.conf.get(_FIRST_PARTITIONS, None) or 0))
+            settings.enter_context(having_settings(spark, {**sizes, _FIRST_PARTITIONS: partitions}))
+        yield
 
 
 def in_small_tasks(rows: DataFrame, label: str) -> DataFrame:
