@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from hashlib import sha256
 from itertools import product
 
 import pytest
@@ -79,6 +80,21 @@ def test_line_numbers_run_on_across_blocks_and_parts(spark, tmp_path, configure)
     assert_same_rows(found.select("file_name", "line_no", "text"), expected)
 
 
+def test_lines_of_more_blocks_than_can_be_broadcast_are_numbered_in_small_tasks(
+    spark, tmp_path, configure, shuffled_rows, monkeypatch
+):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "8k"}
+    )
+    monkeypatch.setattr("tillhouse.sources.csv_lines._BLOCK_LIST_BYTES", 0)
+    notes = [(n, -n, sha256(str(n).encode()).hexdigest()) for n in range(1, 4001)]
+    lines = [f"{n};{note}" for _, n, note in notes]
+    numbered = read_lines(spark, file_of(tmp_path / "notes.csv", *lines), NOTES)
+    assert_same_rows(numbered.select("line_no", "n", "note"), notes)
+    assert len(lines) < sum(shuffled_rows)
+    assert max(shuffled_rows) < len(lines) / 4
+
+
 def test_an_export_quotes_only_where_it_must(spark, tmp_path):
     rows = [(1, None), (None, ""), (-3, " a\\ "), (4, 'a;"b"'), (5, "a\rb")]
     export_csv(frame(spark, rows, NOTES).coalesce(1), str(tmp_path / "out"))

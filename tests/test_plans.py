@@ -109,6 +109,22 @@ def test_a_resumed_refresh_gathers_late_records_in_small_tasks(
     assert max(shuffled_rows) < len(many_products) / 4
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_a_resumed_refresh_shuffles_no_late_prices_when_broadcasts_are_off(
+    warehouse, sources, shuffled_rows, configure, tmp_path, multiline
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    files = CsvFiles(str(tmp_path / "late.csv"), multiline=multiline)
+    late = Sources(sources.facts, {**sources.dimensions, "prices": files})
+    with pytest.raises(AnalysisException):
+        refresh(warehouse, "202105", late)
+    prices = [(material, "R001", "1", material % 97) for material in range(8000)]
+    write_csv(tmp_path / "late.csv", prices)
+    assert resume_refresh(warehouse, "202105", late) == {"prices": 8000, "plan_fact_202105": 3}
+    assert_same_rows(warehouse.table("prices").read(), prices)
+    assert max(shuffled_rows) <= 3
+
+
 def test_readers_see_whole_tables_and_a_working_view_while_runs_overlap(spark, warehouse, sources):
     refresh(warehouse, "202105", sources)
     warehouse.register_all()

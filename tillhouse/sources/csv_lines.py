@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_lookup
 from tillhouse.runtime.files import Folder
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.sizing import fits_broadcast
+from tillhouse.runtime.sizing import estimated_bytes, fits_broadcast
 from tillhouse.runtime.tally import Tally
 from tillhouse.runtime.tasks import in_small_tasks, small_tasks
 from tillhouse.sources.csv_records import is_record_sql, quote_count
@@ -27,6 +27,9 @@ _BLOCK = ["_part", "_block"]
 # The lines of a long record are listed this many at a time, so that no row holds them all.
 _LINES_AT_ONCE = 4096
 
+# The list of blocks, a row for each, is broadcast up to this size whatever the session's threshold.
+_BLOCK_LIST_BYTES = 4 << 20
+
 
 def numbered_lines(
     spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda lines: lines
@@ -91,10 +94,20 @@ def _numbered(landed: DataFrame, path: str) -> DataFrame:
             "sum(lines) OVER (PARTITION BY file_name) AS _file_lines",
         )
     )
-    placed = landed.join(materialize(blocks, "blocks"), _BLOCK)
+    placed = _with_blocks(landed, materialize(blocks, "blocks"))
     return placed.withColumn("line_no", F.col("_seen") + F.col("_shift")).drop("_shift")
 
 
+def _with_blocks(landed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join each line to its block's row, moving the lines only if the blocks are very many.
+
+    The lines of a block share one key, so a shuffle would have a task sort several whole blocks.
+    """
+    if fits_broadcast(blocks) or estimated_bytes(blocks) <= _BLOCK_LIST_BYTES:
+        return landed.join(F.broadcast(blocks), _BLOCK)
+    return in_small_tasks(landed.join(blocks, _BLOCK), "placed")
+
+
 def _spanned_lines(odd: DataFrame) -> DataFrame:
     """Each line from an opening quote's, the ``first``, to its closing one or the file's end."""
     turn = F.col("_odd_before") + F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_seen"))
