@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from itertools import combinations
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -10,14 +12,17 @@ from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tillhouse import retail
+from tillhouse.analytics.baskets import pairs_with_lift
 from tillhouse.functions.periods import months_of
 from tillhouse.loads import queries as loads
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.trailing import trailing_sales_by_month
+from tillhouse.operators.cooccurrence import ItemGroups
 from tillhouse.reports import attainment
 from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
 from tillhouse.reports.trends import bestseller_spells
+from tillhouse.runtime.literals import literal_rows
 from tillhouse.runtime.session import OPEN_FILES, OPEN_FILES_SETTING
 from tillhouse.runtime.tasks import small_tasks, tasks_for
 from tillhouse.warehouse import CalendarPartitioning
@@ -66,6 +71,24 @@ def large_sales(spark, configure, padded_file):
     return rows.where(f"assert_true({fits}, 'too many rows in one task') IS NULL")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of each write of Parquet files."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def write(writer, path, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return plans
+
+
+def shuffles(plan):
+    """The columns and the number of partitions of each shuffle by a key."""
+    return re.findall(r"Exchange hashpartitioning\((.*?)\)", re.sub(r"#\d+L?", "", plan))
+
+
 def test_bestsellers_are_found_in_small_tasks(large_sales, sales, products):
     assert_same_rows(bestseller_spells(large_sales, products), bestseller_spells(sales, products))
 
@@ -101,6 +124,40 @@ def test_trailing_sales_are_summed_in_small_tasks(large_sales, sales):
     assert_same_rows(summed, trailing_sales_by_month(sales, months_of(2021)))
 
 
+def test_baskets_are_gathered_in_small_tasks(large_sales, sales):
+    assert_same_rows(pairs_with_lift(large_sales), pairs_with_lift(sales))
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(5, 2), (20, 4), (40, 8)])
+def test_pairs_are_made_after_the_shuffle_in_tasks_that_grow_with_them(
+    spark, configure, monkeypatch, written_plans, size, tasks
+):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("tillhouse.operators.cooccurrence.TASK_PAIRS", 1000, raising=False)
+    members = spark.range(400).selectExpr(f"id div {size} AS group", f"id % {size} AS item")
+    counts = ItemGroups(members).frequent_pairs(2).counts
+    assert_same_rows(counts, [(*pair, 400 // size) for pair in combinations(range(size), 2)])
+    assert shuffles(written_plans[-1]) == [f"item_a, {tasks}"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_the_pairs_of_a_hot_item_are_summed_up_before_the_shuffle(spark, written_plans):
+    items = "explode(array(0, 1 + id % 500, 501 + id % 500)) AS item"
+    counts = ItemGroups(spark.range(5000).selectExpr("id AS group", items)).frequent_pairs(5).counts
+    groups = [(0, 1 + number, 501 + number) for number in range(500)]
+    assert_same_rows(counts, [(*pair, 10) for group in groups for pair in combinations(group, 2)])
+    assert shuffles(written_plans[-1]) == ["item_a, 8", "item_a, item_b, 8"]
+
+
+def test_pairs_ignore_nulls_returns_and_repeats(spark):
+    bought = [(receipt, code, 1) for receipt in ("a", "", None) for code in ("1", " 01", "2", "2")]
+    ignored = [("a", None, 1), ("a", "x", 1), ("a", "3", -1), ("c", "3", None)]
+    columns = "check_nm string, material string, quantity int"
+    lines = literal_rows(spark, [*bought, ("b", "1", 1), *ignored], columns)
+    assert_same_rows(pairs_with_lift(lines, 1), [(1, 2, 2, 3, 2, 1.0)])
+    assert_same_rows(pairs_with_lift(literal_rows(spark, ignored, columns), 1), [])
+
+
 def test_a_small_job_that_starts_with_a_large_one_leaves_it_its_tasks(
     large_sales, products, configure
 ):

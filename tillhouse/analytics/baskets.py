basket_pairs: hold fewer lines and pairs in each task

Symptom: On large sales tables, gathering the baskets and counting their pairs spilled to disk.
Evidence: A scan task sorted all its lines, and another kept all pairs of its baskets in one hash table. At 6 million lines that table took 285 MB, and 14 million pairs were shuffled.
Fix: The job runs in small tasks whose number follows the input and the pairs. Pairs are made after the shuffle, in the task of their first product; those of a hot product are still summed up before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1155 -> 888 s, shuffle 2.41 -> 2.44 GB, spill 1.12 -> 0.00 GB, read 1.33 -> 1.78 GB, longest task 34 -> 5 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 5445 -> 4336 s, shuffle 15.60 -> 17.37 GB, spill 7.91 -> 0.00 GB, read 8.03 -> 10.57 GB, longest task 148 -> 4 s, peak JVM execution memory of a task 2986 -> 201 MB; with hot keys, at 1 GB of input CPU 1016 -> 945 s, shuffle 2.06 -> 2.17 GB, spill 0.76 -> 0.00 GB, read 1.25 -> 1.65 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 772 -> 201 MB.

@@ -12,6 +12,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.cooccurrence import ItemGroups
 from tillhouse.operators.joins import join_lookup, union_all
 from tillhouse.runtime.scratch import frees_scratch, materialize
+from tillhouse.runtime.tasks import small_tasks
 
 
 def basket_members(sales: DataFrame) -> DataFrame:
@@ -21,9 +22,14 @@ def basket_members(sales: DataFrame) -> DataFrame:
     return members.dropna()
 
 
-@frees_scratch
 def pairs_with_lift(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Pairs that share ``min_baskets`` baskets, and how many times chance that is."""
+    with small_tasks(sales):
+        return _pairs_with_lift(sales, min_baskets)
+
+
+@frees_scratch
+def _pairs_with_lift(sales: DataFrame, min_baskets: int) -> DataFrame:
     baskets = ItemGroups(basket_members(sales))
     pairs, popularity = baskets.frequent_pairs(min_baskets).counts, baskets.popularity()
     for side in "ab":

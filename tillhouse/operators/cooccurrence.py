@@ -9,27 +9,38 @@ are afterwards looked up for the pairs that could still reach ``t``, so nothing
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import hot_key_sql, join_lookup, union_all
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.tasks import at_least_tasks
 
 # A group with more rows is large: it is never gathered, items may skip it, and its pairing is
 # spread over tasks.
 LARGE_GROUP = 1024
 
+# The pairs that one task counts. Each takes about two hundred bytes in its hash tables.
+TASK_PAIRS = 1_000_000
+
 
 class FrequentPairs(NamedTuple):
     """Pairs ``item_a`` < ``item_b``: how often they are ``together``, and in which ``group``."""
 
     counts: DataFrame
-    occurrences: DataFrame
+    met: DataFrame
+
+    @property
+    def occurrences(self) -> DataFrame:
+        """Those of all pairs ``met`` that are frequent. Planning this may take a pass over them."""
+        return join_lookup(self.met, self.counts, self.counts.drop("together").columns, "left_semi")
 
 
 class ItemGroups:
@@ -62,7 +73,7 @@ class ItemGroups:
         self._small = materialize(members.groupBy(*self._group).agg(items), "small_groups")
 
     def count(self) -> int:
-        return self._small.count() + self._large_count
+        return self._small_totals.groups + self._large_count
 
     def members(self) -> DataFrame:
         """Each ``group`` and ``item`` once."""
@@ -76,17 +87,18 @@ class ItemGroups:
 
     def frequent_pairs(self, min_groups: int) -> FrequentPairs:
         """Find the pairs of items that share at least ``min_groups`` groups."""
-        met = self._pairs_in_small_groups()
-        if self._large is None:
-            return self._reaching(min_groups, self._counted(met), met)
-
-        paired, skipped = self._skipping(self._large, min_groups - 1)
-        met = met.unionByName(self._pairs_in_lanes(paired, paired).where("item_a < item_b"))
-        candidates = self._within_reach(self._counted(met), skipped, min_groups)
-        found = candidates.select(*self._pair, F.explode("skipped").alias("group"))
-        found = self._holding(self._holding(found, "item_a"), "item_b")
-        counts = self._added(candidates.select(*self._pair, "together"), self._counted(found))
-        return self._reaching(min_groups, counts, met.unionByName(found))
+        with at_least_tasks(self._small, math.ceil(self._small_totals.pairs / TASK_PAIRS)):
+            met = self._pairs_in_small_groups()
+            if self._large is None:
+                return self._reaching(min_groups, self._counts_in_small_groups(), met)
+
+            paired, skipped = self._skipping(self._large, min_groups - 1)
+            met = met.unionByName(self._pairs_in_lanes(paired, paired).where("item_a < item_b"))
+            candidates = self._within_reach(self._counted(met), skipped, min_groups)
+            found = candidates.select(*self._pair, F.explode("skipped").alias("group"))
+            found = self._holding(self._holding(found, "item_a"), "item_b")
+            counts = self._added(candidates.select(*self._pair, "together"), self._counted(found))
+            return self._reaching(min_groups, counts, met.unionByName(found))
 
     def given_first_item(self, pairs: FrequentPairs, name: str) -> ItemGroups:
         """For each first item of the pairs, under ``name``, its groups cut down to its partners."""
@@ -163,6 +175,12 @@ class ItemGroups:
         counts = self._added(counts, self._counted(shared))
         return materialize(counts.where(F.col("together") >= min_groups), "pairs")
 
+    @cached_property
+    def _small_totals(self) -> Row:
+        """How many small ``groups`` there are, and how many ``pairs`` they hold in all."""
+        pairs = "coalesce(sum(size(items) * (size(items) - 1L) div 2), 0) AS pairs"
+        return self._small.selectExpr("count(*) AS groups", pairs).first()
+
     def _with_large_groups(self, items: DataFrame) -> DataFrame:
         """Add how many ``large`` groups hold each item, and a 128-bit ``signature`` of which."""
         item = [*self._scope, "item"]
@@ -196,7 +214,7 @@ class ItemGroups:
 
     def _reaching(self, min_groups: int, counts: DataFrame, met: DataFrame) -> FrequentPairs:
         counts = materialize(counts.where(F.col("together") >= min_groups), "pairs")
-        return FrequentPairs(counts, join_lookup(met, counts, self._pair, "left_semi"))
+        return FrequentPairs(counts, met)
 
     def _with_both(self, pairs: DataFrame, items: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of ``items`` for each side of the pairs, ending in ``_a`` and ``_b``."""
@@ -219,9 +237,27 @@ class ItemGroups:
 
     def _pairs_in_small_groups(self) -> DataFrame:
         """Pair items inside a row. The size limit bounds both the row and its number of pairs."""
-        later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-        firsts = self._small.select("*", F.posexplode("items").alias("index", "item_a"))
-        return firsts.select(*self._group, "item_a", F.explode(later_items).alias("item_b"))
+        return self._paired(self._firsts())
+
+    def _counts_in_small_groups(self) -> DataFrame:
+        """Count pairs in the task of their first item, so that they are made after the shuffle.
+
+        A hot item would overload that task. Its pairs are summed up where they are read instead.
+        """
+        firsts, first = self._firsts(), [*self._scope, "item_a"]
+        parts = [firsts.repartition(*first)]
+        if hot := hot_key_sql(firsts, first):
+            parts = [firsts.where(f"NOT {hot}").repartition(*first), firsts.where(hot)]
+        return union_all(self._counted(self._paired(part)) for part in parts)
+
+    def _firsts(self) -> DataFrame:
+        """Each ``item_a`` of a small group but the last, with the ``later`` items of that group."""
+        listed = self._small.select("*", F.posexplode("items").alias("index", "item_a"))
+        later = F.slice("items", F.col("index") + 2, F.size("items")).alias("later")
+        return listed.where("index + 1 < size(items)").select(*self._group, "item_a", later)
+
+    def _paired(self, firsts: DataFrame) -> DataFrame:
+        return firsts.select(*self._group, "item_a", F.explode("later").alias("item_b"))
 
     def _pairs_in_lanes(self, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
         """Pair members of large groups, in lanes that go to separate tasks."""

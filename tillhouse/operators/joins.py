@@ -67,6 +67,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def hot_key_sql(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition for the rows whose key is too hot to shuffle by, or None if no key is.
+
+    It takes a pass over the keys. It is never null, and is the same for all rows of a key.
+    """
+    hot = ", ".join(f"{value}L" for value in _hot_key_pieces(rows, keys))
+    return f"{key_hash_sql(rows, keys)} IN ({hot})" if hot else None
+
+
 def key_hash_sql(rows: DataFrame, keys: Sequence[str]) -> str:
     """A hash of the keys in the types that they have in ``rows``, so that both sides agree."""
     types = dict(rows.dtypes)

@@ -49,6 +49,15 @@ def small_tasks(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def at_least_tasks(rows: DataFrame, count: int) -> Iterator[None]:
+    """:func:`small_tasks` with ``count`` or more shuffle tasks, also when hot keys are judged."""
+    spark = rows.sparkSession
+    partitions = {"spark.sql.shuffle.partitions": max(count, shuffle_tasks(spark))}
+    with having_settings(spark, partitions), small_tasks(rows):
+        yield
+
+
 def in_small_tasks(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows now, under :func:`small_tasks`, unless all their input fits one such task."""
     if source_bytes(rows) <= TASK_BYTES:
