@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 from tillhouse import retail
 from tillhouse.analytics.baskets import pairs_with_lift
 from tillhouse.functions.periods import months_of
@@ -18,6 +18,7 @@ from tillhouse.loads import queries as loads
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.trailing import trailing_sales_by_month
 from tillhouse.operators.cooccurrence import ItemGroups
+from tillhouse.quality.duplicates import one_row_per_key
 from tillhouse.reports import attainment
 from tillhouse.reports.assortment import monthly_top_products
 from tillhouse.reports.sales import write_ordered_extract
@@ -158,6 +159,49 @@ def test_pairs_ignore_nulls_returns_and_repeats(spark):
     assert_same_rows(pairs_with_lift(literal_rows(spark, ignored, columns), 1), [])
 
 
+def deduplicated(lines):
+    return one_row_per_key(lines, retail.RECEIPT_KEY, ["sale_date", "quantity"])
+
+
+def test_repeated_lines_take_one_shuffle_into_small_tasks(spark, configure, padded_file, sales):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    lines = spark.read.parquet(padded_file).drop("padding")
+    kept = deduplicated(lines)
+    plan = executed_plan(kept)
+    assert shuffles(plan) == [f"check_nm, check_pos, {tasks_for(lines)}"] and tasks_for(lines) > 2
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+    assert_same_rows(kept, deduplicated(sales))
+
+
+def test_lines_that_a_shuffle_would_hold_are_scanned_in_small_tasks(large_sales, sales, configure):
+    configure({"spark.sql.shuffle.partitions": "201"})
+    assert_same_rows(deduplicated(large_sales), deduplicated(sales))
+
+
+@pytest.mark.parametrize("times", [1, 2000])
+def test_hot_and_usual_keys_treat_nulls_and_copies_alike(spark, times):
+    given = [(None, "b", 1), (None, "a", 2), (None, None, 2), (None, "z", None)]
+    given += [("", None, None), ("", None, None), ("k", "Z", -1), ("k", "a", -1), ("k", "Z", -1)]
+    columns = "key string, text string, amount int"
+    rows = literal_rows(spark, given, columns).crossJoin(spark.range(times)).drop("id")
+    rows = rows.union(literal_rows(spark, [("once", "", 0)], columns))
+    kept = one_row_per_key(rows, ["key"], ["amount"])
+    expected = [
+        (None, "a", 2, 4 * times, 4),
+        ("", None, None, 2 * times, 1),
+        ("k", "a", -1, 3 * times, 2),
+        ("once", "", 0, 1, 1),
+    ]
+    assert_same_rows(kept, expected)
+    assert ("partial_count" in executed_plan(kept)) == (times > 1)
+
+
+def test_rows_without_values_and_no_rows_are_deduplicated(spark):
+    keys = literal_rows(spark, [("a",), ("a",), (None,)], "key string")
+    assert_same_rows(one_row_per_key(keys, ["key"], []), [("a", 2, 1), (None, 1, 1)])
+    assert_same_rows(one_row_per_key(keys.limit(0), ["key"], []), [])
+
+
 def test_a_small_job_that_starts_with_a_large_one_leaves_it_its_tasks(
     large_sales, products, configure
 ):

dedupe_receipt_lines: shuffle and sort the lines once, in small tasks

Symptom: Removing repeated lines from a large sales table spilled to disk.
Evidence: Each scan task kept all its lines in a hash table that combined almost none (6,030,000 in, 6,007,513 out). They then went through two shuffles and two sorts.
Fix: Lines are shuffled once by key, into partitions whose number grows with the input, and one sort yields the survivor, copies and versions. A pass over the key columns finds hot keys, which are still combined before they shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1163 -> 634 s, shuffle 4.78 -> 2.17 GB, spill 1.06 -> 0.00 GB, read 0.38 -> 0.54 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 1074 -> 75 MB; at 6 GB of input CPU 5417 -> 3395 s, shuffle 29.26 -> 13.87 GB, spill 8.92 -> 0.00 GB, read 2.29 -> 8.54 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 1174 -> 117 MB; with hot keys, at 1 GB of input CPU 1196 -> 602 s, shuffle 5.01 -> 2.22 GB, spill 1.07 -> 0.00 GB, read 0.38 -> 0.54 GB, longest task 45 -> 11 s, peak JVM execution memory of a task 1074 -> 75 MB.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import hot_key_sql, join_lookup
 from tillhouse.runtime.scratch import materialize
+from tillhouse.runtime.tasks import at_least_tasks, by_key_in_small_tasks, in_small_tasks, tasks_for
 
 ENTRY_SEPARATOR = ", "
 
@@ -17,9 +19,37 @@ def one_row_per_key(rows: DataFrame, key: Sequence[str], preference: Sequence[st
     """Keep each key's row with the largest values, compared in the order of ``preference``.
 
     Null loses to any value. ``copies`` counts the key's rows and ``versions`` the different ones.
-    Both steps combine rows before they shuffle, so a much repeated key costs no more than others.
+    The rows are shuffled and sorted once. A first pass over the keys finds the much repeated ones,
+    which would overload a task that way and are combined before they shuffle instead.
     """
     values = [*preference, *(name for name in rows.columns if name not in (*key, *preference))]
+    with at_least_tasks(rows, tasks_for(rows)):
+        hot = hot_key_sql(rows, key)
+    usual = rows.where(f"NOT {hot}") if hot else rows
+    by_sorting = partial(_survivors_by_sorting, key=key, values=values)
+    kept = by_key_in_small_tasks(usual, key, by_sorting, "survivors")
+    if not hot:
+        return kept
+    combined = _survivors_by_combining(rows.where(hot), key, values)
+    return kept.unionByName(in_small_tasks(combined, "hot_survivors"))
+
+
+def _survivors_by_sorting(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """A key's last row survives: its number counts the copies and its dense rank the versions."""
+    ascending = Window.partitionBy(*key).orderBy(*(values or key))
+    ranked = rows.select(
+        "*",
+        F.row_number().over(ascending).cast("bigint").alias("copies"),
+        F.dense_rank().over(ascending).cast("bigint").alias("versions"),
+        F.lead(F.lit(True), default=False).over(ascending).alias("_beaten"),
+    )
+    return ranked.where("NOT _beaten").drop("_beaten")
+
+
+def _survivors_by_combining(
+    rows: DataFrame, key: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Both steps combine rows before they shuffle, so no task gets all the rows of a key."""
     return (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))

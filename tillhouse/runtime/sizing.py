@@ -27,6 +27,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def streams_to_shuffle(spark: SparkSession, partitions: int) -> bool:
+    """Whether a task writes its rows straight to that many partitions, instead of sorting them."""
+    return partitions <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def bytes_per_task(spark: SparkSession) -> dict[str, int]:
     """The two settings for how much a task reads, from files and from a shuffle."""
     keys = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")

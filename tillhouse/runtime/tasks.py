@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.runtime.scratch import materialize
-from tillhouse.runtime.sizing import bytes_per_task, shuffle_tasks, source_bytes
+from tillhouse.runtime.sizing import bytes_per_task, shuffle_tasks, source_bytes, streams_to_shuffle
 
 # The most that a small task reads, from files or from a shuffle.
 TASK_BYTES = 8 << 20
@@ -66,6 +66,20 @@ def in_small_tasks(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def by_key_in_small_tasks(
+    rows: DataFrame, key: Sequence[str], step: Callable[[DataFrame], DataFrame], label: str
+) -> DataFrame:
+    """:func:`in_small_tasks` for a ``step`` that shuffles once, by a key that is not hot.
+
+    A scan task that streams to the shuffle holds no rows, however large it is. Small partitions
+    are then enough, and the result needs no scratch copy.
+    """
+    tasks = tasks_for(rows)
+    if source_bytes(rows) > TASK_BYTES and streams_to_shuffle(rows.sparkSession, tasks):
+        return step(rows.repartition(tasks, *key))
+    return in_small_tasks(step(rows), label)
+
+
 @contextmanager
 def having_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
     """Change settings for the length of a block, which may overlap those of other threads.
