@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tests.shop import SALES, frame, line, mart_inputs
@@ -11,7 +12,7 @@ from tillhouse import retail
 from tillhouse.marts.plan_fact import plan_fact
 from tillhouse.marts.stored import read_marts
 from tillhouse.streaming import log_calls, receipts
-from tillhouse.streaming.feed import Feed
+from tillhouse.streaming.feed import Feed, add_to_totals
 
 NOON = datetime(2022, 1, 10, 12)
 
@@ -87,6 +88,26 @@ def test_an_older_change_never_overwrites_a_newer_one(warehouse, feed, deliver,
     assert_same_rows(aside.read(), [keyless])
 
 
+def test_batches_are_added_to_the_totals_in_small_tasks(spark, warehouse, feed, shuffled_rows):
+    lines = spark.range(0, 12_000, 1, 1).selectExpr(
+        "DATE '2021-05-01' AS sale_date",
+        "nullif(concat('R', id % 3), 'R0') AS region",
+        "IF(id % 100 = 0, NULL, md5(string(id % 9000))) AS material",
+        "IF(id % 2 = 0, NULL, '') AS distr_chan",
+        "nullif(id % 5 - 2, 0) AS quantity",
+    )
+    for _ in range(2):
+        lines.write.mode("append").parquet(feed.path)
+    totals = warehouse.create_table("totals", receipts.SALES_TOTALS)
+
+    def add(rows, batch):
+        add_to_totals(totals, rows, batch, {"quantity": F.sum})
+
+    feed.start(feed.read(spark, totals.spec), warehouse, totals.name, add).awaitTermination()
+    assert_same_rows(totals.read(), lines.union(lines).groupBy(lines.columns[:-1]).sum("quantity"))
+    assert max(shuffled_rows) < totals.count() / 4
+
+
 def test_a_late_return_unseats_the_bestseller(spark, warehouse, feed, deliver, crash_and_resume):
     _, plan, products = mart_inputs(spark)
     months = ["202102", "202105"]

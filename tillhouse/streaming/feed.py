@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.periods import month_start, period_of
+from tillhouse.runtime.tasks import small_tasks
 from tillhouse.warehouse import BatchId, Table, TableSpec, Warehouse
 
 
@@ -62,19 +63,23 @@ def add_to_totals(
     """Merge a batch, exactly once, into totals that are partitioned by month; return its months.
 
     The rows have the table's columns by position. ``measures`` gives the aggregate of each column
-    that is not part of the key.
+    that is not part of the key. The totals grow with every batch, so the sum takes small tasks.
     """
     release = totals.release()
     names = release.spec.names
     rows = rows.toDF(*names)
     touched = periods_with_rows(rows, release.spec.partitioning.column)
     if not batch.is_in(release):
+        # The stored rows lead, so that one session sizes both their scan and the shuffle.
+        # A stream's batch belongs to a copy of that session.
         summed = (
-            rows.unionByName(totals.read(touched))
+            totals.read(touched)
+            .unionByName(rows)
             .groupBy(*(name for name in names if name not in measures))
             .agg(*(aggregate(name).alias(name) for name, aggregate in measures.items()))
         )
-        totals.overwrite(summed.select(*names), touched, batch=batch, based_on=release.number)
+        with small_tasks(summed):
+            totals.overwrite(summed.select(*names), touched, batch=batch, based_on=release.number)
     return touched
 
 
